@@ -1,4 +1,4 @@
-"""Models of single admissions, learned on one year and applied to the next.
+"""Models of single admissions, learned on one year, stored, and applied to the next.
 
 Codes are hashed into a vector of fixed size. So the models need no vocabulary and no join, accept
 unseen and missing values, and score each row where it is read. Training sees one weighted row per
@@ -8,9 +8,8 @@ combination of feature values instead of one per admission.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -28,8 +27,10 @@ from careflow.sources.lake import Lake, Table
 
 log = logging.getLogger(__name__)
 
+RISK_MODEL = Table("models", "risco_longa_permanencia")
 RISKS = Table("gold", "risco_longa_permanencia")
-EXPECTED_AMOUNTS = Table("gold", "valor_esperado")
+AMOUNT_MODEL = Table("models", "valor_esperado")
+AMOUNTS = Table("gold", "valor_esperado")
 
 HASHED_FEATURES = 2**17
 
@@ -39,25 +40,39 @@ _RISK_PENALTY = 2.0
 _AMOUNT_PENALTY = 0.5
 _TOLERANCE = 1e-4
 
+# The exponential of anything larger overflows a double.
+_LARGEST_LOG = 709.0
 
-def _codes(*fields: str) -> dict[str, Column]:
+
+def _codes(*fields: str) -> list[Column]:
     """Categorical features: the given fields, sex and age band, as text."""
     codes = {name: admission_field(name) for name in (*fields, "sexo")}
-    codes["faixa_etaria"] = age_band(admission_field("idade"))
-    return {name: value.cast("string") for name, value in codes.items()}
+    codes["age_band"] = age_band(admission_field("idade"))
+    return [value.cast("string").alias(f"{name}_code") for name, value in codes.items()]
+
 
+def _arrival_features() -> list[Column]:
+    return _codes("grupo", "diagnostico", "cnes")
 
-def _of_year(raw: DataFrame, year: int, features: Mapping[str, Column], *fields: str | Column):
-    named = [value.alias(name) for name, value in features.items()]
-    return valid_admissions(raw.where(F.col("ano_cmpt") == str(year)), *fields, *named)
+
+def _billing_features() -> list[Column]:
+    log_stay = F.log1p(admission_field("dias_permanencia"))
+    stay_band = F.floor(4 * log_stay).cast("string")
+    return [*_codes("diagnostico"), log_stay.alias("log_stay"), stay_band.alias("stay_code")]
 
 
-def _fit(estimator: Estimator, cells: DataFrame, penalty: float) -> PipelineModel:
+def _is_long_stay() -> Column:
+    return admission_field("dias_permanencia") > LONG_STAY_DAYS
+
+
+def _fit(
+    estimator: LogisticRegression | LinearRegression, cells: DataFrame, penalty: float
+) -> PipelineModel:
     """Fit a linear model on rows of feature columns, ``label`` and ``weight``."""
     cells = materialize(cells)
     admissions = cells.agg(F.sum("weight")).first()[0]
     if not admissions:
-        raise ModelError("the training year has no valid admission")
+        raise ModelError("there is no valid admission to learn from")
     hasher = FeatureHasher(
         inputCols=cells.drop("label", "weight").columns,
         outputCol="features",
@@ -69,58 +84,61 @@ def _fit(estimator: Estimator, cells: DataFrame, penalty: float) -> PipelineMode
     return PipelineModel([hasher, estimator.fit(hasher.transform(cells))])
 
 
-def score_long_stays(raw: DataFrame, training_year: int) -> DataFrame:
-    """The next year's admissions with their ``risk``, from what is known on arrival."""
-    features = _codes("grupo", "diagnostico", "cnes")
-    is_long = admission_field("dias_permanencia") > LONG_STAY_DAYS
-    history = _of_year(raw, training_year, features, is_long.cast("double").alias("label"))
-    cells = history.groupBy(*features, "label").agg(F.count("*").alias("weight"))
-    # Declaring both classes keeps the model binary in a year that has no long stay.
+def fit_long_stay_model(raw: DataFrame) -> PipelineModel:
+    """Learn the odds of a long stay from diagnosis, facility, sex and age."""
+    label = _is_long_stay().cast("double").alias("label")
+    history = valid_admissions(raw, *_arrival_features(), label)
+    cells = history.groupBy(*history.columns).agg(F.count("*").alias("weight"))
+    # Declaring both classes keeps the model binary when no stay was long.
     cells = cells.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    model = _fit(LogisticRegression(family="binomial"), cells, _RISK_PENALTY)
-
-    shown = ["n_aih", F.col("cnes").alias("cnes_text"), "diag_princ", is_long.alias("long_stay")]
-    return model.transform(_of_year(raw, training_year + 1, features, *shown)).select(
-        "n_aih",
-        F.col("cnes_text").alias("cnes"),
-        "diag_princ",
-        "long_stay",
-        vector_to_array(F.col("probability"))[1].alias("risk"),
-    )
+    return _fit(LogisticRegression(family="binomial"), cells, _RISK_PENALTY)
 
 
-def predict_amounts(raw: DataFrame, training_year: int) -> DataFrame:
-    """The next year's admissions with their typical amount, ``predicted``.
+def score_long_stays(model: PipelineModel, raw: DataFrame) -> DataFrame:
+    """Each valid admission's ``risk``, beside whether it did become a ``long_stay``."""
+    shown = ["n_aih", F.col("cnes"), "diag_princ", _is_long_stay().alias("long_stay")]
+    scored = model.transform(valid_admissions(raw, *shown, *_arrival_features()))
+    risk = vector_to_array(F.col("probability"))[1]
+    return scored.select("n_aih", "cnes", "diag_princ", "long_stay", risk.alias("risk"))
 
-    Diagnosis, stay and age each multiply the bill, so the model is linear in the amount's log.
-    """
-    log_stay = F.log1p(admission_field("dias_permanencia"))
-    features = _codes("diagnostico") | {
-        "log_stay": log_stay,
-        "stay_band": F.floor(4 * log_stay).cast("string"),
-    }
-    cells = (
-        _of_year(raw, training_year, features, "valor_total")
-        .groupBy(*features)
-        .agg(F.avg(F.log1p("valor_total")).alias("label"), F.count("*").alias("weight"))
+
+def fit_amount_model(raw: DataFrame) -> PipelineModel:
+    """Learn the log of the amount, because diagnosis, stay, sex and age each multiply the bill."""
+    history = valid_admissions(raw, *_billing_features(), "valor_total")
+    cells = history.groupBy(*history.drop("valor_total").columns).agg(
+        F.avg(F.log1p("valor_total")).alias("label"), F.count("*").alias("weight")
     )
-    model = _fit(LinearRegression(solver="l-bfgs"), cells, _AMOUNT_PENALTY)
+    return _fit(LinearRegression(solver="l-bfgs"), cells, _AMOUNT_PENALTY)
 
+
+def predict_amounts(model: PipelineModel, raw: DataFrame) -> DataFrame:
+    """Each valid admission's typical amount, ``predicted``, beside the one that was billed."""
     shown = ["n_aih", "diag_princ", "dias_permanencia", "valor_total"]
-    # The exponential of anything above 709 overflows a double.
-    log_amount = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(709.0))
-    scored = model.transform(_of_year(raw, training_year + 1, features, *shown))
+    scored = model.transform(valid_admissions(raw, *shown, *_billing_features()))
+    log_amount = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG))
     return scored.select(*shown, F.expm1(log_amount).alias("predicted"))
 
 
+def _of_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    return landing.admissions(spark, data_dir).where(F.col("ano_cmpt") == str(year))
+
+
+def _stored(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a model and load it. The loaded one has no training summary to ship to every task."""
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def long_stay_risk(
     spark: SparkSession, data_dir: str, base: str | None = None, training_year: int = 2023
 ) -> DataFrame:
     """Store each admission's risk of lasting over 90 days, and log how well it ranks them."""
-    scored = score_long_stays(landing.admissions(spark, data_dir), training_year)
-    risks = Lake(spark, base).store(RISKS, scored)
+    lake, year = Lake(spark, base), training_year + 1
+    model = fit_long_stay_model(_of_year(spark, data_dir, training_year))
+    model = _stored(model, lake.path(RISK_MODEL))
+    risks = lake.store(RISKS, score_long_stays(model, _of_year(spark, data_dir, year)))
     area = area_under_roc(risks, F.col("long_stay"), F.col("risk"))
-    log.info("long-stay risk, %d: area under the ROC curve %s", training_year + 1, area)
+    log.info("long-stay risk in %d: area under the ROC curve %s", year, area)
     return risks
 
 
@@ -128,9 +146,11 @@ def admission_amount_model(
     spark: SparkSession, data_dir: str, base: str | None = None, training_year: int = 2023
 ) -> DataFrame:
     """Store what each admission would typically cost, and log how close the real bills came."""
-    scored = predict_amounts(landing.admissions(spark, data_dir), training_year)
-    amounts = Lake(spark, base).store(EXPECTED_AMOUNTS, scored)
+    lake, year = Lake(spark, base), training_year + 1
+    model = fit_amount_model(_of_year(spark, data_dir, training_year))
+    model = _stored(model, lake.path(AMOUNT_MODEL))
+    amounts = lake.store(AMOUNTS, predict_amounts(model, _of_year(spark, data_dir, year)))
     outcome = (F.col("valor_total"), F.col("predicted"))
     r2, mae = amounts.agg(r2_score(*outcome), mean_absolute_error(*outcome)).first()
-    log.info("amount model, %d: R2 %s, mean absolute error %s", training_year + 1, r2, mae)
+    log.info("amount model in %d: R2 %s, mean absolute error %s", year, r2, mae)
     return amounts

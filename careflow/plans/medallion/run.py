@@ -23,6 +23,7 @@ from careflow.sources.csv_files import scan_csv
 from careflow.sources.json_pages import scan_page_files
 from careflow.sources.lake import Lake, Table
 from careflow.sources.parquet_files import scan_by_name
+from careflow.sources.sinks import external_table
 
 log = logging.getLogger(__name__)
 
@@ -160,6 +161,13 @@ class MedallionRun:
         map_concurrently(lake.spark, lambda write: write(), due)
 
 
+def open_gold_to_sql(lake: Lake) -> None:
+    """Register each stored gold table under its own name, without copying it."""
+    lake.require(*GOLD_TABLES)
+    for table in GOLD_TABLES:
+        external_table(lake.spark, table.name, lake.path(table))
+
+
 def _describe(
     lake: Lake, tables: Sequence[Table], measures: Callable[[DataFrame], list[Column]]
 ) -> DataFrame:

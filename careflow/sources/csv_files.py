@@ -110,14 +110,18 @@ def accepted_records(lines: DataFrame, schema: StructType, *keep: str) -> DataFr
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType, encoding: str = LATIN_1
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    encoding: str = LATIN_1,
+    pattern: str = "*.{csv,CSV}",
 ) -> DataFrame:
-    """Read the accepted lines of all ``.csv`` files at or under ``path``.
+    """Read the accepted lines of the files at or under ``path`` whose name fits ``pattern``.
 
     Files of any size are split over tasks: a first pass finds each file's header, and a second
     joins its layout to the lines. Spark does not list files whose name starts with ``_`` or ``.``.
     """
-    text = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    text = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=pattern)
     if not text.inputFiles():
         raise MissingDataError(f"no CSV file under {path}; names may not start with '_' or '.'")
     lines = text.select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careflow.errors import ConfigurationError
+from careflow.sources import storage
 
 # The CSV dialect of spreadsheets and dashboards: inner quotes are doubled, spaces are kept.
 _CSV_DIALECT = {
@@ -49,6 +50,7 @@ def external_table(spark: SparkSession, name: str, path: str) -> None:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ConfigurationError(f"{name} exists and is not an external table")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, path=path, source="parquet")
+    # The catalog would take a relative path to lie inside its warehouse.
+    spark.catalog.createTable(name, path=storage.absolute(spark, path), source="parquet")
     if any(column.isPartition for column in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
