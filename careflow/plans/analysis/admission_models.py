@@ -21,7 +21,7 @@ from careflow.errors import ModelError
 from careflow.functions.text import age_band
 from careflow.models.metrics import area_under_roc, mean_absolute_error, r2_score
 from careflow.plans.inputs import LONG_STAY_DAYS, admission_field, valid_admissions
-from careflow.session import materialize
+from careflow.session import materialize, small_table
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 
@@ -70,8 +70,8 @@ def _fit(
 ) -> PipelineModel:
     """Fit a linear model on rows of feature columns, ``label`` and ``weight``."""
     cells = materialize(cells)
-    admissions = cells.agg(F.sum("weight")).first()[0]
-    if not admissions:
+    admissions = cells.agg(F.sum("weight")).first()[0] or 0
+    if admissions < 1:
         raise ModelError("there is no valid admission to learn from")
     hasher = FeatureHasher(
         inputCols=cells.drop("label", "weight").columns,
@@ -89,8 +89,9 @@ def fit_long_stay_model(raw: DataFrame) -> PipelineModel:
     label = _is_long_stay().cast("double").alias("label")
     history = valid_admissions(raw, *_arrival_features(), label)
     cells = history.groupBy(*history.columns).agg(F.count("*").alias("weight"))
-    # Declaring both classes keeps the model binary when no stay was long.
-    cells = cells.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    # MLlib predicts a certain long stay if it has seen none, so a trace of each class is added.
+    traces = small_table(raw.sparkSession, [(0, 1e-9), (1, 1e-9)], "label double, weight double")
+    cells = cells.unionByName(traces, allowMissingColumns=True)
     return _fit(LogisticRegression(family="binomial"), cells, _RISK_PENALTY)
 
 

@@ -21,15 +21,19 @@ def _seasonal_factors(history: DataFrame) -> DataFrame:
     """Per calendar ``month``, its admissions over those of an average month in the same years.
 
     Only municipalities that report a month enter its factor, so a missing file is no quiet month.
-    The factor is drawn towards 1 as if one more, ordinary, year had been seen.
+    The factor is drawn towards 1 as far as the years disagree on it, and halfway if it rests on one.
     """
-    year = year_of(F.col("competencia"))
-    usual = F.avg("actual").over(Window.partitionBy("municipio_codigo", year))
-    ratio, years = F.sum("actual") / F.sum("usual"), F.count_distinct(year)
+    year = Window.partitionBy("municipio_codigo", "year")
+    effect, noise = F.col("effect"), F.coalesce("noise", F.col("effect") ** 2)
+    trusted = F.coalesce(F.try_divide(effect**2, effect**2 + noise), F.lit(0.0))
     return (
-        history.withColumn("usual", usual)
+        history.withColumn("year", year_of(F.col("competencia")))
+        .withColumn("usual", F.avg("actual").over(year))
+        .groupBy("year", "month")
+        .agg((F.sum("actual") / F.sum("usual") - 1).alias("excess"))
         .groupBy("month")
-        .agg(((ratio * years + 1) / (years + 1)).alias("factor"))
+        .agg(F.avg("excess").alias("effect"), (F.var_samp("excess") / F.count("*")).alias("noise"))
+        .select("month", (1 + trusted * effect).alias("factor"))
     )
 
 

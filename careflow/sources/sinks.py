@@ -41,7 +41,9 @@ def sink_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`sink_csv` wrote."""
-    return spark.read.schema(schema).options(multiLine=True, **_CSV_DIALECT).csv(path)
+    # With a null marker that never occurs, a quoted empty field stays empty text.
+    reader = spark.read.schema(schema).options(multiLine=True, nullValue="\0", **_CSV_DIALECT)
+    return reader.csv(path)
 
 
 def external_table(spark: SparkSession, name: str, path: str) -> None:

@@ -69,4 +69,5 @@ def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
     """The DataFrame has the statement's column names, types and rows."""
     wanted = run_sql(data_dir, statement)
     assert df.dtypes == [(f.name, from_arrow_type(f.type).simpleString()) for f in wanted.schema]
+    assert wanted.num_rows > 0, "the data does not exercise the statement"
     assert_rows(df, rows_of(wanted))
