@@ -22,6 +22,11 @@ def round_half_even(value: Column, digits: int = 0) -> Column:
     return F.rint(value * scale) / scale
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """Hold a value, which must not be null, within bounds."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def per_positive(numerator: Column, denominator: Column) -> Column:
     """Divide by a capacity or a population; null unless it is above zero."""
     return F.when(denominator > 0, F.try_divide(numerator, denominator))

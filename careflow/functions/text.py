@@ -21,8 +21,8 @@ MONTH_NAMES = ("Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "O
 
 def decode(code: Column, labels: Mapping[str, str], default: str | None = None) -> Column:
     """Replace the codes of a short list by their labels, and all else, null too, by ``default``."""
-    matches = [F.when(code == known, label) for known, label in labels.items()]
-    return F.coalesce(*matches, F.lit(default).cast("string"))
+    codes, names = (F.lit(list(part)).cast("array<string>") for part in (labels, labels.values()))
+    return F.coalesce(F.try_element_at(F.map_from_arrays(codes, names), code), F.lit(default))
 
 
 def sex_label(code: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.errors import ModelError
+from careflow.functions.numeric import clamp
 from careflow.models.features import assemble_features, training_rows
 from careflow.operators.sampling import SEED
 
@@ -65,7 +66,7 @@ class Forest:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted``, held inside the training range against rounding in the tree mean."""
-        predicted = F.greatest(F.least("prediction", F.lit(self.highest)), F.lit(self.lowest))
+        predicted = clamp(F.col("prediction"), self.lowest, self.highest)
         scored = self.model.transform(assemble_features(df, self.features))
         return scored.select(*df.columns, predicted.alias("predicted"))
 

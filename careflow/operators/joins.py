@@ -15,9 +15,51 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _PARTS = 2_000
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    """A generous measure of the rows' size: that of their JSON text, field names included."""
-    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+class Lookup:
+    """A table that is computed and measured once, and can then be joined to any number of facts.
+
+    Within ``broadcast_bytes`` it is broadcast and the facts stay where they are. Beyond that the
+    join is shuffled, with the hot keys salted. Either way no task gets all the facts of a hot key.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    ) -> None:
+        self.rows = checkpoint(rows)
+        self.keys = list(keys)
+        # JSON text repeats the field names in every row, which makes it a generous measure.
+        size = self.rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        self.is_small = size <= broadcast_bytes
+
+    def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """The inner or left join of ``facts`` with this table."""
+        if how not in ("inner", "left"):
+            raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), self.keys, how)
+        return self._salted_join(facts, how)
+
+    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
+        """Deal a hot key's facts over tasks in proportion to their number, and copy its rows.
+
+        By definition there are fewer than ``_PARTS`` hot keys, so their list is safe to broadcast.
+        """
+        keys = self.keys
+        counts = checkpoint(facts.groupBy(*keys).agg(F.count("*").alias("_rows")))
+        total = counts.agg(F.sum("_rows")).first()[0] or 1
+        salts = F.ceil(F.col("_rows") * _PARTS / total).alias("_salts")
+        hot = F.broadcast(counts.select(*keys, salts).where(F.col("_salts") > 1))
+
+        ways = F.coalesce("_salts", F.lit(1))
+        # The partition number parts exact copies, which a hash of the row would keep together.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), ways)
+        dealt = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+        copied = (
+            self.rows.join(hot, keys, "left")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+            .drop("_salts")
+        )
+        return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -27,36 +69,5 @@ def lookup_join(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner or left join that never sends all the facts of a hot key to one task.
-
-    The lookup is computed and measured first. Within ``broadcast_bytes`` it is broadcast and the
-    facts stay where they are; beyond that the join is shuffled, with the hot keys salted.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
-    lookup = checkpoint(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, list(keys), how)
-
-
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Deal each hot key's facts over tasks in proportion to their number, and copy its lookup rows.
-
-    By definition there are fewer than ``_PARTS`` hot keys, so their list is safe to broadcast.
-    """
-    counts = checkpoint(facts.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    total = counts.agg(F.sum("_rows")).first()[0] or 1
-    salts = F.ceil(F.col("_rows") * _PARTS / total).alias("_salts")
-    hot = F.broadcast(counts.select(*keys, salts).where(F.col("_salts") > 1))
-
-    ways = F.coalesce("_salts", F.lit(1))
-    # The partition number parts exact copies, which a hash of the row alone would keep together.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), ways)
-    dealt = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-    copied = (
-        lookup.join(hot, keys, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        .drop("_salts")
-    )
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    """Join ``facts`` with a :class:`Lookup` that is used only once."""
+    return Lookup(lookup, keys, broadcast_bytes).join_to(facts, how)

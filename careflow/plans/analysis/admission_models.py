@@ -1,27 +1,22 @@
-"""Models of single admissions, learned on one year, stored, and applied to the next.
-
-Codes are hashed into a vector of fixed size. So the models need no vocabulary and no join, accept
-unseen and missing values, and score each row where it is read. Training sees one weighted row per
-combination of feature values instead of one per admission.
-"""
+"""Models of single admissions, learned on one year, stored, and applied to the next."""
 
 from __future__ import annotations
 
 import logging
+import sys
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.errors import ModelError
-from careflow.functions.text import age_band
+from careflow.functions.numeric import clamp
 from careflow.models.metrics import area_under_roc, mean_absolute_error, r2_score
-from careflow.plans.inputs import LONG_STAY_DAYS, admission_field, valid_admissions
-from careflow.session import materialize, small_table
+from careflow.models.multipliers import (
+    apply_multipliers,
+    event_rate,
+    fit_multipliers,
+    geometric_mean,
+)
+from careflow.plans.inputs import LONG_STAY_DAYS, valid_admissions
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 
@@ -32,111 +27,74 @@ RISKS = Table("gold", "risco_longa_permanencia")
 AMOUNT_MODEL = Table("models", "valor_esperado")
 AMOUNTS = Table("gold", "valor_esperado")
 
-HASHED_FEATURES = 2**17
-
-# How hard each coefficient is pulled to zero, against the summed loss of all admissions. The pull
-# is fixed, so it matters for rare codes and fades as data grows.
-_RISK_PENALTY = 2.0
-_AMOUNT_PENALTY = 0.5
-_TOLERANCE = 1e-4
-
-# The exponential of anything larger overflows a double.
-_LARGEST_LOG = 709.0
-
-
-def _codes(*fields: str) -> list[Column]:
-    """Categorical features: the given fields, sex and age band, as text."""
-    codes = {name: admission_field(name) for name in (*fields, "sexo")}
-    codes["age_band"] = age_band(admission_field("idade"))
-    return [value.cast("string").alias(f"{name}_code") for name, value in codes.items()]
-
+# Broad factors come first, so that a rare diagnosis falls back on its group. The stay comes twice,
+# because on its first turn it also takes the credit for the diagnoses that cause long stays.
+RISK_STEPS = ("grupo", "age_band", "sexo", "diagnostico", "cnes")
+AMOUNT_STEPS = ("stay_band", "diagnostico", "age_band", "sexo", "stay_band")
 
-def _arrival_features() -> list[Column]:
-    return _codes("grupo", "diagnostico", "cnes")
+_RISK_PRIOR_EVENTS = 2.0
+_AMOUNT_PRIOR_ROWS = 0.5
+_LONGEST_BANDED_STAY = 365
 
 
-def _billing_features() -> list[Column]:
-    log_stay = F.log1p(admission_field("dias_permanencia"))
-    stay_band = F.floor(4 * log_stay).cast("string")
-    return [*_codes("diagnostico"), log_stay.alias("log_stay"), stay_band.alias("stay_code")]
+def _stay_band(days: Column) -> Column:
+    """Bands that widen with the stay: single days at first, months towards a year."""
+    return F.floor(6 * F.log1p(F.least(days, F.lit(_LONGEST_BANDED_STAY))))
 
 
-def _is_long_stay() -> Column:
-    return admission_field("dias_permanencia") > LONG_STAY_DAYS
+def _on_arrival(raw: DataFrame, *shown: str | Column) -> DataFrame:
+    admissions = valid_admissions(raw, *shown, *RISK_STEPS, "dias_permanencia")
+    return admissions.withColumn("long_stay", F.col("dias_permanencia") > LONG_STAY_DAYS)
 
 
-def _fit(
-    estimator: LogisticRegression | LinearRegression, cells: DataFrame, penalty: float
-) -> PipelineModel:
-    """Fit a linear model on rows of feature columns, ``label`` and ``weight``."""
-    cells = materialize(cells)
-    admissions = cells.agg(F.sum("weight")).first()[0] or 0
-    if admissions < 1:
-        raise ModelError("there is no valid admission to learn from")
-    hasher = FeatureHasher(
-        inputCols=cells.drop("label", "weight").columns,
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
-    )
-    estimator.setParams(
-        weightCol="weight", regParam=penalty / admissions, standardization=False, tol=_TOLERANCE
-    )
-    return PipelineModel([hasher, estimator.fit(hasher.transform(cells))])
+def _on_discharge(raw: DataFrame, *shown: str) -> DataFrame:
+    fields = ("dias_permanencia", "valor_total", "diagnostico", "age_band", "sexo")
+    admissions = valid_admissions(raw, *shown, *fields)
+    return admissions.withColumn("stay_band", _stay_band(F.col("dias_permanencia")))
 
 
-def fit_long_stay_model(raw: DataFrame) -> PipelineModel:
-    """Learn the odds of a long stay from diagnosis, facility, sex and age."""
-    label = _is_long_stay().cast("double").alias("label")
-    history = valid_admissions(raw, *_arrival_features(), label)
-    cells = history.groupBy(*history.columns).agg(F.count("*").alias("weight"))
-    # MLlib predicts a certain long stay if it has seen none, so a trace of each class is added.
-    traces = small_table(raw.sparkSession, [(0, 1e-9), (1, 1e-9)], "label double, weight double")
-    cells = cells.unionByName(traces, allowMissingColumns=True)
-    return _fit(LogisticRegression(family="binomial"), cells, _RISK_PENALTY)
+def fit_long_stay_model(raw: DataFrame) -> DataFrame:
+    """Learn how diagnosis, age, sex and facility multiply the rate of long stays."""
+    is_long = F.col("long_stay").cast("int")
+    return fit_multipliers(_on_arrival(raw), RISK_STEPS, is_long, event_rate, _RISK_PRIOR_EVENTS)
 
 
-def score_long_stays(model: PipelineModel, raw: DataFrame) -> DataFrame:
+def score_long_stays(model: DataFrame, raw: DataFrame) -> DataFrame:
     """Each valid admission's ``risk``, beside whether it did become a ``long_stay``."""
-    shown = ["n_aih", F.col("cnes"), "diag_princ", _is_long_stay().alias("long_stay")]
-    scored = model.transform(valid_admissions(raw, *shown, *_arrival_features()))
-    risk = vector_to_array(F.col("probability"))[1]
-    return scored.select("n_aih", "cnes", "diag_princ", "long_stay", risk.alias("risk"))
+    admissions = _on_arrival(raw, "n_aih", "diag_princ", F.col("cnes").alias("cnes_text"))
+    return apply_multipliers(admissions, RISK_STEPS, model).select(
+        "n_aih",
+        F.col("cnes_text").alias("cnes"),
+        "diag_princ",
+        "long_stay",
+        clamp(F.col("predicted"), 0.0, 1.0).alias("risk"),
+    )
 
 
-def fit_amount_model(raw: DataFrame) -> PipelineModel:
-    """Learn the log of the amount, because diagnosis, stay, sex and age each multiply the bill."""
-    history = valid_admissions(raw, *_billing_features(), "valor_total")
-    cells = history.groupBy(*history.drop("valor_total").columns).agg(
-        F.avg(F.log1p("valor_total")).alias("label"), F.count("*").alias("weight")
-    )
-    return _fit(LinearRegression(solver="l-bfgs"), cells, _AMOUNT_PENALTY)
+def fit_amount_model(raw: DataFrame) -> DataFrame:
+    """Learn how stay, diagnosis, age and sex multiply the bill. 1 is added, as bills may be 0."""
+    log_amount = F.log1p("valor_total")
+    history = _on_discharge(raw)
+    return fit_multipliers(history, AMOUNT_STEPS, log_amount, geometric_mean, _AMOUNT_PRIOR_ROWS)
 
 
-def predict_amounts(model: PipelineModel, raw: DataFrame) -> DataFrame:
+def predict_amounts(model: DataFrame, raw: DataFrame) -> DataFrame:
     """Each valid admission's typical amount, ``predicted``, beside the one that was billed."""
-    shown = ["n_aih", "diag_princ", "dias_permanencia", "valor_total"]
-    scored = model.transform(valid_admissions(raw, *shown, *_billing_features()))
-    log_amount = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG))
-    return scored.select(*shown, F.expm1(log_amount).alias("predicted"))
+    scored = apply_multipliers(_on_discharge(raw, "n_aih", "diag_princ"), AMOUNT_STEPS, model)
+    amount = clamp(F.col("predicted") - 1, 0.0, sys.float_info.max).alias("predicted")
+    return scored.select("n_aih", "diag_princ", "dias_permanencia", "valor_total", amount)
 
 
 def _of_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     return landing.admissions(spark, data_dir).where(F.col("ano_cmpt") == str(year))
 
 
-def _stored(model: PipelineModel, path: str) -> PipelineModel:
-    """Save a model and load it. The loaded one has no training summary to ship to every task."""
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
-
-
 def long_stay_risk(
     spark: SparkSession, data_dir: str, base: str | None = None, training_year: int = 2023
 ) -> DataFrame:
     """Store each admission's risk of lasting over 90 days, and log how well it ranks them."""
     lake, year = Lake(spark, base), training_year + 1
-    model = fit_long_stay_model(_of_year(spark, data_dir, training_year))
-    model = _stored(model, lake.path(RISK_MODEL))
+    model = lake.store(RISK_MODEL, fit_long_stay_model(_of_year(spark, data_dir, training_year)))
     risks = lake.store(RISKS, score_long_stays(model, _of_year(spark, data_dir, year)))
     area = area_under_roc(risks, F.col("long_stay"), F.col("risk"))
     log.info("long-stay risk in %d: area under the ROC curve %s", year, area)
@@ -148,8 +106,7 @@ def admission_amount_model(
 ) -> DataFrame:
     """Store what each admission would typically cost, and log how close the real bills came."""
     lake, year = Lake(spark, base), training_year + 1
-    model = fit_amount_model(_of_year(spark, data_dir, training_year))
-    model = _stored(model, lake.path(AMOUNT_MODEL))
+    model = lake.store(AMOUNT_MODEL, fit_amount_model(_of_year(spark, data_dir, training_year)))
     amounts = lake.store(AMOUNTS, predict_amounts(model, _of_year(spark, data_dir, year)))
     outcome = (F.col("valor_total"), F.col("predicted"))
     r2, mae = amounts.agg(r2_score(*outcome), mean_absolute_error(*outcome)).first()

@@ -11,7 +11,7 @@ from careflow import schemas
 from careflow.functions.json_values import json_field, json_fields
 from careflow.functions.parsing import parse_date, parse_int, parse_number
 from careflow.functions.periods import reporting_period, reporting_year
-from careflow.functions.text import diagnosis_code, diagnosis_group, sex_label, state_code
+from careflow.functions.text import age_band, diagnosis_code, diagnosis_group, sex_label, state_code
 from careflow.sources import landing
 from careflow.sources.csv_files import accepted_records, embedded_lines
 from careflow.sources.json_pages import RECORD_KEY, distinct_pages, unnest_pages
@@ -34,6 +34,7 @@ _ADMISSION_FIELDS: dict[str, tuple[Callable[..., Column], list[str]]] = {
     "dias_permanencia": (parse_int, ["dias_perm"]),
     "valor_total": (parse_number, ["val_tot"]),
     "idade": (parse_int, ["idade"]),
+    "age_band": (lambda age: age_band(parse_int(age)), ["idade"]),
     "sexo": (sex_label, ["sexo"]),
     "diagnostico_principal": (_unchanged, ["diag_princ"]),
     "diagnostico": (diagnosis_code, ["diag_princ"]),
@@ -90,6 +91,12 @@ def valid_admissions(raw: DataFrame, *fields: str | Column) -> DataFrame:
     return raw.where(is_valid_admission()).select(*columns)
 
 
+def raw_columns(*fields: str) -> list[str]:
+    """The raw columns that :func:`valid_admissions` reads to give these fields."""
+    named = [_ADMISSION_FIELDS.get(name, (_unchanged, [name]))[1] for name in fields]
+    return sorted({"dias_perm", "val_tot"}.union(*named))
+
+
 def rejected_admissions(raw: DataFrame) -> DataFrame:
     """The other admissions, whole, with their ``reason``."""
     return raw.where(~is_valid_admission()).withColumn("reason", rejection_reason())

@@ -15,7 +15,7 @@ from careflow.functions.text import match_key
 from careflow.operators.distributions import tally
 from careflow.plans.inputs import bed_file_lines
 from careflow.sources import landing
-from careflow.sources.csv_files import field_text, field_value, file_layouts
+from careflow.sources.csv_files import file_layouts, is_unreadable
 from careflow.sources.lake import Lake, Table
 
 QUARANTINE = Table("quarantine", "leitos")
@@ -50,7 +50,7 @@ def bed_file_audit(spark: SparkSession, data_dir: str, base: str | None = None)
     Lake(spark, base).write(QUARANTINE, rejected)
 
     numbers = [field for field in schemas.BEDS if field.dataType == schemas.INT]
-    unreadable = _any([field_text(f.name).isNotNull() & field_value(f).isNull() for f in numbers])
+    unreadable = _any([is_unreadable(field) for field in numbers])
     counts = lines.groupBy("file_id").agg(
         F.count_if(accepted).alias("accepted_lines"),
         F.count_if(~accepted).alias("rejected_lines"),

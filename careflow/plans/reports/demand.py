@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from careflow.functions.numeric import amount_sum
 from careflow.functions.periods import year_of
-from careflow.functions.text import age_band
 from careflow.plans.inputs import read_valid_admissions
 from careflow.sources.lake import Lake, Table
 
@@ -24,19 +23,17 @@ _SKETCH_PRECISION = 14
 def build_cube(admissions: DataFrame) -> DataFrame:
     """Measures for all subsets of the dimensions; ``totalled`` has a bit per summed dimension.
 
-    Admissions are reduced to one row per cell and facility before the cube multiplies them.
+    Admissions are reduced to one row per cell and facility before the cube multiplies them. A
+    facility's cells are then brought together, so that its subtotals merge before the next shuffle.
     """
-    cells = (
-        admissions.withColumn("age_band", age_band(F.col("idade")))
-        .groupBy(*CUBE_DIMENSIONS, "cnes")
-        .agg(
-            F.count("*").alias("admissions"),
-            F.sum("dias_permanencia").alias("days"),
-            amount_sum(F.col("valor_total")).alias("amount"),
-        )
+    cells = admissions.groupBy(*CUBE_DIMENSIONS, "cnes").agg(
+        F.count("*").alias("admissions"),
+        F.sum("dias_permanencia").alias("days"),
+        amount_sum(F.col("valor_total")).alias("amount"),
     )
     return (
-        cells.cube(*CUBE_DIMENSIONS)
+        cells.repartition("cnes")
+        .cube(*CUBE_DIMENSIONS)
         .agg(
             F.grouping_id().cast("int").alias("totalled"),
             F.sum("admissions").alias("total_internacoes"),
@@ -109,7 +106,7 @@ def state_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store the main measures by state, year, sex and age band, with every subtotal."""
-    fields = ("codigo_uf", "ano_cmpt", "sexo", "idade", "cnes", "dias_permanencia", "valor_total")
+    fields = (*CUBE_DIMENSIONS, "cnes", "dias_permanencia", "valor_total")
     cube = build_cube(read_valid_admissions(spark, data_dir, *fields))
     return Lake(spark, base).store(CUBE, cube)
 

@@ -27,8 +27,8 @@ FIRST_LOAD_ENDS = datetime(2025, 1, 1, tzinfo=timezone.utc)
 # The current version of a record is the one that is greatest in these columns, in this order.
 VERSION_ORDER = ["landed_at", "file_path", "val_tot", "dias_perm", "dt_saida", "munic_mov", "cnes"]
 
-# Record numbers are issued in runs. Keeping runs of 2**16 together lets a delivery touch few buckets.
-_RUN_BITS = 16
+# Record numbers are issued in runs. With 2**24 neighbours in one bucket, a delivery touches few.
+_RUN_BITS = 24
 
 
 class CurrentAdmissions:

@@ -20,27 +20,25 @@ LATIN_1 = "ISO-8859-1"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
+
+
 def _split(line: Column, separator: Column) -> Column:
-    """Split a line at the separators outside quotes. Fields keep their quotes."""
+    """The fields of a line, without their quotes. A separator inside quotes does not split."""
 
     def at(mark: str) -> Column:
         field = F.lit(f"{mark}({_QUOTED}(?={mark}|\\z)|[^{mark}]*+)")
-        quoted = F.regexp_extract_all(F.concat(F.lit(mark), line), field, 1)
+        quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(mark), line), field, 1), _unquote)
         return F.when(line.contains('"'), quoted).otherwise(F.split(line, mark))
 
     return F.when(separator == ";", at(";")).otherwise(at(","))
 
 
-def _unquote(field: Column) -> Column:
-    """A field's text; null if it is empty, with or without quotes."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
-
-
 def _with_layout(files: DataFrame, header: Column, schema: StructType) -> DataFrame:
     separator = F.when(header.contains(";"), ";").otherwise(",")
-    names = F.transform(_split(header, separator), lambda name: F.upper(_unquote(name)))
+    names = _split(F.upper(header), separator)
     positions = [
         F.nullifzero(F.array_position("names", name.upper())).cast("int").alias(name)
         for name in schema.names
@@ -90,17 +88,21 @@ def embedded_lines(
     )
 
 
-def field_text(name: str) -> Column:
-    """The text of a line's column ``name``; null if it is empty or the file lacks the column."""
-    return _unquote(F.get("fields", F.col("positions")[name] - 1))
+def _field(name: str) -> Column:
+    return F.get("fields", F.col("positions")[name] - 1)
 
 
 def field_value(field: StructField) -> Column:
-    """The value of a line's column in its declared type; null if it cannot be read."""
-    text = field_text(field.name)
+    """A line's column in its declared type; null if it is absent, empty or unreadable."""
+    text = _field(field.name)
     if isinstance(field.dataType, IntegralType):
         return parse_digits(text, field.dataType.simpleString())
-    return text.try_cast(field.dataType)
+    return F.when(text != "", text.try_cast(field.dataType))
+
+
+def is_unreadable(field: StructField) -> Column:
+    """Whether a line's column holds text that does not fit its declared type."""
+    return (_field(field.name) != "") & field_value(field).isNull()
 
 
 def accepted_records(lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:
@@ -119,7 +121,8 @@ def scan_csv(
     """Read the accepted lines of the files at or under ``path`` whose name fits ``pattern``.
 
     Files of any size are split over tasks: a first pass finds each file's header, and a second
-    joins its layout to the lines. Spark does not list files whose name starts with ``_`` or ``.``.
+    joins its layout to the lines. A line that repeats the header is skipped. Spark does not list
+    files whose name starts with ``_`` or ``.``.
     """
     text = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=pattern)
     if not text.inputFiles():

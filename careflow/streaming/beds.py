@@ -18,7 +18,7 @@ from careflow.session import checkpoint, materialize
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable, default_buckets, read_versioned
-from careflow.streaming.runtime import replay, start, start_upserts
+from careflow.streaming.runtime import replay, replay_admissions, start, start_upserts
 
 CURRENT_BEDS = Table("silver", "capacidade_atual")
 ALERTS = Table("gold", "alertas_de_capacidade")
@@ -116,6 +116,5 @@ def stream_capacity_alerts(
 ) -> DataFrame:
     """Alert as soon as a facility's admissions of a month outnumber its beds; return the alerts."""
     lake, beds = Lake(spark, base), materialize(monthly_beds(landing.beds(spark, data_dir)))
-    job = partial(keep_capacity_alerts, beds=beds)
-    replay(landing.admissions(spark, data_dir), "landed_at", job, lake)
+    replay_admissions(data_dir, _KEYS, partial(keep_capacity_alerts, beds=beds), lake)
     return read_versioned(spark, lake.path(ALERTS))

@@ -48,7 +48,7 @@ def keep_distinct_versions(
     period = admission_field("competencia")
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        arrived = batch.distinct().withColumn("digest", digest)
+        arrived = batch.withColumn("digest", digest).dropDuplicates(["digest"])
         table = VersionedTable(batch.sparkSession, lake.path(VERSIONS), arrived.schema, period)
         seen = table.read(table.partitions_of(batch)).select("digest")
         table.append(arrived.join(seen, "digest", "left_anti"))
