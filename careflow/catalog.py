@@ -47,6 +47,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         indicators.indicator_correlations,
         indicators.pressure_with_population,
         stays.stay_summary,
+        stays.stay_summary_exact,
         stays.stay_histogram_sampled,
         stays.stay_histogram_by_state,
         stays.stay_quantiles_by_municipality,
@@ -79,6 +80,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         bed_audits.bed_report_checks,
         bed_audits.bed_municipality_matching,
         registry_audits.facility_records_flattened,
+        registry_audits.facility_archive_restore,
         registry_audits.facility_feed_audit,
         registry_audits.facility_field_census,
         key_audits.facility_source_coverage,
@@ -93,6 +95,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Reports": (
         capacity.facility_pressure,
+        capacity.apportioned_care_pressure,
         capacity.monthly_pressure_trend,
         capacity.bed_occupancy,
         capacity.bed_panel_filled,

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from careflow.catalog import JOB_GROUPS, JOBS, purpose
 from careflow.errors import CareflowError, ConfigurationError
 from careflow.operators.paging import DEFAULT_RULES, StopRules
+from careflow.plans.analysis.questions import answer_questions
 from careflow.plans.analysis.run import run_analysis
+from careflow.plans.medallion import gold
 from careflow.plans.medallion.run import MedallionRun, Sources, open_gold_to_sql
 from careflow.scope import DEFAULT_SCOPE, Scope
-from careflow.session import build_session
+from careflow.session import build_session, small_table
 from careflow.sources import storage
 from careflow.sources.lake import Lake
 from careflow.sources.landing import resolve_scope
@@ -61,6 +63,13 @@ def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def _run_questions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lake = Lake(spark, options.base)
+    questions = small_table(spark, [[text] for text in options.questions], "question string")
+    answers = answer_questions(questions, lake.read(gold.PRESSURE), lake.read(gold.SEASONALITY))
+    return answers.orderBy("question", "posicao")
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job, arguments = JOBS[options.name], {}
     if options.base:
@@ -111,6 +120,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(run=_run_sql)
 
+    ask = commands.add_parser("ask", parents=[lake, result], help="ask about gold in plain words")
+    ask.add_argument("questions", nargs="+", metavar="QUESTION")
+    ask.set_defaults(run=_run_questions)
+
     job = commands.add_parser("job", parents=[landed, result], help="run one job")
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see the list command")
     job.add_argument("--base", help="folder for the tables that the job stores")

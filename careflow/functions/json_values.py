@@ -17,7 +17,7 @@ _ACCEPTED = {
     "string": ["STRING"],
     "boolean": ["BOOLEAN"],
     "bigint": ["BIGINT"],
-    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "double": ["DECIMAL", "BIGINT", "DOUBLE"],
     "array<string>": ["ARRAY<STRING>", "ARRAY<VOID>"],
 }
 
@@ -58,8 +58,10 @@ def json_field(record: Column, name: str, kind: DataType) -> Column:
     value = F.try_variant_get(record, f"$.{name}", "variant")
     if isinstance(kind, StructType):
         return F.struct(*json_fields(value, kind))
-    found = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(found.isin(_ACCEPTED[kind.simpleString()]), value.try_cast(kind))
+    found, accepted = F.schema_of_variant(value), _ACCEPTED[kind.simpleString()]
+    if "DECIMAL" in accepted:
+        found = F.substring_index(found, "(", 1)
+    return F.when(found.isin(accepted), value.try_cast(kind))
 
 
 def json_fields(record: Column, schema: StructType) -> list[Column]:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Above this amount a double can no longer tell fractions of a cent apart.
-_LARGEST_FRACTIONAL_AMOUNT = 1e13
+# What an amount holds beyond whole cents is added up in units of 1e-9.
+_UNITS = 10**9
 
 
 def round_to(value: Column, digits: int = 0) -> Column:
@@ -38,16 +38,16 @@ def sum_where(condition: Column, value: Column) -> Column:
 
 
 def amount_sum(amount: Column) -> Column:
-    """Aggregate: the exact decimal sum of money amounts, as a double.
+    """Aggregate: the exact decimal sum of money amounts of up to nine places, as a double.
 
-    Whole cents are added as whole numbers, which is exact in any order up to 2**53 cents and much
-    faster than decimal arithmetic. Only the rare amount with a fraction of a cent pays for that.
+    Cents, and fractions of a cent, are each added as whole numbers. That is exact in any order up
+    to 2**53 cents, and leaves the slow decimal arithmetic to one step per group.
     """
     cents = F.rint(amount * 100)
-    is_fractional = (cents / 100 != amount) & (F.abs(amount) < _LARGEST_FRACTIONAL_AMOUNT)
-    whole = F.sum(F.when(is_fractional, 0.0).otherwise(cents)) / 100
-    fractional = F.sum(F.when(is_fractional, amount.try_cast("decimal(38,18)")))
-    return F.coalesce(F.try_add(whole.try_cast("decimal(22,2)"), fractional).cast("double"), whole)
+    whole = F.sum(cents) / 100
+    rest = F.sum(F.rint((amount - cents / 100) * _UNITS)) / _UNITS
+    exact = F.try_add(whole.try_cast("decimal(22,2)"), rest.try_cast("decimal(22,9)"))
+    return F.coalesce(F.when(rest != 0, exact.cast("double")), whole)
 
 
 def amount_mean(amount: Column) -> Column:

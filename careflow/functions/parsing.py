@@ -1,7 +1,8 @@
 """Read numbers and dates out of raw text. Text that does not fit gives null, never an error.
 
 Spark's casts accept more than the sources mean (``NaN``, ``1d``, ``2024-1``) and less (``1.5`` or
-``1e2`` as an integer), so a pattern decides what is readable and the cast only converts it.
+``1e2`` as an integer), so a pattern decides what is readable. A pattern costs several times as much
+as a cast, so each function first recognises the usual spelling by comparisons alone.
 """
 
 from pyspark.sql import Column
@@ -11,39 +12,53 @@ _NUMBER = r"^ *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+
 _DIGITS = r"^[+-]?[0-9]++\z"
 _DATE = r"^(?!0000)[0-9]{8}\z"
 
-# The usual spellings, which cannot overflow and so need no second look.
-_PLAIN_NUMBER = r"^[0-9]{1,15}\.[0-9]++\z"
-_PLAIN_INTEGER = r"^[0-9]{1,9}\z"
+# By number of digits, the least integer that has so many.
+_LEAST_OF_LENGTH = "array(NULL, 0, 10, 100, 1000, 10000, 100000, 1000000, 10000000, 100000000)"
+_DIGITS_OF_LARGEST_DOUBLE = 309
+
+
+def _starts_with_digit(text: Column) -> Column:
+    return (text >= "0") & (text < ":")
+
+
+def is_plain_integer(text: Column) -> Column:
+    """True for up to nine digits without leading zeros; false or null for any other text.
+
+    Text that is no longer than the integer it is cast to has no room for anything but the digits.
+    """
+    least = F.get(F.expr(_LEAST_OF_LENGTH), F.octet_length(text))
+    return _starts_with_digit(text) & (least <= text.try_cast("int"))
 
 
 def parse_number(text: Column) -> Column:
     """Read an ASCII decimal, with optional sign, point, exponent and outer spaces, as a double."""
+    is_usual = _starts_with_digit(text) & (F.octet_length(text) < _DIGITS_OF_LARGEST_DOUBLE)
+    # With an exponent appended, the cast fails on anything but digits and a point.
+    plain = F.when(is_usual & ~text.contains(","), F.concat(text, F.lit("e0")).try_cast("double"))
     value = text.try_cast("double")
-    is_finite = F.abs(value) < float("inf")
-    return F.when(text.rlike(_PLAIN_NUMBER) | (text.rlike(_NUMBER) & is_finite), value)
+    return F.coalesce(plain, F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value))
 
 
 def parse_int(text: Column) -> Column:
     """Read a number as a 32-bit integer, halves away from zero: ``1.5`` is 2, ``1e2`` is 100."""
-    # Sizing the value up as a double first keeps extreme exponents out of decimal arithmetic.
-    size = F.abs(text.try_cast("double"))
-    nearest = F.when(size < 0.25, 0).when(
-        size < 2.0**32, text.try_cast("decimal(11,0)").try_cast("int")
-    )
-    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("int")).when(
-        text.rlike(_NUMBER), nearest
-    )
+    # Tiny values are settled as doubles, which keeps extreme exponents out of decimal arithmetic.
+    is_tiny = F.abs(text.try_cast("double")) < 0.25
+    nearest = F.when(is_tiny, 0).otherwise(text.try_cast("decimal(11,0)").try_cast("int"))
+    return F.when(is_plain_integer(text), text.try_cast("int")).when(text.rlike(_NUMBER), nearest)
 
 
 def parse_digits(text: Column, kind: str = "int") -> Column:
     """Read optionally signed digits, and nothing else, as an integer of the given type."""
-    return F.when(text.rlike(_DIGITS), text.try_cast(kind))
+    return F.when(is_plain_integer(text) | text.rlike(_DIGITS), text.try_cast(kind))
 
 
 def parse_date(text: Column) -> Column:
     """Read exactly eight digits, ``yyyyMMdd``, that name a real day, in any session time zone."""
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(_DATE), iso.try_cast("date"))
+    # Bytes are cut without first counting characters.
+    digits, dash = text.cast("binary"), F.lit(b"-")
+    iso = F.concat(digits.substr(1, 4), dash, digits.substr(5, 2), dash, digits.substr(7, 2))
+    is_shaped = (F.octet_length(text) == 8) & (is_plain_integer(text) | text.rlike(_DATE))
+    return F.when(is_shaped, iso.cast("string").try_cast("date"))
 
 
 def require_date(text: Column) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from careflow.functions.parsing import is_plain_integer
+
 MONTH_TEXTS = [f"{month:02d}" for month in range(1, 13)]
 
 _SECONDS_PER_DAY = 86_400
@@ -10,7 +12,8 @@ _SECONDS_PER_DAY = 86_400
 
 def reporting_year(year_text: Column) -> Column:
     """The year, if it is written with exactly four digits."""
-    return F.when(year_text.rlike(r"^[0-9]{4}\z"), year_text.try_cast("int"))
+    has_digits = is_plain_integer(year_text) | year_text.rlike("[0-9]{4}")
+    return F.when((F.octet_length(year_text) == 4) & has_digits, year_text.try_cast("int"))
 
 
 def reporting_period(year_text: Column, month_text: Column) -> Column:

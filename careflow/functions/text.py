@@ -15,6 +15,9 @@ from careflow.functions.periods import MONTH_TEXTS
 SEX_LABELS = {"1": "Masculino", "3": "Feminino"}
 UNKNOWN_SEX = "Ignorado"
 
+AGE_BAND_YEARS = 10
+OLDEST_AGE_BAND = 80
+
 # Portuguese month abbreviations, January to December.
 MONTH_NAMES = ("Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez")
 
@@ -61,9 +64,9 @@ def diagnosis_group(text: Column) -> Column:
     return F.when(first.between("A", "Z") | first.between("a", "z"), F.upper(first))
 
 
-def age_band(age: Column, width: int = 10, oldest: int = 80) -> Column:
+def age_band(age: Column) -> Column:
     """The lower end of an age's band; null for a negative age."""
-    return F.when(age >= 0, F.least(age - age % width, F.lit(oldest)))
+    return F.when(age >= 0, F.least(age - age % AGE_BAND_YEARS, F.lit(OLDEST_AGE_BAND)))
 
 
 def match_key(name: Column) -> Column:

@@ -28,6 +28,17 @@ class ForestSettings:
 DEFAULT_FOREST = ForestSettings()
 
 
+class _Model(RandomForestRegressionModel):
+    """Wraps its trees for Python only when asked. PySpark's spends seconds on it up front."""
+
+    trees = property(RandomForestRegressionModel.trees.func)
+
+
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model: object) -> _Model:
+        return _Model(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest, with the range and mean of the target it learned from."""
@@ -55,7 +66,7 @@ class Forest:
             lowest, highest, mean = rows.agg(F.min("label"), F.max("label"), F.avg("label")).first()
             if mean is None:
                 raise ModelError("a forest needs at least one training row")
-            model = RandomForestRegressor(
+            model = _Regressor(
                 numTrees=settings.trees,
                 maxDepth=settings.depth,
                 maxBins=settings.bins,

@@ -5,16 +5,23 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careflow.operators.joins import lookup_join
 from careflow.operators.ordering import running_total
-from careflow.session import checkpoint
+from careflow.session import checkpoint, materialize
 
 UPPER_QUANTILES = {"mediana": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Bands per e-fold growth of a value: each spans under 2%, and a double has at most 91,000.
-_BANDS_PER_E = 64
+# Bands per e-fold growth of a value: each spans about 6%, and all doubles fit into 23,000.
+_BANDS_PER_E = 16
+_PARTS_PER_BAND = 1024
+
+
+def value_band(number: Column) -> Column:
+    """Cut the numbers into a bounded set of narrow ranges, numbered in ascending order."""
+    return F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * _BANDS_PER_E)
 
 
 def tally(df: DataFrame, *columns: Column | str) -> DataFrame:
@@ -35,9 +42,8 @@ def exact_quantiles(
     ``measures`` are further aggregates of the tally. Without keys the result is always one row.
     """
     number = F.col(value)
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * _BANDS_PER_E)
     known = checkpoint(counts).where(number.isNotNull())
-    ranked = running_total(known, keys, [value], F.col("copies"), band)
+    ranked = running_total(known, keys, [value], F.col("copies"), value_band(number))
 
     def quantile(probability: float) -> Column:
         # Whole-number arithmetic: as doubles, 0.07 * 100 would land just past position 7.
@@ -49,6 +55,40 @@ def exact_quantiles(
     return ranked.groupBy(*keys).agg(*quantiles, *measures)
 
 
+def above_median(df: DataFrame, keys: Sequence[str], value: str, factor: float) -> DataFrame:
+    """The rows above ``factor`` times their group's exact ``median``, which is added.
+
+    This suits nearly unique values, whose tally would be as large as the table. A first pass counts
+    bands and finds the one that holds each median. A second keeps only the rows in that band or far
+    above it. Keys and values must not be null, nor ``factor`` negative.
+    """
+    number, copies = F.col(value), F.col("copies")
+    group = Window.partitionBy(*keys)
+    # How far into its band the group's middle row lies.
+    middle = F.ceil(F.sum(copies).over(group) / 2) - F.sum(copies).over(group.orderBy("_band"))
+    middle_bands = (
+        df.groupBy(*keys, value_band(number).alias("_band"))
+        .agg(F.count("*").alias("copies"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+        .withColumn("_depth", middle + copies)
+        .where(F.col("_depth").between(1, copies))
+        .select(*keys, "_low", "_high", "_depth")
+    )
+    low, high = F.col("_low"), F.col("_high")
+    is_middle, is_far = number.between(low, high), number > factor * low
+    kept = materialize(lookup_join(df, middle_bands, keys).where(is_middle | is_far))
+
+    counts = tally(kept.where(is_middle), *keys, low, high, "_depth", number)
+    fine_band = F.floor(F.try_divide(number - low, high - low) * _PARTS_PER_BAND)
+    medians = (
+        running_total(counts, keys, [value], copies, fine_band)
+        .where(F.col("running") >= F.col("_depth"))
+        .groupBy(*keys)
+        .agg(F.min(value).alias("median"))
+    )
+    far = kept.where(is_far).select(*df.columns)
+    return lookup_join(far, medians, keys).where(number > factor * F.col("median"))
+
+
 def approximate_quantiles(
     value: Column, probabilities: Mapping[str, float], rank_error: float
 ) -> list[Column]:

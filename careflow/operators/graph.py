@@ -6,49 +6,51 @@ chain of length n takes about log2(n) steps, each with one row per node.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careflow.session import checkpoint, materialize
+from careflow.session import checkpoint, materialize, measured
 
 _STEPS_PER_CHECKPOINT = 6
 
 
+def _settle(state: DataFrame, is_open: Column) -> tuple[DataFrame, bool]:
+    """Store a step's result, and tell whether any node needs a further step."""
+    stored, (open_nodes,) = measured(materialize, state, F.count_if(is_open))
+    return stored, open_nodes > 0
+
+
 def pointer_components(pointers: DataFrame) -> DataFrame:
     """Connected components of a graph in which each ``node`` has at most one ``target``.
 
     Every target must be listed as a node. Cycles of any length are allowed. Returns ``node`` and
     ``component``: the smallest node of the cycle, or the end, that the node's chain runs into.
     """
-    state = materialize(
-        pointers.select(
-            "node",
-            F.coalesce("target", "node").alias("ahead"),
-            F.col("node").alias("lowest"),
-            F.when(F.col("target").isNull(), F.col("node")).alias("component"),
-            F.col("target").isNotNull().alias("changed"),
-        )
+    start = pointers.select(
+        "node",
+        F.coalesce("target", "node").alias("ahead"),
+        F.col("node").alias("lowest"),
+        F.when(F.col("target").isNull(), F.col("node")).alias("component"),
     )
+    state, is_open = _settle(start, F.isnull("component"))
     # Once no node finds a lower one ahead, and what it finds stays the same although it looks
     # twice as far, every node is looking at the end of its chain.
-    while not state.where("changed").isEmpty():
+    found = F.col("found")
+    changed = (found < F.col("lowest")) | ~found.eqNullSafe(F.col("component"))
+    while is_open:
         onward = state.select(
             F.col("node").alias("ahead"),
             F.col("ahead").alias("further"),
             F.col("lowest").alias("found"),
         )
-        found = F.col("found")
-        state = materialize(
-            state.join(onward, "ahead").select(
-                "node",
-                F.col("further").alias("ahead"),
-                F.least("lowest", found).alias("lowest"),
-                found.alias("component"),
-                ((found < F.col("lowest")) | ~found.eqNullSafe(F.col("component"))).alias(
-                    "changed"
-                ),
-            )
+        doubled = state.join(onward, "ahead").select(
+            "node",
+            F.col("further").alias("ahead"),
+            F.least("lowest", found).alias("lowest"),
+            found.alias("component"),
+            changed.alias("changed"),
         )
+        state, is_open = _settle(doubled, F.col("changed"))
     return state.select("node", "component")
 
 
@@ -60,23 +62,25 @@ def climb_forest(forest: DataFrame) -> DataFrame:
     """
     # With a stride of s: `ancestor` is exactly s levels up, `root` is as far up as s levels reach,
     # and `below` counts the nodes fewer than s levels down, the node itself included.
-    state = materialize(
-        forest.select(
-            "node",
-            F.col("parent").alias("ancestor"),
-            F.coalesce("parent", "node").alias("root"),
-            F.col("parent").isNotNull().cast("int").alias("depth"),
-            F.lit(1).cast("long").alias("below"),
-        )
+    start = forest.select(
+        "node",
+        F.col("parent").alias("ancestor"),
+        F.coalesce("parent", "node").alias("root"),
+        F.col("parent").isNotNull().cast("int").alias("depth"),
+        F.lit(1).cast("long").alias("below"),
     )
-    while not (climbing := state.where(F.col("ancestor").isNotNull())).isEmpty():
+    is_climbing = F.col("ancestor").isNotNull()
+    state, is_open = _settle(start, is_climbing)
+    while is_open:
         above = state.select(
             F.col("node").alias("root"), F.struct("ancestor", "root", "depth").alias("above")
         )
-        passed_up = climbing.groupBy(F.col("ancestor").alias("node")).agg(
-            F.sum("below").alias("deeper")
+        passed_up = (
+            state.where(is_climbing)
+            .groupBy(F.col("ancestor").alias("node"))
+            .agg(F.sum("below").alias("deeper"))
         )
-        state = materialize(
+        doubled = (
             state.join(above, "root")
             .join(passed_up, "node", "left")
             .select(
@@ -87,6 +91,7 @@ def climb_forest(forest: DataFrame) -> DataFrame:
                 (F.col("below") + F.coalesce("deeper", F.lit(0))).alias("below"),
             )
         )
+        state, is_open = _settle(doubled, is_climbing)
     return state.select("node", "root", "depth", (F.col("below") - 1).alias("descendants"))
 
 
@@ -113,16 +118,15 @@ def page_rank(
     received = damping * F.sum(F.col("score") * F.col("share"))
     previous = F.sum(F.when(F.col("node") == F.col("target"), F.col("score")))
     measures = [(1 + received).alias("score"), (previous - received).alias("implied")]
+    progress = [F.min("implied"), F.max("implied"), F.avg("implied"), F.sum("score")]
 
     scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            handed = links.join(scores, "node")
+            # Scores come out of each step partitioned by node, so this join moves none of them.
+            handed = links.join(scores.hint("shuffle_hash"), "node")
             scores = handed.groupBy("target").agg(*measures).withColumnRenamed("target", "node")
-        scores = checkpoint(scores)
-        low, high, mean, total = scores.agg(
-            F.min("implied"), F.max("implied"), F.avg("implied"), F.sum("score")
-        ).first()
+        scores, (low, high, mean, total) = measured(checkpoint, scores, *progress)
         if total is None or high <= low * (1 + tolerance):
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
         # Rescaling removes the error in the total, the slowest to die out by itself.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
-from careflow.session import checkpoint
+from careflow.session import checkpoint, measured
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -15,6 +16,14 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _PARTS = 2_000
 
 
+def total_bytes(schema: StructType) -> Column:
+    """Aggregate: about how much memory the rows take in the columns of ``schema``."""
+    others = [field.name for field in schema if not isinstance(field.dataType, NumericType)]
+    as_text = F.concat_ws("", *[F.col(name).cast("string") for name in others])
+    words = 1 + len(schema) + len(others)
+    return F.coalesce(F.sum(F.octet_length(as_text) + 8 * words), F.lit(0))
+
+
 class Lookup:
     """A table that is computed and measured once, and can then be joined to any number of facts.
 
@@ -25,10 +34,8 @@ class Lookup:
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
     ) -> None:
-        self.rows = checkpoint(rows)
+        self.rows, (size,) = measured(checkpoint, rows, total_bytes(rows.schema))
         self.keys = list(keys)
-        # JSON text repeats the field names in every row, which makes it a generous measure.
-        size = self.rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         self.is_small = size <= broadcast_bytes
 
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -45,9 +52,9 @@ class Lookup:
         By definition there are fewer than ``_PARTS`` hot keys, so their list is safe to broadcast.
         """
         keys = self.keys
-        counts = checkpoint(facts.groupBy(*keys).agg(F.count("*").alias("_rows")))
-        total = counts.agg(F.sum("_rows")).first()[0] or 1
-        salts = F.ceil(F.col("_rows") * _PARTS / total).alias("_salts")
+        counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        counts, (total,) = measured(checkpoint, counts, F.sum("_rows"))
+        salts = F.ceil(F.col("_rows") * _PARTS / (total or 1)).alias("_salts")
         hot = F.broadcast(counts.select(*keys, salts).where(F.col("_salts") > 1))
 
         ways = F.coalesce("_salts", F.lit(1))

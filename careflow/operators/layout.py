@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,13 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters use their values.
 
     The optimizer copies a plain column's expression into every filter on it. It cannot push a
-    filter through a generator, so the columns are produced by one that yields a single row.
+    filter through a generator, so the columns pass through one that yields a single row.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return df.select("*", F.inline(F.array(values)))
+    drafts = {f"_draft_{name}": value for name, value in columns.items()}
+    settled = F.inline(F.array(F.struct(*drafts))).alias(*columns)
+    return df.withColumns(drafts).select("*", settled).drop(*drafts)
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating the costly ``value`` once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

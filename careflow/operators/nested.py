@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,16 @@ def flatten_records(df: DataFrame, separator: str = ".") -> DataFrame:
     return df.select(*[leaf for leaves in fields for leaf in leaves])
 
 
+@cache
+def _typed_fields(schema: StructType) -> tuple[Column, ...]:
+    return tuple(json_fields(F.col("record"), schema))
+
+
+def typed_records(records: DataFrame, keep: Sequence[str], schema: StructType) -> DataFrame:
+    """The columns in ``keep``, then the fields of ``schema`` out of the JSON column ``record``."""
+    return records.select(*keep, *_typed_fields(schema))
+
+
 def record_shapes(records: DataFrame, *keys: str) -> DataFrame:
     """Group JSON records by ``shape``, their fields and types: ``copies`` and one ``example``."""
     shape = F.schema_of_variant("record").alias("shape")
@@ -90,7 +100,7 @@ def flatten_json(records: DataFrame, keep: Sequence[str], declared: StructType)
         raise DataQualityError(f"the records have over {MAX_COLUMNS} different fields")
 
     record = F.col("record")
-    flat = flatten_records(records.select(*keep, *json_fields(record, declared), record))
+    flat = flatten_records(typed_records(records, [*keep, "record"], declared))
     declared_names = set(flat.columns) - {*keep, "record"}
     taken = {name.lower() for name in flat.columns}
     extra = []

@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careflow.functions.hashing import FINGERPRINT, fingerprint, row_hash
 from careflow.operators.distributions import tally
 from careflow.operators.joins import lookup_join
 from careflow.operators.layout import cores
@@ -25,9 +26,7 @@ _SHUFFLE_BAND_BITS = 14
 
 
 def _hash(seed: int, names: Sequence[str]) -> Column:
-    """Hash some columns. Spark's hash skips nulls, so their places are hashed as well."""
-    values = [column(name) for name in names]
-    return F.xxhash64(F.lit(seed), *values, *[value.isNull() for value in values])
+    return row_hash(seed, [column(name) for name in names])
 
 
 def _number_copies(counts: DataFrame) -> DataFrame:
@@ -64,10 +63,9 @@ def sample_rows(df: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     total = df.count()
     if total <= size:
         return df
-    fingerprint = {"_high": _hash(1, df.columns), "_low": _hash(2, df.columns)}
-    marked = df.withColumns(fingerprint)
-    drawn = sample_tally(tally(marked, *fingerprint), total, size, seed)
-    winners = lookup_join(marked, drawn.withColumnRenamed("copies", "_drawn"), list(fingerprint))
+    marked = df.withColumns(fingerprint([column(name) for name in df.columns]))
+    drawn = sample_tally(tally(marked, *FINGERPRINT), total, size, seed)
+    winners = lookup_join(marked, drawn.withColumnRenamed("copies", "_drawn"), FINGERPRINT)
     return (
         winners.distinct()
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn")))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from careflow.functions.geo import AXES, EARTH_RADIUS_KM, length, surface_km
 from careflow.operators.joins import lookup_join
+from careflow.operators.layout import cores
 from careflow.operators.ordering import top_k_per_group
-from careflow.session import checkpoint, materialize
+from careflow.session import checkpoint, materialize, measured
 
 _CELL = [f"cell_{axis}" for axis in AXES]
 _SPLIT = 4
@@ -48,7 +49,7 @@ def _cells_in_reach(searches: DataFrame, side: float) -> DataFrame:
 
 
 def nearest_within(
-    places: DataFrame, candidates: DataFrame, key: str, max_km: float, cell_capacity: int = 48
+    places: DataFrame, candidates: DataFrame, key: str, max_km: float, cell_capacity: int = 16
 ) -> DataFrame:
     """For each place, the ``nearest`` candidate and its ``distance_km``; null beyond ``max_km``.
 
@@ -60,16 +61,18 @@ def nearest_within(
     searches = places.select(key, *AXES, F.lit(float(max_km)).alias("reach"))
     chord = length(F.col(axis) - F.col("site")[axis] for axis in AXES)
     # Dividing by a power of two is exact, so the cells of successive grids nest exactly.
-    side = 2.0 ** math.ceil(math.log2(max_km))
-    found = []
-    while not found or (side > _SMALLEST_CELL_KM and not searches.isEmpty()):
+    side = 2.0 ** math.ceil(math.log2(2 * max_km))
+    found, open_cells = [], 1
+    while open_cells and side > _SMALLEST_CELL_KM:
         placed = sites.withColumns(_cell_of(side))
         order = [F.xxhash64("nearest"), "nearest"]
         shown = top_k_per_group(placed, _CELL, cell_capacity, order, rank="slot").select(
             *_CELL, "slot", "nearest", F.struct(*AXES).alias("site")
         )
-        visits = materialize(
-            lookup_join(_cells_in_reach(searches, side), shown, _CELL)
+        # Dealt out by place before they multiply, the searches need no shuffle afterwards.
+        by_place = searches.repartition(cores(searches), key)
+        visits = (
+            lookup_join(_cells_in_reach(by_place, side), shown, _CELL)
             .withColumn("chord", chord)
             .groupBy(key, *AXES, "reach", *_CELL)
             .agg(
@@ -79,9 +82,12 @@ def nearest_within(
             )
             .withColumn("reach", F.least("reach", F.min("chord").over(Window.partitionBy(key))))
         )
-        found.append(visits.where(F.col("chord") <= F.col("reach")))
-        searches = visits.where(F.col("is_full") & (_gap_to_cell(side) < F.col("reach")))
-        searches = searches.select(key, *AXES, "reach", *_CELL)
+        is_best = F.col("chord") <= F.col("reach")
+        is_open = F.col("is_full") & (_gap_to_cell(side) < F.col("reach"))
+        useful = visits.where(is_best | is_open)
+        visits, (open_cells,) = measured(checkpoint, useful, F.count_if(is_open))
+        found.append(visits.where(is_best))
+        searches = visits.where(is_open).select(key, *AXES, "reach", *_CELL)
         side /= _SPLIT
 
     best = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from careflow.functions.periods import month_index, period_at, year_of
 from careflow.models.metrics import mean_absolute_error
 from careflow.plans.inputs import read_valid_admissions
-from careflow.session import checkpoint
+from careflow.session import checkpoint, measured
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ def _seasonal_factors(history: DataFrame) -> DataFrame:
     """Per calendar ``month``, its admissions over those of an average month in the same years.
 
     Only municipalities that report a month enter its factor, so a missing file is no quiet month.
-    The factor is drawn towards 1 as far as the years disagree on it, and halfway if it rests on one.
+    The factor is drawn towards 1 as far as the years disagree on it; halfway if it rests on one.
     """
     year = Window.partitionBy("municipio_codigo", "year")
     effect, noise = F.col("effect"), F.coalesce("noise", F.col("effect") ** 2)
@@ -80,7 +80,8 @@ def monthly_demand_forecast(
         .groupBy("municipio_codigo", "competencia")
         .agg(F.count("*").alias("actual"))
     )
-    forecasts = checkpoint(forecast_demand(checkpoint(counts), last_known, horizon))
+    forecasts = forecast_demand(checkpoint(counts), last_known, horizon)
     errors = [mean_absolute_error(F.col("actual"), F.col(c)) for c in ("forecast", "baseline")]
-    log.info("mean absolute error: forecast %s, baseline %s", *forecasts.agg(*errors).first())
+    forecasts, found = measured(checkpoint, forecasts, *errors)
+    log.info("mean absolute error: forecast %s, baseline %s", *found)
     return forecasts

@@ -11,7 +11,7 @@ from careflow.plans.analysis import indicators, profiles, stays
 from careflow.plans.analysis.volume import VolumeModel
 from careflow.plans.medallion import gold, silver
 from careflow.scope import DEFAULT_SCOPE, Scope
-from careflow.session import map_concurrently, small_table
+from careflow.session import map_concurrently, side_by_side, small_table
 from careflow.sources.lake import Lake, Table
 from careflow.sources.sinks import sink_csv
 
@@ -105,6 +105,9 @@ def analysis_full_run(
     admissions = silver.silver_admissions(spark, data_dir, lake.base, scope)
     capacity = silver.capacity_in_scope(spark, data_dir, scope)
     indicator = gold.pressure_from_activity(gold.facility_activity(admissions), capacity)
-    lake.write(gold.SEASONALITY, gold.total_by_month(admissions))
-    lake.write(gold.PRESSURE, indicator)
+    side_by_side(
+        spark,
+        lambda: lake.write(gold.SEASONALITY, gold.total_by_month(admissions)),
+        lambda: lake.write(gold.PRESSURE, indicator),
+    )
     return run_analysis(spark, lake.base)

@@ -1,7 +1,12 @@
 """What the analysis jobs with one exact answer return, in DuckDB SQL."""
 
 from careflow.plans.inputs_sql import VALID_ADMISSIONS
-from careflow.plans.medallion.sql import CARE_PRESSURE, MONTHLY_SEASONALITY, NATIONAL_CARE_PRESSURE
+from careflow.plans.medallion.sql import (
+    CARE_PRESSURE,
+    MONTHLY_SEASONALITY,
+    NATIONAL_CARE_PRESSURE,
+    SILVER_ADMISSIONS,
+)
 
 SEASONALITY_SERIES = f"""
 SELECT mes_competencia, (row_number() OVER (ORDER BY mes_competencia))::INT AS posicao,
@@ -48,10 +53,17 @@ SELECT codigo_uf, bin, 2 * bin - 2 AS lower_edge, 2 * bin AS upper_edge,
 FROM (SELECT *, unnest(range(1, 31))::INT AS bin FROM stays)
 """
 
-STAY_QUANTILES_BY_MUNICIPALITY = f"""
-SELECT municipio_codigo, n AS total_internacoes, days[1] AS minimo, days[(n + 1) // 2] AS mediana,
+_STAY_FIGURES = """n AS total_internacoes, days[1] AS minimo, days[(n + 1) // 2] AS mediana,
     days[(9 * n + 9) // 10] AS p90, days[(99 * n + 99) // 100] AS p99, days[n] AS maximo,
-    len(list_filter(days, lambda stay: stay > 90)) AS internacoes_longa_permanencia
+    len(list_filter(days, lambda stay: stay > 90)) AS internacoes_longa_permanencia"""
+
+STAY_SUMMARY_EXACT = f"""
+SELECT {_STAY_FIGURES}
+FROM (SELECT count(*) AS n, list_sort(list(dias_permanencia)) AS days FROM ({SILVER_ADMISSIONS}))
+"""
+
+STAY_QUANTILES_BY_MUNICIPALITY = f"""
+SELECT municipio_codigo, {_STAY_FIGURES}
 FROM (
     SELECT municipio_codigo, count(*) AS n, list_sort(list(dias_permanencia)) AS days
     FROM ({VALID_ADMISSIONS}) WHERE municipio_codigo IS NOT NULL GROUP BY ALL

@@ -21,7 +21,7 @@ from careflow.plans.inputs import LONG_STAY_DAYS, read_valid_admissions
 from careflow.plans.medallion.silver import admissions_in_scope
 from careflow.schemas import ADMISSION_RECORD
 from careflow.scope import DEFAULT_SCOPE, Scope
-from careflow.session import checkpoint
+from careflow.session import checkpoint, measured
 from careflow.sources import landing
 
 SAMPLE_SIZE = 50_000
@@ -72,9 +72,8 @@ def sampled_stay_histogram(
     seed: int = SEED,
 ) -> DataFrame:
     """Bin a uniform sample of the stays, each capped at ``cap`` days, over the sample's range."""
-    stays = checkpoint(_tally_capped(admissions, cap))
-    total = stays.agg(F.sum("copies")).first()[0] or 0
-    drawn = checkpoint(sample_tally(stays, total, size, seed))
+    stays, (total,) = measured(checkpoint, _tally_capped(admissions, cap), F.sum("copies"))
+    drawn = checkpoint(sample_tally(stays, total or 0, size, seed))
     return histogram(drawn, [], _STAY, value_range(drawn, _STAY), bins).drop("share")
 
 
@@ -83,6 +82,13 @@ def stay_summary(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOP
     return summarise_stays(admissions_in_scope(spark, data_dir, scope))
 
 
+def stay_summary_exact(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Summarise length of stay with exact percentiles, for figures that get published."""
+    return summarise_stays_exactly(admissions_in_scope(spark, data_dir, scope))
+
+
 def stay_histogram_sampled(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:

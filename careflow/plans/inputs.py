@@ -3,21 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow import schemas
-from careflow.functions.json_values import json_field, json_fields
+from careflow.functions.json_values import json_field
 from careflow.functions.parsing import parse_date, parse_int, parse_number
 from careflow.functions.periods import reporting_period, reporting_year
 from careflow.functions.text import age_band, diagnosis_code, diagnosis_group, sex_label, state_code
+from careflow.operators.layout import evaluate_once
+from careflow.operators.nested import typed_records
 from careflow.sources import landing
 from careflow.sources.csv_files import accepted_records, embedded_lines
-from careflow.sources.json_pages import RECORD_KEY, distinct_pages, unnest_pages
+from careflow.sources.json_pages import RECORD_KEY, unnest_pages
 
 LONG_STAY_DAYS = 90
 
+# Only the stay and the amount decide whether an admission is valid. The first fault is its reason.
+DECIDING_FIELDS = ("dias_permanencia", "valor_total")
+_REJECTION_REASON = """CASE
+    WHEN _dias_permanencia IS NULL THEN 'stay_unreadable'
+    WHEN _dias_permanencia < 0 THEN 'stay_negative'
+    WHEN _valor_total IS NULL THEN 'amount_unreadable'
+    WHEN _valor_total < 0 THEN 'amount_negative'
+END AS reason"""
+
 
 def _unchanged(text: Column) -> Column:
     return text
@@ -62,44 +74,39 @@ FACILITY_ATTRIBUTES = {
 SIGHTING_ORDER = ["fetched_at", *RECORD_KEY]
 
 
+@cache
 def admission_field(name: str) -> Column:
     """A typed field of a raw admission. Any other name is the raw column as it is."""
     read, sources = _ADMISSION_FIELDS.get(name, (_unchanged, [name]))
     return read(*map(F.col, sources))
 
 
-def rejection_reason() -> Column:
-    """Why a raw admission is not valid; null if it is. Only the stay and the amount decide."""
-    stay, amount = admission_field("dias_permanencia"), admission_field("valor_total")
-    return (
-        F.when(stay.isNull(), "stay_unreadable")
-        .when(stay < 0, "stay_negative")
-        .when(amount.isNull(), "amount_unreadable")
-        .when(amount < 0, "amount_negative")
-    )
+def judge_admissions(raw: DataFrame, *fields: str | Column) -> DataFrame:
+    """All admissions in the given fields, with the ``reason`` why one is not valid; null if it is.
 
-
-def is_valid_admission() -> Column:
-    """Whether a raw admission's stay and amount both read as 0 or more. Never null."""
-    stay, amount = admission_field("dias_permanencia"), admission_field("valor_total")
-    return F.coalesce((stay >= 0) & (amount >= 0), F.lit(False))
+    A field is the name of a typed field or of a raw column, or an expression of raw columns. Each
+    named field is parsed once per row, however many filters use it later.
+    """
+    typed = [field for field in fields if isinstance(field, str) and field in _ADMISSION_FIELDS]
+    parsed = {f"_{name}": admission_field(name) for name in (*DECIDING_FIELDS, *typed)}
+    columns = [F.expr(f"_{f} AS {f}") if isinstance(f, str) and f in typed else f for f in fields]
+    return evaluate_once(raw, **parsed).select(*columns, F.expr(_REJECTION_REASON))
 
 
 def valid_admissions(raw: DataFrame, *fields: str | Column) -> DataFrame:
-    """The valid admissions, repeats included, in the given fields or expressions of raw columns."""
-    columns = [admission_field(f).alias(f) if isinstance(f, str) else f for f in fields]
-    return raw.where(is_valid_admission()).select(*columns)
+    """The admissions whose stay and amount both read as 0 or more, repeats included."""
+    return judge_admissions(raw, *fields).where("reason IS NULL").drop("reason")
 
 
-def raw_columns(*fields: str) -> list[str]:
-    """The raw columns that :func:`valid_admissions` reads to give these fields."""
-    named = [_ADMISSION_FIELDS.get(name, (_unchanged, [name]))[1] for name in fields]
-    return sorted({"dias_perm", "val_tot"}.union(*named))
+def rejected_admissions(raw: DataFrame) -> DataFrame:
+    """The other admissions, whole and raw, with their ``reason``."""
+    return judge_admissions(raw, *map(F.col, raw.columns)).where("reason IS NOT NULL")
 
 
-def rejected_admissions(raw: DataFrame) -> DataFrame:
-    """The other admissions, whole, with their ``reason``."""
-    return raw.where(~is_valid_admission()).withColumn("reason", rejection_reason())
+def raw_columns(*fields: str) -> list[str]:
+    """The raw columns that :func:`valid_admissions` reads to give these fields."""
+    named = [_ADMISSION_FIELDS.get(f, (_unchanged, [f]))[1] for f in (*DECIDING_FIELDS, *fields)]
+    return sorted(set().union(*named))
 
 
 def read_valid_admissions(spark: SparkSession, data_dir: str, *fields: str | Column) -> DataFrame:
@@ -109,7 +116,7 @@ def read_valid_admissions(spark: SparkSession, data_dir: str, *fields: str | Col
 
 def bed_reports(beds: DataFrame) -> DataFrame:
     """Bed reports with the facility id as an integer, so that ``0000012`` and ``12`` agree."""
-    return beds.withColumn("cnes", parse_int(F.col("cnes")))
+    return beds.withColumn("cnes", admission_field("cnes"))
 
 
 def monthly_beds(beds: DataFrame) -> DataFrame:
@@ -137,9 +144,8 @@ def is_of_requested_state(record: Column) -> Column:
 
 
 def registry_records(pages: DataFrame) -> DataFrame:
-    """Every record of the distinct pages, in the declared fields, with when and where it came."""
-    records = unnest_pages(distinct_pages(pages))
-    return records.select(*SIGHTING_ORDER, *json_fields(F.col("record"), schemas.FACILITY_RECORD))
+    """Every record of the pages, in the declared fields, with when and where it came."""
+    return typed_records(unnest_pages(pages), SIGHTING_ORDER, schemas.FACILITY_RECORD)
 
 
 def name_attributes(records: DataFrame, *keep: str) -> DataFrame:

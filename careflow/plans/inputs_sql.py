@@ -160,7 +160,8 @@ FROM (
 # Every distinct page with the stop that it would cause, and whether it is reached and read.
 FOLLOWED_PAGES = f"""
 WITH records AS MATERIALIZED ({REGISTRY_RECORDS}), openings AS (
-    SELECT feed_id, page_no, list((t.fullkey, t.type, t.atom::VARCHAR) ORDER BY t.fullkey) AS opening
+    SELECT feed_id, page_no,
+        list((t.fullkey, t.type, t.atom::VARCHAR) ORDER BY t.fullkey) AS opening
     FROM (FROM records WHERE record_no = 0), json_tree(record) t GROUP BY ALL
 ), pages AS (
     SELECT feed_id, page_no, count(record) AS scanned, count(*) FILTER (is_match) AS hits

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow import schemas
@@ -14,7 +15,7 @@ from careflow.operators.nested import flatten_json
 from careflow.operators.paging import DEFAULT_RULES, StopRules, consolidate_pages
 from careflow.plans.inputs import bed_file_reports, is_of_requested_state
 from careflow.scope import DEFAULT_SCOPE, Scope
-from careflow.session import checkpoint
+from careflow.session import checkpoint, measured, side_by_side
 from careflow.sources import landing
 from careflow.sources.json_pages import RECORD_KEY
 from careflow.sources.lake import Lake, Table
@@ -29,21 +30,23 @@ FACILITY_ARCHIVE = Table("bronze", "cnes_json", per_scope=True)
 BEDS = Table("bronze", "leitos", per_scope=True)
 
 
-def ingest_admissions(lake: Lake, raw: DataFrame, *keep: str) -> DataFrame:
-    """Store the source columns of the admissions in scope, after the columns named in ``keep``.
+def select_admissions(raw: DataFrame, scope: Scope, *keep: str) -> DataFrame:
+    """The source columns of the admissions in scope, after ``keep``; an error if there are none.
 
-    A row's own state and period decide, never the file it came in. A month without rows is warned
-    of. If no month has any, the job fails and leaves the stored table alone.
+    A row's own state and period decide, never the file it came in.
     """
-    scope = lake.scope
     wanted = raw.where(scope.covers_admission()).select(*keep, *schemas.SOURCE_COLUMNS)
     if wanted.isEmpty():
         raise MissingDataError(f"no admissions have landed for {scope}")
-    by_month = Observation()
-    counts = [F.count_if(F.col("mes_cmpt") == month).alias(month) for month in scope.month_texts]
-    stored = lake.store(ADMISSIONS, wanted.observe(by_month, *counts))
-    for month, rows in by_month.get.items():
-        if not rows:
+    return wanted
+
+
+def ingest_admissions(lake: Lake, selected: DataFrame) -> DataFrame:
+    """Store the result of :func:`select_admissions`, and warn of each month without rows."""
+    scope, months = lake.scope, F.collect_set("mes_cmpt")
+    stored, (found,) = measured(partial(lake.store, ADMISSIONS), selected, months)
+    for month in scope.month_texts:
+        if month not in found:
             log.warning("no admissions for %s %d-%s", scope.state, scope.year, month)
     return stored
 
@@ -73,8 +76,19 @@ def ingest_facilities(lake: Lake, pages: DataFrame, rules: StopRules = DEFAULT_R
     """Archive the state's registry records as JSON, and store them with a column per field."""
     records = consolidate_pages(pages.where(lake.scope.covers_page()), is_of_requested_state, rules)
     records = checkpoint(records.select(*RECORD_KEY, "record"))
-    sink_json(records, lake.path(FACILITY_ARCHIVE))
-    return lake.store(FACILITIES, flatten_json(records, RECORD_KEY, schemas.FACILITY_RECORD))
+    stored, _ = side_by_side(
+        lake.spark,
+        lambda: lake.store(FACILITIES, flatten_json(records, RECORD_KEY, schemas.FACILITY_RECORD)),
+        lambda: sink_json(records, lake.path(FACILITY_ARCHIVE)),
+    )
+    return stored
+
+
+def read_facility_archive(lake: Lake) -> DataFrame:
+    """The archived registry records, whole: where each came from, and the JSON ``record``."""
+    lake.require(FACILITIES)
+    schema = "feed_id string, page_no int, record_no int, record variant"
+    return lake.spark.read.json(lake.path(FACILITY_ARCHIVE), schema, mode="FAILFAST")
 
 
 def ingest_beds(lake: Lake, reports: DataFrame) -> DataFrame:
@@ -86,7 +100,8 @@ def bronze_admissions(
     spark: SparkSession, data_dir: str, base: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Store one state's admissions of the requested months, with their text unchanged."""
-    return ingest_admissions(Lake(spark, base, scope), landing.admissions(spark, data_dir))
+    selected = select_admissions(landing.admissions(spark, data_dir), scope)
+    return ingest_admissions(Lake(spark, base, scope), selected)
 
 
 def bronze_admissions_monthly_files(
@@ -94,7 +109,8 @@ def bronze_admissions_monthly_files(
 ) -> DataFrame:
     """Store admissions from exactly one file per month, ignoring stray and resent copies."""
     chosen = keep_monthly_files(landing.admissions(spark, data_dir), scope)
-    return ingest_admissions(Lake(spark, base, scope), chosen, "file_path")
+    selected = select_admissions(chosen, scope, "file_path")
+    return ingest_admissions(Lake(spark, base, scope), selected)
 
 
 def bronze_facilities(

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careflow.functions.numeric import amount_sum
 from careflow.functions.periods import year_of
 from careflow.functions.text import decode
-from careflow.operators.layout import cluster_for_write
-from careflow.plans.inputs import read_valid_admissions
+from careflow.operators.layout import cluster_for_write, evaluate_once
+from careflow.plans.inputs import admission_field, read_valid_admissions
 from careflow.plans.medallion.gold import RATIO, facility_activity, pressure_from_activity
 from careflow.plans.medallion.silver import average_capacity, type_admissions
 from careflow.scope import Scope
@@ -23,25 +25,24 @@ STATE_YEAR = ["uf", "ano"]
 DEFAULT_RELOAD = Scope(months=(12,))
 
 
-def _type_with_folders(raw: DataFrame, states: DataFrame) -> DataFrame:
+def type_with_folders(raw: DataFrame, state_codes: Mapping[str, str]) -> DataFrame:
     """Silver admissions of a known state and period, with ``uf`` and ``competencia``."""
-    typed = type_admissions(raw, "codigo_uf", "competencia")
-    abbreviations = {code: uf for uf, code in landing.state_codes(states).items()}
-    named = typed.withColumn("uf", decode(F.col("codigo_uf"), abbreviations))
-    return named.drop("codigo_uf").dropna(subset=list(ADMISSIONS.partition_by))
+    state = decode(admission_field("codigo_uf"), {code: uf for uf, code in state_codes.items()})
+    placed = evaluate_once(raw, uf=state).dropna(subset="uf")
+    return type_admissions(placed, *ADMISSIONS.partition_by).dropna(subset="competencia")
 
 
 def backfill(lake: Lake, raw: DataFrame, states: DataFrame) -> None:
     """Replace the national silver table."""
-    typed = _type_with_folders(raw, states)
+    typed = type_with_folders(raw, landing.state_codes(states))
     lake.write(ADMISSIONS, cluster_for_write(typed, ADMISSIONS.partition_by))
 
 
 def reload_months(lake: Lake, raw: DataFrame, states: DataFrame, scope: Scope) -> None:
     """Replace the folders of one state's months in the national silver table, and no others."""
-    in_scope = raw.where(scope.covers_admission())
+    in_scope, codes = raw.where(scope.covers_admission()), landing.state_codes(states)
     for month, period in zip(scope.month_texts, scope.periods):
-        typed = _type_with_folders(in_scope.where(F.col("mes_cmpt") == month), states)
+        typed = type_with_folders(in_scope.where(F.col("mes_cmpt") == month), codes)
         lake.write_partition(ADMISSIONS, {"uf": scope.state, "competencia": period}, typed)
 
 

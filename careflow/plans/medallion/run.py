@@ -17,7 +17,7 @@ from careflow.operators.paging import DEFAULT_RULES, StopRules
 from careflow.plans.inputs import bed_file_reports, name_attributes
 from careflow.plans.medallion import bronze, gold, silver
 from careflow.scope import DEFAULT_SCOPE, Scope
-from careflow.session import map_concurrently, small_table
+from careflow.session import side_by_side, small_table
 from careflow.sources import landing, storage
 from careflow.sources.csv_files import scan_csv
 from careflow.sources.json_pages import scan_page_files
@@ -90,13 +90,13 @@ class MedallionRun:
         self.reused: set[Table] = set()
 
     def bronze(self, sources: Sources, rules: StopRules = DEFAULT_RULES) -> None:
-        """Ingest the three sources. Admissions go first: without them nothing is replaced."""
-        lake = self.lake
-        self._write(
-            {bronze.ADMISSIONS: lambda: bronze.ingest_admissions(lake, sources.admissions())}
-        )
+        """Ingest the three sources. Without any admission in scope, nothing is replaced."""
+        lake, admissions = self.lake, None
+        if not self._is_finished(bronze.ADMISSIONS):
+            admissions = bronze.select_admissions(sources.admissions(), lake.scope)
         self._write(
             {
+                bronze.ADMISSIONS: lambda: bronze.ingest_admissions(lake, admissions),
                 bronze.FACILITIES: lambda: bronze.ingest_facilities(
                     lake, sources.facility_pages(), rules
                 ),
@@ -154,11 +154,15 @@ class MedallionRun:
             storage.write_note(lake.spark, self._note_path, note)
             self._is_recorded = True
         for table in writers:
-            if self._resumed and (lake.receipt(table) or {}).get("run_id") == lake.run_id:
+            if self._is_finished(table):
                 log.info("%s: finished before the restart, kept", table)
                 self.reused.add(table)
         due = [write for table, write in writers.items() if table not in self.reused]
-        map_concurrently(lake.spark, lambda write: write(), due)
+        side_by_side(lake.spark, *due)
+
+    def _is_finished(self, table: Table) -> bool:
+        """Whether this run wrote the table before it was stopped."""
+        return self._resumed and (self.lake.receipt(table) or {}).get("run_id") == self.lake.run_id
 
 
 def open_gold_to_sql(lake: Lake) -> None:
@@ -218,8 +222,11 @@ def gold_layer_rerun(
 ) -> DataFrame:
     """Store silver, build gold from it in a run of its own, and total admissions and beds."""
     lake = Lake(spark, base, scope)
-    admissions = silver.silver_admissions(spark, data_dir, lake.base, scope)
-    silver.facility_capacity(spark, data_dir, lake.base, scope)
+    admissions, _ = side_by_side(
+        spark,
+        partial(silver.silver_admissions, spark, data_dir, lake.base, scope),
+        partial(silver.facility_capacity, spark, data_dir, lake.base, scope),
+    )
     lake.write(silver.CROSSWALK, silver.locate_facilities(admissions))
     MedallionRun(spark, lake.base, scope).gold()
 

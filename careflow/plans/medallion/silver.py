@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow import schemas
-from careflow.functions.json_values import json_fields
 from careflow.functions.numeric import round_to
 from careflow.functions.parsing import require_date
+from careflow.operators.nested import typed_records
 from careflow.operators.paging import DEFAULT_RULES, StopRules, consolidate_pages
 from careflow.plans.inputs import (
+    DECIDING_FIELDS,
+    admission_field,
     bed_reports,
     is_of_requested_state,
     name_attributes,
@@ -56,11 +58,15 @@ def type_admissions(raw: DataFrame, *keep: str, strict_dates: bool = False) -> D
     Unreadable ids, ages and dates become null. With ``strict_dates`` a malformed date is an error.
     """
     dates = {"data_internacao": "dt_inter", "data_saida": "dt_saida"} if strict_dates else {}
-    fields = [
-        require_date(F.col(dates[name])).alias(name) if name in dates else name
-        for name in ADMISSION_COLUMNS
-    ]
-    return valid_admissions(raw, *keep, *fields)
+
+    def field(name: str) -> str | Column:
+        if name in DECIDING_FIELDS:
+            return name
+        # Given as an expression, a column that no later step uses is neither read nor parsed.
+        value = require_date(F.col(dates[name])) if name in dates else admission_field(name)
+        return value.alias(name)
+
+    return valid_admissions(raw, *keep, *map(field, ADMISSION_COLUMNS))
 
 
 def average_capacity(beds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -120,7 +126,7 @@ def facility_attributes(
     """Store the name, place, services and coordinates of each registry record that is read."""
     pages = landing.facility_pages(spark, data_dir).where(scope.covers_page())
     records = consolidate_pages(pages, is_of_requested_state, rules)
-    fields = records.select(*json_fields(F.col("record"), schemas.FACILITY_RECORD))
+    fields = typed_records(records, (), schemas.FACILITY_RECORD)
     return Lake(spark, base, scope).store(FACILITIES, name_attributes(fields))
 
 

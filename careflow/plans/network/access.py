@@ -10,15 +10,15 @@ from careflow.operators.spatial import balance_nearby, nearest_within
 from careflow.plans.medallion.gold import RATIO, pressure_in_scope
 from careflow.plans.upkeep.registry import current_facilities
 from careflow.scope import DEFAULT_SCOPE, Scope
-from careflow.session import materialize
+from careflow.session import materialize, measured
 from careflow.sources import landing
 
 
 def located_facilities(pages: DataFrame, *attributes: str) -> DataFrame:
     """Attributes and position of the facilities whose current record has usable coordinates."""
     degrees = (F.col("latitude"), F.col("longitude"))
-    located = current_facilities(pages).where(is_on_earth(*degrees))
-    return located.select(*attributes, *position(*degrees))
+    located = current_facilities(pages, [*attributes, "latitude", "longitude"])
+    return located.where(is_on_earth(*degrees)).select("cnes", *attributes, *position(*degrees))
 
 
 def municipal_centres(facilities: DataFrame) -> DataFrame:
@@ -37,8 +37,9 @@ def plan_transfers(indicator: DataFrame, centres: DataFrame, max_km: float) -> D
     without a known position take no part.
     """
     admissions, beds = F.col("total_internacoes"), F.col("leitos_existentes_total")
-    equipped = materialize(indicator.where(beds > 0))
-    common = F.lit(equipped.agg(F.sum(admissions) / F.sum(beds)).first()[0]).cast("double")
+    equipped = indicator.where(beds > 0)
+    equipped, (ratio,) = measured(materialize, equipped, F.sum(admissions) / F.sum(beds))
+    common = F.lit(ratio).cast("double")
     places = equipped.join(centres, "municipio_codigo").withColumns(
         {
             "balance": (admissions - common * beds).cast("bigint"),
@@ -69,7 +70,7 @@ def nearest_surgical_facility(spark: SparkSession, data_dir: str, max_km: float
     """Find, for each facility without surgery, the nearest one with it within 50 km."""
     surgery = "possui_centro_cirurgico"
     pages = landing.facility_pages(spark, data_dir)
-    facilities = materialize(located_facilities(pages, "cnes", surgery))
+    facilities = materialize(located_facilities(pages, surgery))
     without, surgical = (facilities.where(F.col(surgery) == flag) for flag in (0, 1))
     nearest = nearest_within(without, surgical, "cnes", max_km)
     return nearest.withColumnRenamed("nearest", "nearest_cnes")

@@ -15,7 +15,7 @@ from careflow.operators.distributions import exact_quantiles, tally
 from careflow.operators.layout import spread
 from careflow.plans.inputs import (
     admission_field,
-    is_valid_admission,
+    judge_admissions,
     read_valid_admissions,
     rejected_admissions,
 )
@@ -32,7 +32,7 @@ LATE_AFTER_DAYS = 90
 
 
 def measure_coverage(raw: DataFrame, states: DataFrame, year: int) -> DataFrame:
-    """For each state and month of ``year``: its rows, their files, and whether its own file came."""
+    """Per state and month of ``year``: its rows, their files, and whether its own file came."""
     month = F.when(F.col("ano_cmpt") == str(year), F.col("mes_cmpt")).alias("month")
     state = admission_field("codigo_uf").alias("codigo_uf")
     contents = checkpoint(tally(raw, "file_path", state, month))
@@ -137,24 +137,25 @@ def admission_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw admission per state and month: dropped, unplaced or counted."""
-    is_valid, is_placed = F.col("is_valid"), F.col("is_placed")
-    rows = landing.admissions(spark, data_dir).select(
-        admission_field("codigo_uf").alias("codigo_uf"),
-        "ano_cmpt",
-        "mes_cmpt",
-        "n_aih",
-        is_valid_admission().alias("is_valid"),
-        admission_field("municipio_codigo").isNotNull().alias("is_placed"),
-        admission_field("valor_total").alias("amount"),
+    raw, keys = landing.admissions(spark, data_dir), ["codigo_uf", "ano_cmpt", "mes_cmpt"]
+    is_valid, is_placed = F.col("reason").isNull(), F.col("municipio_codigo").isNotNull()
+    fates = (
+        judge_admissions(raw, *keys, "municipio_codigo", "valor_total")
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if(~is_valid).alias("invalid_rows"),
+            F.count_if(is_valid & ~is_placed).alias("no_municipality_rows"),
+            F.count_if(is_valid & is_placed).alias("municipal_rows"),
+            amount_sum(F.when(is_valid, F.col("valor_total")).otherwise(0.0)).alias("valor_total"),
+        )
     )
-    return rows.groupBy("codigo_uf", "ano_cmpt", "mes_cmpt").agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(~is_valid).alias("invalid_rows"),
-        F.count_if(is_valid & ~is_placed).alias("no_municipality_rows"),
-        F.count_if(is_valid & is_placed).alias("municipal_rows"),
-        amount_sum(F.when(is_valid, F.col("amount")).otherwise(0.0)).alias("valor_total"),
-        (F.count("n_aih") - F.count_distinct("n_aih")).alias("surplus_rows"),
+    # Record numbers are nearly unique. Counted apart, they are shuffled without the other measures.
+    repeats = raw.groupBy(*[admission_field(key).alias(f"_{key}") for key in keys]).agg(
+        (F.count("n_aih") - F.count_distinct("n_aih")).alias("surplus_rows")
     )
+    same_month = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    return fates.join(repeats, same_month).select(*fates.columns, "surplus_rows")
 
 
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:

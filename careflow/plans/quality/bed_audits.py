@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow import schemas
+from careflow.functions.numeric import sum_where
 from careflow.functions.parsing import parse_int
 from careflow.functions.periods import is_period
 from careflow.functions.text import match_key
 from careflow.operators.distributions import tally
 from careflow.plans.inputs import bed_file_lines
+from careflow.session import checkpoint
 from careflow.sources import landing
 from careflow.sources.csv_files import file_layouts, is_unreadable
 from careflow.sources.lake import Lake, Table
@@ -45,16 +47,26 @@ def broken_rules(beds: DataFrame, states: DataFrame) -> DataFrame:
 def bed_file_audit(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Check each raw bed file's dialect, columns and lines, and quarantine the malformed lines."""
     files = landing.bed_files(spark, data_dir)
-    lines, accepted = bed_file_lines(files), F.col("accepted")
-    rejected = lines.where(~accepted).select("file_id", "file_name", "line_no", "line")
+    accepted, copies = F.col("accepted"), F.col("copies")
+    numbers = [field for field in schemas.BEDS if field.dataType == schemas.INT]
+    # Rejected lines stay apart, while a file's accepted lines fold into a few rows.
+    findings = checkpoint(
+        tally(
+            bed_file_lines(files),
+            "file_id",
+            "file_name",
+            accepted,
+            _any([is_unreadable(field) for field in numbers]).alias("is_unreadable"),
+            *[F.when(~accepted, F.col(name)).alias(name) for name in ("line_no", "line")],
+        )
+    )
+    rejected = findings.where(~accepted).select("file_id", "file_name", "line_no", "line")
     Lake(spark, base).write(QUARANTINE, rejected)
 
-    numbers = [field for field in schemas.BEDS if field.dataType == schemas.INT]
-    unreadable = _any([is_unreadable(field) for field in numbers])
-    counts = lines.groupBy("file_id").agg(
-        F.count_if(accepted).alias("accepted_lines"),
-        F.count_if(~accepted).alias("rejected_lines"),
-        F.count_if(accepted & unreadable).alias("unreadable_lines"),
+    counts = findings.groupBy("file_id").agg(
+        sum_where(accepted, copies).alias("accepted_lines"),
+        sum_where(~accepted, copies).alias("rejected_lines"),
+        sum_where(accepted & F.col("is_unreadable"), copies).alias("unreadable_lines"),
     )
     absent = [
         F.when(F.col("positions")[name].isNull(), name.upper())
@@ -73,7 +85,7 @@ def bed_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bed_municipality_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the code of each municipality that the bed report names, unless the name is ambiguous."""
+    """Find the code of each municipality that the bed report names, unless it has namesakes."""
     listed = (
         landing.municipalities(spark, data_dir)
         .groupBy(match_key(F.col("uf")).alias("state"), match_key(F.col("nome")).alias("name"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from careflow.functions.parsing import parse_int
 from careflow.plans.inputs import facility_sightings, read_valid_admissions
 from careflow.sources import landing
+from careflow.sources.json_pages import distinct_pages
 
 _ROWS_BY_SOURCE = {
     "admissions": "admission_rows",
@@ -21,14 +22,14 @@ _ROWS_BY_SOURCE = {
 def facility_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each facility's admissions, bed reports and registry records, to find lone ids."""
     parsed = parse_int(F.col("cnes")).cast("bigint").alias("cnes")
+    pages = distinct_pages(landing.facility_pages(spark, data_dir))
     ids = {
         "admissions": landing.admissions(spark, data_dir).select(parsed),
         "beds": landing.beds(spark, data_dir).select(parsed),
-        "registry": facility_sightings(landing.facility_pages(spark, data_dir)).select("cnes"),
+        "registry": facility_sightings(pages).select("cnes"),
     }
-    mentions = reduce(
-        DataFrame.unionByName, [rows.withColumn("source", F.lit(name)) for name, rows in ids.items()]
-    )
+    labelled = [rows.withColumn("source", F.lit(name)) for name, rows in ids.items()]
+    mentions = reduce(DataFrame.unionByName, labelled)
     counts = [F.count_if(F.col("source") == s).alias(rows) for s, rows in _ROWS_BY_SOURCE.items()]
     present = [F.when(F.col(rows) > 0, source) for source, rows in _ROWS_BY_SOURCE.items()]
     facilities = mentions.dropna(subset="cnes").groupBy("cnes").agg(*counts)

@@ -7,21 +7,37 @@ from pyspark.sql import functions as F
 
 from careflow.functions.numeric import sum_where
 from careflow.operators.joins import lookup_join
-from careflow.operators.nested import flatten_records, record_shapes, shape_fields
+from careflow.operators.nested import flatten_records, record_shapes, shape_fields, typed_records
 from careflow.operators.paging import DEFAULT_RULES, StopRules, follow_feeds, summarise_pages
 from careflow.plans.inputs import is_of_requested_state, registry_records
-from careflow.session import checkpoint
+from careflow.plans.medallion.bronze import ingest_facilities, read_facility_archive
+from careflow.schemas import FACILITY_RECORD
+from careflow.scope import DEFAULT_SCOPE, Scope
+from careflow.session import materialize, measured
 from careflow.sources import landing
 from careflow.sources.json_pages import RECORD_KEY, distinct_pages, unnest_pages
+from careflow.sources.lake import Lake
 
 
-def facility_records_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every registry page into flat rows, with the address opened and the services whole."""
-    records = registry_records(landing.facility_pages(spark, data_dir))
+def _flat_view(records: DataFrame) -> DataFrame:
     fields = ("codigo_cnes", "codigo_uf", "nome_fantasia", "endereco", "servicos")
     return flatten_records(records.select(*RECORD_KEY, *fields), separator="_")
 
 
+def facility_records_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every registry page into flat rows, with the address opened and the services whole."""
+    return _flat_view(registry_records(distinct_pages(landing.facility_pages(spark, data_dir))))
+
+
+def facility_archive_restore(
+    spark: SparkSession, data_dir: str, base: str | None = None, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Ingest the registry, then rebuild flat records from its JSON archive alone."""
+    lake = Lake(spark, base, scope)
+    ingest_facilities(lake, landing.facility_pages(spark, data_dir))
+    return _flat_view(typed_records(read_facility_archive(lake), RECORD_KEY, FACILITY_RECORD))
+
+
 def facility_feed_audit(
     spark: SparkSession, data_dir: str, rules: StopRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -44,8 +60,7 @@ def facility_feed_audit(
 def facility_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every field path and JSON type in the registry, to notice when its schema drifts."""
     records = unnest_pages(distinct_pages(landing.facility_pages(spark, data_dir)))
-    shapes = checkpoint(record_shapes(records, "feed_id"))
-    total = shapes.agg(F.sum("copies")).first()[0]
+    shapes, (total,) = measured(materialize, record_shapes(records, "feed_id"), F.sum("copies"))
     fields = (
         shape_fields(shapes)
         .select("shape", F.array_join("keys", ".").alias("field_path"), "json_type")

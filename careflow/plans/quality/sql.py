@@ -5,6 +5,7 @@ from careflow.plans.inputs_sql import (
     BED_REPORTS,
     FOLLOWED_PAGES,
     IS_PERIOD,
+    KEPT_RECORDS,
     LANDING_DAY,
     REGISTRY_RECORDS,
     SOURCE_COLUMNS,
@@ -131,8 +132,7 @@ LEFT JOIN municipalities m ON {_match_key("b.uf")} = {_match_key("m.uf")}
 GROUP BY b.uf, municipio, bed_rows
 """
 
-FACILITY_RECORDS_FLATTENED = f"""
-SELECT feed_id, page_no, record_no, cnes AS codigo_cnes,
+_FLAT_RECORD = f"""feed_id, page_no, record_no, cnes AS codigo_cnes,
     {record_field("codigo_uf", "BIGINT")} AS codigo_uf, nome_fantasia,
     {record_field("endereco.logradouro", "VARCHAR")} AS endereco_logradouro,
     {record_field("endereco.numero", "VARCHAR")} AS endereco_numero,
@@ -140,9 +140,11 @@ SELECT feed_id, page_no, record_no, cnes AS codigo_cnes,
     {record_field("endereco.acesso.andar", "BIGINT")} AS endereco_acesso_andar,
     CASE WHEN json_type(record, '$.servicos') = 'ARRAY'
         AND list_has_all(['VARCHAR', 'NULL'], json_type(record, '$.servicos[*]'))
-        THEN json_extract_string(record, '$.servicos[*]') END AS servicos
-FROM ({REGISTRY_RECORDS})
-"""
+        THEN json_extract_string(record, '$.servicos[*]') END AS servicos"""
+
+FACILITY_RECORDS_FLATTENED = f"SELECT {_FLAT_RECORD} FROM ({REGISTRY_RECORDS})"
+
+FACILITY_ARCHIVE_RESTORE = f"SELECT {_FLAT_RECORD} FROM ({KEPT_RECORDS})"
 
 FACILITY_FEED_AUDIT = f"""
 SELECT feed_id, count(*) AS pages_landed, count(*) FILTER (is_read) AS pages_read,

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from careflow.functions.numeric import per_positive, sum_where
 from careflow.functions.periods import is_period, month_index, period_at, period_of, year_of
 from careflow.plans.inputs import bed_reports, monthly_beds, read_valid_admissions
-from careflow.plans.medallion.silver import average_capacity
+from careflow.plans.medallion.gold import facility_activity
+from careflow.plans.medallion.silver import admissions_in_scope, average_capacity, capacity_in_scope
+from careflow.scope import DEFAULT_SCOPE, Scope
 from careflow.sources import landing
 
 
@@ -70,6 +72,31 @@ def facility_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apportioned_care_pressure(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Show care pressure when a facility seen in several municipalities has its beds only once.
+
+    The main indicator gives such a facility's beds to each of them. Here they are divided in
+    proportion to its admissions there, and the two ratios, unrounded, stand side by side.
+    """
+    admissions, beds = F.col("admissions"), F.col("leitos_existentes_media")
+    share = admissions / F.sum(admissions).over(Window.partitionBy("cnes"))
+    return (
+        facility_activity(admissions_in_scope(spark, data_dir, scope))
+        .join(capacity_in_scope(spark, data_dir, scope), "cnes", "left")
+        .withColumn("own_beds", beds * share)
+        .groupBy("municipio_codigo")
+        .agg(
+            F.sum(admissions).alias("total_internacoes"),
+            F.sum(beds).alias("leitos_existentes_total"),
+            F.sum("own_beds").alias("leitos_rateados"),
+            per_positive(F.sum(admissions), F.sum(beds)).alias("internacoes_por_leito"),
+            per_positive(F.sum(admissions), F.sum("own_beds")).alias("pressao_rateada"),
+        )
+    )
+
+
 def monthly_pressure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each municipality's admissions per bed against the month and the year before."""
     months = (

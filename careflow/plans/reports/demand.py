@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careflow.functions.numeric import amount_sum
 from careflow.functions.periods import year_of
+from careflow.functions.text import AGE_BAND_YEARS, OLDEST_AGE_BAND, SEX_LABELS, UNKNOWN_SEX
 from careflow.plans.inputs import read_valid_admissions
+from careflow.session import checkpoint
 from careflow.sources.lake import Lake, Table
 
 CUBE = Table("gold", "cubo_internacoes")
@@ -16,39 +20,79 @@ DISTINCT_SKETCHES = Table("gold", "resumos_distintos")
 CUBE_DIMENSIONS = ("codigo_uf", "ano_cmpt", "sexo", "age_band")
 STATE_MONTH = ["codigo_uf", "competencia"]
 
+_SEXES = [*SEX_LABELS.values(), UNKNOWN_SEX]
+_AGE_BANDS = list(range(0, OLDEST_AGE_BAND + 1, AGE_BAND_YEARS))
+# Besides its values each dimension has a slot for all of them, and age has one for unknown.
+_AGE_SLOTS = len(_AGE_BANDS) + 2
+_SLOTS = (len(_SEXES) + 1) * _AGE_SLOTS
+
 # 2**14 registers per sketch give a standard error of about 0.8%.
 _SKETCH_PRECISION = 14
 
 
+def _slot(by_sex: Column, by_age: Column) -> Column:
+    """Number each combination of a sex and an age band, where either may stand for all of them."""
+    sex = F.array_position(F.lit(_SEXES), F.col("sexo"))
+    age = F.coalesce(F.array_position(F.lit(_AGE_BANDS), F.col("age_band")), F.lit(0)) + 1
+    slot = F.when(by_sex, sex).otherwise(0) * _AGE_SLOTS + F.when(by_age, age).otherwise(0)
+    return slot.cast("int")
+
+
+def _count_facilities(seen: DataFrame) -> DataFrame:
+    """For each ``outer`` cell, of state and year or their totals, the facilities in each slot."""
+    state, year = outer = CUBE_DIMENSIONS[:2]
+    subsets = [[*subset, "cnes"] for subset in (outer, [state], [year], [])]
+    counts = [F.sum(F.getbit("slots", F.lit(slot))) for slot in range(_SLOTS)]
+    return (
+        seen.groupingSets(subsets, *outer, "cnes")
+        .agg(F.shiftright(F.grouping_id(), 1).alias("level"), F.bit_or("slots").alias("slots"))
+        .groupBy(F.struct("level", *outer).alias("outer"))
+        .agg(F.array(*counts).alias("facilities"))
+    )
+
+
 def build_cube(admissions: DataFrame) -> DataFrame:
     """Measures for all subsets of the dimensions; ``totalled`` has a bit per summed dimension.
 
-    Admissions are reduced to one row per cell and facility before the cube multiplies them. A
-    facility's cells are then brought together, so that its subtotals merge before the next shuffle.
+    A distinct count in a plain cube would shuffle each facility once per cell, times sixteen. Here
+    one number per facility, state and year has a bit for each sex and age slot that it served.
     """
-    cells = admissions.groupBy(*CUBE_DIMENSIONS, "cnes").agg(
-        F.count("*").alias("admissions"),
-        F.sum("dias_permanencia").alias("days"),
-        amount_sum(F.col("valor_total")).alias("amount"),
+    state, year, sex, age = CUBE_DIMENSIONS
+    slots = [_slot(*kept) for kept in product([F.lit(True), F.lit(False)], repeat=2)]
+    bits = sum(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot) for slot in slots)
+    reduced = checkpoint(
+        admissions.withColumn("slots", bits)
+        .groupingSets([CUBE_DIMENSIONS, (state, year, "cnes")], *CUBE_DIMENSIONS, "cnes")
+        .agg(
+            (F.grouping("cnes") == 1).alias("is_cell"),
+            F.count("*").alias("admissions"),
+            F.sum("dias_permanencia").alias("days"),
+            amount_sum(F.col("valor_total")).alias("amount"),
+            F.bit_or("slots").alias("slots"),
+        )
     )
-    return (
-        cells.repartition("cnes")
+    measures = {
+        "total_internacoes": F.sum("admissions"),
+        "permanencia_media_dias": F.sum("days") / F.sum("admissions"),
+        "valor_total": amount_sum(F.col("amount")),
+    }
+    cube = (
+        reduced.where("is_cell")
         .cube(*CUBE_DIMENSIONS)
         .agg(
-            F.grouping_id().cast("int").alias("totalled"),
-            F.sum("admissions").alias("total_internacoes"),
-            (F.sum("days") / F.sum("admissions")).alias("permanencia_media_dias"),
-            amount_sum(F.col("amount")).alias("valor_total"),
-            F.count_distinct("cnes").alias("estabelecimentos_distintos"),
-        )
-        .select(
-            "totalled",
-            *CUBE_DIMENSIONS,
-            "total_internacoes",
-            "permanencia_media_dias",
-            "valor_total",
-            "estabelecimentos_distintos",
+            F.grouping_id().alias("totalled"),
+            (F.grouping(sex) == 0).alias("by_sex"),
+            (F.grouping(age) == 0).alias("by_age"),
+            *[measure.alias(name) for name, measure in measures.items()],
         )
+        .withColumn("outer", F.struct(F.shiftright("totalled", 2).alias("level"), state, year))
+    )
+    facilities = F.get("facilities", _slot(F.col("by_sex"), F.col("by_age")))
+    return cube.join(_count_facilities(reduced.dropna(subset="cnes")), "outer", "left").select(
+        F.col("totalled").cast("int"),
+        *CUBE_DIMENSIONS,
+        *measures,
+        F.coalesce(facilities, F.lit(0)).alias("estabelecimentos_distintos"),
     )
 
 

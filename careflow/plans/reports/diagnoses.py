@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.operators.distributions import (
-    UPPER_QUANTILES,
-    approximate_quantiles,
-    exact_quantiles,
-    tally,
-)
+from careflow.operators.distributions import UPPER_QUANTILES, above_median, approximate_quantiles
 from careflow.operators.joins import lookup_join
 from careflow.operators.ordering import top_k_per_group
 from careflow.plans.inputs import read_valid_admissions
 from careflow.session import checkpoint
 
+_STAY = "dias_permanencia"
 _AMOUNT_RANK_ERROR = 0.001
 
 
@@ -27,12 +23,12 @@ def _diagnosed(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 def _demand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions and mean stay per municipality and diagnosis, checkpointed for reuse."""
     return checkpoint(
-        _diagnosed(spark, data_dir, "municipio_codigo", "dias_permanencia")
+        _diagnosed(spark, data_dir, "municipio_codigo", _STAY)
         .dropna(subset="municipio_codigo")
         .groupBy("municipio_codigo", "diagnostico")
         .agg(
             F.count("*").alias("total_internacoes"),
-            F.avg("dias_permanencia").alias("permanencia_media_dias"),
+            F.avg(_STAY).alias("permanencia_media_dias"),
         )
     )
 
@@ -66,21 +62,19 @@ def frequent_demand_pairs(spark: SparkSession, data_dir: str, one_in: int = 1000
 
 def case_mix_adjusted_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each facility's bed days against those that its diagnoses take nationwide."""
-    cases = checkpoint(
-        read_valid_admissions(spark, data_dir, "cnes", "diagnostico", "dias_permanencia")
-        .fillna({"diagnostico": ""})
-        .groupBy("cnes", "diagnostico")
-        .agg(F.count("*").alias("admissions"), F.sum("dias_permanencia").alias("days"))
-    )
-    usual = cases.groupBy("diagnostico").agg((F.sum("days") / F.sum("admissions")).alias("usual"))
+
+    def stays(*fields: str) -> DataFrame:
+        admissions = read_valid_admissions(spark, data_dir, "diagnostico", _STAY, *fields)
+        return admissions.fillna({"diagnostico": ""})
+
+    usual = stays().groupBy("diagnostico").agg(F.avg(_STAY).alias("usual"))
     return (
-        cases.dropna(subset="cnes")
-        .join(usual, "diagnostico")
+        lookup_join(stays("cnes").dropna(subset="cnes"), usual, ["diagnostico"])
         .groupBy("cnes")
         .agg(
-            F.sum("admissions").alias("total_internacoes"),
-            F.sum("days").alias("observed_days"),
-            F.sum(F.col("admissions") * F.col("usual")).alias("expected_days"),
+            F.count("*").alias("total_internacoes"),
+            F.sum(_STAY).alias("observed_days"),
+            F.sum("usual").alias("expected_days"),
         )
         .withColumn("stay_ratio", F.try_divide("observed_days", "expected_days"))
     )
@@ -88,14 +82,13 @@ def case_mix_adjusted_stay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_outliers(spark: SparkSession, data_dir: str, factor: float = 4) -> DataFrame:
     """List the admissions billed at over four times the exact median of their diagnosis."""
-    admissions = _diagnosed(spark, data_dir, "n_aih", "cnes", "dias_permanencia", "valor_total")
+    admissions = _diagnosed(spark, data_dir, "n_aih", "cnes", _STAY, "valor_total")
     amount, median = F.col("valor_total"), F.col("median_amount")
-    amounts = tally(_diagnosed(spark, data_dir, "valor_total"), "diagnostico", amount)
-    medians = exact_quantiles(amounts, ["diagnostico"], "valor_total", {"median_amount": 0.5})
     return (
-        lookup_join(admissions, medians.where(median > 0), ["diagnostico"])
-        .where(amount > factor * median)
-        .select("n_aih", "cnes", "diagnostico", "dias_permanencia", amount, median)
+        above_median(admissions, ["diagnostico"], "valor_total", factor)
+        .withColumnRenamed("median", "median_amount")
+        .where(median > 0)
+        .select("n_aih", "cnes", "diagnostico", _STAY, amount, median)
         .withColumn("multiple", amount / median)
     )
 

@@ -7,6 +7,7 @@ from careflow.plans.inputs_sql import (
     MONTHLY_BEDS,
     VALID_ADMISSIONS,
 )
+from careflow.plans.medallion.sql import FACILITY_CAPACITY, SILVER_ADMISSIONS
 
 FACILITY_PRESSURE = f"""
 SELECT *, CASE WHEN leitos > 0 THEN total_internacoes / leitos END AS internacoes_por_leito,
@@ -21,6 +22,23 @@ FROM (
 ) USING (cnes, ano)
 """
 
+APPORTIONED_CARE_PRESSURE = f"""
+SELECT *,
+    CASE WHEN leitos_existentes_total > 0 THEN total_internacoes / leitos_existentes_total END
+        AS internacoes_por_leito,
+    CASE WHEN leitos_rateados > 0 THEN total_internacoes / leitos_rateados END AS pressao_rateada
+FROM (
+    SELECT municipio_codigo, sum(here)::BIGINT AS total_internacoes,
+        sum(leitos_existentes_media) AS leitos_existentes_total,
+        sum(leitos_existentes_media * here / anywhere) AS leitos_rateados
+    FROM (
+        SELECT municipio_estabelecimento AS municipio_codigo, cnes, count(*) AS here,
+            sum(count(*)) OVER (PARTITION BY cnes) AS anywhere
+        FROM ({SILVER_ADMISSIONS}) WHERE municipio_estabelecimento IS NOT NULL GROUP BY 1, 2
+    ) LEFT JOIN ({FACILITY_CAPACITY}) USING (cnes) GROUP BY ALL
+)
+"""
+
 MONTHLY_PRESSURE_TREND = f"""
 WITH months AS (
     SELECT municipio_codigo, competencia, sum(n)::BIGINT AS total_internacoes,

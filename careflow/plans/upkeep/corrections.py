@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import logging
+import operator
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow import schemas
 from careflow.functions.numeric import amount_sum
 from careflow.operators.versions import greatest_per_key
 from careflow.plans.inputs import valid_admissions
+from careflow.session import side_by_side
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable, default_buckets
@@ -29,17 +34,23 @@ VERSION_ORDER = ["landed_at", "file_path", "val_tot", "dias_perm", "dt_saida", "
 
 # Record numbers are issued in runs. With 2**24 neighbours in one bucket, a delivery touches few.
 _RUN_BITS = 24
+_DELIVERY = ["file_path", "landed_at"]
 
 
 class CurrentAdmissions:
-    """The current version of every admission record. Deliveries may come in any order, or twice."""
+    """The current version of every admission record. Deliveries may come in any order, or twice.
 
-    def __init__(self, lake: Lake, buckets: int | None = None) -> None:
+    A version holds the columns that corrections change, and the source columns named in ``carry``.
+    """
+
+    def __init__(self, lake: Lake, carry: Sequence[str] = (), buckets: int | None = None) -> None:
         spark, buckets = lake.spark, buckets or default_buckets(lake.spark)
+        self._columns = [*VERSION_ORDER, *carry]
+        fields = {name: schemas.ADMISSIONS[name].dataType for name in ["n_aih", *self._columns]}
         self.records = VersionedTable(
             spark,
             lake.path(CURRENT),
-            schemas.extend(schemas.ADMISSIONS, first_landed_at=schemas.TIMESTAMP),
+            schemas.struct(**fields, first_landed_at=schemas.TIMESTAMP),
             F.shiftright("n_aih", _RUN_BITS),
             buckets,
         )
@@ -48,22 +59,21 @@ class CurrentAdmissions:
         )
 
     def merge(self, delivered: DataFrame) -> None:
-        """Upsert whole landed files. Rows without a record number cannot match and are set aside."""
+        """Upsert whole landed files. Rows without a record number are set aside."""
         is_numbered = F.col("n_aih").isNotNull()
-        self.unnumbered.upsert(delivered.where(~is_numbered), ["file_path", "landed_at"])
-        arrivals = delivered.where(is_numbered).withColumn("first_landed_at", F.col("landed_at"))
-        self.records.merge(arrivals, self._keep_current)
-
-    @staticmethod
-    def _keep_current(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        others = [name for name in schemas.SOURCE_COLUMNS if name not in VERSION_ORDER]
-        return greatest_per_key(
-            stored.unionByName(arrivals),
-            ["n_aih"],
-            VERSION_ORDER + others,
-            first_landed_at=F.min("first_landed_at"),
+        arrivals = delivered.where(is_numbered).select(
+            "n_aih", *self._columns, F.col("landed_at").alias("first_landed_at")
+        )
+        side_by_side(
+            delivered.sparkSession,
+            lambda: self.records.upsert(arrivals, ["n_aih"], self._keep_current),
+            lambda: self.unnumbered.upsert(delivered.where(~is_numbered), _DELIVERY),
         )
 
+    def _keep_current(self, versions: DataFrame) -> DataFrame:
+        first = F.min("first_landed_at")
+        return greatest_per_key(versions, ["n_aih"], self._columns, first_landed_at=first)
+
 
 class MonthlyTotals:
     """Totals per municipality and month, stored by period with the last landing time taken in."""
@@ -88,19 +98,27 @@ class MonthlyTotals:
         A distinct count cannot be topped up, so such a period is read again whole. Others are not
         read at all.
         """
-        arrivals = self._last_arrivals(landed)
-        if not arrivals:
+        landed_through = landed.agg(F.unix_micros(F.max("landed_at"))).first()[0]
+        if landed_through is None:
             return []
-        periods, landed_through = sorted(arrivals), max(arrivals.values())
-        # Year and month are matched on the raw text first, which Parquet can push down.
-        affected = landed.where(
-            F.col("ano_cmpt").isin({f"{period // 100:04d}" for period in periods})
-            & F.col("mes_cmpt").isin({f"{period % 100:02d}" for period in periods})
-            & (F.col("landed_at") <= F.timestamp_micros(F.lit(landed_through)))
-        )
-        totals = (
-            valid_admissions(affected, *self.KEYS, "cnes", "dias_permanencia", "valor_total")
-            .where(F.col("competencia").isin(periods) & F.col("municipio_codigo").isNotNull())
+        landed = landed.where(F.col("landed_at") <= F.timestamp_micros(F.lit(landed_through)))
+        if self.table.is_new:
+            periods = self.table.append(self._totals(landed), landed_through_micros=landed_through)
+        elif periods := self._stale_periods(landed):
+            totals = self._totals(landed.where(_is_of_periods(periods)))
+            self.table.replace(periods, totals, landed_through_micros=landed_through)
+        log.info("%s: %d periods refreshed", MONTHLY_TOTALS, len(periods))
+        return periods
+
+    def _stale_periods(self, landed: DataFrame) -> list[int]:
+        taken_in = F.timestamp_micros(F.lit(self.table.notes["landed_through_micros"]))
+        new_rows = valid_admissions(landed.where(F.col("landed_at") > taken_in), *self.KEYS)
+        return sorted(new_rows.dropna().agg(self.table.partition_set()).first()[0])
+
+    def _totals(self, landed: DataFrame) -> DataFrame:
+        return (
+            valid_admissions(landed, *self.KEYS, "cnes", "dias_permanencia", "valor_total")
+            .dropna(subset=self.KEYS)
             .groupBy(*self.KEYS)
             .agg(
                 F.count("*").alias("total_internacoes"),
@@ -109,17 +127,16 @@ class MonthlyTotals:
                 F.count_distinct("cnes").alias("estabelecimentos_distintos"),
             )
         )
-        self.table.replace(periods, totals, landed_through_micros=landed_through)
-        log.info("%s: %d periods refreshed", MONTHLY_TOTALS, len(periods))
-        return periods
 
-    def _last_arrivals(self, landed: DataFrame) -> dict[int, int]:
-        """For each period with rows not yet taken in, when the last of them landed."""
-        taken_in = self.table.notes.get("landed_through_micros")
-        if taken_in is not None:
-            landed = landed.where(F.col("landed_at") > F.timestamp_micros(F.lit(taken_in)))
-        new_rows = valid_admissions(landed, *self.KEYS, "landed_at").dropna()
-        return dict(new_rows.groupBy("competencia").agg(F.unix_micros(F.max("landed_at"))).collect())
+
+def _is_of_periods(periods: Sequence[int]) -> Column:
+    """Filter for raw admissions. It compares their text, so that Parquet can push it down."""
+    years = [
+        (F.col("ano_cmpt") == f"{year:04d}")
+        & F.col("mes_cmpt").isin([f"{period % 100:02d}" for period in of_year])
+        for year, of_year in groupby(sorted(periods), lambda period: period // 100)
+    ]
+    return reduce(operator.or_, years)
 
 
 def admission_corrections_upsert(
@@ -130,7 +147,7 @@ def admission_corrections_upsert(
     current = CurrentAdmissions(Lake(spark, base))
     current.merge(landed.where(is_early))
     current.merge(landed.where(~is_early))
-    return current.records.read().select("n_aih", *VERSION_ORDER, "first_landed_at")
+    return current.records.read()
 
 
 def gold_incremental_refresh(

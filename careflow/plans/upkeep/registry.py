@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careflow.operators.layout import spread
 from careflow.operators.versions import change_history, greatest_per_key
 from careflow.plans.inputs import FACILITY_ATTRIBUTES, SIGHTING_ORDER, facility_sightings
 from careflow.sources import landing
+from careflow.sources.json_pages import distinct_pages
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable, default_buckets
 
@@ -19,15 +22,22 @@ HISTORY = Table("silver", "estabelecimentos_historico")
 FIRST_LOAD_ENDS = datetime(2024, 7, 1, tzinfo=timezone.utc)
 TRACKED = ("nome_fantasia", "municipio_codigo", "bairro", "possui_centro_cirurgico")
 
+_ATTRIBUTES = tuple(name for name in FACILITY_ATTRIBUTES if name != "cnes")
+
 
 def _keep_latest(sightings: DataFrame) -> DataFrame:
-    columns = [*SIGHTING_ORDER, *(name for name in FACILITY_ATTRIBUTES if name != "cnes")]
+    columns = sightings.drop("cnes", "first_seen").columns
     return greatest_per_key(sightings, ["cnes"], columns, first_seen=F.min("first_seen"))
 
 
-def current_facilities(pages: DataFrame) -> DataFrame:
-    """Each facility's latest record, nulls included, and when the facility was ``first_seen``."""
-    return _keep_latest(facility_sightings(pages).withColumn("first_seen", F.col("fetched_at")))
+def current_facilities(pages: DataFrame, attributes: Sequence[str] = _ATTRIBUTES) -> DataFrame:
+    """Each facility's latest record, nulls included, and when the facility was ``first_seen``.
+
+    A page that landed twice changes neither, so the pages are not shuffled to drop such copies.
+    """
+    first_seen = F.col("fetched_at").alias("first_seen")
+    sightings = facility_sightings(spread(pages))
+    return _keep_latest(sightings.select("cnes", *SIGHTING_ORDER, *attributes, first_seen))
 
 
 def merge_pages(lake: Lake, pages: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -37,7 +47,7 @@ def merge_pages(lake: Lake, pages: DataFrame, buckets: int | None = None) -> Dat
     """
     arrivals, buckets = current_facilities(pages), buckets or default_buckets(lake.spark)
     table = VersionedTable(lake.spark, lake.path(REGISTRY), arrivals.schema, F.col("cnes"), buckets)
-    table.merge(arrivals, lambda stored, new: _keep_latest(stored.unionByName(new)))
+    table.upsert(arrivals, ["cnes"], _keep_latest)
     last_seen = F.col("fetched_at").alias("last_seen")
     return table.read().select(*FACILITY_ATTRIBUTES, "first_seen", last_seen)
 
@@ -54,6 +64,6 @@ def facility_registry_upsert(
 
 def facility_history(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store every version of each facility's name, place and surgery flag, and when it held."""
-    sightings = facility_sightings(landing.facility_pages(spark, data_dir))
+    sightings = facility_sightings(distinct_pages(landing.facility_pages(spark, data_dir)))
     versions = change_history(sightings, "cnes", SIGHTING_ORDER, TRACKED)
     return Lake(spark, base).store(HISTORY, versions)

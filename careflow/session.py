@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.errors import ConfigurationError
@@ -72,6 +72,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def measured(
+    keep: Callable[[DataFrame], Result], df: DataFrame, *measures: Column
+) -> tuple[Result, list]:
+    """``keep(df)``, such as a checkpoint or a write, and aggregates taken during that same pass."""
+    observation = Observation()
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    kept = keep(df.observe(observation, *[value.alias(name) for name, value in named.items()]))
+    found = observation.get
+    return kept, [found[name] for name in named]
+
+
 def small_table(spark: SparkSession, rows: Iterable[Iterable[object]], schema: str) -> DataFrame:
     """A few rows of figures as literals. Unlike ``createDataFrame``, it needs no Python worker."""
     records = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows])
@@ -87,3 +98,8 @@ def map_concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark jobs at the same time, and return their results in order."""
+    return map_concurrently(spark, lambda job: job(), jobs)

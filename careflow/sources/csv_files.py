@@ -6,6 +6,8 @@ with the layout of its own file, so any mix of files is read in one job. A recor
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
@@ -17,6 +19,7 @@ from careflow.operators.layout import evaluate_once, spread
 
 LATIN_1 = "ISO-8859-1"
 
+_LINE_END = r"\r?\n"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
@@ -62,12 +65,13 @@ def file_layouts(
 ) -> DataFrame:
     """Read the header of the file in each row's binary column ``content``.
 
-    Adds ``separator``, ``width`` and ``positions``: for each column of ``schema`` its place in the
-    header, from 1, or null.
+    The header is the first line that is not empty. Adds its ``header_no``, ``separator``, ``width``
+    and ``positions``: for each column of ``schema`` its place in the header, from 1, or null.
     """
-    first_line = F.substring_index(F.decode(content, encoding), "\n", 1)
-    headed = evaluate_once(files, header=F.regexp_replace(first_line, r"\r\z", ""))
-    return _with_layout(headed, F.col("header"), schema).drop("header")
+    opening = F.regexp_extract(F.decode(content, encoding), r"^(?:\r?\n)*+[^\r\n]*", 0)
+    headed = evaluate_once(files, opening=F.split(opening, _LINE_END))
+    laid_out = _with_layout(headed, F.element_at("opening", -1), schema)
+    return laid_out.withColumn("header_no", F.size("opening")).drop("opening")
 
 
 def embedded_lines(
@@ -75,14 +79,14 @@ def embedded_lines(
 ) -> DataFrame:
     """One row per non-empty data line of the files held in the binary column ``content``.
 
-    Besides the layout, rows have ``line_no`` (the header is line 1), ``line``, ``fields`` and
+    Besides the layout, rows have ``line_no`` (from 1), ``line``, ``fields`` and
     ``accepted``, which is false if the line has more or fewer fields than the header.
     """
-    lines = F.posexplode(F.split(F.decode(content, encoding), r"\r?\n")).alias("index", "line")
+    lines = F.posexplode(F.split(F.decode(content, encoding), _LINE_END)).alias("index", "line")
     return _with_fields(
         file_layouts(spread(files), content, schema, encoding)
         .select("*", lines)
-        .where(F.col("index") > 0)
+        .where(F.col("index") >= F.col("header_no"))
         .withColumn("line_no", F.col("index") + 1)
         .drop(content, "index")
     )
@@ -92,6 +96,7 @@ def _field(name: str) -> Column:
     return F.get("fields", F.col("positions")[name] - 1)
 
 
+@cache
 def field_value(field: StructField) -> Column:
     """A line's column in its declared type; null if it is absent, empty or unreadable."""
     text = _field(field.name)
@@ -133,7 +138,7 @@ def scan_csv(
         F.decode(F.col("value").cast("binary"), encoding).alias("line"),
     )
     headers = (
-        lines.where(F.col("block") == 0)
+        lines.where((F.col("block") == 0) & (F.col("line") != ""))
         .withColumn("arrival", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(F.min_by("line", "arrival").alias("header"))

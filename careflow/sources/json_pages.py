@@ -1,15 +1,20 @@
 """Take JSON records out of landed pages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.functions.json_values import is_json_object
+from careflow.operators.layout import bind
 
 # The key under which the facility registry wraps a page's records.
 ENVELOPE = "estabelecimentos"
 PAGE_KEY = ["feed_id", "page_no"]
 RECORD_KEY = [*PAGE_KEY, "record_no"]
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def scan_page_files(spark: SparkSession, root: str) -> DataFrame:
     """Pages saved as ``.json`` files: the name ends in the page number; the rest is the feed.
@@ -33,11 +38,17 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 def page_records(body: Column, envelope: str = ENVELOPE) -> Column:
     """The objects of a page's array, bare or under ``envelope``; none for any other body."""
-    document = F.try_parse_json(body)
-    elements = F.when(
-        body.rlike(r"^\s*+\["), F.try_variant_get(document, "$", "array<variant>")
-    ).otherwise(F.try_variant_get(document, f"$.{envelope}", "array<variant>"))
-    return F.coalesce(F.filter(elements, is_json_object), F.array().cast("array<variant>"))
+    # Spark stops reading after the first JSON value. Only a whole body lets it reach the mark.
+    marked = F.concat(F.lit('{"page":'), body, F.lit(',"is_whole":true}'))
+
+    def elements(kind: str, pick: Callable[[Column], Column]) -> Column:
+        parsed = F.from_json(marked, f"page {kind}, is_whole boolean", _STRICT_JSON)
+        return bind(parsed, lambda page: F.when(page["is_whole"], pick(page["page"])))
+
+    bare = elements("array<variant>", lambda page: page)
+    wrapped = elements(f"struct<`{envelope}`: array<variant>>", lambda page: page[envelope])
+    found = F.when(body.rlike(r"^\s*+\["), bare).otherwise(wrapped)
+    return F.coalesce(F.filter(found, is_json_object), F.array().cast("array<variant>"))
 
 
 def unnest_pages(pages: DataFrame, envelope: str = ENVELOPE) -> DataFrame:

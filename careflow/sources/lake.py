@@ -60,7 +60,8 @@ class Lake:
 
     def receipt(self, table: Table) -> dict | None:
         """What the last write of a table recorded; None if the table is absent or unfinished."""
-        return storage.read_note(self.spark, f"{self.path(table)}/{_RECEIPT}")
+        receipt = storage.read_note(self.spark, self._receipt_path(table))
+        return receipt if receipt and not receipt.get("pending") else None
 
     def require(self, *tables: Table) -> None:
         """Fail unless all the tables are finished."""
@@ -80,7 +81,7 @@ class Lake:
         path = self.path(table)
         rows = sink_parquet(df, path, table.partition_by)
         receipt = {"rows": rows, "run_id": self.run_id, "schema": df.schema.jsonValue()}
-        storage.write_note(self.spark, f"{path}/{_RECEIPT}", receipt)
+        storage.write_note(self.spark, self._receipt_path(table), receipt)
         log.info("%s: %d rows written to %s", table, rows, path)
 
     def store(self, table: Table, df: DataFrame) -> DataFrame:
@@ -91,14 +92,24 @@ class Lake:
     def write_partition(self, table: Table, values: Mapping[str, object], df: DataFrame) -> None:
         """Replace one folder of a partitioned table by the rows of ``df`` that belong in it.
 
-        Unlike a dynamic overwrite, this also empties a folder that no longer has any rows.
+        Unlike a dynamic overwrite, this also empties a folder that no longer has any rows. If the
+        write fails, the table counts as unfinished until that folder has been written again.
         """
-        self.require(table)
-        folder = self.path(table)
+        note = self._receipt_path(table)
+        receipt = storage.read_note(self.spark, note)
+        if receipt is None:
+            raise MissingDataError(f"missing or unfinished in {self.base}: {table}")
+        folder = "/".join(f"{name}={values[name]}" for name in table.partition_by)
         for name in table.partition_by:
-            folder = f"{folder}/{name}={values[name]}"
             df = df.where(F.col(name) == values[name]).drop(name)
-        log.info("%s: %d rows written to %s", table, sink_parquet(df, folder), folder)
+        others = [pending for pending in receipt.get("pending", ()) if pending != folder]
+        storage.write_note(self.spark, note, receipt | {"pending": [*others, folder]})
+        rows = sink_parquet(df, f"{self.path(table)}/{folder}")
+        storage.write_note(self.spark, note, receipt | {"pending": others, "rows": None})
+        log.info("%s: %d rows written to %s", table, rows, folder)
+
+    def _receipt_path(self, table: Table) -> str:
+        return f"{self.path(table)}/{_RECEIPT}"
 
     def _scan(self, table: Table, schema: StructType) -> DataFrame:
         stored = self.spark.read.schema(schema).parquet(self.path(table))

@@ -5,48 +5,62 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from careflow import schemas
 from careflow.errors import DataQualityError
 from careflow.scope import Scope
 from careflow.sources import storage
 
+SCHEMAS = {
+    "admissions": schemas.ADMISSIONS,
+    "beds": schemas.BEDS,
+    "bed_files": schemas.BED_FILES,
+    "facility_pages": schemas.FACILITY_PAGES,
+    "municipalities": schemas.MUNICIPALITIES,
+    "states": schemas.STATES,
+}
+
 _MAX_STATES = 100
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+def path(data_dir: str, name: str) -> str:
+    """Where a landed table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table in its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path(data_dir, name))
 
 
 def admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admission records as delivered, all text, with the file and time they came in."""
-    return _read(spark, data_dir, "admissions", schemas.ADMISSIONS)
+    return read(spark, data_dir, "admissions")
 
 
 def beds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national bed report: about one row per facility and month."""
-    return _read(spark, data_dir, "beds", schemas.BEDS)
+    return read(spark, data_dir, "beds")
 
 
 def bed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A release of the bed report: one row per raw Latin-1 CSV file."""
-    return _read(spark, data_dir, "bed_files", schemas.BED_FILES)
+    return read(spark, data_dir, "bed_files")
 
 
 def facility_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages of JSON fetched from the facility registry."""
-    return _read(spark, data_dir, "facility_pages", schemas.FACILITY_PAGES)
+    return read(spark, data_dir, "facility_pages")
 
 
 def municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, state and population of each municipality."""
-    return _read(spark, data_dir, "municipalities", schemas.MUNICIPALITIES)
+    return read(spark, data_dir, "municipalities")
 
 
 def states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abbreviation and code of each state."""
-    return _read(spark, data_dir, "states", schemas.STATES)
+    return read(spark, data_dir, "states")
 
 
 def state_codes(state_list: DataFrame) -> dict[str, str]:
@@ -62,6 +76,6 @@ def resolve_scope(
 ) -> Scope:
     """Build a scope, preferring the landed state list to the official codes."""
     listed = {}
-    if storage.exists(spark, f"{data_dir}/states.parquet"):
+    if storage.exists(spark, path(data_dir, "states")):
         listed = state_codes(states(spark, data_dir))
     return Scope(state, year, tuple(months), listed.get(state, ""))

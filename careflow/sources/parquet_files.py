@@ -24,8 +24,8 @@ from careflow.errors import MissingDataError
 
 def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``file_path`` of every Parquet file at any depth under ``root``. No file is opened."""
-    listing = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return listing.select(F.col("path").alias("file_path"))
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return reader.load(root, "binaryFile").select(F.col("path").alias("file_path"))
 
 
 def _stored_types(path: Column, schema: StructType) -> Column:

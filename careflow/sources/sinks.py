@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careflow.errors import ConfigurationError
+from careflow.session import measured
 from careflow.sources import storage
 
 # The CSV dialect of spreadsheets and dashboards: inner quotes are doubled, spaces are kept.
@@ -23,10 +24,13 @@ _CSV_DIALECT = {
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace a Parquet table and return its rows, counted during the write."""
-    written = Observation()
-    writer = df.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return written.get["rows"]
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(path)
+
+    _, (written,) = measured(write, df, F.count("*"))
+    return written
 
 
 def sink_json(df: DataFrame, path: str) -> None:

@@ -57,10 +57,16 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"{target} was published by another writer")
+
+
 def publish_note(spark: SparkSession, path: str, note: dict) -> None:
     """Write a new JSON document so that it appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_note(spark, draft, note)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was published by another writer")
+    move(spark, draft, path)

@@ -13,12 +13,13 @@ from careflow.functions.periods import is_period, utc_date
 from careflow.operators.distributions import tally
 from careflow.operators.ordering import running_total
 from careflow.operators.versions import greatest_per_key
-from careflow.plans.inputs import bed_reports, monthly_beds, valid_admissions
-from careflow.session import checkpoint, materialize
+from careflow.plans.inputs import bed_reports, monthly_beds, raw_columns, valid_admissions
+from careflow.session import checkpoint, materialize, measured
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable, default_buckets, read_versioned
-from careflow.streaming.runtime import replay, replay_admissions, start, start_upserts
+from careflow.streaming.history import catch_up, replay
+from careflow.streaming.runtime import start, start_upserts
 
 CURRENT_BEDS = Table("silver", "capacidade_atual")
 ALERTS = Table("gold", "alertas_de_capacidade")
@@ -81,9 +82,10 @@ def raise_alerts(lake: Lake, beds: DataFrame, batch: DataFrame, batch_id: int) -
     alerts = VersionedTable(lake.spark, lake.path(ALERTS), _ALERTS, F.lit(0))
     if counts.notes.get("batch_id", -1) >= batch_id:
         return
-    arrivals = checkpoint(tally(batch, *_KEYS, "landed_at"))
-    stored = counts.read(counts.partitions_of(arrivals))
-    advanced = checkpoint(_advance_counts(arrivals, stored, beds))
+    arrivals = tally(batch, *_KEYS, "landed_at")
+    arrivals, (periods,) = measured(checkpoint, arrivals, counts.partition_set())
+    beds = beds.where(period.isin(periods))
+    advanced = checkpoint(_advance_counts(arrivals, counts.read(periods), beds))
     if alerts.notes.get("batch_id", -1) < batch_id:
         alerts.append(advanced.dropna(subset="alert_at"), batch_id=batch_id)
     counts.upsert(advanced, _KEYS, batch_id=batch_id)
@@ -107,7 +109,7 @@ def stream_current_capacity(
 ) -> DataFrame:
     """Track each facility's latest bed counts as monthly reports come in, and return them."""
     lake = Lake(spark, base)
-    replay(landing.beds(spark, data_dir), "comp", keep_current_beds, lake)
+    catch_up(keep_current_beds, lake, CURRENT_BEDS, data_dir, "beds")
     return read_versioned(spark, lake.path(CURRENT_BEDS))
 
 
@@ -116,5 +118,7 @@ def stream_capacity_alerts(
 ) -> DataFrame:
     """Alert as soon as a facility's admissions of a month outnumber its beds; return the alerts."""
     lake, beds = Lake(spark, base), materialize(monthly_beds(landing.beds(spark, data_dir)))
-    replay_admissions(data_dir, _KEYS, partial(keep_capacity_alerts, beds=beds), lake)
+    # Alert times need the rows in landing order, which the landed files do not promise.
+    history = landing.admissions(spark, data_dir).select(raw_columns(*_KEYS, "landed_at"))
+    replay(partial(keep_capacity_alerts, beds=beds), lake, ALERTS, history, "landed_at")
     return read_versioned(spark, lake.path(ALERTS))

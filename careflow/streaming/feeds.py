@@ -12,11 +12,11 @@ from careflow import schemas
 from careflow.functions.json_values import json_fields
 from careflow.operators.paging import DEFAULT_RULES, StopRules, follow_feeds, summarise_pages
 from careflow.plans.inputs import is_of_requested_state
-from careflow.sources import landing
 from careflow.sources.json_pages import RECORD_KEY, distinct_pages
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable, default_buckets, read_versioned
-from careflow.streaming.runtime import replay, start
+from careflow.streaming.history import catch_up
+from careflow.streaming.runtime import start
 
 PROGRESS = Table("bronze", "cnes_paginas")
 RECORDS = Table("bronze", "cnes_continuo")
@@ -42,12 +42,12 @@ def take_in_pages(lake: Lake, rules: StopRules, batch: DataFrame, _batch_id: int
     feed, buckets = F.col("feed_id"), default_buckets(lake.spark)
     arrivals = _digest_pages(batch)
 
-    def follow(known: DataFrame, new: DataFrame) -> DataFrame:
-        return follow_feeds(distinct_pages(known.select(*new.columns).unionByName(new)), rules)
+    def follow(pages: DataFrame) -> DataFrame:
+        return follow_feeds(distinct_pages(pages), rules)
 
     schema = follow_feeds(arrivals, rules).schema
     progress = VersionedTable(lake.spark, lake.path(PROGRESS), schema, feed, buckets)
-    touched = progress.merge(arrivals, follow)
+    touched = progress.upsert(arrivals, ["feed_id"], follow)
     kept = (
         progress.read(touched)
         .where("is_read")
@@ -74,5 +74,5 @@ def keep_facility_records(
 def stream_facility_feeds(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Consolidate every registry feed as its pages land, and return the records kept."""
     lake = Lake(spark, base)
-    replay(landing.facility_pages(spark, data_dir), "fetched_at", keep_facility_records, lake)
+    catch_up(keep_facility_records, lake, RECORDS, data_dir, "facility_pages")
     return read_versioned(spark, lake.path(RECORDS))

@@ -1,0 +1,102 @@
+"""Bring a streaming job up to date with a table that has already landed."""
+
+from __future__ import annotations
+
+import math
+import uuid
+from collections.abc import Callable
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from careflow.errors import ConfigurationError
+from careflow.operators.layout import cores
+from careflow.session import map_concurrently
+from careflow.sources import landing, storage
+from careflow.sources.lake import Lake, Table
+from careflow.streaming.runtime import StreamJob, read_inbox, run_to_end
+
+DELIVERIES = 3
+
+# The column that tells in which order a landed table's rows came.
+ARRIVAL = {"admissions": "landed_at", "beds": "comp", "facility_pages": "fetched_at"}
+
+_MAX_FILES_PER_BATCH = 10_000
+_MIN_ROWS_PER_FILE = 10_000
+
+
+def catch_up(
+    job: StreamJob,
+    lake: Lake,
+    table: Table,
+    data_dir: str,
+    source: str,
+    needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Run the job that feeds ``table`` over the landed table ``source``, in several batches.
+
+    A folder of several files is streamed where it lies, and a later call takes in only the files
+    that are new. Spark cannot cut one file into batches, so that is replayed; ``needed`` narrows
+    the copy to what the job reads.
+    """
+    history = landing.read(lake.spark, data_dir, source)
+    files = len(history.inputFiles())
+    if files < DELIVERIES or storage.exists(lake.spark, _replay_folder(lake, table)):
+        replay(job, lake, table, needed(history), ARRIVAL[source])
+    else:
+        per_batch = min(files // DELIVERIES, _MAX_FILES_PER_BATCH)
+        stream = read_inbox(lake.spark, landing.path(data_dir, source), history.schema, per_batch)
+        run_to_end(job(stream, lake))
+
+
+def replay(job: StreamJob, lake: Lake, table: Table, history: DataFrame, arrival: str) -> None:
+    """Feed ``history`` to the job through an inbox of its own, in order of ``arrival``.
+
+    The job stops after each delivery and restarts from its checkpoint for the next. A replay that
+    was cut short goes on when called again, and a finished one changes nothing.
+    """
+    spark, folder, rows = lake.spark, _replay_folder(lake, table), history.count()
+    plan = storage.read_note(spark, f"{folder}/plan.json")
+    if plan is None:
+        plan = {"rows": rows, "deliveries": _stage(history, arrival, rows, f"{folder}/staged")}
+        storage.write_note(spark, f"{folder}/plan.json", plan)
+    if plan["rows"] != rows:
+        raise ConfigurationError(f"{table} was replayed from other data; use a new base folder")
+    landed = storage.list_names(spark, f"{folder}/inbox")
+    # The last delivery that has landed may not have been taken in yet.
+    for name in plan["deliveries"][max(len(landed) - 1, 0) :]:
+        if name not in landed:
+            storage.move(spark, f"{folder}/staged/{name}", f"{folder}/inbox/{name}")
+        run_to_end(job(read_inbox(spark, f"{folder}/inbox/*", history.schema), lake))
+
+
+def _replay_folder(lake: Lake, table: Table) -> str:
+    return f"{lake.base}/replays/{table}"
+
+
+def _stage(history: DataFrame, arrival: str, rows: int, folder: str) -> list[str]:
+    """Write each delivery to its own folder, in enough files to occupy all cores; name them."""
+    attempt = uuid.uuid4().hex[:8]
+    parts = split_by_arrival(history, arrival, DELIVERIES)
+    deliveries = {f"{number}-{attempt}": part for number, part in enumerate(parts)}
+    per_file = max(_MIN_ROWS_PER_FILE, math.ceil(rows / len(parts) / cores(history)))
+
+    def write(name: str) -> None:
+        deliveries[name].write.option("maxRecordsPerFile", per_file).parquet(f"{folder}/{name}")
+
+    map_concurrently(history.sparkSession, write, deliveries)
+    return list(deliveries)
+
+
+def split_by_arrival(history: DataFrame, arrival: str, deliveries: int) -> list[DataFrame]:
+    """Cut a table into consecutive deliveries of similar size. Equal arrivals stay together."""
+    order, kind = F.col(arrival), history.schema[arrival].dataType
+    shares = [part / deliveries for part in range(1, deliveries)]
+    marks = shares and history.agg(F.percentile_approx(order.cast("long"), shares, 100)).first()[0]
+    if not marks:
+        return [history]
+    cuts = [F.lit(mark).cast(kind) for mark in sorted(set(marks))]
+    between = [(order >= low) & (order < high) for low, high in pairwise(cuts)]
+    spans = [order.isNull() | (order < cuts[0]), *between, order >= cuts[-1]]
+    return [history.where(span) for span in spans]

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from careflow.functions.hashing import FINGERPRINT, fingerprint
+from careflow.operators.ordering import top_k_per_group
 from careflow.plans.inputs import admission_field, rejected_admissions
 from careflow.plans.medallion.silver import type_admissions
 from careflow.schemas import ADMISSION_RECORD
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable, read_versioned
-from careflow.streaming.runtime import replay, start
+from careflow.streaming.history import catch_up
+from careflow.streaming.runtime import start
 
 SILVER = Table("silver", "internacoes_continuo")
 QUARANTINE = Table("quarantine", "internacoes_continuo")
@@ -42,16 +45,18 @@ def keep_distinct_versions(
 
     A repeat may come at any time, so a state store would have to hold every record for ever. The
     stored table is the memory instead. A repeat has the same period as its original, so a batch is
-    checked only against the digests stored for its own periods.
+    checked only against the fingerprints stored for its own periods.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*ADMISSION_RECORD.names)), 256))
+    marks = fingerprint([F.col(name) for name in ADMISSION_RECORD.names])
     period = admission_field("competencia")
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        arrived = batch.withColumn("digest", digest).dropDuplicates(["digest"])
-        table = VersionedTable(batch.sparkSession, lake.path(VERSIONS), arrived.schema, period)
-        seen = table.read(table.partitions_of(batch)).select("digest")
-        table.append(arrived.join(seen, "digest", "left_anti"))
+        marked = batch.withColumns(marks)
+        table = VersionedTable(batch.sparkSession, lake.path(VERSIONS), marked.schema, period)
+        months = batch.select("ano_cmpt", "mes_cmpt").distinct()
+        periods = [] if table.is_new else months.agg(table.partition_set()).first()[0]
+        arrived = top_k_per_group(marked, FINGERPRINT, 1, FINGERPRINT)
+        table.append(arrived.join(table.read(periods), FINGERPRINT, "left_anti"))
 
     writer = admissions.select(*ADMISSION_RECORD.names).writeStream.foreachBatch(append_unseen)
     return [start(writer, lake, VERSIONS, interval)]
@@ -61,9 +66,9 @@ def stream_silver_admissions(
     spark: SparkSession, data_dir: str, base: str | None = None
 ) -> DataFrame:
     """Type and validate admissions as they land, and return the silver table."""
-    lake, history = Lake(spark, base), landing.admissions(spark, data_dir)
-    replay(history, "landed_at", keep_silver, lake)
-    return spark.read.schema(_typed(history).schema).parquet(lake.path(SILVER))
+    lake, schema = Lake(spark, base), _typed(landing.admissions(spark, data_dir)).schema
+    catch_up(keep_silver, lake, SILVER, data_dir, "admissions")
+    return spark.read.schema(schema).parquet(lake.path(SILVER))
 
 
 def stream_admission_dedup(
@@ -71,5 +76,5 @@ def stream_admission_dedup(
 ) -> DataFrame:
     """Drop repeated deliveries of a record as they land, and return the distinct versions."""
     lake = Lake(spark, base)
-    replay(landing.admissions(spark, data_dir), "landed_at", keep_distinct_versions, lake)
-    return read_versioned(spark, lake.path(VERSIONS)).drop("digest")
+    catch_up(keep_distinct_versions, lake, VERSIONS, data_dir, "admissions")
+    return read_versioned(spark, lake.path(VERSIONS)).drop(*FINGERPRINT)

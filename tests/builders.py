@@ -13,15 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from careflow import schemas
+from careflow.sources.landing import SCHEMAS
 
-SCHEMAS = {
-    "admissions": schemas.ADMISSIONS,
-    "beds": schemas.BEDS,
-    "bed_files": schemas.BED_FILES,
-    "facility_pages": schemas.FACILITY_PAGES,
-    "municipalities": schemas.MUNICIPALITIES,
-    "states": schemas.STATES,
-}
 STATES = [{"uf": "SP", "codigo_uf": "35"}, {"uf": "RJ", "codigo_uf": "33"}]
 
 

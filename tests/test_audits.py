@@ -11,7 +11,7 @@ from tests.compare import assert_rows
 
 def test_rejected_admissions_are_stored_whole_with_the_first_reason(spark, land, lake):
     cases = [(None, "-1"), ("-1", "x"), ("0", "1,5"), ("1", "-0.01"), ("-0.4", "-0.00")]
-    rows = [admission(n_aih=n, dias_perm=stay, val_tot=paid) for n, (stay, paid) in enumerate(cases)]
+    rows = [admission(n_aih=n, dias_perm=days, val_tot=due) for n, (days, due) in enumerate(cases)]
     admission_audits.admission_quarantine(spark, land(admissions=rows), lake.base)
     stored = lake.read(admission_audits.QUARANTINE)
     assert stored.columns == [*schemas.ADMISSIONS.names, "reason"]

@@ -31,6 +31,8 @@ def test_layers_then_analysis_then_sql(spark, small_dir, lake, capsys):
     question = "SELECT concat('months=', count(*)) FROM sazonalidade_mensal"
     assert main(["sql", "--base", lake.base, question]) == 0
     assert "months=4" in capsys.readouterr().out
+    assert main(["ask", "--base", lake.base, "Which 3 months had the most admissions?"]) == 0
+    assert capsys.readouterr().out.count("mes_competencia") == 3
 
 
 def test_a_job_with_a_scope_and_an_output(spark, land, tmp_path):
@@ -49,7 +51,9 @@ def test_an_option_that_a_job_would_ignore_is_refused(spark, small_dir, capsys):
     assert "takes no scope" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("fault", [{"state": "ZZ"}, {"months": ()}, {"months": (13,)}, {"year": 24}])
+@pytest.mark.parametrize(
+    "fault", [{"state": "ZZ"}, {"months": ()}, {"months": (13,)}, {"year": 24}]
+)
 def test_an_impossible_scope_is_refused(fault):
     with pytest.raises(ConfigurationError):
         Scope(**fault)

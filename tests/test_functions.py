@@ -32,8 +32,10 @@ def read_exactly(value: str) -> Decimal | None:
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(NUMBER_LIKE, min_size=40, max_size=60))
 def test_numbers_are_read_as_exact_arithmetic_reads_them(spark, values):
-    both = evaluate(spark, lambda v: F.struct(parsing.parse_number(v), parsing.parse_int(v)), values)
-    for value, (number, integer) in zip(values, both):
+    def both(value):
+        return F.struct(parsing.parse_number(value), parsing.parse_int(value))
+
+    for value, (number, integer) in zip(values, evaluate(spark, both, values)):
         exact = read_exactly(value)
         is_finite = exact is not None and math.isfinite(float(exact))
         assert number == (float(exact) if is_finite else None), value
@@ -56,12 +58,23 @@ def test_integers_at_the_edges(spark):
         "1e-999999999": 0,
         "0e999999999999": 0,
         "1e999999999": None,
+        "3\n": None,
+        "30\x7f": None,
+        "0\t": None,
+        "999999999": 999999999,
+        "1000000000": 1000000000,
         "": None,
         None: None,
     }
     assert evaluate(spark, parsing.parse_int, list(cases)) == list(cases.values())
 
 
+def test_numbers_at_the_edges(spark):
+    cases = {"5.": 5.0, "0.10": 0.1, "1E2": 100.0, "9" * 308: float("9" * 308), "9" * 309: None}
+    cases |= dict.fromkeys(["1.5\n", "1.5f", "0x1p3", "1e999", "1,5", "1.5e"])
+    assert evaluate(spark, parsing.parse_number, list(cases)) == list(cases.values())
+
+
 def test_digits_allow_nothing_but_a_sign(spark):
     values = ["+3", "-007", " 3", "3.0", "N/D", "2147483648"]
     assert evaluate(spark, parsing.parse_digits, values) == [3, -7, None, None, None, None]
@@ -72,6 +85,7 @@ def test_dates_must_be_real_days(spark):
     values = ["20240229", "20111230", "00010101", "15821010", "20230229", "00000101", "2024021", ""]
     days = [date(2024, 2, 29), date(2011, 12, 30), date(1, 1, 1), date(1582, 10, 10)]
     assert evaluate(spark, parsing.parse_date, values) == days + [None] * 4
+    assert evaluate(spark, parsing.parse_date, ["2024021 ", "2024021T", "202402é"]) == [None] * 3
 
 
 def test_a_required_date_may_be_missing_but_not_malformed(spark):
@@ -110,6 +124,8 @@ def test_periods(spark):
 
     pairs = [["2024", "02"], ["2024", "2"], ["24", "02"], ["2024", "13"], [None, "01"]]
     assert evaluate(spark, read, pairs, "array<string>") == [202402, None, None, None, None]
+    years = evaluate(spark, periods.reporting_year, ["0999", "999 ", "+999", "20245", "2e03"])
+    assert years == [999, None, None, None, None]
 
     def following(period):
         return periods.period_at(periods.month_index(period) + 1)

@@ -34,6 +34,7 @@ ROWS_WITHOUT_DATA = {
     "gold_layer_rerun": 4,
     "indicator_correlations": 15,
     "stay_summary": 1,
+    "stay_summary_exact": 1,
 }
 
 

@@ -133,7 +133,8 @@ class TestProfiles:
         assert rows_of(exported) == rows_of(profiled)
 
         rows = profiled.toPandas()
-        assert_well_clustered(z_scores(data_dir).loc[rows.municipio_codigo].values, rows.cluster, 1.3)
+        points = z_scores(data_dir).loc[rows.municipio_codigo].values
+        assert_well_clustered(points, rows.cluster, 1.3)
         means = rows.groupby("perfil")[FEATURES].mean().loc[NAMES]
         assert means.internacoes_por_leito.fillna(-math.inf).is_monotonic_decreasing
 

@@ -72,6 +72,24 @@ def test_exact_quantiles_pick_the_right_position(spark):
     assert set(rows_of(distributions.exact_quantiles(counts, ["key"], "v", names))) == wanted
 
 
+@pytest.mark.parametrize("factor", [0.5, 1, 4])
+def test_rows_above_the_median_equal_brute_force(spark, factor):
+    rng = Random(3)
+    groups = {
+        "spread": [round(rng.lognormvariate(6, 1), 2) for _ in range(1000)],
+        "one band": [100 + rng.random() for _ in range(101)],
+        "copies": [5.0] * 300 + [20.0, 20.01],
+        "zeros": [0.0, -0.0, 0.0, 3.0],
+        "extremes": [-7.0, 1e-300, 2e-300, 1e300],
+        "single": [8.0],
+    }
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    medians = {key: sorted(values)[(len(values) - 1) // 2] for key, values in groups.items()}
+    df = spark.createDataFrame(rows, "key string, v double")
+    wanted = [(key, value, medians[key]) for key, value in rows if value > factor * medians[key]]
+    assert sorted(rows_of(distributions.above_median(df, ["key"], "v", factor))) == sorted(wanted)
+
+
 @pytest.mark.parametrize("values", [list(range(61)), [3, 3, 4, 17, 50], [7, 7]])
 def test_histogram_equals_numpy(spark, values):
     counts = distributions.tally(spark.createDataFrame([(v,) for v in values], "v int"), "v")
@@ -140,8 +158,8 @@ class TestVersions:
         winners = greatest_per_key(df, ["key"], ["a", "b"], rows=F.count("*"))
         assert_rows(winners, [(1, 2, None, 3), (2, 5, -1, 2)])
 
-    @pytest.mark.parametrize("slices", [1, 3, 60])
-    def test_history_is_the_same_however_it_is_sliced(self, spark, slices):
+    @pytest.mark.parametrize("rows_per_task", [1000, 120, 7])
+    def test_history_is_the_same_however_it_is_sliced(self, spark, rows_per_task):
         rng = Random(2)
         states = {
             1: [rng.choice(["a", "a", "a", "b", None]) for _ in range(300)],
@@ -159,7 +177,7 @@ class TestVersions:
                 start += length
         rng.shuffle(rows)
         df = spark.createDataFrame(rows, "key int, time int, turn int, state string")
-        assert_rows(change_history(df, "key", ["time", "turn"], ["state"], slices), wanted)
+        assert_rows(change_history(df, "key", ["time", "turn"], ["state"], rows_per_task), wanted)
 
 
 class TestNested:

@@ -29,12 +29,14 @@ CSV_TEXTS = [
     'COMP,MUNICIPIO,CNES\n202402,"SÃO JOSÉ, ""A""",0012345\n\n202403,,""\n1,2\nN/D, x ,a"b',
     '"CNES";"OUTRA";"COMP"\r\n"7";"a;b";"+202404"\r\n"8";"";"1";"2"\r\n',
     "COMP,CNES",
+    "\r\n\nCNES;COMP\n9;202405\n",
 ]
 CSV_ROWS = [
     (202402, "0012345", 'SÃO JOSÉ, "A"'),
     (202403, None, None),
     (None, 'a"b', " x "),
     (202404, "7", None),
+    (202405, "9", None),
 ]
 
 
@@ -107,6 +109,7 @@ class TestPages:
     def test_only_the_objects_of_an_array_are_records(self, spark, land):
         bodies = [[{"a": 1}, 2, "{}", [{}], {}], {"estabelecimentos": [{"b": None}]}]
         bodies += [None, "", '[{"a": 1}', "<html>", {"erro": [{}]}, {"estabelecimentos": {"a": 1}}]
+        bodies += ['[{"a": 1}] <br>', '[{"a": 1}]]', '{"estabelecimentos": [{}]}}', "[{'a': 1}]"]
         data_dir = land(facility_pages=[page(*numbered) for numbered in enumerate(bodies)])
         records = unnest_pages(landing.facility_pages(spark, data_dir))
         wanted = [(0, 0, '{"a":1}'), (0, 1, "{}"), (1, 0, '{"b":null}')]
@@ -190,13 +193,25 @@ class TestLake:
         lake.write_partition(self.TABLE, {"month": "02"}, rows.where("n = 2"))
         assert rows_of(lake.read(self.TABLE)) == [("03", 2)]
 
+    def test_a_failed_partition_write_is_not_read_as_an_empty_partition(self, spark, lake):
+        rows = spark.createDataFrame([("02", 1), ("03", 2)], "month string, n int")
+        lake.write(self.TABLE, rows)
+        doomed = rows.withColumn("n", F.raise_error("lost").cast("int"))
+        with pytest.raises(Exception, match="lost"):
+            lake.write_partition(self.TABLE, {"month": "02"}, doomed)
+        with pytest.raises(MissingDataError):
+            lake.read(self.TABLE)
+        lake.write_partition(self.TABLE, {"month": "02"}, rows)
+        assert rows_of(lake.read(self.TABLE)) == rows_of(rows)
+
 
 class TestVersionedTable:
     SCHEMA = schemas.struct(key=schemas.INT, value=schemas.TEXT)
 
-    @pytest.fixture
-    def table(self, spark, tmp_path):
-        table = VersionedTable(spark, str(tmp_path), self.SCHEMA, F.floor(F.col("key") / 10))
+    @pytest.fixture(params=[10**6, 0], ids=["broadcast", "shuffled"])
+    def table(self, spark, tmp_path, request):
+        tens = F.floor(F.col("key") / 10)
+        table = VersionedTable(spark, str(tmp_path), self.SCHEMA, tens, None, request.param)
         table.append(spark.createDataFrame([(1, "a"), (2, "b"), (11, "c")], self.SCHEMA))
         return table
 
@@ -207,6 +222,13 @@ class TestVersionedTable:
         assert table.read([1]).inputFiles() == untouched
         assert_rows(before, [(1, "a"), (2, "b"), (11, "c")])
 
+    def test_a_reducing_upsert_sees_the_stored_rows_of_its_keys_only(self, spark, table):
+        def join_values(rows):
+            return rows.groupBy("key").agg(F.concat(F.min("value"), F.max("value")).alias("value"))
+
+        table.upsert(spark.createDataFrame([(2, "z")], self.SCHEMA), ["key"], join_values)
+        assert_rows(table.read(), [(1, "a"), (2, "bz"), (11, "c")])
+
     def test_a_failed_change_leaves_rows_and_notes_as_they_were(self, spark, table):
         doomed = table.read().withColumn("value", F.raise_error("lost").cast("string"))
         with pytest.raises(Exception, match="lost"):

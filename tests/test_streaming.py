@@ -3,19 +3,22 @@
 from functools import partial
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from careflow.errors import ConfigurationError
+from careflow.functions.hashing import FINGERPRINT
 from careflow.plans.inputs import monthly_beds
 from careflow.plans.medallion import silver
 from careflow.plans.quality.sql import ADMISSION_QUARANTINE
 from careflow.sources import landing, storage
 from careflow.sources.versioned import read_versioned
 from careflow.streaming import beds, feeds, records, sql, totals
-from careflow.streaming.runtime import read_inbox, split_by_arrival
-from tests.builders import SCHEMAS, admission, bed_report, facility, on_day, page, write_rows
+from careflow.streaming.history import split_by_arrival
+from careflow.streaming.runtime import read_inbox
+from tests.builders import admission, bed_report, facility, on_day, page, write_rows
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rough_data import rough_tables
 
@@ -32,7 +35,7 @@ class Inbox:
         write_rows(self.folder / f"{self.files}.parquet", self.source, rows)
 
     def run(self):
-        stream = read_inbox(self.lake.spark, str(self.folder), SCHEMAS[self.source], 1)
+        stream = read_inbox(self.lake.spark, str(self.folder), landing.SCHEMAS[self.source], 1)
         for query in self.job(stream, self.lake):
             query.awaitTermination()
 
@@ -82,12 +85,13 @@ def test_shuffled_batches_and_a_crash(spark, rough_dir, lake, crash, source, job
     crash(inbox)
     inbox.land([])
     inbox.land(rows[2::4])
-    stored = inbox.deliver(rows[3::4], table).drop("digest")
+    stored = inbox.deliver(rows[3::4], table).drop(*FINGERPRINT)
     assert_matches_sql(stored, rough_dir, getattr(sql, f"STREAM_{statement}"))
 
 
-def test_every_admission_reaches_silver_or_quarantine_in_several_batches(spark, rough_dir, lake):
+def test_every_admission_reaches_silver_or_quarantine_once(spark, rough_dir, small_dir, lake):
     valid = records.stream_silver_admissions(spark, rough_dir, lake.base)
+    stored = rows_of(valid)
     rejected = spark.read.parquet(lake.path(records.QUARANTINE))
     shown = rejected.select("n_aih", "file_path", "cnes", "dias_perm", "val_tot", "reason")
     assert_matches_sql(shown, rough_dir, ADMISSION_QUARANTINE)
@@ -95,7 +99,24 @@ def test_every_admission_reaches_silver_or_quarantine_in_several_batches(spark,
     commits = storage.list_names(spark, f"{lake.base}/checkpoints/{records.SILVER}/commits")
     assert len(commits) > 1
     with pytest.raises(ConfigurationError):
-        records.stream_silver_admissions(spark, rough_dir, lake.base)
+        records.stream_silver_admissions(spark, small_dir, lake.base)
+    assert rows_of(records.stream_silver_admissions(spark, rough_dir, lake.base)) == stored
+
+
+def test_a_replay_that_was_cut_short_goes_on(spark, rough_dir, lake, crash):
+    replay = SimpleNamespace(run=partial(totals.stream_monthly_totals, spark, rough_dir, lake.base))
+    crash(replay, after_commits=2)
+    assert_matches_sql(replay.run(), rough_dir, sql.STREAM_MONTHLY_TOTALS)
+
+
+def test_a_folder_of_files_is_streamed_in_place_and_topped_up(spark, tmp_path, lake):
+    for numbers, total in ((range(3), 3), (range(3, 5), 5)):
+        for number in numbers:
+            file = tmp_path / "admissions.parquet" / f"{number}.parquet"
+            write_rows(file, "admissions", [admission()])
+        stored = totals.stream_monthly_totals(spark, str(tmp_path), lake.base)
+        assert_rows(stored, [("35", 202402, total, 2.0, 100.0, total * 100.0)])
+    assert not storage.exists(spark, f"{lake.base}/replays")
 
 
 def test_the_indicator_is_right_after_each_batch(spark, land, lake):
@@ -138,11 +159,12 @@ def test_a_late_page_can_give_records_and_take_them_back(lake):
 def test_a_running_stream_picks_up_new_files(spark, lake):
     inbox = Inbox(lake, "admissions", None)
     inbox.land([admission()])
-    stream = read_inbox(spark, str(inbox.folder), SCHEMAS["admissions"])
+    stream = read_inbox(spark, str(inbox.folder), landing.SCHEMAS["admissions"])
     (query,) = totals.keep_monthly_totals(stream, lake, interval="200 milliseconds")
     try:
         query.processAllAvailable()
-        spark.createDataFrame([admission()], stream.schema).write.parquet(str(inbox.folder), "append")
+        second = spark.createDataFrame([admission()], stream.schema)
+        second.write.parquet(str(inbox.folder), "append")
         query.processAllAvailable()
     finally:
         query.stop()

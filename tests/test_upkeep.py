@@ -19,6 +19,13 @@ def test_corrections_in_reverse_order_and_twice(spark, rough_dir, lake):
     assert_matches_sql(current.unnumbered.read(), rough_dir, "FROM admissions WHERE n_aih IS NULL")
 
 
+def test_a_version_can_carry_further_columns(spark, land, lake):
+    current = corrections.CurrentAdmissions(lake, carry=["idade"])
+    for version in (admission(idade="31", landed_at=on_day(200)), admission(idade="99")):
+        current.merge(landing.admissions(spark, land(admissions=[version])))
+    assert_rows(current.records.read().select("idade", "first_landed_at"), [("31", on_day(90))])
+
+
 def test_registry_pages_in_reverse_order_and_twice(spark, rough_dir, lake):
     pages, is_early = landing.facility_pages(spark, rough_dir), F.col("fetched_at") < on_day(100)
     for delivery in (~is_early, is_early, is_early):
