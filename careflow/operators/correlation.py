@@ -19,11 +19,10 @@ def correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
 
     def values(first: str, second: str) -> Column:
-        return F.struct(
-            F.lit(first).alias("measure_a"),
-            F.lit(second).alias("measure_b"),
-            F.when(F.col(second).isNotNull(), F.col(first).cast("double")).alias("a"),
-            F.when(F.col(first).isNotNull(), F.col(second).cast("double")).alias("b"),
+        return F.expr(
+            f"""struct('{first}' AS measure_a, '{second}' AS measure_b,
+            if(`{second}` IS NULL, NULL, double(`{first}`)) AS a,
+            if(`{first}` IS NULL, NULL, double(`{second}`)) AS b)"""
         )
 
     names = list(combinations(sorted(measures), 2))

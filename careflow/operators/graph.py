@@ -113,21 +113,29 @@ def page_rank(
     shares = links.join(outflow, "source").select(
         F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow")).alias("share")
     )
-    # An empty link to itself keeps every node in the result and tells it its previous score.
+    # An empty link to itself keeps every node in the result and tells it its earlier scores.
     links = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
-    received = damping * F.sum(F.col("score") * F.col("share"))
-    previous = F.sum(F.when(F.col("node") == F.col("target"), F.col("score")))
-    measures = [(1 + received).alias("score"), (previous - received).alias("implied")]
-    progress = [F.min("implied"), F.max("implied"), F.avg("implied"), F.sum("score")]
+    score, is_own = F.col("score"), F.col("node") == F.col("target")
+    received = damping * F.sum(score * F.col("share"))
+    step = [
+        (1 + received).alias("score"),
+        (F.sum(F.when(is_own, score)) - received).alias("implied"),
+        F.sum(F.when(is_own, F.col("start"))).alias("start"),
+    ]
+    progress = [F.min("implied"), F.max("implied"), F.sum(score)]
+    # Between two checkpoints the slowest error shrinks to `damping ** steps` of itself. Carrying
+    # the change on as if it shrank to half of that saves a third of the steps, and still converges.
+    decay = damping**_STEPS_PER_CHECKPOINT / 2
+    momentum = decay / (1 - decay) if decay < 1 / 4 else 0.0
 
     scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
     while True:
+        scores = scores.withColumn("start", score)
         for _ in range(_STEPS_PER_CHECKPOINT):
             # Scores come out of each step partitioned by node, so this join moves none of them.
             handed = links.join(scores.hint("shuffle_hash"), "node")
-            scores = handed.groupBy("target").agg(*measures).withColumnRenamed("target", "node")
-        scores, (low, high, mean, total) = measured(checkpoint, scores, *progress)
+            scores = handed.groupBy("target").agg(*step).withColumnRenamed("target", "node")
+        scores, (low, high, total) = measured(checkpoint, scores, *progress)
         if total is None or high <= low * (1 + tolerance):
-            return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
-        # Rescaling removes the error in the total, the slowest to die out by itself.
-        scores = scores.select("node", (F.col("score") / mean).alias("score"))
+            return scores.select("node", (score / F.lit(total)).alias("score"))
+        scores = scores.select("node", (score + momentum * (score - F.col("start"))).alias("score"))

@@ -40,7 +40,7 @@ def summarise_pages(pages: DataFrame, matches: RecordTest) -> DataFrame:
     """
     records = F.col("records")
     return (
-        evaluate_once(pages, records=page_records(F.col("body")))
+        evaluate_once(pages, records=page_records())
         .drop("body")
         .withColumns(
             {
@@ -81,10 +81,13 @@ def follow_feeds(summaries: DataFrame, rules: StopRules = DEFAULT_RULES) -> Data
 
 
 def consolidate_pages(
-    pages: DataFrame, matches: RecordTest, rules: StopRules = DEFAULT_RULES
+    pages: DataFrame,
+    matches: RecordTest,
+    rules: StopRules = DEFAULT_RULES,
+    unnest: Callable[[DataFrame], DataFrame] = unnest_pages,
 ) -> DataFrame:
-    """The matching records of the pages that are read, as ``record_no`` and ``record``."""
-    pages = distinct_pages(pages)
+    """The matching records of the pages that are read, as ``unnest`` gives them."""
+    pages = distinct_pages(pages.dropna(subset=PAGE_KEY))
     read = follow_feeds(summarise_pages(pages, matches), rules).where("is_read")
-    records = unnest_pages(pages.join(read.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
+    records = unnest(pages.join(read.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
     return records.where(matches(F.col("record")))

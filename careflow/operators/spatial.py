@@ -32,24 +32,23 @@ def _cell_of(side: float, shift: float = 0.0) -> dict[str, Column]:
 
 def _gap_to_cell(side: float) -> Column:
     """How far a place is from the nearest point of a cell."""
-    offsets = [F.col(axis) - F.col(cell) * side for cell, axis in zip(_CELL, AXES)]
-    return length(F.greatest(-offset, offset - side, F.lit(0.0)) for offset in offsets)
+    offsets = [f"({axis} - {cell} * {side}D)" for cell, axis in zip(_CELL, AXES)]
+    return length(F.expr(f"greatest(-{offset}, {offset} - {side}D, 0D)") for offset in offsets)
 
 
 def _cells_in_reach(searches: DataFrame, side: float) -> DataFrame:
     """One row per cell within a place's ``reach``, inside its current cell if it has one."""
     for cell, axis in zip(_CELL, AXES):
-        first = F.floor((F.col(axis) - F.col("reach")) / side)
-        last = F.floor((F.col(axis) + F.col("reach")) / side)
+        first, last = (f"floor(({axis} {sign} reach) / {side}D)" for sign in "-+")
         if cell in searches.columns:
-            first = F.greatest(first, F.col(cell) * _SPLIT)
-            last = F.least(last, F.col(cell) * _SPLIT + _SPLIT - 1)
-        searches = searches.withColumn(cell, F.explode(F.sequence(first, last)))
+            first = f"greatest({first}, {cell} * {_SPLIT})"
+            last = f"least({last}, ({cell} + 1) * {_SPLIT} - 1)"
+        searches = searches.withColumn(cell, F.expr(f"explode(sequence({first}, {last}))"))
     return searches.where(_gap_to_cell(side) <= F.col("reach"))
 
 
 def nearest_within(
-    places: DataFrame, candidates: DataFrame, key: str, max_km: float, cell_capacity: int = 16
+    places: DataFrame, candidates: DataFrame, key: str, max_km: float, cell_capacity: int = 24
 ) -> DataFrame:
     """For each place, the ``nearest`` candidate and its ``distance_km``; null beyond ``max_km``.
 

@@ -38,6 +38,8 @@ SUBJECT_WORDS = {
 PLURAL_WORDS = "MUNICIPIOS|CIDADES|MESES|MUNICIPALITIES|CITIES|MONTHS"
 DEFAULT_RANKING_SIZE = 5
 
+_CODE = r"(?<=MUNICIPIO |MUNICIPALITY )-?[0-9]+\b|\b[0-9]{6}\b"
+_SIZE = r"\b[1-9][0-9]{0,2}\b"
 _REQUEST = ["subject", "measure", "order", "wanted"]
 
 
@@ -51,13 +53,9 @@ def _first_mentioned(vocabulary: Mapping[str, str]) -> Column:
 
 def _requests(questions: DataFrame) -> DataFrame:
     """A row per figure asked for: ``wanted`` is a place in the ``order``, or else a code."""
-
-    def number(pattern: str) -> Column:
-        return F.regexp_substr("words", F.lit(rf"\b{pattern}\b")).cast("int")
-
-    code = number("[0-9]{6}")
+    code, size = (F.regexp_substr("words", F.lit(p)).try_cast("int") for p in (_CODE, _SIZE))
     unstated_size = F.when(_mentions(PLURAL_WORDS), DEFAULT_RANKING_SIZE).otherwise(1)
-    places = F.sequence(F.lit(1), F.coalesce(number("[1-9][0-9]{0,2}"), unstated_size))
+    places = F.sequence(F.lit(1), F.coalesce(size, unstated_size))
     return evaluate_once(questions, words=match_key(F.col("question"))).select(
         *questions.columns,
         _first_mentioned(SUBJECT_WORDS).alias("subject"),

@@ -17,10 +17,10 @@ from careflow.plans.inputs import bed_file_reports, is_of_requested_state
 from careflow.scope import DEFAULT_SCOPE, Scope
 from careflow.session import checkpoint, measured, side_by_side
 from careflow.sources import landing
-from careflow.sources.json_pages import RECORD_KEY
+from careflow.sources.json_pages import RECORD_KEY, unnest_pages_with_text
 from careflow.sources.lake import Lake, Table
 from careflow.sources.parquet_files import list_parquet_files, read_by_name
-from careflow.sources.sinks import sink_json
+from careflow.sources.sinks import sink_json_text
 
 log = logging.getLogger(__name__)
 
@@ -74,12 +74,14 @@ def scan_period_files(spark: SparkSession, root: str, scope: Scope) -> DataFrame
 
 def ingest_facilities(lake: Lake, pages: DataFrame, rules: StopRules = DEFAULT_RULES) -> DataFrame:
     """Archive the state's registry records as JSON, and store them with a column per field."""
-    records = consolidate_pages(pages.where(lake.scope.covers_page()), is_of_requested_state, rules)
-    records = checkpoint(records.select(*RECORD_KEY, "record"))
+    wanted = pages.where(lake.scope.covers_page())
+    records = consolidate_pages(wanted, is_of_requested_state, rules, unnest_pages_with_text)
+    records = checkpoint(records.select(*RECORD_KEY, "record", "text"))
+    archive = records.select(*RECORD_KEY, F.col("text").alias("record"))
     stored, _ = side_by_side(
         lake.spark,
         lambda: lake.store(FACILITIES, flatten_json(records, RECORD_KEY, schemas.FACILITY_RECORD)),
-        lambda: sink_json(records, lake.path(FACILITY_ARCHIVE)),
+        lambda: sink_json_text(archive, lake.path(FACILITY_ARCHIVE), "record"),
     )
     return stored
 

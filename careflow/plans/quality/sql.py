@@ -144,7 +144,9 @@ _FLAT_RECORD = f"""feed_id, page_no, record_no, cnes AS codigo_cnes,
 
 FACILITY_RECORDS_FLATTENED = f"SELECT {_FLAT_RECORD} FROM ({REGISTRY_RECORDS})"
 
-FACILITY_ARCHIVE_RESTORE = f"SELECT {_FLAT_RECORD} FROM ({KEPT_RECORDS})"
+FACILITY_ARCHIVE_RESTORE = f"""
+SELECT {_FLAT_RECORD} FROM (FROM ({KEPT_RECORDS}) WHERE codigo_uf = 35)
+"""
 
 FACILITY_FEED_AUDIT = f"""
 SELECT feed_id, count(*) AS pages_landed, count(*) FILTER (is_read) AS pages_read,

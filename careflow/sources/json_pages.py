@@ -1,12 +1,11 @@
 """Take JSON records out of landed pages."""
 
-from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.functions.json_values import is_json_object
-from careflow.operators.layout import bind
 
 # The key under which the facility registry wraps a page's records.
 ENVELOPE = "estabelecimentos"
@@ -36,22 +35,40 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(PAGE_KEY)
 
 
-def page_records(body: Column, envelope: str = ENVELOPE) -> Column:
-    """The objects of a page's array, bare or under ``envelope``; none for any other body."""
+@cache
+def _elements(kind: str, envelope: str) -> Column:
+    """The array in ``body``, bare or under ``envelope``; null for any other body."""
+    body, array = F.col("body"), f"array<{kind}>"
     # Spark stops reading after the first JSON value. Only a whole body lets it reach the mark.
     marked = F.concat(F.lit('{"page":'), body, F.lit(',"is_whole":true}'))
 
-    def elements(kind: str, pick: Callable[[Column], Column]) -> Column:
-        parsed = F.from_json(marked, f"page {kind}, is_whole boolean", _STRICT_JSON)
-        return bind(parsed, lambda page: F.when(page["is_whole"], pick(page["page"])))
+    def page(shape: str) -> Column:
+        parsed = F.from_json(marked, f"page {shape}, is_whole boolean", _STRICT_JSON)
+        return F.get(F.filter(F.array(parsed), lambda found: found["is_whole"]), 0)["page"]
 
-    bare = elements("array<variant>", lambda page: page)
-    wrapped = elements(f"struct<`{envelope}`: array<variant>>", lambda page: page[envelope])
-    found = F.when(body.rlike(r"^\s*+\["), bare).otherwise(wrapped)
-    return F.coalesce(F.filter(found, is_json_object), F.array().cast("array<variant>"))
+    wrapped = page(f"struct<`{envelope}`: {array}>")[envelope]
+    return F.when(body.rlike(r"^\s*+\["), page(array)).otherwise(wrapped)
+
+
+def page_records(envelope: str = ENVELOPE) -> Column:
+    """The objects of the array in a page's ``body``; none if it holds no array or is broken."""
+    objects = F.filter(_elements("variant", envelope), is_json_object)
+    return F.coalesce(objects, F.array().cast("array<variant>"))
 
 
 def unnest_pages(pages: DataFrame, envelope: str = ENVELOPE) -> DataFrame:
     """Replace each page's ``body`` by a row per record: ``record_no``, from 0, and ``record``."""
-    records = F.posexplode(page_records(F.col("body"), envelope)).alias("record_no", "record")
+    records = F.posexplode(page_records(envelope)).alias("record_no", "record")
     return pages.select("*", records).drop("body")
+
+
+def unnest_pages_with_text(pages: DataFrame, envelope: str = ENVELOPE) -> DataFrame:
+    """Like :func:`unnest_pages`, with each record's JSON ``text``.
+
+    Unlike the parsed record, that keeps the order of the keys and tells ``35.0`` from ``35``.
+    """
+    forms = {"record": "variant", "text": "string"}
+    both = F.arrays_zip(*[_elements(kind, envelope).alias(name) for name, kind in forms.items()])
+    objects = F.filter(both, lambda element: is_json_object(element["record"]))
+    numbered = pages.select("*", F.posexplode(objects).alias("record_no", "both"))
+    return numbered.select("*", "both.*").drop("body", "both")

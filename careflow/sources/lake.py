@@ -19,6 +19,7 @@ from careflow.sources.sinks import sink_parquet
 log = logging.getLogger(__name__)
 
 _RECEIPT = "_receipt.json"
+_PENDING = "_pending"
 
 
 @dataclass(frozen=True)
@@ -59,9 +60,12 @@ class Lake:
         return f"{folder}/{self.scope.state}_{self.scope.year}" if table.per_scope else folder
 
     def receipt(self, table: Table) -> dict | None:
-        """What the last write of a table recorded; None if the table is absent or unfinished."""
-        receipt = storage.read_note(self.spark, self._receipt_path(table))
-        return receipt if receipt and not receipt.get("pending") else None
+        """What the last whole write of a table recorded; None if it is absent or unfinished."""
+        path = self.path(table)
+        names = storage.list_names(self.spark, path) if table.partition_by else ()
+        if any(name.startswith(_PENDING) for name in names):
+            return None
+        return storage.read_note(self.spark, f"{path}/{_RECEIPT}")
 
     def require(self, *tables: Table) -> None:
         """Fail unless all the tables are finished."""
@@ -81,7 +85,7 @@ class Lake:
         path = self.path(table)
         rows = sink_parquet(df, path, table.partition_by)
         receipt = {"rows": rows, "run_id": self.run_id, "schema": df.schema.jsonValue()}
-        storage.write_note(self.spark, self._receipt_path(table), receipt)
+        storage.write_note(self.spark, f"{path}/{_RECEIPT}", receipt)
         log.info("%s: %d rows written to %s", table, rows, path)
 
     def store(self, table: Table, df: DataFrame) -> DataFrame:
@@ -95,21 +99,15 @@ class Lake:
         Unlike a dynamic overwrite, this also empties a folder that no longer has any rows. If the
         write fails, the table counts as unfinished until that folder has been written again.
         """
-        note = self._receipt_path(table)
-        receipt = storage.read_note(self.spark, note)
-        if receipt is None:
+        folder = self.path(table)
+        if not storage.exists(self.spark, f"{folder}/{_RECEIPT}"):
             raise MissingDataError(f"missing or unfinished in {self.base}: {table}")
-        folder = "/".join(f"{name}={values[name]}" for name in table.partition_by)
+        marker = f"{folder}/{_PENDING}"
         for name in table.partition_by:
+            folder, marker = f"{folder}/{name}={values[name]}", f"{marker}-{values[name]}"
             df = df.where(F.col(name) == values[name]).drop(name)
-        others = [pending for pending in receipt.get("pending", ()) if pending != folder]
-        storage.write_note(self.spark, note, receipt | {"pending": [*others, folder]})
-        rows = sink_parquet(df, f"{self.path(table)}/{folder}")
-        storage.write_note(self.spark, note, receipt | {"pending": others, "rows": None})
-        log.info("%s: %d rows written to %s", table, rows, folder)
-
-    def _receipt_path(self, table: Table) -> str:
-        return f"{self.path(table)}/{_RECEIPT}"
+        with storage.work_marker(self.spark, marker):
+            log.info("%s: %d rows written to %s", table, sink_parquet(df, folder), folder)
 
     def _scan(self, table: Table, schema: StructType) -> DataFrame:
         stored = self.spark.read.schema(schema).parquet(self.path(table))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +72,12 @@ def publish_note(spark: SparkSession, path: str, note: dict) -> None:
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_note(spark, draft, note)
     move(spark, draft, path)
+
+
+@contextmanager
+def work_marker(spark: SparkSession, path: str) -> Iterator[None]:
+    """Write a marker file, and take it away again only if the block succeeds."""
+    write_note(spark, path, {})
+    yield
+    system, location = _locate(spark, path)
+    system.delete(location, False)

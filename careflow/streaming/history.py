@@ -51,17 +51,18 @@ def catch_up(
 
 
 def replay(job: StreamJob, lake: Lake, table: Table, history: DataFrame, arrival: str) -> None:
-    """Feed ``history`` to the job through an inbox of its own, in order of ``arrival``.
+    """Feed ``history``, a scan of files, to the job through an inbox, in order of ``arrival``.
 
     The job stops after each delivery and restarts from its checkpoint for the next. A replay that
     was cut short goes on when called again, and a finished one changes nothing.
     """
-    spark, folder, rows = lake.spark, _replay_folder(lake, table), history.count()
+    spark, folder, source = lake.spark, _replay_folder(lake, table), _identify(history)
     plan = storage.read_note(spark, f"{folder}/plan.json")
     if plan is None:
-        plan = {"rows": rows, "deliveries": _stage(history, arrival, rows, f"{folder}/staged")}
+        deliveries = _stage(history, arrival, source["rows"], f"{folder}/staged")
+        plan = {"source": source, "deliveries": deliveries}
         storage.write_note(spark, f"{folder}/plan.json", plan)
-    if plan["rows"] != rows:
+    if plan["source"] != source:
         raise ConfigurationError(f"{table} was replayed from other data; use a new base folder")
     landed = storage.list_names(spark, f"{folder}/inbox")
     # The last delivery that has landed may not have been taken in yet.
@@ -75,6 +76,17 @@ def _replay_folder(lake: Lake, table: Table) -> str:
     return f"{lake.base}/replays/{table}"
 
 
+def _identify(history: DataFrame) -> dict:
+    """Figures that change when the files behind ``history`` do."""
+    file = history.metadataColumn("_metadata")
+    figures = history.agg(
+        F.count("*").alias("rows"),
+        F.max(file["file_size"]).alias("largest_file"),
+        F.unix_micros(F.max(file["file_modification_time"])).alias("last_written"),
+    )
+    return figures.first().asDict()
+
+
 def _stage(history: DataFrame, arrival: str, rows: int, folder: str) -> list[str]:
     """Write each delivery to its own folder, in enough files to occupy all cores; name them."""
     attempt = uuid.uuid4().hex[:8]

@@ -22,6 +22,11 @@ def spark(tmp_path_factory):
             # Many short jobs: the JVM's optimising compiler would cost more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
             " -XX:ReservedCodeCacheSize=512m",
+            # Without Hadoop's native library every local file costs a subprocess, so the tests
+            # write no checksum files.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

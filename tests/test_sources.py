@@ -20,7 +20,7 @@ from careflow.sources.csv_files import scan_csv
 from careflow.sources.json_pages import scan_page_files, unnest_pages
 from careflow.sources.lake import Table
 from careflow.sources.parquet_files import scan_by_name
-from careflow.sources.versioned import VersionedTable, read_versioned
+from careflow.sources.versioned import VersionedTable, read_versioned, stale_folders
 from tests.builders import admission, bed_file, facility, files_under, page, write_rows
 from tests.compare import assert_rows, rows_of
 
@@ -221,6 +221,7 @@ class TestVersionedTable:
         assert_rows(read_versioned(spark, table.path), [(1, "a"), (2, None), (11, "c"), (21, "d")])
         assert table.read([1]).inputFiles() == untouched
         assert_rows(before, [(1, "a"), (2, "b"), (11, "c")])
+        assert_rows(spark.read.parquet(*stale_folders(spark, table.path)), [(1, "a"), (2, "b")])
 
     def test_a_reducing_upsert_sees_the_stored_rows_of_its_keys_only(self, spark, table):
         def join_values(rows):
