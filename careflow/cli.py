@@ -86,6 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write the result to this new folder, not the screen")
     result.add_argument("--format", choices=SINKS, default="parquet", help="format of --output")
     result.add_argument("--rows", type=int, default=20, help="rows to print (default 20)")
+    result.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
 
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--data", required=True, help="folder of the landed data")
@@ -141,7 +144,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("careflow").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    settings = dict(setting.partition("=")[::2] for setting in options.conf)
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     try:
         if options.output and storage.exists(spark, options.output):
             raise ConfigurationError(f"{options.output} already exists")

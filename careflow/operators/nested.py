@@ -56,8 +56,11 @@ def typed_records(records: DataFrame, keep: Sequence[str], schema: StructType) -
 
 
 def record_shapes(records: DataFrame, *keys: str) -> DataFrame:
-    """Group JSON records by ``shape``, their fields and types: ``copies`` and one ``example``."""
-    shape = F.schema_of_variant("record").alias("shape")
+    """Group JSON records by ``shape``, a digest of their fields and types.
+
+    Each group has its number of ``copies`` and one ``example``.
+    """
+    shape = F.md5(F.schema_of_variant("record")).alias("shape")
     return records.groupBy(*keys, shape).agg(
         F.count("*").alias("copies"), F.first("record").alias("example")
     )

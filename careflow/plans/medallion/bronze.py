@@ -15,7 +15,7 @@ from careflow.operators.nested import flatten_json
 from careflow.operators.paging import DEFAULT_RULES, StopRules, consolidate_pages
 from careflow.plans.inputs import bed_file_reports, is_of_requested_state
 from careflow.scope import DEFAULT_SCOPE, Scope
-from careflow.session import checkpoint, measured, side_by_side
+from careflow.session import measured
 from careflow.sources import landing
 from careflow.sources.json_pages import RECORD_KEY, unnest_pages_with_text
 from careflow.sources.lake import Lake, Table
@@ -72,27 +72,27 @@ def scan_period_files(spark: SparkSession, root: str, scope: Scope) -> DataFrame
     return read_by_name(chosen, schemas.ADMISSION_RECORD)
 
 
-def ingest_facilities(lake: Lake, pages: DataFrame, rules: StopRules = DEFAULT_RULES) -> DataFrame:
-    """Archive the state's registry records as JSON, and store them with a column per field."""
+def archive_facilities(lake: Lake, pages: DataFrame, rules: StopRules = DEFAULT_RULES) -> None:
+    """Replace the JSON archive of the state's registry records."""
     wanted = pages.where(lake.scope.covers_page())
     records = consolidate_pages(wanted, is_of_requested_state, rules, unnest_pages_with_text)
-    records = checkpoint(records.select(*RECORD_KEY, "record", "text"))
     archive = records.select(*RECORD_KEY, F.col("text").alias("record"))
-    stored, _ = side_by_side(
-        lake.spark,
-        lambda: lake.store(FACILITIES, flatten_json(records, RECORD_KEY, schemas.FACILITY_RECORD)),
-        lambda: sink_json_text(archive, lake.path(FACILITY_ARCHIVE), "record"),
-    )
-    return stored
+    sink_json_text(archive, lake.path(FACILITY_ARCHIVE), "record")
 
 
 def read_facility_archive(lake: Lake) -> DataFrame:
     """The archived registry records, whole: where each came from, and the JSON ``record``."""
-    lake.require(FACILITIES)
     schema = "feed_id string, page_no int, record_no int, record variant"
     return lake.spark.read.json(lake.path(FACILITY_ARCHIVE), schema, mode="FAILFAST")
 
 
+def ingest_facilities(lake: Lake, pages: DataFrame, rules: StopRules = DEFAULT_RULES) -> DataFrame:
+    """Archive the state's registry records, and store them with a column per field."""
+    archive_facilities(lake, pages, rules)
+    flat = flatten_json(read_facility_archive(lake), RECORD_KEY, schemas.FACILITY_RECORD)
+    return lake.store(FACILITIES, flat)
+
+
 def ingest_beds(lake: Lake, reports: DataFrame) -> DataFrame:
     """Store the bed reports in scope."""
     return lake.store(BEDS, reports.where(lake.scope.covers_bed_report()))

@@ -10,7 +10,7 @@ from careflow.operators.joins import lookup_join
 from careflow.operators.nested import flatten_records, record_shapes, shape_fields, typed_records
 from careflow.operators.paging import DEFAULT_RULES, StopRules, follow_feeds, summarise_pages
 from careflow.plans.inputs import is_of_requested_state, registry_records
-from careflow.plans.medallion.bronze import ingest_facilities, read_facility_archive
+from careflow.plans.medallion.bronze import archive_facilities, read_facility_archive
 from careflow.schemas import FACILITY_RECORD
 from careflow.scope import DEFAULT_SCOPE, Scope
 from careflow.session import materialize, measured
@@ -32,9 +32,9 @@ def facility_records_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_archive_restore(
     spark: SparkSession, data_dir: str, base: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Ingest the registry, then rebuild flat records from its JSON archive alone."""
+    """Archive the state's registry records, then rebuild flat rows from that archive alone."""
     lake = Lake(spark, base, scope)
-    ingest_facilities(lake, landing.facility_pages(spark, data_dir))
+    archive_facilities(lake, landing.facility_pages(spark, data_dir))
     return _flat_view(typed_records(read_facility_archive(lake), RECORD_KEY, FACILITY_RECORD))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from careflow.errors import ConfigurationError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 10
 
 RECOMMENDED_SETTINGS = {
@@ -40,6 +41,14 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many parts lasting state gets: the shuffle partitions if set, or else one per core.
+
+    Spark never merges such parts, and each of them writes files whenever the state changes.
+    """
+    return int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 

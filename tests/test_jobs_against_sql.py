@@ -1,4 +1,6 @@
-"""Every job that has one exact answer gives the rows of its SQL statement."""
+"""Each job with one exact answer gives the rows of its SQL, and every job copes without data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,6 +9,8 @@ from careflow.errors import MissingDataError, ModelError
 from tests.compare import assert_matches_sql, statement_for
 
 EXACT_JOBS = [name for name in JOBS if statement_for(name)]
+CASES = [(folder, name) for folder in ("medium_dir", "rough_dir") for name in EXACT_JOBS]
+CASES += [("empty_dir", name) for name in JOBS]
 
 # What the jobs do when nothing has landed. All the others return no rows.
 ERRORS_WITHOUT_DATA = {
@@ -38,21 +42,32 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_usual_data(spark, medium_dir, name):
-    assert_matches_sql(JOBS[name](spark, medium_dir), medium_dir, statement_for(name))
-
+def check_against_sql(spark, data_dir, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_for(name))
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_dirty_and_skewed_data(spark, rough_dir, name):
-    assert_matches_sql(JOBS[name](spark, rough_dir), rough_dir, statement_for(name))
 
-
-@pytest.mark.parametrize("name", JOBS)
-def test_no_data(spark, empty_dir, name):
+def check_without_data(spark, data_dir, name):
     error = next((kind for kind, names in ERRORS_WITHOUT_DATA.items() if name in names), None)
     if error:
         with pytest.raises(error):
-            JOBS[name](spark, empty_dir)
+            JOBS[name](spark, data_dir)
     else:
-        assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+        assert len(JOBS[name](spark, data_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases, run a few at a time: on tables this small one job leaves cores idle."""
+    selected = [item.callspec for item in request.session.items if "outcomes" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(4), {}
+    for case in selected:
+        folder, name = case.params["folder"], case.params["name"]
+        check = check_without_data if folder == "empty_dir" else check_against_sql
+        started[folder, name] = pool.submit(check, spark, request.getfixturevalue(folder), name)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder, name", CASES)
+def test_job(outcomes, folder, name):
+    outcomes[folder, name].result()

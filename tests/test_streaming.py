@@ -13,6 +13,7 @@ from careflow.functions.hashing import FINGERPRINT
 from careflow.plans.inputs import monthly_beds
 from careflow.plans.medallion import silver
 from careflow.plans.quality.sql import ADMISSION_QUARANTINE
+from careflow.session import PARTITIONS_SETTING, state_partitions
 from careflow.sources import landing, storage
 from careflow.sources.versioned import read_versioned
 from careflow.streaming import beds, feeds, records, sql, totals
@@ -119,6 +120,16 @@ def test_a_folder_of_files_is_streamed_in_place_and_topped_up(spark, tmp_path, l
     assert not storage.exists(spark, f"{lake.base}/replays")
 
 
+def test_state_has_a_part_per_core_unless_the_session_says_otherwise(spark, lake, settings):
+    settings({PARTITIONS_SETTING: "3"})
+    assert state_partitions(spark) == 3
+    spark.conf.unset(PARTITIONS_SETTING)
+    Inbox(lake, "beds", beds.keep_current_beds).deliver([bed_report()], beds.CURRENT_BEDS)
+    parts = Path(lake.base, f"checkpoints/{beds.CURRENT_BEDS}/state/0").glob("[0-9]*")
+    assert len(list(parts)) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(PARTITIONS_SETTING, None) is None
+
+
 def test_the_indicator_is_right_after_each_batch(spark, land, lake):
     silver.facility_capacity(spark, land(beds=[bed_report(), bed_report(cnes="2")]), lake.base)
     inbox = Inbox(lake, "admissions", totals.keep_care_pressure)
