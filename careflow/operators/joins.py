@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from careflow.operators.skew import HotKeys
 from careflow.session import checkpoint, measured
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -44,29 +45,8 @@ class Lookup:
             raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return self._salted_join(facts, how)
-
-    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
-        """Deal a hot key's facts over tasks in proportion to their number, and copy its rows.
-
-        By definition there are fewer than ``_PARTS`` hot keys, so their list is safe to broadcast.
-        """
-        keys = self.keys
-        counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        counts, (total,) = measured(checkpoint, counts, F.sum("_rows"))
-        salts = F.ceil(F.col("_rows") * _PARTS / (total or 1)).alias("_salts")
-        hot = F.broadcast(counts.select(*keys, salts).where(F.col("_salts") > 1))
-
-        ways = F.coalesce("_salts", F.lit(1))
-        # The partition number parts exact copies, which a hash of the row would keep together.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), ways)
-        dealt = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-        copied = (
-            self.rows.join(hot, keys, "left")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-            .drop("_salts")
-        )
-        return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+        hot = HotKeys(facts, self.keys, _PARTS)
+        return hot.deal(facts).join(hot.copy(self.rows), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,24 +11,9 @@ def cores(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
-def _leaves_cores_idle(scan: DataFrame) -> bool:
-    return scan.rdd.getNumPartitions() < cores(scan)
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores before costly parsing. A large one is not shuffled."""
-    return scan.repartition(cores(scan)) if _leaves_cores_idle(scan) else scan
-
-
-def cluster_for_write(scan: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Bring each output folder's rows together, so that no folder gets a file from every task.
-
-    A large scan is rebalanced, which splits a hot folder over many tasks. Rebalancing would merge
-    a small scan into one task that opens every file in turn, so that is hashed over the cores.
-    """
-    if _leaves_cores_idle(scan):
-        return scan.repartition(cores(scan), *folders)
-    return scan.hint("rebalance", *folders)
+    return scan.repartition(cores(scan)) if scan.rdd.getNumPartitions() < cores(scan) else scan
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:

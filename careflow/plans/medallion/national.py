@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from careflow.functions.numeric import amount_sum
 from careflow.functions.periods import year_of
 from careflow.functions.text import decode
-from careflow.operators.layout import cluster_for_write, evaluate_once
+from careflow.operators.layout import evaluate_once
+from careflow.operators.skew import cluster_for_write
 from careflow.plans.inputs import admission_field, read_valid_admissions
 from careflow.plans.medallion.gold import RATIO, facility_activity, pressure_from_activity
 from careflow.plans.medallion.silver import average_capacity, type_admissions
+from careflow.schemas import SOURCE_COLUMNS
 from careflow.scope import Scope
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
@@ -25,24 +27,29 @@ STATE_YEAR = ["uf", "ano"]
 DEFAULT_RELOAD = Scope(months=(12,))
 
 
-def type_with_folders(raw: DataFrame, state_codes: Mapping[str, str]) -> DataFrame:
-    """Silver admissions of a known state and period, with ``uf`` and ``competencia``."""
+def with_folders(raw: DataFrame, state_codes: Mapping[str, str]) -> DataFrame:
+    """The raw admissions of a known state and period, with ``uf`` and ``competencia``."""
     state = decode(admission_field("codigo_uf"), {code: uf for uf, code in state_codes.items()})
-    placed = evaluate_once(raw, uf=state).dropna(subset="uf")
-    return type_admissions(placed, *ADMISSIONS.partition_by).dropna(subset="competencia")
+    folders = {"uf": state, "competencia": admission_field("competencia")}
+    return evaluate_once(raw.select(*SOURCE_COLUMNS), **folders).dropna(subset=list(folders))
+
+
+def type_in_folders(placed: DataFrame) -> DataFrame:
+    """Silver admissions that keep the columns which :func:`with_folders` gave them."""
+    return type_admissions(placed, *map(F.col, ADMISSIONS.partition_by))
 
 
 def backfill(lake: Lake, raw: DataFrame, states: DataFrame) -> None:
     """Replace the national silver table."""
-    typed = type_with_folders(raw, landing.state_codes(states))
-    lake.write(ADMISSIONS, cluster_for_write(typed, ADMISSIONS.partition_by))
+    placed = with_folders(raw, landing.state_codes(states))
+    lake.write(ADMISSIONS, type_in_folders(cluster_for_write(placed, ADMISSIONS.partition_by)))
 
 
 def reload_months(lake: Lake, raw: DataFrame, states: DataFrame, scope: Scope) -> None:
     """Replace the folders of one state's months in the national silver table, and no others."""
     in_scope, codes = raw.where(scope.covers_admission()), landing.state_codes(states)
     for month, period in zip(scope.month_texts, scope.periods):
-        typed = type_with_folders(in_scope.where(F.col("mes_cmpt") == month), codes)
+        typed = type_in_folders(with_folders(in_scope.where(F.col("mes_cmpt") == month), codes))
         lake.write_partition(ADMISSIONS, {"uf": scope.state, "competencia": period}, typed)
 
 

@@ -52,8 +52,8 @@ _MEAN_COUNTS = (
 )
 
 
-def type_admissions(raw: DataFrame, *keep: str, strict_dates: bool = False) -> DataFrame:
-    """The valid admissions in the silver columns, after the raw columns named in ``keep``.
+def type_admissions(raw: DataFrame, *keep: str | Column, strict_dates: bool = False) -> DataFrame:
+    """The valid admissions in the silver columns, after the fields in ``keep``.
 
     Unreadable ids, ages and dates become null. With ``strict_dates`` a malformed date is an error.
     """

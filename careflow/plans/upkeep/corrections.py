@@ -16,7 +16,7 @@ from careflow import schemas
 from careflow.functions.numeric import amount_sum
 from careflow.operators.versions import greatest_per_key
 from careflow.plans.inputs import valid_admissions
-from careflow.session import side_by_side, state_partitions
+from careflow.session import fixed_partitions, side_by_side
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable
@@ -44,7 +44,7 @@ class CurrentAdmissions:
     """
 
     def __init__(self, lake: Lake, carry: Sequence[str] = (), buckets: int | None = None) -> None:
-        spark, buckets = lake.spark, buckets or state_partitions(lake.spark)
+        spark, buckets = lake.spark, buckets or fixed_partitions(lake.spark)
         self._columns = [*VERSION_ORDER, *carry]
         fields = {name: schemas.ADMISSIONS[name].dataType for name in ["n_aih", *self._columns]}
         self.records = VersionedTable(

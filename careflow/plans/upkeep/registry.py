@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from careflow.operators.layout import spread
 from careflow.operators.versions import change_history, greatest_per_key
 from careflow.plans.inputs import FACILITY_ATTRIBUTES, SIGHTING_ORDER, facility_sightings
-from careflow.session import state_partitions
+from careflow.session import fixed_partitions
 from careflow.sources import landing
 from careflow.sources.json_pages import distinct_pages
 from careflow.sources.lake import Lake, Table
@@ -46,7 +46,7 @@ def merge_pages(lake: Lake, pages: DataFrame, buckets: int | None = None) -> Dat
 
     The table remembers where each record came from, so an older one never replaces a newer one.
     """
-    arrivals, buckets = current_facilities(pages), buckets or state_partitions(lake.spark)
+    arrivals, buckets = current_facilities(pages), buckets or fixed_partitions(lake.spark)
     table = VersionedTable(lake.spark, lake.path(REGISTRY), arrivals.schema, F.col("cnes"), buckets)
     table.upsert(arrivals, ["cnes"], _keep_latest)
     last_seen = F.col("fetched_at").alias("last_seen")

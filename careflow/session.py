@@ -41,10 +41,10 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """How many parts lasting state gets: the shuffle partitions if set, or else one per core.
+def fixed_partitions(spark: SparkSession) -> int:
+    """The shuffle partitions if the session sets them, or else one per core.
 
-    Spark never merges such parts, and each of them writes files whenever the state changes.
+    This sizes what Spark cannot merge at run time: stream state, buckets and writing tasks.
     """
     return int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
 

@@ -14,7 +14,7 @@ from careflow.operators.distributions import tally
 from careflow.operators.ordering import running_total
 from careflow.operators.versions import greatest_per_key
 from careflow.plans.inputs import bed_reports, monthly_beds, raw_columns, valid_admissions
-from careflow.session import checkpoint, materialize, measured, state_partitions
+from careflow.session import checkpoint, fixed_partitions, materialize, measured
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable, read_versioned
@@ -47,7 +47,7 @@ def keep_current_beds(
         ["comp", *schemas.BED_COUNTS],
         months_reported=F.size(F.collect_set("comp")),
     )
-    buckets = state_partitions(lake.spark)
+    buckets = fixed_partitions(lake.spark)
     return [start_upserts(latest, lake, CURRENT_BEDS, ["cnes"], F.col("cnes"), interval, buckets)]
 
 

@@ -12,7 +12,7 @@ from careflow import schemas
 from careflow.functions.json_values import json_fields
 from careflow.operators.paging import DEFAULT_RULES, StopRules, follow_feeds, summarise_pages
 from careflow.plans.inputs import is_of_requested_state
-from careflow.session import state_partitions
+from careflow.session import fixed_partitions
 from careflow.sources.json_pages import RECORD_KEY, distinct_pages
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable, read_versioned
@@ -40,7 +40,7 @@ def _digest_pages(pages: DataFrame) -> DataFrame:
 
 def take_in_pages(lake: Lake, rules: StopRules, batch: DataFrame, _batch_id: int) -> None:
     """Add a batch to its feeds' pages, and derive these feeds' records anew; safe to run again."""
-    feed, buckets = F.col("feed_id"), state_partitions(lake.spark)
+    feed, buckets = F.col("feed_id"), fixed_partitions(lake.spark)
     arrivals = _digest_pages(batch)
 
     def follow(pages: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from careflow.operators import distributions, nested, sampling
 from careflow.operators.correlation import correlations
 from careflow.operators.joins import lookup_join
 from careflow.operators.ordering import running_total, top_k
+from careflow.operators.skew import cluster_for_write
 from careflow.operators.versions import change_history, greatest_per_key
 from tests.compare import assert_rows, rows_of
 
@@ -38,6 +39,16 @@ def test_a_lookup_too_large_to_broadcast_still_splits_the_hot_key(spark, setting
     assert max(load["count"] for load in loads) < 40_000 / 3
 
 
+@pytest.mark.parametrize("hot", [0, None])
+def test_a_hot_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark, hot):
+    folder = F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.col("id") % 200)
+    rows = spark.range(0, 40_000, numPartitions=40).select(folder.alias("folder"))
+    placed = cluster_for_write(rows, ["folder"]).withColumn("task", F.spark_partition_id())
+    loads = Counter(rows_of(placed))
+    assert loads.total() == 40_000 and max(loads.values()) < 40_000 / 4
+    assert sum(folder != hot for folder, _ in loads) == 100
+
+
 def test_top_k_breaks_ties_at_the_cut(spark):
     rows = spark.createDataFrame([(3, 5), (2, 5), (1, 9), (4, 1)], "id int, score int")
     best = top_k(rows, 2, [F.desc("score"), "id"])

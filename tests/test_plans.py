@@ -6,7 +6,8 @@ import pytest
 
 from careflow.catalog import JOBS
 from careflow.plans.inputs import bed_file_reports, registry_records
-from careflow.plans.medallion import gold, national, silver
+from careflow.plans.medallion import gold, silver
+from careflow.plans.medallion.national import type_in_folders, with_folders
 from careflow.scope import DEFAULT_SCOPE
 from careflow.sources import landing
 
@@ -64,7 +65,7 @@ def test_admissions_are_scanned_and_parsed_once_in_the_jvm(spark, small_dir, exp
     [
         ("admissions", silver.type_admissions),
         ("admissions", lambda raw: silver.type_admissions(raw, strict_dates=True)),
-        ("admissions", lambda raw: national.type_with_folders(raw, {"SP": "35"})),
+        ("admissions", lambda raw: type_in_folders(with_folders(raw, {"SP": "35"}))),
         ("bed_files", bed_file_reports),
         ("facility_pages", registry_records),
     ],

@@ -13,7 +13,7 @@ from careflow.functions.hashing import FINGERPRINT
 from careflow.plans.inputs import monthly_beds
 from careflow.plans.medallion import silver
 from careflow.plans.quality.sql import ADMISSION_QUARANTINE
-from careflow.session import PARTITIONS_SETTING, state_partitions
+from careflow.session import PARTITIONS_SETTING, fixed_partitions
 from careflow.sources import landing, storage
 from careflow.sources.versioned import read_versioned
 from careflow.streaming import beds, feeds, records, sql, totals
@@ -122,7 +122,7 @@ def test_a_folder_of_files_is_streamed_in_place_and_topped_up(spark, tmp_path, l
 
 def test_state_has_a_part_per_core_unless_the_session_says_otherwise(spark, lake, settings):
     settings({PARTITIONS_SETTING: "3"})
-    assert state_partitions(spark) == 3
+    assert fixed_partitions(spark) == 3
     spark.conf.unset(PARTITIONS_SETTING)
     Inbox(lake, "beds", beds.keep_current_beds).deliver([bed_report()], beds.CURRENT_BEDS)
     parts = Path(lake.base, f"checkpoints/{beds.CURRENT_BEDS}/state/0").glob("[0-9]*")
