@@ -32,8 +32,9 @@ FIRST_LOAD_ENDS = datetime(2025, 1, 1, tzinfo=timezone.utc)
 # The current version of a record is the one that is greatest in these columns, in this order.
 VERSION_ORDER = ["landed_at", "file_path", "val_tot", "dias_perm", "dt_saida", "munic_mov", "cnes"]
 
-# Record numbers are issued in runs. With 2**24 neighbours in one bucket, a delivery touches few.
-_RUN_BITS = 24
+# Record numbers are issued in runs. With 2**16 neighbours in one bucket a delivery touches few
+# buckets, while a large state's year still spreads over many.
+_RUN_BITS = 16
 _DELIVERY = ["file_path", "landed_at"]
 
 

@@ -15,7 +15,7 @@ from careflow.operators.layout import cores
 from careflow.session import map_concurrently
 from careflow.sources import landing, storage
 from careflow.sources.lake import Lake, Table
-from careflow.streaming.runtime import StreamJob, read_inbox, run_to_end
+from careflow.streaming.runtime import StreamJob, checkpoint_folder, read_inbox, run_to_end
 
 DELIVERIES = 3
 
@@ -42,7 +42,10 @@ def catch_up(
     """
     history = landing.read(lake.spark, data_dir, source)
     files = len(history.inputFiles())
-    if files < DELIVERIES or storage.exists(lake.spark, _replay_folder(lake, table)):
+    # A stream goes on the way it began, or it would take rows that it has seen for new ones.
+    was_replayed = storage.exists(lake.spark, _replay_folder(lake, table))
+    is_new = not storage.exists(lake.spark, checkpoint_folder(lake, table))
+    if was_replayed or (is_new and files < DELIVERIES):
         replay(job, lake, table, needed(history), ARRIVAL[source])
     else:
         per_batch = min(files // DELIVERIES, _MAX_FILES_PER_BATCH)
