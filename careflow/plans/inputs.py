@@ -116,7 +116,8 @@ def read_valid_admissions(spark: SparkSession, data_dir: str, *fields: str | Col
 
 def bed_reports(beds: DataFrame) -> DataFrame:
     """Bed reports with the facility id as an integer, so that ``0000012`` and ``12`` agree."""
-    return beds.withColumn("cnes", admission_field("cnes"))
+    parsed = evaluate_once(beds, _cnes=admission_field("cnes"))
+    return parsed.withColumn("cnes", F.col("_cnes")).drop("_cnes")
 
 
 def monthly_beds(beds: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from careflow.catalog import JOBS
 from careflow.plans.inputs import bed_file_reports, registry_records
 from careflow.plans.medallion import gold, silver
 from careflow.plans.medallion.national import type_in_folders, with_folders
+from careflow.plans.upkeep.bed_releases import one_report_per_month
 from careflow.scope import DEFAULT_SCOPE
 from careflow.sources import landing
 
@@ -67,6 +68,7 @@ def test_admissions_are_scanned_and_parsed_once_in_the_jvm(spark, small_dir, exp
         ("admissions", lambda raw: silver.type_admissions(raw, strict_dates=True)),
         ("admissions", lambda raw: type_in_folders(with_folders(raw, {"SP": "35"}))),
         ("bed_files", bed_file_reports),
+        ("bed_files", lambda files: one_report_per_month(bed_file_reports(files))),
         ("facility_pages", registry_records),
     ],
 )
