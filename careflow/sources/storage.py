@@ -49,16 +49,21 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Write a small JSON document in place of any earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file in place of any earlier one."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(note, sort_keys=True).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Write a small JSON document in place of any earlier one."""
+    write_bytes(spark, path, json.dumps(note, sort_keys=True).encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     system, location = _locate(spark, target)
