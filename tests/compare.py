@@ -18,8 +18,6 @@ from careflow.plans.reports import sql as reports
 from careflow.plans.upkeep import sql as upkeep
 from careflow.streaming import sql as streaming
 
-TABLES = ("admissions", "beds", "bed_files", "facility_pages", "municipalities", "states")
-
 
 def statement_for(job_name: str) -> str | None:
     """The SQL that states a job's result, if there is any."""
@@ -31,10 +29,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement over the landed tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
