@@ -31,7 +31,7 @@ _LEARNING_RATE = 0.01
 class Chunks(NamedTuple):
     """Texts padded to whole strides, and the chunks that cover them.
 
-    A chunk spans the stride ``first`` and the next one, and ``fill`` of its bytes are text.
+    A chunk spans the stride ``first`` and the next one, and is used up to byte ``fill``.
     """
 
     data: np.ndarray
@@ -47,9 +47,11 @@ class Chunks(NamedTuple):
         strides = np.maximum(-(-(lengths + WIDTH - 1) // STRIDE), 2)
         starts, pad = bounds_of(strides)[:-1], bytes([_PAD])
         spans = zip(bounds.tolist(), bounds[1:].tolist(), (strides * STRIDE).tolist())
-        padded = b"".join(content[start:end].ljust(size, pad) for start, end, size in spans)
+        # The margin keeps a text's last windows from reaching into the next text.
+        margin = pad * (WIDTH - 1)
+        padded = b"".join((margin + content[at:end]).ljust(size, pad) for at, end, size in spans)
         numbers, owners = ranges(0, strides - 1), owners_of(strides - 1)
-        fill = np.clip(lengths[owners] - numbers * STRIDE, 1, 2 * STRIDE)
+        fill = np.minimum(len(margin) + lengths[owners] - numbers * STRIDE, 2 * STRIDE)
         data = np.frombuffer(padded + pad * WIDTH, np.uint8)
         return cls(data, starts[owners] + numbers, fill, strides - 1)
 
