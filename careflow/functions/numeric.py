@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # What an amount holds beyond whole cents is added up in units of 1e-9.
 _UNITS = 10**9
 
+# From here on a double holds no fractions, and not every whole number.
+_COARSE = 2.0**53
+
 
 def round_to(value: Column, digits: int = 0) -> Column:
     """Round halves away from zero, judging by the double itself and not by how it prints.
@@ -13,7 +16,7 @@ def round_to(value: Column, digits: int = 0) -> Column:
     The double nearest to 1.005 lies just below it, so it gives 1.0; Spark's own gives 1.01.
     """
     scale = 10**digits
-    return F.round(value * scale) / scale
+    return F.when(F.abs(value) >= _COARSE, value).otherwise(F.round(value * scale) / scale)
 
 
 def round_half_even(value: Column, digits: int = 0) -> Column:
@@ -41,13 +44,15 @@ def amount_sum(amount: Column) -> Column:
     """Aggregate: the exact decimal sum of money amounts of up to nine places, as a double.
 
     Cents, and fractions of a cent, are each added as whole numbers. That is exact in any order up
-    to 2**53 cents, and leaves the slow decimal arithmetic to one step per group.
+    to 2**53 cents, and leaves the slow decimal arithmetic to one step per group. Beyond that it is
+    the plain sum, which stays finite where the cents would not.
     """
     cents = F.rint(amount * 100)
     whole = F.sum(cents) / 100
     rest = F.sum(F.rint((amount - cents / 100) * _UNITS)) / _UNITS
     exact = F.try_add(whole.try_cast("decimal(22,2)"), rest.try_cast("decimal(22,9)"))
-    return F.coalesce(F.when(rest != 0, exact.cast("double")), whole)
+    in_cents = F.coalesce(F.when(rest != 0, exact.cast("double")), whole)
+    return F.when(F.abs(F.sum(cents)) < _COARSE, in_cents).otherwise(F.sum(amount))
 
 
 def amount_mean(amount: Column) -> Column:

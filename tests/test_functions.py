@@ -169,3 +169,9 @@ def test_a_degree_across_the_date_line(spark):
     east, west = (geo.position(F.lit(0.0), F.lit(degrees)) for degrees in (179.5, -179.5))
     distance = geo.surface_km(geo.length(a - b for a, b in zip(east, west)))
     assert spark.range(1).select(distance).first()[0] == pytest.approx(math.radians(1) * 6371)
+
+
+def test_huge_amounts_stay_finite(spark):
+    amounts = spark.createDataFrame([(1e307,), (1e307,), (0.25,)], "amount double")
+    total, mean = numeric.amount_sum(F.col("amount")), numeric.amount_mean(F.col("amount"))
+    assert amounts.agg(total, numeric.round_to(mean, 2)).first() == (2e307, 2e307 / 3)
