@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from careflow import schemas
 from careflow.functions.numeric import amount_sum
 from careflow.operators.versions import greatest_per_key
-from careflow.plans.inputs import valid_admissions
-from careflow.session import fixed_partitions, side_by_side
+from careflow.plans.inputs import admission_field, valid_admissions
+from careflow.session import checkpoint, fixed_partitions, side_by_side
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable
@@ -77,7 +77,7 @@ class CurrentAdmissions:
 
 
 class MonthlyTotals:
-    """Totals per municipality and month, stored by period with the last landing time taken in."""
+    """Totals per municipality and month, stored by period with how much has been taken in."""
 
     SCHEMA = schemas.struct(
         municipio_codigo=schemas.INT,
@@ -96,26 +96,30 @@ class MonthlyTotals:
     def refresh(self, landed: DataFrame) -> list[int]:
         """Recompute the periods that have gained rows, from all that has landed; return them.
 
-        A distinct count cannot be topped up, so such a period is read again whole. Others are not
-        read at all.
+        Periods are compared by their number of landed rows, so a new file is noticed whatever its
+        landing time. A distinct count cannot be topped up, so such a period is parsed again whole.
         """
-        landed_through = landed.agg(F.unix_micros(F.max("landed_at"))).first()[0]
-        if landed_through is None:
+        period = admission_field("competencia")
+        arrivals = landed.where(period.isNotNull()).groupBy(period.cast("string"))
+        census = arrivals.agg(F.count("*"), F.unix_micros(F.max("landed_at"))).collect()
+        taken_in = self.table.notes.get("landed_rows", {})
+        grown = {name: rows for name, rows, _ in census if rows > taken_in.get(name, 0)}
+        if not grown:
             return []
-        landed = landed.where(F.col("landed_at") <= F.timestamp_micros(F.lit(landed_through)))
-        if self.table.is_new:
-            periods = self.table.append(self._totals(landed), landed_through_micros=landed_through)
-        elif periods := self._stale_periods(landed):
-            totals = self._totals(landed.where(_is_of_periods(periods)))
-            self.table.replace(periods, totals, landed_through_micros=landed_through)
+        candidates = sorted(map(int, grown))
+        totals = checkpoint(self._totals(landed.where(_is_of_periods(candidates))))
+        counted = ["competencia", "municipio_codigo", "total_internacoes"]
+        changed = totals.join(self.table.read(candidates), counted, "left_anti")
+        periods = sorted(changed.agg(self.table.partition_set()).first()[0])
+        self.table.replace(
+            periods,
+            totals.where(F.col("competencia").isin(periods)),
+            landed_rows=taken_in | grown,
+            landed_through_micros=max(latest for _, _, latest in census),
+        )
         log.info("%s: %d periods refreshed", MONTHLY_TOTALS, len(periods))
         return periods
 
-    def _stale_periods(self, landed: DataFrame) -> list[int]:
-        taken_in = F.timestamp_micros(F.lit(self.table.notes["landed_through_micros"]))
-        new_rows = valid_admissions(landed.where(F.col("landed_at") > taken_in), *self.KEYS)
-        return sorted(new_rows.dropna().agg(self.table.partition_set()).first()[0])
-
     def _totals(self, landed: DataFrame) -> DataFrame:
         return (
             valid_admissions(landed, *self.KEYS, "cnes", "dias_permanencia", "valor_total")
