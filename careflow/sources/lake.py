@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +40,9 @@ class Table:
 class Lake:
     """Reads and replaces the tables under ``base``, by default a new folder on shared storage.
 
-    Each write ends with a receipt that holds the schema, the row count and the run that wrote it.
-    A table without a receipt is unfinished and cannot be read.
+    Each write ends with a receipt that holds the schema, the row count, the scope and the run.
+    A table without a receipt is unfinished and cannot be read. A stored table stays as it is until
+    its replacement is whole, and then moves to the folder ``superseded``.
     """
 
     def __init__(
@@ -80,12 +83,24 @@ class Lake:
             raise MissingDataError(f"missing or unfinished in {self.base}: {table}")
         return self._scan(table, StructType.fromJson(receipt["schema"]))
 
+    @contextmanager
+    def replacing(self, folder: str) -> Iterator[str]:
+        """Name a folder to write to, which takes the place of ``folder`` if the block succeeds."""
+        if not storage.exists(self.spark, folder):
+            yield folder
+            return
+        draft = self._set_aside("drafts", folder)
+        yield draft
+        self._switch(draft, folder)
+
     def write(self, table: Table, df: DataFrame) -> None:
         """Replace a table and log its size."""
         path = self.path(table)
-        rows = sink_parquet(df, path, table.partition_by)
-        receipt = {"rows": rows, "run_id": self.run_id, "schema": df.schema.jsonValue()}
-        storage.write_note(self.spark, f"{path}/{_RECEIPT}", receipt)
+        with self.replacing(path) as draft:
+            rows = sink_parquet(df, draft, table.partition_by)
+            receipt = {"rows": rows, "run_id": self.run_id, "schema": df.schema.jsonValue()}
+            receipt["scope"] = asdict(self.scope)
+            storage.write_note(self.spark, f"{draft}/{_RECEIPT}", receipt)
         log.info("%s: %d rows written to %s", table, rows, path)
 
     def store(self, table: Table, df: DataFrame) -> DataFrame:
@@ -97,7 +112,7 @@ class Lake:
         """Replace one folder of a partitioned table by the rows of ``df`` that belong in it.
 
         Unlike a dynamic overwrite, this also empties a folder that no longer has any rows. If the
-        write fails, the table counts as unfinished until that folder has been written again.
+        switch to the new rows is cut short, the table is unfinished until they are written again.
         """
         folder = self.path(table)
         if not storage.exists(self.spark, f"{folder}/{_RECEIPT}"):
@@ -106,8 +121,20 @@ class Lake:
         for name in table.partition_by:
             folder, marker = f"{folder}/{name}={values[name]}", f"{marker}-{values[name]}"
             df = df.where(F.col(name) == values[name]).drop(name)
+        draft = self._set_aside("drafts", folder)
+        rows = sink_parquet(df, draft)
         with storage.work_marker(self.spark, marker):
-            log.info("%s: %d rows written to %s", table, sink_parquet(df, folder), folder)
+            self._switch(draft, folder)
+        log.info("%s: %d rows written to %s", table, rows, folder)
+
+    def _set_aside(self, kind: str, folder: str) -> str:
+        return f"{self.base}/{kind}{folder.removeprefix(self.base)}-{uuid.uuid4().hex[:12]}"
+
+    def _switch(self, draft: str, folder: str) -> None:
+        if storage.exists(self.spark, folder):
+            storage.move(self.spark, folder, self._set_aside("superseded", folder))
+        storage.move(self.spark, draft, folder)
+        self.spark.catalog.refreshByPath(folder)
 
     def _scan(self, table: Table, schema: StructType) -> DataFrame:
         stored = self.spark.read.schema(schema).parquet(self.path(table))
