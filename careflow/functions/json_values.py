@@ -6,6 +6,7 @@ These functions give null for a value of another type than the one asked for.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -48,6 +49,8 @@ def json_type(value: Column) -> Column:
 
 def json_at(value: Column, keys: Sequence[str]) -> Column:
     """Follow a chain of keys, which may hold any character, down through nested objects."""
+    if all(re.fullmatch(r"\w+", key) for key in keys):
+        return F.try_variant_get(value, ".".join(["$", *keys]), "variant")
     for key in keys:
         value = F.try_element_at(json_members(value), F.lit(key))
     return value
@@ -58,6 +61,11 @@ def json_field(record: Column, name: str, kind: DataType) -> Column:
     value = F.try_variant_get(record, f"$.{name}", "variant")
     if isinstance(kind, StructType):
         return F.struct(*json_fields(value, kind))
+    return json_value(value, kind)
+
+
+def json_value(value: Column, kind: DataType) -> Column:
+    """A value as ``kind``; null if it is of another JSON type."""
     found, accepted = F.schema_of_variant(value), _ACCEPTED[kind.simpleString()]
     if "DECIMAL" in accepted:
         found = F.substring_index(found, "(", 1)

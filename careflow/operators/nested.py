@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
-
-from careflow.errors import DataQualityError
-from careflow.functions.json_values import json_at, json_fields, json_members, json_type
-from careflow.session import checkpoint
-
-MAX_COLUMNS = 2_000
-
-# The column type of an undeclared field, by the JSON types found in it. Any other mix is text.
-_DISCOVERED_TYPES = {
-    ("integer",): "bigint",
-    ("number",): "double",
-    ("integer", "number"): "double",
-    ("boolean",): "boolean",
-    ("array",): "array<string>",
+from pyspark.sql.types import DataType, StructType, VariantType
+
+from careflow.functions.json_values import (
+    is_json_object,
+    json_at,
+    json_fields,
+    json_members,
+    json_type,
+    json_value,
+)
+from careflow.session import checkpoint, measured
+
+_LEVELS_PER_PASS = 3
+
+# Column types, each with the JSON types that it holds without loss. Any other mix is a variant.
+_LOSSLESS_TYPES = {
+    "string": {"STRING"},
+    "bigint": {"BIGINT"},
+    "double": {"BIGINT", "DOUBLE"},
+    "boolean": {"BOOLEAN"},
+    "array<string>": {"ARRAY<STRING>", "ARRAY<VOID>"},
+    "array<bigint>": {"ARRAY<BIGINT>", "ARRAY<VOID>"},
+    "array<double>": {"ARRAY<BIGINT>", "ARRAY<DOUBLE>", "ARRAY<VOID>"},
+    "array<boolean>": {"ARRAY<BOOLEAN>", "ARRAY<VOID>"},
 }
 
 
@@ -67,54 +76,68 @@ def record_shapes(records: DataFrame, *keys: str) -> DataFrame:
 
 
 def shape_fields(shapes: DataFrame) -> DataFrame:
-    """For each ``shape``, the ``keys`` down to every value that is no object, and its type.
+    """For each ``shape``, the ``keys`` down to every ``value`` that is no object, and its type.
 
     Records of one shape have the same fields, so only one of them is opened, level by level.
     """
+    value, keys = F.col("value"), F.col("keys")
     examples = shapes.groupBy("shape").agg(F.first("example").alias("value"))
-    objects = checkpoint(examples).withColumn("keys", F.array().cast("array<string>"))
-    levels = []
-    while not levels or not objects.isEmpty():
-        members = objects.select("shape", "keys", F.explode(json_members(F.col("value")))).select(
-            "shape",
-            F.array_append("keys", F.col("key")).alias("keys"),
-            json_type(F.col("value")).alias("json_type"),
-            "value",
-        )
-        levels.append(members.where(F.col("json_type") != "object").drop("value"))
-        objects = members.where(F.col("json_type") == "object")
-    return reduce(DataFrame.unionByName, levels)
+    fields, is_open = examples.withColumn("keys", F.array().cast("array<string>")), True
+    while is_open:
+        for _ in range(_LEVELS_PER_PASS):
+            opened = fields.select("*", F.explode_outer(json_members(value)).alias("key", "inner"))
+            fields = opened.where(F.isnotnull("key") | ~is_json_object(value)).select(
+                "shape",
+                F.array_compact(F.array_append(keys, F.col("key"))).alias("keys"),
+                F.coalesce("inner", value).alias("value"),
+            )
+        fields, (is_open,) = measured(checkpoint, fields, F.bool_or(is_json_object(value)))
+    return fields.withColumn("json_type", json_type(value))
+
+
+def _declared_types(schema: StructType, *above: str) -> Iterator[tuple[tuple[str, ...], str]]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _declared_types(field.dataType, *above, field.name)
+        else:
+            yield (*above, field.name), field.dataType.simpleString()
 
 
 def flatten_json(records: DataFrame, keep: Sequence[str], declared: StructType) -> DataFrame:
     """Turn the JSON column ``record`` into one column per field, nested ones with dotted names.
 
-    Declared fields are always there, in their declared type, so later steps can count on them.
-    Any other field found in the data follows in the type of its values.
+    No value is lost: each column gets a type that holds all of its values, or else is a variant.
+    Declared fields are always there, in their declared type if that will do; read them with
+    :func:`declared_fields`.
     """
-    found = (
-        shape_fields(record_shapes(records))
-        .groupBy("keys")
-        .agg(F.array_remove(F.collect_set("json_type"), "null").alias("types"))
-        .orderBy("keys")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(found) > MAX_COLUMNS:
-        raise DataQualityError(f"the records have over {MAX_COLUMNS} different fields")
-
-    record = F.col("record")
-    flat = flatten_records(typed_records(records, [*keep, "record"], declared))
-    declared_names = set(flat.columns) - {*keep, "record"}
-    taken = {name.lower() for name in flat.columns}
-    extra = []
-    for keys, types in found:
+    # Fractions are doubles. Whole numbers beyond 64 bits keep their type, and so become variants.
+    fraction = r"DECIMAL\((\d+,[1-9]\d*|(\d|1[0-8]),0)\)"
+    kind = F.regexp_replace(F.schema_of_variant("value"), fraction, "DOUBLE")
+    census = shape_fields(record_shapes(records)).groupBy("keys").agg(F.collect_set(kind))
+    found = {tuple(keys): set(kinds) - {"VOID"} for keys, kinds in census.collect()}
+    preferred = dict(_declared_types(declared))
+
+    taken, columns = {name.lower() for name in keep}, []
+    for keys in [*preferred, *sorted(found.keys() - preferred.keys())]:
         name = ".".join(keys)
-        if name in declared_names and name.split(".") == keys:
-            continue
         # JSON keys may differ only in case, or repeat a kept name; column names may not.
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        kind = _DISCOVERED_TYPES.get(tuple(sorted(types)), "string")
-        extra.append(json_at(record, keys).try_cast(kind).alias(name))
-    return flat.select("*", *extra).drop("record")
+        choices = [preferred[keys]] if keys in preferred else _LOSSLESS_TYPES
+        fitting = (kind for kind in choices if found.get(keys, set()) <= _LOSSLESS_TYPES[kind])
+        value = json_at(F.col("record"), keys)
+        leaf = F.when(~is_json_object(value), value.try_cast(next(fitting, "variant")))
+        columns.append(leaf.alias(name))
+    return records.select(*keep, *columns)
+
+
+def declared_fields(flat: DataFrame, keep: Sequence[str], declared: StructType) -> DataFrame:
+    """The columns in ``keep``, then the plain declared fields of :func:`flatten_json`, typed."""
+
+    def typed(name: str, kind: DataType) -> Column:
+        is_mixed = isinstance(flat.schema[name].dataType, VariantType)
+        return json_value(F.col(name), kind).alias(name) if is_mixed else F.col(name)
+
+    plain = [field for field in declared if not isinstance(field.dataType, StructType)]
+    return flat.select(*keep, *[typed(field.name, field.dataType) for field in plain])

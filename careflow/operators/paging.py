@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from careflow.operators.layout import evaluate_once
 from careflow.operators.ordering import top_k_per_group
-from careflow.sources.json_pages import PAGE_KEY, distinct_pages, page_records, unnest_pages
+from careflow.session import fixed_partitions
+from careflow.sources.json_pages import (
+    PAGE_KEY,
+    allow_repeated_keys,
+    distinct_pages,
+    page_records,
+    unnest_pages,
+)
 
 RecordTest = Callable[[Column], Column]
 
@@ -38,6 +45,7 @@ def summarise_pages(pages: DataFrame, matches: RecordTest) -> DataFrame:
     That is ``scanned`` and ``matched``, its numbers of records and of matching ones, and
     ``opening``, a digest of its first record that ignores key order. ``records`` holds them all.
     """
+    allow_repeated_keys(pages.sparkSession)
     records = F.col("records")
     return (
         evaluate_once(pages, records=page_records())
@@ -86,8 +94,14 @@ def consolidate_pages(
     rules: StopRules = DEFAULT_RULES,
     unnest: Callable[[DataFrame], DataFrame] = unnest_pages,
 ) -> DataFrame:
-    """The matching records of the pages that are read, as ``unnest`` gives them."""
-    pages = distinct_pages(pages.dropna(subset=PAGE_KEY))
-    read = follow_feeds(summarise_pages(pages, matches), rules).where("is_read")
-    records = unnest(pages.join(read.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
+    """The matching records of the pages that are read, as ``unnest`` gives them.
+
+    Pages are summarised where they are scanned. Their bodies are shuffled once, which serves both
+    to pick the pages that are read and to drop their copies.
+    """
+    pages = pages.dropna(subset=PAGE_KEY)
+    summaries = summarise_pages(pages, matches).select(*PAGE_KEY, "scanned", "matched", "opening")
+    read = follow_feeds(distinct_pages(summaries), rules).where("is_read AND matched > 0")
+    bodies = pages.repartition(fixed_partitions(pages.sparkSession), *PAGE_KEY)
+    records = unnest(distinct_pages(bodies).join(read.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
     return records.where(matches(F.col("record")))

@@ -103,12 +103,6 @@ def rejected_admissions(raw: DataFrame) -> DataFrame:
     return judge_admissions(raw, *map(F.col, raw.columns)).where("reason IS NOT NULL")
 
 
-def raw_columns(*fields: str) -> list[str]:
-    """The raw columns that :func:`valid_admissions` reads to give these fields."""
-    named = [_ADMISSION_FIELDS.get(f, (_unchanged, [f]))[1] for f in (*DECIDING_FIELDS, *fields)]
-    return sorted(set().union(*named))
-
-
 def read_valid_admissions(spark: SparkSession, data_dir: str, *fields: str | Column) -> DataFrame:
     """:func:`valid_admissions` of every landed state and period."""
     return valid_admissions(landing.admissions(spark, data_dir), *fields)
@@ -134,9 +128,10 @@ def bed_file_lines(files: DataFrame) -> DataFrame:
     return embedded_lines(files, "csv_bytes", schemas.BEDS)
 
 
-def bed_file_reports(files: DataFrame, *keep: str) -> DataFrame:
-    """The bed reports in raw bed files, after the file columns named in ``keep``."""
-    return accepted_records(bed_file_lines(files), schemas.BEDS, *keep)
+def bed_file_reports(files: DataFrame, *keep: str, having: str = "") -> DataFrame:
+    """The reports on the lines with the text ``having``, after the file columns in ``keep``."""
+    lines = embedded_lines(files, "csv_bytes", schemas.BEDS, having=having)
+    return accepted_records(lines, schemas.BEDS, *keep)
 
 
 def is_of_requested_state(record: Column) -> Column:

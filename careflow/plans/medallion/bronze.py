@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from careflow import schemas
 from careflow.errors import MissingDataError
 from careflow.functions.text import file_name
-from careflow.operators.nested import flatten_json
+from careflow.operators.nested import declared_fields, flatten_json
 from careflow.operators.paging import DEFAULT_RULES, StopRules, consolidate_pages
 from careflow.plans.inputs import bed_file_reports, is_of_requested_state
 from careflow.scope import DEFAULT_SCOPE, Scope
-from careflow.session import measured
-from careflow.sources import landing
-from careflow.sources.json_pages import RECORD_KEY, unnest_pages_with_text
+from careflow.session import checkpoint, measured, side_by_side
+from careflow.sources import landing, parquet_files
+from careflow.sources.json_pages import RECORD_KEY, allow_repeated_keys, unnest_pages_with_text
 from careflow.sources.lake import Lake, Table
-from careflow.sources.parquet_files import list_parquet_files, read_by_name
+from careflow.sources.listing import Listing
 from careflow.sources.sinks import sink_json_text
 
 log = logging.getLogger(__name__)
@@ -68,28 +68,41 @@ def keep_monthly_files(rows: DataFrame, scope: Scope) -> DataFrame:
 
 def scan_period_files(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Read one admission file per month, found by name at any depth under ``root``."""
-    chosen = keep_monthly_files(list_parquet_files(spark, root), scope)
-    return read_by_name(chosen, schemas.ADMISSION_RECORD)
+    listing = Listing.under(spark, root, parquet_files.PATTERN)
+    chosen = keep_monthly_files(parquet_files.file_paths(listing), scope)
+    return parquet_files.read_by_name(listing, chosen, schemas.ADMISSION_RECORD)
 
 
-def archive_facilities(lake: Lake, pages: DataFrame, rules: StopRules = DEFAULT_RULES) -> None:
-    """Replace the JSON archive of the state's registry records."""
-    wanted = pages.where(lake.scope.covers_page())
+def select_facilities(
+    pages: DataFrame, scope: Scope, rules: StopRules = DEFAULT_RULES
+) -> DataFrame:
+    """The state's registry records that the rules allow, parsed as ``record`` and as ``text``."""
+    wanted = pages.where(scope.covers_page())
     records = consolidate_pages(wanted, is_of_requested_state, rules, unnest_pages_with_text)
-    archive = records.select(*RECORD_KEY, F.col("text").alias("record"))
-    sink_json_text(archive, lake.path(FACILITY_ARCHIVE), "record")
+    return records.select(*RECORD_KEY, "record", "text")
+
+
+def archive_facilities(lake: Lake, selected: DataFrame) -> None:
+    """Replace the JSON archive by the result of :func:`select_facilities`."""
+    with lake.replacing(lake.path(FACILITY_ARCHIVE)) as draft:
+        sink_json_text(selected.select(*RECORD_KEY, F.col("text").alias("record")), draft, "record")
 
 
 def read_facility_archive(lake: Lake) -> DataFrame:
     """The archived registry records, whole: where each came from, and the JSON ``record``."""
+    allow_repeated_keys(lake.spark)
     schema = "feed_id string, page_no int, record_no int, record variant"
     return lake.spark.read.json(lake.path(FACILITY_ARCHIVE), schema, mode="FAILFAST")
 
 
 def ingest_facilities(lake: Lake, pages: DataFrame, rules: StopRules = DEFAULT_RULES) -> DataFrame:
     """Archive the state's registry records, and store them with a column per field."""
-    archive_facilities(lake, pages, rules)
-    flat = flatten_json(read_facility_archive(lake), RECORD_KEY, schemas.FACILITY_RECORD)
+    selected = checkpoint(select_facilities(pages, lake.scope, rules))
+    _, flat = side_by_side(
+        lake.spark,
+        partial(archive_facilities, lake, selected),
+        partial(flatten_json, selected, RECORD_KEY, schemas.FACILITY_RECORD),
+    )
     return lake.store(FACILITIES, flat)
 
 
@@ -125,12 +138,13 @@ def bronze_facilities(
     """Store one state's records from the paged registry feeds, and list the ones kept."""
     pages = landing.facility_pages(spark, data_dir)
     stored = ingest_facilities(Lake(spark, base, scope), pages, rules)
-    return stored.select(*RECORD_KEY, "codigo_cnes", "codigo_municipio", "nome_fantasia")
+    fields = declared_fields(stored, RECORD_KEY, schemas.FACILITY_RECORD)
+    return fields.select(*RECORD_KEY, "codigo_cnes", "codigo_municipio", "nome_fantasia")
 
 
 def bronze_beds(
     spark: SparkSession, data_dir: str, base: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Store one state's bed reports of the requested months from the raw CSV files."""
-    reports = bed_file_reports(landing.bed_files(spark, data_dir))
+    reports = bed_file_reports(landing.bed_files(spark, data_dir), having=scope.state)
     return ingest_beds(Lake(spark, base, scope), reports)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from careflow import schemas
 from careflow.errors import ConfigurationError
 from careflow.operators.paging import DEFAULT_RULES, StopRules
-from careflow.plans.inputs import bed_file_reports, name_attributes
+from careflow.plans.inputs import bed_file_reports
 from careflow.plans.medallion import bronze, gold, silver
 from careflow.scope import DEFAULT_SCOPE, Scope
 from careflow.session import side_by_side, small_table
@@ -37,32 +37,45 @@ ALL_TABLES = BRONZE_TABLES + SILVER_TABLES + GOLD_TABLES
 class Sources:
     """How to read each source. A source is opened only if its bronze table has to be written."""
 
-    admissions: Callable[[], DataFrame]
-    facility_pages: Callable[[], DataFrame]
-    bed_reports: Callable[[], DataFrame]
+    admissions: Callable[[Scope], DataFrame]
+    facility_pages: Callable[[Scope], DataFrame]
+    bed_reports: Callable[[Scope], DataFrame]
 
     @classmethod
-    def landed(cls, spark: SparkSession, data_dir: str) -> Sources:
-        """The landed tables in ``data_dir``, with the beds taken from the raw CSV files."""
+    def landed(cls, spark: SparkSession, data_dir: str, monthly_files: bool = False) -> Sources:
+        """The landed tables in ``data_dir``, with the beds taken from the raw CSV files.
+
+        With ``monthly_files``, admissions come from one file per month, chosen by its name.
+        """
+
+        def admissions(scope: Scope) -> DataFrame:
+            rows = landing.admissions(spark, data_dir)
+            return bronze.keep_monthly_files(rows, scope) if monthly_files else rows
+
         return cls(
-            partial(landing.admissions, spark, data_dir),
-            partial(landing.facility_pages, spark, data_dir),
-            lambda: bed_file_reports(landing.bed_files(spark, data_dir)),
+            admissions,
+            lambda _: landing.facility_pages(spark, data_dir),
+            lambda scope: bed_file_reports(landing.bed_files(spark, data_dir), having=scope.state),
         )
 
     @classmethod
-    def downloaded(cls, spark: SparkSession, folder: str, scope: Scope) -> Sources:
-        """Files as published, at any depth in ``folder``.
+    def downloaded(cls, spark: SparkSession, folder: str, monthly_files: bool = False) -> Sources:
+        """Like :meth:`landed`, for files as they are published, at any depth in ``folder``.
 
         Admissions are the ``.parquet`` files, the state's registry pages the ``.json`` files and
         bed reports the ``.csv`` files.
         """
-        state = F.lit(int(scope.state_code))
-        return cls(
-            partial(scan_by_name, spark, folder, schemas.ADMISSION_RECORD),
-            lambda: scan_page_files(spark, folder).withColumn("codigo_uf", state),
-            partial(scan_csv, spark, folder, schemas.BEDS),
-        )
+
+        def admissions(scope: Scope) -> DataFrame:
+            if monthly_files:
+                return bronze.scan_period_files(spark, folder, scope)
+            return scan_by_name(spark, folder, schemas.ADMISSION_RECORD)
+
+        def pages(scope: Scope) -> DataFrame:
+            state = F.lit(int(scope.state_code))
+            return scan_page_files(spark, folder).withColumn("codigo_uf", state)
+
+        return cls(admissions, pages, lambda _: scan_csv(spark, folder, schemas.BEDS))
 
 
 class MedallionRun:
@@ -93,14 +106,14 @@ class MedallionRun:
         """Ingest the three sources. Without any admission in scope, nothing is replaced."""
         lake, admissions = self.lake, None
         if not self._is_finished(bronze.ADMISSIONS):
-            admissions = bronze.select_admissions(sources.admissions(), lake.scope)
+            admissions = bronze.select_admissions(sources.admissions(lake.scope), lake.scope)
         self._write(
             {
                 bronze.ADMISSIONS: lambda: bronze.ingest_admissions(lake, admissions),
                 bronze.FACILITIES: lambda: bronze.ingest_facilities(
-                    lake, sources.facility_pages(), rules
+                    lake, sources.facility_pages(lake.scope), rules
                 ),
-                bronze.BEDS: lambda: bronze.ingest_beds(lake, sources.bed_reports()),
+                bronze.BEDS: lambda: bronze.ingest_beds(lake, sources.bed_reports(lake.scope)),
             }
         )
 
@@ -111,7 +124,7 @@ class MedallionRun:
         self._derive(
             (silver.ADMISSIONS, type_admissions, [bronze.ADMISSIONS]),
             (silver.CAPACITY, silver.average_capacity, [bronze.BEDS]),
-            (silver.FACILITIES, name_attributes, [bronze.FACILITIES]),
+            (silver.FACILITIES, silver.describe_facilities, [bronze.FACILITIES]),
         )
         self._derive((silver.CROSSWALK, silver.locate_facilities, [silver.ADMISSIONS]))
 
@@ -194,6 +207,23 @@ def medallion_full_run(
     return gold.by_pressure(run.lake.read(gold.PRESSURE))
 
 
+def medallion_monthly_files_run(
+    spark: SparkSession,
+    data_dir: str,
+    base: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
+    downloads: bool = False,
+) -> DataFrame:
+    """Run all layers from one admission file per month, so that no copy of a file counts twice.
+
+    With ``downloads``, ``data_dir`` is a tree of files as published instead of the landed tables.
+    """
+    run = MedallionRun(spark, base, scope)
+    read = Sources.downloaded if downloads else Sources.landed
+    run.all_layers(read(spark, data_dir, monthly_files=True))
+    return gold.by_pressure(run.lake.read(gold.PRESSURE))
+
+
 def medallion_resume(
     spark: SparkSession, data_dir: str, base: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
@@ -217,10 +247,8 @@ def silver_layer_rerun(
     return _describe(ingestion.lake, SILVER_TABLES, lambda _: measures)
 
 
-def gold_layer_rerun(
-    spark: SparkSession, data_dir: str, base: str | None = None, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
-    """Store silver, build gold from it in a run of its own, and total admissions and beds."""
+def build_gold(spark: SparkSession, data_dir: str, base: str | None, scope: Scope) -> Lake:
+    """Store silver from the landed admissions and bed table, and build gold in a run of its own."""
     lake = Lake(spark, base, scope)
     admissions, _ = side_by_side(
         spark,
@@ -229,6 +257,13 @@ def gold_layer_rerun(
     )
     lake.write(silver.CROSSWALK, silver.locate_facilities(admissions))
     MedallionRun(spark, lake.base, scope).gold()
+    return lake
+
+
+def gold_layer_rerun(
+    spark: SparkSession, data_dir: str, base: str | None = None, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Store silver, build gold from it in a run of its own, and total admissions and beds."""
 
     def control_totals(rows: DataFrame) -> list[Column]:
         totalled = {"total_internacoes": "bigint", "leitos_existentes_total": "double"}
@@ -237,4 +272,4 @@ def gold_layer_rerun(
             for name, kind in totalled.items()
         ]
 
-    return _describe(lake, GOLD_TABLES, control_totals)
+    return _describe(build_gold(spark, data_dir, base, scope), GOLD_TABLES, control_totals)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from careflow import schemas
 from careflow.functions.numeric import round_to
 from careflow.functions.parsing import require_date
-from careflow.operators.nested import typed_records
+from careflow.operators.nested import declared_fields, typed_records
 from careflow.operators.paging import DEFAULT_RULES, StopRules, consolidate_pages
 from careflow.plans.inputs import (
     DECIDING_FIELDS,
@@ -86,6 +86,11 @@ def average_capacity(beds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def describe_facilities(flat: DataFrame) -> DataFrame:
+    """Bronze registry records under their silver names; a value of the wrong type becomes null."""
+    return name_attributes(declared_fields(flat, (), schemas.FACILITY_RECORD))
+
+
 def locate_facilities(admissions: DataFrame) -> DataFrame:
     """The distinct pairs of a facility and a municipality in which it treated someone."""
     place = F.col("municipio_estabelecimento").alias("municipio_codigo")

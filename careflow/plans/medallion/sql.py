@@ -118,6 +118,11 @@ _CAPACITY_FROM_FILES = _facility_capacity(BRONZE_BEDS)
 
 MEDALLION_FULL_RUN = _care_pressure(_municipal_capacity(_CAPACITY_FROM_FILES))
 
+MEDALLION_MONTHLY_FILES_RUN = f"""
+WITH chosen AS (FROM admissions WHERE file_path IN ({MONTHLY_FILES}))
+FROM (WITH admissions AS (FROM chosen) {MEDALLION_FULL_RUN})
+"""
+
 # The rows of each table that a full run stores, by layer and name.
 STORED_TABLES = {
     ("bronze", "sih"): BRONZE_ADMISSIONS,

@@ -10,7 +10,7 @@ from careflow.operators.joins import lookup_join
 from careflow.operators.nested import flatten_records, record_shapes, shape_fields, typed_records
 from careflow.operators.paging import DEFAULT_RULES, StopRules, follow_feeds, summarise_pages
 from careflow.plans.inputs import is_of_requested_state, registry_records
-from careflow.plans.medallion.bronze import archive_facilities, read_facility_archive
+from careflow.plans.medallion import bronze
 from careflow.schemas import FACILITY_RECORD
 from careflow.scope import DEFAULT_SCOPE, Scope
 from careflow.session import materialize, measured
@@ -34,8 +34,10 @@ def facility_archive_restore(
 ) -> DataFrame:
     """Archive the state's registry records, then rebuild flat rows from that archive alone."""
     lake = Lake(spark, base, scope)
-    archive_facilities(lake, landing.facility_pages(spark, data_dir))
-    return _flat_view(typed_records(read_facility_archive(lake), RECORD_KEY, FACILITY_RECORD))
+    pages = landing.facility_pages(spark, data_dir)
+    bronze.archive_facilities(lake, bronze.select_facilities(pages, scope))
+    archived = bronze.read_facility_archive(lake)
+    return _flat_view(typed_records(archived, RECORD_KEY, FACILITY_RECORD))
 
 
 def facility_feed_audit(

@@ -70,3 +70,5 @@ FACILITY_RECORD = struct(
 
 MUNICIPALITIES = struct(municipio_codigo=TEXT, nome=TEXT, uf=TEXT, populacao=LONG)
 STATES = struct(uf=TEXT, codigo_uf=TEXT)
+MUNICIPALITY_LOCATIONS = struct(municipio_codigo=TEXT, latitude=DOUBLE, longitude=DOUBLE)
+QUESTIONS = struct(question_id=LONG, question=TEXT)

@@ -16,6 +16,7 @@ from careflow.errors import MissingDataError
 from careflow.functions.parsing import parse_digits
 from careflow.operators.joins import lookup_join
 from careflow.operators.layout import evaluate_once, spread
+from careflow.sources.listing import Listing
 
 LATIN_1 = "ISO-8859-1"
 
@@ -75,18 +76,19 @@ def file_layouts(
 
 
 def embedded_lines(
-    files: DataFrame, content: str, schema: StructType, encoding: str = LATIN_1
+    files: DataFrame, content: str, schema: StructType, encoding: str = LATIN_1, having: str = ""
 ) -> DataFrame:
     """One row per non-empty data line of the files held in the binary column ``content``.
 
     Besides the layout, rows have ``line_no`` (from 1), ``line``, ``fields`` and
-    ``accepted``, which is false if the line has more or fewer fields than the header.
+    ``accepted``, which is false if the line has more or fewer fields than the header. Lines that
+    lack the text ``having`` are left out before they are split.
     """
     lines = F.posexplode(F.split(F.decode(content, encoding), _LINE_END)).alias("index", "line")
     return _with_fields(
         file_layouts(spread(files), content, schema, encoding)
         .select("*", lines)
-        .where(F.col("index") >= F.col("header_no"))
+        .where((F.col("index") >= F.col("header_no")) & F.col("line").contains(having))
         .withColumn("line_no", F.col("index") + 1)
         .drop(content, "index")
     )
@@ -126,12 +128,11 @@ def scan_csv(
     """Read the accepted lines of the files at or under ``path`` whose name fits ``pattern``.
 
     Files of any size are split over tasks: a first pass finds each file's header, and a second
-    joins its layout to the lines. A line that repeats the header is skipped. Spark does not list
-    files whose name starts with ``_`` or ``.``.
+    joins its layout to the lines. A line that repeats the header is skipped.
     """
-    text = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=pattern)
+    text = Listing.under(spark, path, pattern).load("text")
     if not text.inputFiles():
-        raise MissingDataError(f"no CSV file under {path}; names may not start with '_' or '.'")
+        raise MissingDataError(f"no CSV file under {path}")
     lines = text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),

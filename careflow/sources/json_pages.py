@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.functions.json_values import is_json_object
+from careflow.sources.listing import Listing
 
 # The key under which the facility registry wraps a page's records.
 ENVELOPE = "estabelecimentos"
@@ -20,7 +21,7 @@ def scan_page_files(spark: SparkSession, root: str) -> DataFrame:
 
     A name without a number is page 0, so a single saved array of records is a feed of one page.
     """
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    files = Listing.under(spark, root, "*.json").load("text", wholetext=True)
     path, number = F.col("_metadata.file_path"), r"([0-9]{0,9})\.json\z"
     return files.select(
         F.regexp_replace(path, number, "").alias("feed_id"),
@@ -30,6 +31,11 @@ def scan_page_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys win. Spark offers this only for a whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Keep one copy of a page that landed several times."""
     return pages.dropDuplicates(PAGE_KEY)
@@ -58,6 +64,7 @@ def page_records(envelope: str = ENVELOPE) -> Column:
 
 def unnest_pages(pages: DataFrame, envelope: str = ENVELOPE) -> DataFrame:
     """Replace each page's ``body`` by a row per record: ``record_no``, from 0, and ``record``."""
+    allow_repeated_keys(pages.sparkSession)
     records = F.posexplode(page_records(envelope)).alias("record_no", "record")
     return pages.select("*", records).drop("body")
 
@@ -67,6 +74,7 @@ def unnest_pages_with_text(pages: DataFrame, envelope: str = ENVELOPE) -> DataFr
 
     Unlike the parsed record, that keeps the order of the keys and tells ``35.0`` from ``35``.
     """
+    allow_repeated_keys(pages.sparkSession)
     forms = {"record": "variant", "text": "string"}
     both = F.arrays_zip(*[_elements(kind, envelope).alias(name) for name, kind in forms.items()])
     objects = F.filter(both, lambda element: is_json_object(element["record"]))

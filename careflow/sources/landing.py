@@ -17,7 +17,9 @@ SCHEMAS = {
     "bed_files": schemas.BED_FILES,
     "facility_pages": schemas.FACILITY_PAGES,
     "municipalities": schemas.MUNICIPALITIES,
+    "municipality_locations": schemas.MUNICIPALITY_LOCATIONS,
     "states": schemas.STATES,
+    "questions": schemas.QUESTIONS,
 }
 
 _MAX_STATES = 100

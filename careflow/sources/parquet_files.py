@@ -2,17 +2,17 @@
 
 Spark matches Parquet columns by name, but fails when a column is text in one file and a number in
 another. So tasks first read the footers, files with the same column types are scanned together,
-and each scan is cast to the declared schema.
+and each scan is cast to the declared schema. Files on storage that only Spark can open form one
+scan with merged schemas, in which columns may differ in order and presence but not in type.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from functools import reduce
 from urllib.parse import quote
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careflow.errors import MissingDataError
+from careflow.session import checkpoint
+from careflow.sources import storage
+from careflow.sources.listing import Listing
 
+PATTERN = "*.parquet"
 
-def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` of every Parquet file at any depth under ``root``. No file is opened."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return reader.load(root, "binaryFile").select(F.col("path").alias("file_path"))
+
+def file_paths(listing: Listing) -> DataFrame:
+    """The ``file_path`` of every listed file. No file is opened."""
+    return listing.load("binaryFile").select(F.col("path").alias("file_path"))
 
 
 def _stored_types(path: Column, schema: StructType) -> Column:
@@ -34,9 +38,12 @@ def _stored_types(path: Column, schema: StructType) -> Column:
 
     def describe(location: str) -> str:
         scheme, rest = location.split(":", 1)
-        # Hadoop and Arrow have different names for the same S3 scheme.
-        system, inner = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest)}")
-        fields = pq.read_schema(inner, filesystem=system)
+        try:
+            # Hadoop and Arrow have different names for the same S3 scheme.
+            system, inner = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest)}")
+            fields = pq.read_schema(inner, filesystem=system)
+        except (OSError, pa.ArrowInvalid, pa.ArrowNotImplementedError):
+            return "unknown"
         return repr(sorted((f.name, str(f.type)) for f in fields if f.name.lower() in wanted))
 
     @F.pandas_udf("string")
@@ -54,17 +61,41 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_by_name(files: DataFrame, schema: StructType) -> DataFrame:
-    """Read the files listed in ``file_path`` as one table with the declared schema."""
-    alike = defaultdict(list)
-    for path, types in files.select("file_path", _stored_types(files.file_path, schema)).collect():
-        alike[types].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
-    if not alike:
+def _by_folder(files: DataFrame) -> DataFrame:
+    """Replace the files of each folder that has only one layout by that folder, with its slash."""
+    parts, layout = F.split("file_path", "/"), F.col("layout")
+    entries = checkpoint(files).select("*", F.posexplode(parts).alias("depth", "name"))
+    # A subfolder that is named like a file would be read along with its neighbours.
+    entries = entries.where(F.col("name").endswith(".parquet")).select(
+        F.concat(F.array_join(F.slice(parts, 1, "depth"), "/"), F.lit("/")).alias("folder"),
+        F.when(F.col("depth") == F.size(parts) - 1, layout).otherwise("folder").alias("layout"),
+        "file_path",
+    )
+    folders = entries.groupBy("folder").agg((F.count_distinct(layout) == 1).alias("is_uniform"))
+    target = F.when(F.col("is_uniform"), F.col("folder")).otherwise(F.col("file_path"))
+    placed = entries.where(layout != "folder").join(folders, "folder")
+    return placed.select(target.alias("file_path"), layout)
+
+
+def _scan_layouts(listing: Listing, files: DataFrame, schema: StructType) -> DataFrame:
+    scans = []
+    for layout, paths in files.groupBy("layout").agg(F.collect_set("file_path")).collect():
+        patterns = [storage.literal(path) + PATTERN * path.endswith("/") for path in paths]
+        stored = listing.reader.parquet(*patterns, mergeSchema=layout == "unknown")
+        scans.append(conform(stored, schema))
+    if not scans:
         raise MissingDataError("no Parquet file has landed")
-    scans = [conform(files.sparkSession.read.parquet(*paths), schema) for paths in alike.values()]
     return reduce(DataFrame.unionByName, scans)
 
 
+def read_by_name(listing: Listing, chosen: DataFrame, schema: StructType) -> DataFrame:
+    """Read a few of the listed files, named in ``file_path``, with the declared schema."""
+    described = chosen.withColumn("layout", _stored_types(F.col("file_path"), schema))
+    return _scan_layouts(listing, described, schema)
+
+
 def scan_by_name(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read all Parquet files under ``root`` as one table with the declared schema."""
-    return read_by_name(list_parquet_files(spark, root), schema)
+    listing = Listing.under(spark, root, PATTERN)
+    described = file_paths(listing).withColumn("layout", _stored_types(F.col("file_path"), schema))
+    return _scan_layouts(listing, _by_folder(described), schema)

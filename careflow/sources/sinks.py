@@ -39,13 +39,13 @@ def sink_json(df: DataFrame, path: str) -> None:
 
 
 def sink_json_text(df: DataFrame, path: str, embedded: str) -> None:
-    """Like :func:`sink_json`, where the column ``embedded`` is JSON text and goes in as it is."""
+    """Like :func:`sink_json`, where the column ``embedded`` is JSON text and goes in as it is.
+
+    The lines go through Spark's text writer, so the files end in ``.txt``.
+    """
     others = F.to_json(F.struct(*df.drop(embedded).columns), {"ignoreNullFields": "false"})
     opening = F.concat(F.lit(f'{{"{embedded}":'), embedded, F.lit(","))
     df.select(F.overlay(others, opening, 1, 1)).write.mode("overwrite").text(path)
-    for name in storage.list_names(df.sparkSession, path):
-        if name.endswith(".txt"):
-            storage.move(df.sparkSession, f"{path}/{name}", f"{path}/{name[:-4]}.json")
 
 
 def sink_csv(df: DataFrame, path: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,32 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """A path as a pattern that matches nothing else; Spark's readers take paths for patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """A path with its special characters escaped."""
+    return _locate(spark, path)[1].toUri().toString()
+
+
+def _glob(spark: SparkSession, pattern: str):
+    system, location = _locate(spark, pattern)
+    return system.globStatus(location) or ()
+
+
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a pattern."""
+    return len(_glob(spark, pattern))
+
+
+def matching(spark: SparkSession, pattern: str, folders: bool) -> list[str]:
+    """The folders, or else the files, that match a pattern."""
+    found = (status for status in _glob(spark, pattern) if status.isDirectory() == folders)
+    return [status.getPath().toString() for status in found]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = _locate(spark, path)

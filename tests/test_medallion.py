@@ -94,7 +94,7 @@ class TestHandWorkedCase:
         assert [built.receipt(table)["rows"] for table in BRONZE_TABLES] == [9, 1, 4]
 
     def test_registry_records_are_archived_whole_and_stored_flat(self, built):
-        files = Path(built.path(bronze.FACILITY_ARCHIVE)).glob("*.json")
+        files = Path(built.path(bronze.FACILITY_ARCHIVE)).glob("part-*")
         (line,) = [line for file in files for line in file.read_text("utf-8").splitlines()]
         assert json.loads(line)["record"] == RECORD
         assert built.read(bronze.FACILITIES).first()["contato.fone"] == "0"
@@ -136,13 +136,15 @@ class TestHandWorkedCase:
         summary = summarise_stays_exactly(built.read(silver.ADMISSIONS))
         assert_rows(summary, [(7, 0, 4, 91, 91, 91, 1)])
 
-    def test_from_files_as_published(self, spark, tmp_path, lake):
+    @pytest.mark.parametrize("monthly_files", [False, True])
+    def test_from_files_as_published(self, spark, tmp_path, lake, monthly_files):
         folder = tmp_path / "downloads"
-        write_rows(folder / "sih" / "RDSP2402.parquet", "admissions", ADMISSIONS)
-        (folder / "leitos.csv").write_bytes(BED_CSV.encode("latin-1"))
+        for copy in ["_sih", "stray"] if monthly_files else ["sih"]:
+            write_rows(folder / copy / "RDSP2402.parquet", "admissions", ADMISSIONS)
+        (folder / "_leitos.csv").write_bytes(BED_CSV.encode("latin-1"))
         (folder / "cnes.json").write_text(json.dumps([RECORD], indent=2))
         run = MedallionRun(spark, lake.base, SCOPE)
-        run.all_layers(Sources.downloaded(spark, str(folder), SCOPE))
+        run.all_layers(Sources.downloaded(spark, str(folder), monthly_files))
         assert_rows(lake.read(gold.PRESSURE), INDICATOR)
         assert lake.read(silver.FACILITIES).count() == 1
 
@@ -176,6 +178,18 @@ class TestIngestion:
             bronze.bronze_admissions(spark, data_dir, lake.base, Scope(months=(1,)))
         assert lake.read(bronze.ADMISSIONS).count() == 9
 
+    def test_bronze_keeps_odd_values_and_silver_types_them(self, spark, land, lake):
+        latitude = "latitude_estabelecimento_decimo_grau"
+        records = [facility(1, servicos=["a", 2], **{latitude: "-23,5"}), facility("2")]
+        records.append(facility(3.0, nome_fantasia={"curto": "A"}, **{latitude: -23}))
+        listed = bronze.bronze_facilities(spark, land(facility_pages=[page(0, records)]), lake.base)
+        assert_rows(listed.select("record_no", "codigo_cnes"), [(0, 1), (1, None), (2, None)])
+        stored = lake.read(bronze.FACILITIES)
+        kept = stored.where("record_no = 0").selectExpr("to_json(servicos)", f"to_json({latitude})")
+        assert_rows(kept, [('["a",2]', '"-23,5"')])
+        typed = silver.describe_facilities(stored).select("cnes", "nome_fantasia", "latitude")
+        assert_rows(typed, [(1, None, None), (None, None, None), (None, None, -23.0)])
+
     def test_each_state_and_year_has_its_own_table(self, spark, data_dir, lake):
         sizes = {Scope(): 9, Scope("RJ"): 1, Scope(year=2023): 1}
         for scope in sizes:

@@ -1,5 +1,6 @@
 """Joins, orderings, distributions, samples and versions, against plain Python."""
 
+import json
 import math
 from collections import Counter
 from fractions import Fraction
@@ -197,15 +198,29 @@ class TestNested:
         flat = nested.flatten_records(df).first().asDict()
         assert flat == {"a": 1, "b.c": 2, "b.e.f": 3, "d": [1]}
 
-    def test_undeclared_fields_get_columns_of_their_own(self, spark):
-        bodies = [
-            (1, '{"n": 1, "N": true, "id": 5, "mixed": 1, "x": {"y `z`": 1.5}, "tags": ["a"]}'),
-            (2, '{"n": "1", "mixed": "two", "x": {"y `z`": 2}, "never": null, "hollow": {}}'),
-        ]
-        records = spark.createDataFrame(bodies, "id int, body string").select(
+    @staticmethod
+    def flattened(spark, *bodies):
+        records = spark.createDataFrame(enumerate(bodies), "id int, body string").select(
             "id", F.parse_json("body").alias("record")
         )
-        flat = nested.flatten_json(records, ["id"], schemas.struct(n=schemas.LONG, m=schemas.TEXT))
-        assert flat.columns == ["id", "n", "m", "N_", "id_", "mixed", "never", "tags", "x.y `z`"]
-        first = (1, 1, None, True, 5, "1", None, ["a"], 1.5)
-        assert_rows(flat, [first, (2, None, None, None, None, "two", None, None, 2.0)])
+        return nested.flatten_json(records, ["id"], schemas.struct(n=schemas.LONG, m=schemas.TEXT))
+
+    def test_every_field_gets_a_column_that_holds_all_its_values(self, spark):
+        first = {"n": 1, "N": True, "id": 5, "mixed": 1, "tags": ["a"], "sizes": [1, 2]}
+        second = {"n": "1", "mixed": "two", "tags": [], "parts": [{"a": 1}, 2], "huge": 10**30}
+        deep = {"x": {"y `z`": 1.5, "a": {"b": {"c": {"d": 1}}}}, "never": None, "hollow": {}}
+        flat = self.flattened(spark, json.dumps(first | deep), json.dumps(second | {"x": 2}))
+        assert dict(flat.dtypes) == {
+            **dict.fromkeys(["n", "huge", "mixed", "parts"], "variant"),
+            **dict.fromkeys(["id_", "x", "x.a.b.c.d"], "bigint"),
+            **{"id": "int", "m": "string", "never": "string", "N_": "boolean", "x.y `z`": "double"},
+            **{"sizes": "array<bigint>", "tags": "array<string>"},
+        }
+        renamed = {"N_": first.pop("N"), "id_": 5, "id": 0, "x.y `z`": 1.5, "x.a.b.c.d": 1}
+        rows = [json.loads(row) for (row,) in flat.select(F.to_json(F.struct("*"))).collect()]
+        assert rows == [first | renamed, second | {"id": 1, "x": 2}]
+
+    def test_there_is_no_limit_on_fields(self, spark):
+        flat = self.flattened(spark, json.dumps({"wide": {f"f{n}": n for n in range(2001)}}))
+        assert len(flat.columns) == 2004
+        assert_rows(flat.select(nested.column("wide.f2000")), [(2000,)])

@@ -6,7 +6,7 @@ import pytest
 
 from careflow.catalog import JOBS
 from careflow.plans.inputs import bed_file_reports, registry_records
-from careflow.plans.medallion import gold, silver
+from careflow.plans.medallion import bronze, gold, silver
 from careflow.plans.medallion.national import type_in_folders, with_folders
 from careflow.plans.upkeep.bed_releases import one_report_per_month
 from careflow.scope import DEFAULT_SCOPE
@@ -61,6 +61,14 @@ def test_admissions_are_scanned_and_parsed_once_in_the_jvm(spark, small_dir, exp
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_page_bodies_are_shuffled_once(spark, small_dir, explain):
+    pages = landing.facility_pages(spark, small_dir)
+    plan = explain(bronze.select_facilities(pages, DEFAULT_SCOPE))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("body#" in columns for columns in shuffled) == 1
+    assert not any("records#" in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize(
     "source, step",
     [

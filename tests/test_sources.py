@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from careflow import schemas
@@ -46,6 +47,11 @@ class TestParquetFiles:
             "a.parquet": {"comp": [1], "cnes": ["007"], "municipio": ["A"]},
             "deep/er/b.parquet": {"CNES": ["008"], "COMP": [2]},
             "odd name [1]%20/c.parquet": {"cnes": [9], "extra": [0.5], "comp": ["3"]},
+            "odd name [1]%20/d.parquet": {"comp": [4]},
+            "table.parquet/part.parquet": {"comp": [5]},
+            "_in/.cache/e.parquet": {"comp": [6]},
+            "odd name [1]%20/_F 1.parquet": {"comp": [7]},
+            "deep/_temporary/0/unfinished.parquet": {"comp": [-1]},
         }
         for name, columns in layouts.items():
             (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
@@ -53,14 +59,28 @@ class TestParquetFiles:
         (tmp_path / "notes.txt").write_text("not data")
         found = scan_by_name(spark, str(tmp_path), NAMED_IDS)
         assert found.schema == NAMED_IDS
-        assert_rows(found, [(1, "007", "A"), (2, "008", None), (3, "9", None)])
+        plain = [(number, None, None) for number in range(4, 8)]
+        assert_rows(found, [(1, "007", "A"), (2, "008", None), (3, "9", None), *plain])
+
+    def test_a_folder_of_one_layout_is_read_as_a_folder(self, spark, tmp_path, monkeypatch):
+        for number in range(5):
+            pq.write_table(pa.table({"comp": [number]}), tmp_path / f"{number}.parquet")
+        read, asked = DataFrameReader.parquet, []
+
+        def recording(reader, *paths, **options):
+            asked.extend(paths)
+            return read(reader, *paths, **options)
+
+        monkeypatch.setattr(DataFrameReader, "parquet", recording)
+        assert scan_by_name(spark, str(tmp_path), NAMED_IDS).count() == 5
+        assert len(asked) == 1
 
     def test_no_file_is_an_error(self, spark, tmp_path):
         with pytest.raises(MissingDataError):
             scan_by_name(spark, str(tmp_path), NAMED_IDS)
 
     def test_one_file_per_month_is_read(self, spark, tmp_path, caplog):
-        paths = ["b/RDSP2402", "a/x/RDSP2402", "RDSP2406", "RJSP2408", "rdsp2408", "RDSP2302"]
+        paths = ["b/RDSP2402", "_in/x/RDSP2402", "RDSP2406", "RJSP2408", "rdsp2408", "RDSP2302"]
         for number, path in enumerate(paths):
             write_rows(tmp_path / f"{path}.parquet", "admissions", [admission(n_aih=number)])
         found = scan_period_files(spark, str(tmp_path), Scope(months=(2, 6, 8)))
@@ -89,8 +109,16 @@ class TestCsvFiles:
         assert found.rdd.getNumPartitions() > 5
         assert_rows(found, [(number, None, "JAÚ") for number in range(5000)])
 
-    def test_a_hidden_file_is_not_mistaken_for_an_empty_report(self, spark, tmp_path):
-        (tmp_path / "_cache.csv").write_text("COMP\n1\n")
+    def test_files_with_hidden_names_are_read_too(self, spark, tmp_path):
+        names = ["a.csv", "_b.csv", "_B.CSV", ".c.csv", "_in/d.csv", "_in/deep/_e.csv"]
+        for number, name in enumerate([*names, "_SUCCESS", "_temporary/unfinished.csv"]):
+            (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / name).write_text(f"COMP\n{number}\n")
+        found = scan_csv(spark, str(tmp_path), NAMED_IDS).select("comp")
+        assert_rows(found, [(number,) for number in range(len(names))])
+        assert_rows(scan_csv(spark, str(tmp_path / "_b.csv"), NAMED_IDS), [(1, None, None)])
+
+    def test_no_file_is_an_error(self, spark, tmp_path):
         with pytest.raises(MissingDataError):
             scan_csv(spark, str(tmp_path), NAMED_IDS)
 
@@ -131,6 +159,11 @@ class TestPages:
         assert self.kept(spark, data_dir) == [(0, 0), (0, 1), (0, 2)]
         assert_rows(facility_feed_audit(spark, data_dir), [("feed", 3, 1, 3, 3, reason)])
 
+    def test_the_last_of_a_repeated_key_wins_and_the_feed_goes_on(self, spark, land):
+        repeating = '[{"codigo_uf": 33, "a": {"b": 1, "b": 2}, "codigo_uf": 35}]'
+        pages = [page(0, [facility(1)]), page(1, repeating), page(2, [facility(2)])]
+        assert self.kept(spark, land(facility_pages=pages)) == [(0, 0), (1, 0), (2, 0)]
+
     def test_the_state_must_be_a_json_number(self, spark, land):
         records = [{"codigo_uf": code} for code in ("35", 35, 33, None, 35.0)]
         assert self.kept(spark, land(facility_pages=[page(0, records)])) == [(0, 1), (0, 4)]
@@ -193,15 +226,14 @@ class TestLake:
         lake.write_partition(self.TABLE, {"month": "02"}, rows.where("n = 2"))
         assert rows_of(lake.read(self.TABLE)) == [("03", 2)]
 
-    def test_a_failed_partition_write_is_not_read_as_an_empty_partition(self, spark, lake):
+    def test_a_failed_rewrite_leaves_the_earlier_rows(self, spark, lake):
         rows = spark.createDataFrame([("02", 1), ("03", 2)], "month string, n int")
         lake.write(self.TABLE, rows)
         doomed = rows.withColumn("n", F.raise_error("lost").cast("int"))
         with pytest.raises(Exception, match="lost"):
             lake.write_partition(self.TABLE, {"month": "02"}, doomed)
-        with pytest.raises(MissingDataError):
-            lake.read(self.TABLE)
-        lake.write_partition(self.TABLE, {"month": "02"}, rows)
+        with pytest.raises(Exception, match="lost"):
+            lake.write(self.TABLE, doomed)
         assert rows_of(lake.read(self.TABLE)) == rows_of(rows)
 
 
