@@ -5,20 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careflow.functions.periods import utc_date
+from careflow.operators.joins import lookup_join
 from careflow.operators.layout import spread
 from careflow.operators.versions import change_history, greatest_per_key
 from careflow.plans.inputs import FACILITY_ATTRIBUTES, SIGHTING_ORDER, facility_sightings
-from careflow.session import fixed_partitions
+from careflow.plans.medallion.silver import type_admissions
 from careflow.sources import landing
 from careflow.sources.json_pages import distinct_pages
 from careflow.sources.lake import Lake, Table
-from careflow.sources.versioned import VersionedTable
+from careflow.sources.versioned import ChangeLog
 
 REGISTRY = Table("silver", "estabelecimentos_vigentes")
 HISTORY = Table("silver", "estabelecimentos_historico")
+ENRICHED = Table("silver", "internacoes_enriquecidas")
 
 FIRST_LOAD_ENDS = datetime(2024, 7, 1, tzinfo=timezone.utc)
 TRACKED = ("nome_fantasia", "municipio_codigo", "bairro", "possui_centro_cirurgico")
@@ -41,14 +44,14 @@ def current_facilities(pages: DataFrame, attributes: Sequence[str] = _ATTRIBUTES
     return _keep_latest(sightings.select("cnes", *SIGHTING_ORDER, *attributes, first_seen))
 
 
-def merge_pages(lake: Lake, pages: DataFrame, buckets: int | None = None) -> DataFrame:
+def merge_pages(lake: Lake, pages: DataFrame) -> DataFrame:
     """Upsert the facilities of some pages into the stored registry, and return that.
 
     The table remembers where each record came from, so an older one never replaces a newer one.
     """
-    arrivals, buckets = current_facilities(pages), buckets or fixed_partitions(lake.spark)
-    table = VersionedTable(lake.spark, lake.path(REGISTRY), arrivals.schema, F.col("cnes"), buckets)
-    table.upsert(arrivals, ["cnes"], _keep_latest)
+    arrivals, path = current_facilities(pages), lake.path(REGISTRY)
+    table = ChangeLog(lake.spark, path, arrivals.schema, ["cnes"], SIGHTING_ORDER, ["first_seen"])
+    table.put(arrivals)
     last_seen = F.col("fetched_at").alias("last_seen")
     return table.read().select(*FACILITY_ATTRIBUTES, "first_seen", last_seen)
 
@@ -63,8 +66,56 @@ def facility_registry_upsert(
     return merge_pages(lake, pages.where(~is_early))
 
 
+def facility_versions(pages: DataFrame) -> DataFrame:
+    """Every version of each facility's tracked attributes, and when it held."""
+    sightings = facility_sightings(distinct_pages(pages))
+    return change_history(sightings, "cnes", SIGHTING_ORDER, TRACKED)
+
+
+def with_facility_version(admissions: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to each admission its facility's version at 00:00 UTC of its day, and ``match_kind``.
+
+    That is ``in_force``, or ``earliest`` for a day before the first version, which is then taken.
+    An ``unregistered`` facility or an ``undated`` admission gets no version.
+    """
+
+    def first_day(instant: str) -> Column:
+        return F.date_add(utc_date(F.col(instant) - F.expr("INTERVAL 1 MICROSECOND")), 1)
+
+    day, since, until = F.col("data_internacao"), F.col("since"), F.col("until")
+    is_first = F.col("version_no") == 1
+    # A version that sees no midnight applies to no admission, which leaves at most one per day.
+    spans = (
+        versions.withColumns({"since": first_day("valid_from"), "until": first_day("valid_to")})
+        .where(is_first | ~since.eqNullSafe(until))
+        .select(F.col("cnes").try_cast("int"), "version_no", *TRACKED, since, until)
+    )
+    is_covered = (is_first | (day >= since)) & (until.isNull() | (day < until))
+    kind = (
+        F.when(since.isNull(), "unregistered")
+        .when(day.isNull(), "undated")
+        .when(day < since, "earliest")
+        .otherwise("in_force")
+    )
+    taken = [F.when(day.isNotNull(), F.col(name)).alias(name) for name in ("version_no", *TRACKED)]
+    return (
+        lookup_join(admissions, spans, ["cnes"], "left")
+        .where(since.isNull() | F.when(day.isNull(), is_first).otherwise(is_covered))
+        .select(*admissions.columns, kind.alias("match_kind"), *taken)
+    )
+
+
 def facility_history(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store every version of each facility's name, place and surgery flag, and when it held."""
-    sightings = facility_sightings(distinct_pages(landing.facility_pages(spark, data_dir)))
-    versions = change_history(sightings, "cnes", SIGHTING_ORDER, TRACKED)
+    versions = facility_versions(landing.facility_pages(spark, data_dir))
     return Lake(spark, base).store(HISTORY, versions)
+
+
+def admission_facility_enrichment(
+    spark: SparkSession, data_dir: str, base: str | None = None
+) -> DataFrame:
+    """Store every valid admission with its facility's attributes as they stood on that day."""
+    admissions = type_admissions(landing.admissions(spark, data_dir), "n_aih")
+    versions = facility_versions(landing.facility_pages(spark, data_dir))
+    stored = Lake(spark, base).store(ENRICHED, with_facility_version(admissions, versions))
+    return stored.select("n_aih", "cnes", "data_internacao", "match_kind", "version_no", *TRACKED)

@@ -81,3 +81,19 @@ SELECT cnes, version_no, nome_fantasia, municipio_codigo, bairro, possui_centro_
     count(*) AS sightings
 FROM numbered GROUP BY 1, 2, 3, 4, 5, 6
 """
+
+ADMISSION_FACILITY_ENRICHMENT = f"""
+WITH versions AS MATERIALIZED ({FACILITY_HISTORY}), dated AS (
+    SELECT n_aih, cnes, data_internacao,
+        (SELECT max(version_no) FROM versions v WHERE v.cnes = a.cnes
+            AND epoch_us(valid_from) <= epoch_us(data_internacao)) AS in_force,
+        CASE WHEN NOT EXISTS (FROM versions v WHERE v.cnes = a.cnes) THEN 'unregistered'
+            WHEN data_internacao IS NULL THEN 'undated' END AS fault
+    FROM ({VALID_ADMISSIONS}) a
+)
+SELECT n_aih, d.cnes, data_internacao,
+    coalesce(fault, if(in_force IS NULL, 'earliest', 'in_force')) AS match_kind,
+    version_no, nome_fantasia, municipio_codigo, bairro, possui_centro_cirurgico
+FROM dated d LEFT JOIN versions v
+    ON v.cnes = d.cnes AND version_no = if(fault IS NULL, coalesce(in_force, 1), NULL)
+"""

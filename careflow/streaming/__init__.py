@@ -4,6 +4,7 @@ A ``keep_...`` function starts the queries for a streaming DataFrame and a lake.
 ``interval`` they run until stopped; without one they take in what has landed and end, which suits
 a scheduled job. Started again on the same lake, they go on from their checkpoints.
 
-A ``stream_...`` job replays a whole landed table through such a function and returns the table
-that this leaves. None uses a watermark: records land up to a year late and must still count.
+A ``stream_...`` job runs such a function over a landed table where it lies, or over the folder
+``inbox``, and returns the stored table. Run again with the same ``base``, it takes in only the new
+files. None uses a watermark: records land up to a year late and must still count.
 """

@@ -13,13 +13,12 @@ from careflow.functions.periods import is_period, utc_date
 from careflow.operators.distributions import tally
 from careflow.operators.ordering import running_total
 from careflow.operators.versions import greatest_per_key
-from careflow.plans.inputs import bed_reports, monthly_beds, raw_columns, valid_admissions
-from careflow.session import checkpoint, fixed_partitions, materialize, measured
+from careflow.plans.inputs import bed_reports, monthly_beds, valid_admissions
+from careflow.session import checkpoint, materialize, measured
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable, read_versioned
-from careflow.streaming.history import catch_up, replay
-from careflow.streaming.runtime import start, start_upserts
+from careflow.streaming.runtime import catch_up, start, start_upserts
 
 CURRENT_BEDS = Table("silver", "capacidade_atual")
 ALERTS = Table("gold", "alertas_de_capacidade")
@@ -47,8 +46,7 @@ def keep_current_beds(
         ["comp", *schemas.BED_COUNTS],
         months_reported=F.size(F.collect_set("comp")),
     )
-    buckets = fixed_partitions(lake.spark)
-    return [start_upserts(latest, lake, CURRENT_BEDS, ["cnes"], F.col("cnes"), interval, buckets)]
+    return [start_upserts(latest, lake, CURRENT_BEDS, ["cnes"], interval)]
 
 
 def _advance_counts(arrivals: DataFrame, counts: DataFrame, beds: DataFrame) -> DataFrame:
@@ -105,20 +103,20 @@ def keep_capacity_alerts(
 
 
 def stream_current_capacity(
-    spark: SparkSession, data_dir: str, base: str | None = None
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Track each facility's latest bed counts as monthly reports come in, and return them."""
     lake = Lake(spark, base)
-    catch_up(keep_current_beds, lake, CURRENT_BEDS, data_dir, "beds")
+    catch_up(keep_current_beds, lake, data_dir, "beds", inbox)
     return read_versioned(spark, lake.path(CURRENT_BEDS))
 
 
 def stream_capacity_alerts(
-    spark: SparkSession, data_dir: str, base: str | None = None
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Alert as soon as a facility's admissions of a month outnumber its beds; return the alerts."""
     lake, beds = Lake(spark, base), materialize(monthly_beds(landing.beds(spark, data_dir)))
-    # Alert times need the rows in landing order, which the landed files do not promise.
-    history = landing.admissions(spark, data_dir).select(raw_columns(*_KEYS, "landed_at"))
-    replay(partial(keep_capacity_alerts, beds=beds), lake, ALERTS, history, "landed_at")
+    job = partial(keep_capacity_alerts, beds=beds)
+    # Waiting files need not be in landing order, so they form one batch, which orders its rows.
+    catch_up(job, lake, data_dir, "admissions", inbox, files_per_batch=None)
     return read_versioned(spark, lake.path(ALERTS))

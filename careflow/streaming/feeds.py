@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from careflow import schemas
 from careflow.functions.json_values import json_fields
+from careflow.operators.ordering import top_k_per_group
 from careflow.operators.paging import DEFAULT_RULES, StopRules, follow_feeds, summarise_pages
 from careflow.plans.inputs import is_of_requested_state
-from careflow.session import fixed_partitions
-from careflow.sources.json_pages import RECORD_KEY, distinct_pages
+from careflow.session import checkpoint
+from careflow.sources.json_pages import PAGE_KEY, RECORD_KEY
 from careflow.sources.lake import Lake, Table
-from careflow.sources.versioned import VersionedTable, read_versioned
-from careflow.streaming.history import catch_up
-from careflow.streaming.runtime import start
+from careflow.sources.versioned import ChangeLog, read_versioned
+from careflow.streaming.runtime import catch_up, start
 
 PROGRESS = Table("bronze", "cnes_paginas")
 RECORDS = Table("bronze", "cnes_continuo")
@@ -34,29 +34,32 @@ def _digest_pages(pages: DataFrame) -> DataFrame:
         values = F.struct(position.alias("record_no"), *json_fields(record, _FIELDS))
         return F.when(is_of_requested_state(record), values)
 
-    summaries = summarise_pages(distinct_pages(pages.drop("fetched_at")), is_of_requested_state)
+    summaries = summarise_pages(pages.drop("fetched_at"), is_of_requested_state)
     return summaries.withColumn("records", F.array_compact(F.transform("records", fields)))
 
 
 def take_in_pages(lake: Lake, rules: StopRules, batch: DataFrame, _batch_id: int) -> None:
-    """Add a batch to its feeds' pages, and derive these feeds' records anew; safe to run again."""
-    feed, buckets = F.col("feed_id"), fixed_partitions(lake.spark)
-    arrivals = _digest_pages(batch)
-
-    def follow(pages: DataFrame) -> DataFrame:
-        return follow_feeds(distinct_pages(pages), rules)
-
-    schema = follow_feeds(arrivals, rules).schema
-    progress = VersionedTable(lake.spark, lake.path(PROGRESS), schema, feed, buckets)
-    touched = progress.upsert(arrivals, ["feed_id"], follow)
-    kept = (
-        progress.read(touched)
-        .where("is_read")
-        .select("*", F.inline("records"))
-        .select(*RECORD_KEY, "codigo_uf", *_FIELDS.names)
-    )
-    records = VersionedTable(lake.spark, lake.path(RECORDS), kept.schema, feed, progress.buckets)
-    records.replace(touched, kept)
+    """Follow the batch's feeds anew, and write only what that changes; safe to run again.
+
+    Records are committed first, so after a crash between the two commits the stored pages are still
+    those that the batch started from.
+    """
+    is_read, was_read = F.col("is_read"), F.col("was_read")
+    arrivals = checkpoint(_digest_pages(batch))
+    schema = schemas.extend(arrivals.schema, is_read=schemas.BOOLEAN)
+    progress = ChangeLog(lake.spark, lake.path(PROGRESS), schema, PAGE_KEY)
+    known = progress.read(among=arrivals.select("feed_id")).withColumnRenamed("is_read", "was_read")
+    landed = known.unionByName(arrivals, allowMissingColumns=True)
+    pages = top_k_per_group(landed, PAGE_KEY, 1, [was_read.asc_nulls_last()])
+    # A page past the limit gets no verdict, and is not kept.
+    verdicts = follow_feeds(pages.drop("records"), rules).select(*PAGE_KEY, is_read)
+    judged = pages.join(verdicts, PAGE_KEY, "left")
+    changed = checkpoint(judged.where(~is_read.eqNullSafe(was_read)))
+
+    turned = changed.where(is_read | was_read).fillna(False).select("*", F.inline("records"))
+    schema = turned.select(*RECORD_KEY, "codigo_uf", *_FIELDS.names).schema
+    ChangeLog(lake.spark, lake.path(RECORDS), schema, RECORD_KEY).put(turned, removed=~is_read)
+    progress.put(changed, removed=is_read.isNull())
 
 
 def keep_facility_records(
@@ -72,8 +75,10 @@ def keep_facility_records(
     return [start(writer, lake, RECORDS, interval)]
 
 
-def stream_facility_feeds(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+def stream_facility_feeds(
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Consolidate every registry feed as its pages land, and return the records kept."""
     lake = Lake(spark, base)
-    catch_up(keep_facility_records, lake, RECORDS, data_dir, "facility_pages")
+    catch_up(keep_facility_records, lake, data_dir, "facility_pages", inbox)
     return read_versioned(spark, lake.path(RECORDS))

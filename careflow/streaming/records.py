@@ -11,11 +11,9 @@ from careflow.operators.ordering import top_k_per_group
 from careflow.plans.inputs import admission_field, rejected_admissions
 from careflow.plans.medallion.silver import type_admissions
 from careflow.schemas import ADMISSION_RECORD
-from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable, read_versioned
-from careflow.streaming.history import catch_up
-from careflow.streaming.runtime import start
+from careflow.streaming.runtime import catch_up, start
 
 SILVER = Table("silver", "internacoes_continuo")
 QUARANTINE = Table("quarantine", "internacoes_continuo")
@@ -63,18 +61,18 @@ def keep_distinct_versions(
 
 
 def stream_silver_admissions(
-    spark: SparkSession, data_dir: str, base: str | None = None
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Type and validate admissions as they land, and return the silver table."""
-    lake, schema = Lake(spark, base), _typed(landing.admissions(spark, data_dir)).schema
-    catch_up(keep_silver, lake, SILVER, data_dir, "admissions")
-    return spark.read.schema(schema).parquet(lake.path(SILVER))
+    lake = Lake(spark, base)
+    catch_up(keep_silver, lake, data_dir, "admissions", inbox)
+    return spark.read.parquet(lake.path(SILVER))
 
 
 def stream_admission_dedup(
-    spark: SparkSession, data_dir: str, base: str | None = None
+    spark: SparkSession, data_dir: str, base: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Drop repeated deliveries of a record as they land, and return the distinct versions."""
     lake = Lake(spark, base)
-    catch_up(keep_distinct_versions, lake, VERSIONS, data_dir, "admissions")
+    catch_up(keep_distinct_versions, lake, data_dir, "admissions", inbox)
     return read_versioned(spark, lake.path(VERSIONS)).drop(*FINGERPRINT)

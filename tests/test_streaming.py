@@ -3,21 +3,18 @@
 from functools import partial
 from pathlib import Path
 from random import Random
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from careflow.errors import ConfigurationError
 from careflow.functions.hashing import FINGERPRINT
 from careflow.plans.inputs import monthly_beds
 from careflow.plans.medallion import silver
 from careflow.plans.quality.sql import ADMISSION_QUARANTINE
 from careflow.session import PARTITIONS_SETTING, fixed_partitions
 from careflow.sources import landing, storage
-from careflow.sources.versioned import read_versioned
+from careflow.sources.versioned import compact, read_versioned
 from careflow.streaming import beds, feeds, records, sql, totals
-from careflow.streaming.history import split_by_arrival
 from careflow.streaming.runtime import read_inbox
 from tests.builders import admission, bed_report, facility, on_day, page, write_rows
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -90,34 +87,58 @@ def test_shuffled_batches_and_a_crash(spark, rough_dir, lake, crash, source, job
     assert_matches_sql(stored, rough_dir, getattr(sql, f"STREAM_{statement}"))
 
 
-def test_every_admission_reaches_silver_or_quarantine_once(spark, rough_dir, small_dir, lake):
+def test_every_admission_reaches_silver_or_quarantine_once(spark, rough_dir, lake):
     valid = records.stream_silver_admissions(spark, rough_dir, lake.base)
     stored = rows_of(valid)
     rejected = spark.read.parquet(lake.path(records.QUARANTINE))
     shown = rejected.select("n_aih", "file_path", "cnes", "dias_perm", "val_tot", "reason")
     assert_matches_sql(shown, rough_dir, ADMISSION_QUARANTINE)
     assert valid.count() + rejected.count() == landing.admissions(spark, rough_dir).count()
-    commits = storage.list_names(spark, f"{lake.base}/checkpoints/{records.SILVER}/commits")
-    assert len(commits) > 1
-    with pytest.raises(ConfigurationError):
-        records.stream_silver_admissions(spark, small_dir, lake.base)
     assert rows_of(records.stream_silver_admissions(spark, rough_dir, lake.base)) == stored
 
 
-def test_a_replay_that_was_cut_short_goes_on(spark, rough_dir, lake, crash):
-    replay = SimpleNamespace(run=partial(totals.stream_monthly_totals, spark, rough_dir, lake.base))
-    crash(replay, after_commits=2)
-    assert_matches_sql(replay.run(), rough_dir, sql.STREAM_MONTHLY_TOTALS)
+@pytest.mark.parametrize("first_files", [1, 2])
+def test_a_folder_of_any_size_is_streamed_and_topped_up(spark, tmp_path, lake, first_files):
+    data_dir = tmp_path / "landed"
+    write_rows(data_dir / "beds.parquet", "beds", [bed_report(counts=(3, 0, 0, 0))])
+    for days in (range(first_files), range(4, first_files - 1, -1)):
+        for day in days:
+            file = data_dir / "admissions.parquet" / f"{day}.parquet"
+            write_rows(file, "admissions", [admission(landed_at=on_day(day))])
+        total = max(days) + 1
+        stored = totals.stream_monthly_totals(spark, str(data_dir), lake.base)
+        assert_rows(stored, [("35", 202402, total, 2.0, 100.0, total * 100.0)])
+        alerts = beds.stream_capacity_alerts(spark, str(data_dir), lake.base)
+        assert_rows(alerts, [(1, 202402, 3, on_day(3), 4)] * (total > 3))
 
 
-def test_a_folder_of_files_is_streamed_in_place_and_topped_up(spark, tmp_path, lake):
-    for numbers, total in ((range(3), 3), (range(3, 5), 5)):
-        for number in numbers:
-            file = tmp_path / "admissions.parquet" / f"{number}.parquet"
-            write_rows(file, "admissions", [admission()])
-        stored = totals.stream_monthly_totals(spark, str(tmp_path), lake.base)
-        assert_rows(stored, [("35", 202402, total, 2.0, 100.0, total * 100.0)])
-    assert not storage.exists(spark, f"{lake.base}/replays")
+@pytest.mark.parametrize(
+    "source, job, table, row",
+    [
+        (
+            "admissions",
+            totals.keep_care_pressure,
+            totals.PRESSURE,
+            lambda n: admission(munic_mov=n),
+        ),
+        ("beds", beds.keep_current_beds, beds.CURRENT_BEDS, lambda n: bed_report(cnes=n)),
+        (
+            "facility_pages",
+            feeds.keep_facility_records,
+            feeds.RECORDS,
+            lambda n: page(0, [facility(1)], feed_id=n),
+        ),
+    ],
+)
+def test_a_batch_writes_only_its_own_rows(spark, empty_dir, lake, source, job, table, row):
+    silver.facility_capacity(spark, empty_dir, lake.base)
+    inbox, path = Inbox(lake, source, job), lake.path(table)
+    before = inbox.deliver([row(str(n)) for n in range(200)], table).inputFiles()
+    stored = inbox.deliver([row(str(n)) for n in range(200, 203)], table)
+    assert spark.read.parquet(*set(stored.inputFiles()) - set(before)).count() == 3
+    compact(spark, path)
+    assert rows_of(read_versioned(spark, path)) == rows_of(stored) and stored.count() == 203
+    assert len(read_versioned(spark, path).inputFiles()) == 1
 
 
 def test_state_has_a_part_per_core_unless_the_session_says_otherwise(spark, lake, settings):
@@ -181,12 +202,3 @@ def test_a_running_stream_picks_up_new_files(spark, lake):
         query.stop()
     stored = read_versioned(spark, lake.path(totals.MONTHLY_TOTALS))
     assert_rows(stored, [("35", 202402, 2, 2.0, 100.0, 200.0)])
-
-
-@pytest.mark.parametrize("deliveries", [1, 3, 50])
-def test_deliveries_hold_every_row_once_and_in_order(spark, deliveries):
-    months = [None, None, 1, 2, 2, 2, 3, 5, 8]
-    history = spark.createDataFrame([(month,) for month in months], "month int")
-    parts = [rows_of(part) for part in split_by_arrival(history, "month", deliveries)]
-    assert [row[0] for part in parts for row in sorted(part, key=lambda r: r[0] or 0)] == months
-    assert sum((2,) in part for part in parts) == 1

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from careflow.plans.upkeep import bed_releases, corrections, registry, sql
 from careflow.sources import landing
-from tests.builders import admission, on_day
+from careflow.sources.versioned import compact
+from tests.builders import admission, facility, on_day, page
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
@@ -60,3 +61,26 @@ def test_a_refresh_rewrites_only_the_periods_with_new_rows(spark, land, lake):
     periods, third = refresh(early + late)
     assert periods == []
     assert sorted(third.read().inputFiles()) == sorted(second.read().inputFiles())
+
+
+def test_a_refresh_notices_rows_that_landed_no_later_than_the_last(spark, land, lake):
+    rows = []
+    for day in (90, 90, 10):
+        rows.append(admission(landed_at=on_day(day)))
+        totals = corrections.MonthlyTotals(lake)
+        assert totals.refresh(landing.admissions(spark, land(admissions=rows))) == [202402]
+        assert_rows(totals.table.read().select("total_internacoes"), [(len(rows),)])
+
+
+def test_merging_a_few_facilities_writes_only_those(spark, land, lake):
+    def merge(ids, day):
+        pages = [page(0, [facility(cnes) for cnes in ids], day=day)]
+        return registry.merge_pages(lake, landing.facility_pages(spark, land(facility_pages=pages)))
+
+    before = merge(range(2500), day=1).inputFiles()
+    merged = merge(range(2480, 2530), day=2)
+    assert spark.read.parquet(*set(merged.inputFiles()) - set(before)).count() == 50
+    compact(spark, lake.path(registry.REGISTRY))
+    seen = merge([2490], day=0).groupBy("first_seen", "last_seen").count()
+    spans = [(1, 1, 2480), (1, 2, 19), (0, 2, 1), (2, 2, 30)]
+    assert_rows(seen, [(on_day(first), on_day(last), count) for first, last, count in spans])
