@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careflow.functions.geo import AXES, EARTH_RADIUS_KM, length, surface_km
+from careflow.functions.geo import AXES, length, surface_km
 from careflow.operators.joins import lookup_join
 from careflow.operators.layout import cores
 from careflow.operators.ordering import top_k_per_group
@@ -21,13 +21,9 @@ _CELL = [f"cell_{axis}" for axis in AXES]
 _SPLIT = 4
 _SMALLEST_CELL_KM = 1e-10
 
-# The grids on which surplus meets spare capacity, as (size, shift) relative to the largest cell.
-# A finer grid pairs close neighbours first; shifted ones join places that a cell border parts.
-_MATCHING_GRIDS = ((0.5, 0.0), (1.0, 0.0), (1.0, 0.25), (1.0, 0.5), (1.0, 0.75))
 
-
-def _cell_of(side: float, shift: float = 0.0) -> dict[str, Column]:
-    return {cell: F.floor(F.col(axis) / side + shift) for cell, axis in zip(_CELL, AXES)}
+def _cell_of(side: float) -> dict[str, Column]:
+    return {cell: F.floor(F.col(axis) / side) for cell, axis in zip(_CELL, AXES)}
 
 
 def _gap_to_cell(side: float) -> Column:
@@ -98,57 +94,57 @@ def nearest_within(
     return places.select(key).join(best.where(F.col("distance_km") <= max_km), key, "left")
 
 
-def balance_nearby(places: DataFrame, key: str, max_km: float) -> DataFrame:
-    """Move whole units from places with a positive ``balance`` to near ones with a negative one.
+def pairs_within(places: DataFrame, others: DataFrame, max_km: float) -> DataFrame:
+    """Each place with every other one at most ``max_km`` away, and their ``distance_km``.
 
-    Returns ``sender``, ``receiver``, ``units`` and ``distance_km``. No place moves more than its
-    balance and no move exceeds ``max_km``. The plan is greedy, not optimal: places settle among
-    themselves cell by cell, highest ``priority`` first, on a few successive grids.
+    A place meets only those in the grid cells that its reach touches. Apart from the positions,
+    which are dropped, the two tables must have different column names.
     """
-    longest_chord = 2 * EARTH_RADIUS_KM * math.sin(max_km / (2 * EARTH_RADIUS_KM))
-    places = waiting = materialize(places.select(key, *AXES, "balance", "priority"))
-    plans = []
-    for size, shift in _MATCHING_GRIDS:
-        cells = _cell_of(size * longest_chord / math.sqrt(len(AXES)), shift)
-        queues = materialize(_queue_up(waiting.where("balance != 0").withColumns(cells), key))
-        plans.append(_pair_queues(queues, key))
-        waiting = queues.select(key, *AXES, F.col("left_over").alias("balance"), "priority")
-
-    def located(role: str) -> DataFrame:
-        return places.select(F.col(key).alias(role), F.struct(*AXES).alias(f"{role}_at"))
-
-    chord = length(F.col("sender_at")[axis] - F.col("receiver_at")[axis] for axis in AXES)
+    side = float(max_km)
+    sites = others.withColumns({**_cell_of(side), "site": F.struct(*AXES)}).drop(*AXES)
+    searches = _cells_in_reach(places.withColumn("reach", F.lit(side)), side)
+    chord = length(F.col(axis) - F.col("site")[axis] for axis in AXES)
     return (
-        reduce(DataFrame.unionByName, plans)
-        .join(located("sender"), "sender")
-        .join(located("receiver"), "receiver")
-        .select("sender", "receiver", "units", surface_km(chord).alias("distance_km"))
+        lookup_join(searches, sites, _CELL)
+        .withColumn("distance_km", surface_km(chord))
+        .where(F.col("distance_km") <= max_km)
+        .drop(*AXES, *_CELL, "site", "reach")
     )
 
 
-def _queue_up(placed: DataFrame, key: str) -> DataFrame:
-    """Lay each cell's surpluses end to end, and its gaps likewise. The shorter queue is settled."""
-    balance, sends = F.col("balance"), F.col("balance") > 0
-    cell = Window.partitionBy(*_CELL)
-    queue = cell.orderBy(F.desc("priority"), key)
-    offered, wanted = F.sum(F.greatest(balance, F.lit(0))), F.sum(F.greatest(-balance, F.lit(0)))
-    unserved = F.col("end") - F.least(offered.over(cell), wanted.over(cell))
-    left_over = F.least(F.abs(balance), F.greatest(unserved, F.lit(0)))
-    return placed.withColumn(
-        "end", F.when(sends, offered.over(queue)).otherwise(wanted.over(queue))
-    ).withColumn("left_over", F.when(sends, left_over).otherwise(-left_over))
-
-
-def _pair_queues(queues: DataFrame, key: str) -> DataFrame:
-    """Between two successive ends, one sender faces one receiver: at most one move per place."""
-    backwards = Window.partitionBy(*_CELL).orderBy(F.desc("end"))
-
-    def facing(side: Column) -> Column:
-        return F.last(F.when(side, F.col(key)), ignorenulls=True).over(backwards)
+def balance_nearby(places: DataFrame, key: str, max_km: float) -> DataFrame:
+    """Move whole units from places with a positive ``balance`` to near ones with a negative one.
 
-    moves = queues.select(
-        facing(F.col("balance") > 0).alias("sender"),
-        facing(F.col("balance") < 0).alias("receiver"),
-        (F.col("end") - F.lead("end", 1, 0).over(backwards)).alias("units"),
-    )
-    return moves.dropna().where(F.col("units") > 0)
+    Returns ``sender``, ``receiver``, ``units`` and ``distance_km``. No place moves more than its
+    balance, and in the end no surplus is left within ``max_km`` of any room. The plan is greedy,
+    not optimal: senders ask their nearest receivers, which serve the highest ``priority`` first.
+    Each step empties a sender or fills one of its receivers.
+    """
+    balance, pair = F.col("balance"), ["sender", "receiver", "distance_km"]
+    places = materialize(places.select(key, *AXES, balance, "priority"))
+    senders = places.where(balance > 0).withColumnsRenamed({key: "sender", "balance": "surplus"})
+    receivers = places.where(balance < 0)
+    receivers = receivers.select(F.col(key).alias("receiver"), *AXES, (-balance).alias("room"))
+
+    def share(stock: str, claim: str, owner: str, *order: Column | str) -> Column:
+        """What a claim gets if the owner's stock is handed out in order."""
+        claimed = F.sum(claim).over(Window.partitionBy(owner).orderBy(*order)) - F.col(claim)
+        return F.greatest(F.least(F.col(stock) - claimed, claim), F.lit(0))
+
+    def left(stock: str, owner: str) -> Column:
+        return F.col(stock) - F.sum("units").over(Window.partitionBy(owner))
+
+    by_need = [F.desc("priority"), "distance_km", "sender"]
+    is_usable = (F.col("surplus") > 0) & (F.col("room") > 0)
+    pairs, moves, is_open = pairs_within(senders, receivers, max_km), [], True
+    while is_open:
+        settled = (
+            pairs.withColumn("asked", share("surplus", "room", "sender", "distance_km", "receiver"))
+            .withColumn("units", share("room", "asked", "receiver", *by_need))
+            .withColumns({"room": left("room", "receiver"), "surplus": left("surplus", "sender")})
+        )
+        settled, (is_open,) = measured(checkpoint, settled, F.bool_or(is_usable))
+        moves.append(settled.where("units > 0").select(*pair, "units"))
+        pairs = settled.where(is_usable)
+    plan = reduce(DataFrame.union, moves).groupBy(*pair).agg(F.sum("units").alias("units"))
+    return plan.select("sender", "receiver", "units", "distance_km")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careflow.functions.geo import AXES, EARTH_RADIUS_KM, is_on_earth, length, position
-from careflow.operators.spatial import balance_nearby, nearest_within
+from careflow.operators.spatial import balance_nearby, nearest_within, pairs_within
 from careflow.plans.medallion.gold import RATIO, pressure_in_scope
+from careflow.plans.reports.capacity import bed_panel_filled
 from careflow.plans.upkeep.registry import current_facilities
 from careflow.scope import DEFAULT_SCOPE, Scope
 from careflow.session import materialize, measured
@@ -83,3 +84,36 @@ def patient_redistribution_plan(
     facilities = located_facilities(landing.facility_pages(spark, data_dir), "municipio_codigo")
     indicator = pressure_in_scope(spark, data_dir, scope)
     return plan_transfers(indicator, municipal_centres(facilities), max_km)
+
+
+def resident_bed_access(
+    spark: SparkSession, data_dir: str, month: int = 202412, max_km: float = 50
+) -> DataFrame:
+    """Share each hospital's beds among the municipalities within 50 km, by their population.
+
+    This gives a capacity figure to places without a hospital too. Municipalities need a population
+    and a location, and hospitals a current location and beds in ``month``.
+    """
+    degrees, people = (F.col("latitude"), F.col("longitude")), F.col("populacao")
+    places = (
+        landing.municipalities(spark, data_dir)
+        .join(landing.read(spark, data_dir, "municipality_locations"), "municipio_codigo")
+        .where((people > 0) & is_on_earth(*degrees))
+        .select("municipio_codigo", "uf", people, *position(*degrees))
+    )
+    beds, panel = F.col("leitos_existentes"), bed_panel_filled(spark, data_dir, month)
+    equipped = panel.where((F.col("comp") == month) & (beds > 0)).select("cnes", beds)
+    hospitals = located_facilities(landing.facility_pages(spark, data_dir)).join(equipped, "cnes")
+    served = F.sum(people.cast("double")).over(Window.partitionBy("cnes"))
+    reached = (
+        pairs_within(hospitals, places, max_km)
+        .withColumn("part", beds * (people / served))
+        .groupBy("municipio_codigo")
+        .agg(F.count("*").alias("hospitals_in_reach"), F.sum("part").alias("leitos_acessiveis"))
+    )
+    return (
+        places.drop(*AXES)
+        .join(reached, "municipio_codigo", "left")
+        .fillna(0, ["hospitals_in_reach", "leitos_acessiveis"])
+        .withColumn("leitos_por_mil", 1000 * F.col("leitos_acessiveis") / people)
+    )

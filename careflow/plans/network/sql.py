@@ -1,6 +1,7 @@
 """What the network jobs with one exact answer return, by brute force in DuckDB SQL."""
 
 from careflow.plans.inputs_sql import AMOUNT_SUM, VALID_ADMISSIONS
+from careflow.plans.reports.sql import BED_PANEL_FILLED
 from careflow.plans.upkeep.sql import FACILITY_REGISTRY_UPSERT
 
 PATIENT_FLOWS = f"""
@@ -64,3 +65,25 @@ SELECT cnes, first(other ORDER BY km, other) AS nearest_cnes, min(km) AS distanc
 FROM located LEFT JOIN (FROM distances WHERE km <= 50) USING (cnes)
 WHERE surgery = 0 GROUP BY cnes
 """
+
+RESIDENT_BED_ACCESS = f"""
+WITH places AS MATERIALIZED (
+    SELECT municipio_codigo, uf, populacao, radians(latitude) AS north, radians(longitude) AS east
+    FROM municipalities JOIN municipality_locations USING (municipio_codigo)
+    WHERE populacao > 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180
+), hospitals AS MATERIALIZED (
+    SELECT cnes, leitos_existentes, radians(latitude) AS north, radians(longitude) AS east
+    FROM ({FACILITY_REGISTRY_UPSERT}) JOIN ({BED_PANEL_FILLED}) USING (cnes)
+    WHERE comp = 202412 AND leitos_existentes > 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180
+), parts AS (
+    SELECT municipio_codigo,
+        leitos_existentes * populacao / sum(populacao) OVER (PARTITION BY cnes) AS part
+    FROM hospitals a JOIN places b ON b.north BETWEEN a.north - 0.01 AND a.north + 0.01
+    WHERE 2 * 6371 * asin(least(1, sqrt(sin((a.north - b.north) / 2) ^ 2
+        + cos(a.north) * cos(b.north) * sin((a.east - b.east) / 2) ^ 2))) <= 50
+)
+SELECT municipio_codigo, uf, populacao, count(part) AS hospitals_in_reach,
+    coalesce(sum(part), 0) AS leitos_acessiveis,
+    1000 * leitos_acessiveis / populacao AS leitos_por_mil
+FROM places LEFT JOIN parts USING (municipio_codigo) GROUP BY municipio_codigo, uf, populacao
+"""

@@ -159,6 +159,10 @@ def rough_tables(seed: int = 7) -> dict[str, list[dict]]:
         "beds": [_bed_report(rng) for _ in range(900)],
         "bed_files": [bed_file(0, ""), *(_bed_file(rng, number) for number in range(1, 12))],
         "facility_pages": pages,
+        "municipality_locations": [
+            {"municipio_codigo": str(code), "latitude": latitude, "longitude": -47.0}
+            for code, latitude in zip(PLACES, [-23.0, -23.0, None, -2310.0, -23.3, -10.0])
+        ],
         "municipalities": [
             {"municipio_codigo": str(code), "nome": name, "uf": "SP", "populacao": population}
             for code, name, population in zip(PLACES, NAMES, [5000, 0, None, -3, 120, 999])

@@ -134,12 +134,12 @@ def test_balancing_respects_balances_and_distance(spark):
         assert distance <= 80
     assert len({move[:2] for move in moves}) == len(moves)
     unmatched = [(a, b) for a in left for b in left if left[a] > 0 > left[b]]
-    assert all(haversine_km(places[a][1:3], places[b][1:3]) > 10 for a, b in unmatched)
+    assert all(haversine_km(places[a][1:3], places[b][1:3]) > 80 for a, b in unmatched)
 
 
 def test_redistribution_evens_out_neighbours_and_leaves_the_far_alone(spark, land):
     demand = {1: 50, 2: 5, 3: 5}
-    latitudes = {1: -23.0, 2: -23.05, 3: -10.0}
+    latitudes = {1: -23.0, 2: -23.81, 3: -10.0}
     data_dir = land(
         admissions=[
             admission(cnes=str(n), munic_mov=str(n)) for n in demand for _ in range(demand[n])
@@ -161,7 +161,7 @@ def test_redistribution_evens_out_neighbours_and_leaves_the_far_alone(spark, lan
         ],
     )
     (move,) = rows_of(patient_redistribution_plan(spark, data_dir))
-    assert move == (1, 2, 15, pytest.approx(5.56, abs=0.01), 5.0, 0.5, 2.0)
+    assert move == (1, 2, 15, pytest.approx(90.07, abs=0.01), 5.0, 0.5, 2.0)
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "rough_dir"])
