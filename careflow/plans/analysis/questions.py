@@ -1,98 +1,186 @@
-"""Answer a table of plain Portuguese or English questions from the gold indicators.
+"""Answer a table of plain Portuguese or English questions from the gold tables.
 
-There is no grammar or language model: key words select a measure and either a ranking or one
-municipality. Each answer names the measure that was understood, so that a reader can check it.
+There is no grammar or language model. Each known phrase of a question is replaced by a letter for
+its role, and what is left must be one of a few shapes. So a question with any number, period or
+qualifier that would not be used stays unanswered, rather than getting another question's answer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careflow.functions.text import match_key
 from careflow.operators.joins import lookup_join
 from careflow.operators.layout import evaluate_once
-from careflow.operators.ordering import top_k_per_group
-from careflow.session import checkpoint, measured
+from careflow.plans.medallion.run import GOLD_TABLES, build_gold
+from careflow.scope import DEFAULT_SCOPE, Scope
+from careflow.sources import landing
+from careflow.sources.lake import Lake
 
-# Key words as patterns over upper-case text without accents. The first entry that fits is taken.
+# Phrases as patterns over upper-case text without accents. The first entry that fits is taken.
 MEASURE_WORDS = {
-    "internacoes_por_leito": "PRESSAO|PRESSURE|POR LEITO|PER BED",
-    "leitos_sus_total": "LEITOS (DO )?SUS|LEITOS PUBLICOS|PUBLIC BEDS",
-    "leitos_existentes_total": "LEITOS|BEDS|CAPACIDADE|CAPACITY",
-    "permanencia_media_dias": "PERMANENCIA|STAYS?",
+    "internacoes_por_leito": "INTERNACOES POR LEITO|ADMISSIONS PER BED|PRESSAO(?: ASSISTENCIAL)?"
+    "|(?:CARE )?PRESSURE",
+    "estabelecimentos_com_leito": "ESTABELECIMENTOS COM LEITOS?|FACILITIES WITH BEDS",
+    "leitos_sus_total": "LEITOS (?:DO )?SUS|LEITOS PUBLICOS|PUBLIC BEDS",
+    "uti_existentes_total": "LEITOS DE UTI|ICU BEDS",
+    "leitos_existentes_total": "LEITOS|BEDS",
     "estabelecimentos_distintos": "ESTABELECIMENTOS|HOSPITAIS|FACILITIES|HOSPITALS",
-    "valor_total_periodo": "GASTOS?|CUSTOS?|SPENDING|COSTS?",
-    "total_internacoes": "INTERNACOES|VOLUME|ADMISSIONS",
+    "permanencia_media_dias": "PERMANENCIA MEDIA|(?:MEAN|AVERAGE) STAY",
+    "idade_media": "IDADE MEDIA|(?:MEAN|AVERAGE) AGE",
+    "valor_medio_aih": "VALOR MEDIO|(?:MEAN|AVERAGE) AMOUNT",
+    "valor_total_periodo": "VALOR TOTAL|GASTOS?|TOTAL AMOUNT|SPENDING",
+    "total_internacoes": "(?:VOLUME DE )?INTERNACOES|ADMISSION VOLUME|ADMISSIONS",
+}
+# Comparisons in Portuguese, which writes a decimal comma, and in English, which writes a point.
+COMPARISON_WORDS = {
+    ">": ("MAIS DE|ACIMA DE", "MORE THAN|ABOVE"),
+    "<": ("MENOS DE|ABAIXO DE", "FEWER THAN|LESS THAN|BELOW"),
+    ">=": ("PELO MENOS|NO MINIMO", "AT LEAST"),
+    "<=": ("NO MAXIMO", "AT MOST"),
 }
 ORDER_WORDS = {
-    "highest": "MAIS|MAIOR(ES)?|MOST|HIGHEST|LARGEST|LONGEST|TOP",
-    "lowest": "MENOS|MENOR(ES)?|FEWEST|LEAST|LOWEST|SMALLEST|SHORTEST",
+    "highest": "MAIS|MAIOR(?:ES)?|MOST|HIGHEST|LARGEST|LONGEST|TOP",
+    "lowest": "MENOS|MENOR(?:ES)?|FEWEST|LEAST|LOWEST|SMALLEST|SHORTEST",
 }
+# Each subject in the singular and in the plural.
 SUBJECT_WORDS = {
-    "municipio_codigo": "MUNICIPIOS?|CIDADES?|MUNICIPALIT(Y|IES)|CIT(Y|IES)|[0-9]{6}",
-    "mes_competencia": "MES(ES)?|MONTHS?",
+    "municipio_codigo": (
+        "MUNICIPIO|CIDADE|MUNICIPALITY|CITY",
+        "MUNICIPIOS|CIDADES|MUNICIPALITIES|CITIES",
+    ),
+    "mes_competencia": ("MES|MONTH", "MESES|MONTHS"),
 }
-PLURAL_WORDS = "MUNICIPIOS|CIDADES|MESES|MUNICIPALITIES|CITIES|MONTHS"
+FILLER_WORDS = (
+    "QUAL|QUAIS|QUANT[OA]S|MOSTRE|[OA]S?|D[OA]|COM|TEM|TEVE|TIVERAM"
+    "|WHICH|WHAT|HOW MANY|SHOW|THE|IS|HAS|HAVE|HAD|WITH|BY|FOR|OF"
+)
 DEFAULT_RANKING_SIZE = 5
 
-_CODE = r"(?<=MUNICIPIO |MUNICIPALITY )-?[0-9]+\b|\b[0-9]{6}\b"
-_SIZE = r"\b[1-9][0-9]{0,2}\b"
-_REQUEST = ["subject", "measure", "order", "wanted"]
+# The roles: m measure, c comparison, o order, s subject, p subjects, k subject with code, n number.
+_RANKING, _COMPARISON, _LOOKUP = "^(n?pom|on?pm|n?som|onsm)$", "^[ps](cm|mc)$", "^mk$"
+_REQUEST = ["subject", "measure", "order", "band"]
 
 
-def _mentions(words: str) -> Column:
-    return F.col("words").rlike(rf"\b({words})\b")
+def _any(*phrases: str) -> str:
+    return rf"(?<!\S)(?:{'|'.join(phrases)})(?!\S)"
 
 
 def _first_mentioned(vocabulary: Mapping[str, str]) -> Column:
-    return F.coalesce(*[F.when(_mentions(words), name) for name, words in vocabulary.items()])
-
-
-def _requests(questions: DataFrame) -> DataFrame:
-    """A row per figure asked for: ``wanted`` is a place in the ``order``, or else a code."""
-    code, size = (F.regexp_substr("words", F.lit(p)).try_cast("int") for p in (_CODE, _SIZE))
-    unstated_size = F.when(_mentions(PLURAL_WORDS), DEFAULT_RANKING_SIZE).otherwise(1)
-    places = F.sequence(F.lit(1), F.coalesce(size, unstated_size))
-    return evaluate_once(questions, words=match_key(F.col("question"))).select(
-        *questions.columns,
-        _first_mentioned(SUBJECT_WORDS).alias("subject"),
-        _first_mentioned(MEASURE_WORDS).alias("measure"),
-        F.when(code.isNull(), _first_mentioned(ORDER_WORDS)).otherwise("code").alias("order"),
-        F.posexplode(F.when(code.isNull(), places).otherwise(F.array(code))).alias("n", "wanted"),
+    words = F.col("words")
+    return F.coalesce(*[F.when(words.rlike(_any(said)), name) for name, said in vocabulary.items()])
+
+
+def _requests(questions: DataFrame, scope: Scope, known: list[str]) -> DataFrame:
+    """What each question asks for, in ``subject`` to ``number``; nulls if it is not understood."""
+    comparisons = {
+        sign: rf"(?:{portuguese}) [0-9]+(?:,[0-9]+)?|(?:{english}) [0-9]+(?:\.[0-9]+)?"
+        for sign, (portuguese, english) in COMPARISON_WORDS.items()
+    }
+    singular, plural = ("|".join(forms) for forms in zip(*SUBJECT_WORDS.values()))
+    roles = {
+        "m": MEASURE_WORDS.values(),
+        "c": comparisons.values(),
+        "k": [f"(?:{singular}) -?[0-9]+"],
+        "s": [singular],
+        "p": [plural],
+        "o": ORDER_WORDS.values(),
+        "n": ["0*[1-9][0-9]*"],
+        "": [FILLER_WORDS],
+    }
+    plain = F.regexp_replace(match_key(F.col("question")), r"(?:[\s?!]|[.,](?![0-9]))++", " ")
+    words = F.regexp_replace(plain, _any(f"(?:EM|IN) (?:{scope.year}|{scope.state})"), "")
+    shape = F.col("words")
+    for role, phrases in roles.items():
+        shape = F.regexp_replace(shape, _any(*phrases), role)
+
+    packed = questions.select(F.struct("*").alias("asked"), "question")
+    read = evaluate_once(
+        evaluate_once(packed, words=words),
+        shape=F.replace(shape, F.lit(" ")),
+        subject=_first_mentioned({name: "|".join(said) for name, said in SUBJECT_WORDS.items()}),
+        measure=_first_mentioned(MEASURE_WORDS),
+        sign=_first_mentioned(comparisons),
+        direction=_first_mentioned(ORDER_WORDS),
+        number=F.translate(F.regexp_substr("words", F.lit("-?[0-9][0-9.,]*")), ",", "."),
+    )
+    shape = F.when(F.concat_ws(".", "subject", "measure").isin(known), F.col("shape"))
+    order = (
+        F.when(shape.rlike(_RANKING), F.col("direction"))
+        .when(shape.rlike(_LOOKUP), "code")
+        .when(shape.rlike(_COMPARISON) & F.col("sign").startswith(">"), "highest")
+        .when(shape.rlike(_COMPARISON), "lowest")
     )
+    unstated_size = F.when(shape.contains("p"), DEFAULT_RANKING_SIZE).otherwise(1)
+    number = F.coalesce(F.col("number").try_cast("double"), unstated_size)
+    understood = {name: F.when(order.isNotNull(), F.col(name)) for name in ("subject", "measure")}
+    return read.withColumns({"order": order, "number": number, **understood})
 
 
-def _figures(table: DataFrame, subject: str) -> DataFrame:
-    measures = [name for name in MEASURE_WORDS if name in table.columns]
-    named = table.withColumns({"subject": F.lit(subject), "answer": F.col(subject).cast("int")})
-    return named.unpivot(["subject", "answer"], measures, "measure", "value").dropna()
+def _band(place: Column) -> Column:
+    """Places in a ranking fall into bands of doubling size, so a short ranking joins few rows."""
+    return F.floor(F.log2(F.least(place, F.lit(2**31)) + 0.5))
 
 
 def answer_questions(
-    questions: DataFrame, indicator: DataFrame, seasonality: DataFrame
+    questions: DataFrame, *tables: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Add to each ``question`` its ``answer``, a municipality code or a month, and its ``value``.
 
-    A ranking gives one row per ``posicao``, ties to the smaller code. A question that is not
-    understood, or that the tables hold no figure for, gets one row with a null answer.
+    ``tables`` are gold tables of ``scope``. A ranking or comparison gives one row per ``posicao``,
+    ties to the smaller code. A question that no figure fits gets one row with a null answer; if it
+    was not understood, its ``subject`` and ``measure`` are null as well.
     """
-    is_ranking = F.col("order") != "code"
-    deepest = F.max(F.when(is_ranking, F.col("wanted")))
-    requests, (depth,) = measured(checkpoint, _requests(questions), deepest)
-    figures = checkpoint(
-        _figures(indicator, "municipio_codigo").union(_figures(seasonality, "mes_competencia"))
+    sources = {
+        f"{subject}.{measure}": table.select(
+            F.lit(subject).alias("subject"),
+            F.lit(measure).alias("measure"),
+            F.col(subject).cast("int").alias("answer"),
+            F.col(measure).cast("double").alias("value"),
+        )
+        for table in tables
+        for subject in SUBJECT_WORDS.keys() & table.columns
+        for measure in MEASURE_WORDS.keys() & table.columns
+    }
+    order, value, number, place = map(F.col, ("order", "value", "number", "posicao"))
+    is_lookup = order == "code"
+    # A group has one row per municipality or month, however many admissions there are.
+    ranking = Window.partitionBy(*_REQUEST[:-1])
+    ranking = ranking.orderBy(F.when(order == "highest", -value).otherwise(value), "answer")
+    figures = (
+        reduce(DataFrame.union, sources.values())
+        .dropna()
+        .withColumn("order", F.explode(F.lit([*ORDER_WORDS, "code"])))
+        .withColumn("posicao", F.when(~is_lookup, F.row_number().over(ranking)))
+        .withColumn("band", F.when(is_lookup, F.col("answer")).otherwise(_band(place)))
     )
-    value = F.when(F.col("order") == "highest", -F.col("value")).otherwise(F.col("value"))
-    both_ways = figures.withColumn("order", F.explode(F.lit(list(ORDER_WORDS))))
-    ranked = top_k_per_group(both_ways, _REQUEST[:-1], depth or 1, [value, "answer"], "wanted")
-    by_code = figures.withColumns({"order": F.lit("code"), "wanted": F.col("answer")})
-    is_answered = F.col("answer").isNotNull()
-    return (
-        lookup_join(requests, ranked.unionByName(by_code), _REQUEST, "left")
-        .where(is_answered | (F.col("n") == 0))
-        .withColumn("posicao", F.when(is_ranking & is_answered, F.col("wanted")))
-        .select(*questions.columns, "subject", "measure", "posicao", "answer", "value")
+    last_band = _band(F.when(F.isnull("sign"), number))
+    bands = F.when(is_lookup, F.array(number.try_cast("long"))).when(
+        order.isNotNull(), F.sequence(F.lit(0), last_band)
     )
+    requests = _requests(questions, scope, list(sources))
+    requests = requests.select("*", F.posexplode_outer(bands).alias("turn", "band"))
+    comparisons = [F.expr(f"sign = '{sign}' AND value {sign} number") for sign in COMPARISON_WORDS]
+    fits = F.greatest(is_lookup, F.isnull("sign") & (place <= number), *comparisons)
+    is_first = (F.coalesce("turn", F.lit(0)) == 0) & (F.coalesce(place, F.lit(1)) == 1)
+    found = [F.when(fits, F.col(name)).alias(name) for name in ("posicao", "answer", "value")]
+    answered = lookup_join(requests, figures, _REQUEST, "left").where(fits | is_first)
+    return answered.select("asked.*", "subject", "measure", *found)
+
+
+def ask_lake(lake: Lake, questions: DataFrame) -> DataFrame:
+    """Answer questions from a lake's four gold tables, within the scope they were built for."""
+    tables, built_for = [lake.read(table) for table in GOLD_TABLES], lake.receipt(GOLD_TABLES[0])
+    return answer_questions(questions, *tables, scope=Scope(**built_for["scope"]))
+
+
+def gold_question_answering(
+    spark: SparkSession, data_dir: str, base: str | None = None, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Build gold and answer the landed questions from it; unclear ones stay unanswered."""
+    lake = build_gold(spark, data_dir, base, scope)
+    return ask_lake(lake, landing.read(spark, data_dir, "questions"))

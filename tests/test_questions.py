@@ -1,41 +1,87 @@
-"""Questions in plain words. They are made up for the tests."""
+"""Questions in plain words. Those written here are made up for the tests."""
 
-from careflow.plans.analysis.questions import answer_questions
-from tests.compare import assert_rows
+from careflow.plans.analysis.questions import answer_questions, gold_question_answering
+from careflow.plans.medallion import sql
+from careflow.sources import landing
+from tests.compare import assert_rows, run_sql
 
-INDICATOR = [(350010, 90, 10.0, 9.0), (350020, 90, 45.0, 2.0), (350030, 5, None, None)]
-MONTHS = [("02", 100, 7.5), ("06", 85, 9.5)]
-UNANSWERED = [(None, None, None)]
+INDICATOR = [(350010, 90, 10.0, 9.0), (350020, 90, 50.0, 1.8), (350030, 5, None, None)]
+CAPACITY = [(350010, 4.0), (350020, 3.0)]
+MONTHS = [("02", 100, 7.5), ("12", 85, 9.5)]
+NO_FIGURE = [(None, None, None)]
 
 ANSWERS = {
     "Quais os 2 municípios com maior volume de internações?": [(1, 350010, 90), (2, 350020, 90)],
     "qual cidade tem MAIS internacoes por leito": [(1, 350010, 9)],
-    "Which cities have the fewest beds?": [(1, 350010, 10), (2, 350020, 45)],
-    "Em 2024, qual mês teve o maior gasto?": [(1, 6, 9.5)],
-    "What is the pressure in 350020?": [(None, 350020, 2)],
-    "What is the pressure in 350030?": UNANSWERED,
-    "Which month had the most beds?": UNANSWERED,
-    "Which cities have beds?": UNANSWERED,
-    "Will it rain?": UNANSWERED,
-    "": UNANSWERED,
-    None: UNANSWERED,
+    "Which cities have the fewest beds?": [(1, 350010, 10), (2, 350020, 50)],
+    "Em 2024, qual mês teve o maior gasto?": [(1, 12, 9.5)],
+    f"Top {10**30}  months by admissions in SP..": [(1, 2, 100), (2, 12, 85)],
+    "Qual município tem mais leitos de UTI?": [(1, 350010, 4)],
+    "Which cities have at least 50 beds?": [(1, 350020, 50)],
+    "Which cities have more than 50 beds?": NO_FIGURE,
+    "Quais municípios têm mais de 9 leitos?": [(1, 350020, 50), (2, 350010, 10)],
+    "Quais municípios têm pressão assistencial abaixo de 1,9?": [(1, 350020, 1.8)],
+    "Which months have at most 7.5 total amount": [(1, 2, 7.5)],
+    "Show care pressure for city 350020": [(None, 350020, 1.8)],
+    "Mostre internações do mês 12.": [(None, 12, 85)],
+    "Quantos leitos tem o município 350030?": NO_FIGURE,
 }
+NOT_UNDERSTOOD = [
+    "Which city had the most admissions in month 12?",
+    "Which city had the most admissions in 2019?",
+    "Which city had the most admissions in RJ?",
+    "Which city has the most paediatric beds?",
+    "Which 3 cities have the most beds and admissions?",
+    "Which 3 cities have more than 5 beds?",
+    "Which cities have more than 1,000 admissions?",
+    "Which month had the most beds?",
+    "Which cities have beds?",
+    "Top 0 cities by beds",
+    "Will it rain?",
+    "",
+    None,
+]
 
 
 def test_each_question_gets_its_answer_or_none(spark):
-    indicator = spark.createDataFrame(
-        INDICATOR,
-        "municipio_codigo int, total_internacoes bigint, leitos_existentes_total double,"
-        " internacoes_por_leito double",
-    )
-    seasonality = spark.createDataFrame(
-        MONTHS, "mes_competencia string, total_internacoes bigint, valor_total_periodo double"
-    )
-    questions = spark.createDataFrame([(text,) for text in ANSWERS] * 2, "question string")
-    answers = answer_questions(questions, indicator, seasonality)
+    beds = "leitos_existentes_total double, internacoes_por_leito double"
+    tables = [
+        spark.createDataFrame(INDICATOR, f"municipio_codigo int, total_internacoes bigint, {beds}"),
+        spark.createDataFrame(CAPACITY, "municipio_codigo int, uti_existentes_total double"),
+        spark.createDataFrame(
+            MONTHS, "mes_competencia string, total_internacoes bigint, valor_total_periodo double"
+        ),
+    ]
+    expected = ANSWERS | dict.fromkeys(NOT_UNDERSTOOD, NO_FIGURE)
+    questions = spark.createDataFrame([(text,) for text in expected] * 2, "question string")
+    answers = answer_questions(questions, *tables)
     wanted = [
-        (question, place, answer, value and float(value))
-        for question, rows in ANSWERS.items()
+        (question, question in ANSWERS, place, answer, value and float(value))
+        for question, rows in expected.items()
         for place, answer, value in rows
     ]
-    assert_rows(answers.drop("subject", "measure"), wanted * 2)
+    shown = answers.selectExpr("question", "measure IS NOT NULL", "posicao", "answer", "value")
+    assert_rows(shown, wanted * 2)
+
+
+def test_a_ranking_may_be_of_any_length(spark):
+    volume = spark.range(1500).selectExpr("id AS municipio_codigo", "id AS total_internacoes")
+    sizes = [1, 7, 8, 999, 1000, 1024, 9999]
+    asked = [(size, f"Top {size} municipalities by admissions") for size in sizes]
+    answers = answer_questions(spark.createDataFrame(asked, "size int, question string"), volume)
+    assert_rows(answers.groupBy("size").count(), [(size, min(size, 1500)) for size in sizes])
+
+
+def test_landed_questions_get_the_figures_of_all_gold_tables(spark, medium_dir):
+    figures = {}
+    municipal = (sql.MUNICIPAL_VOLUME, sql.MUNICIPAL_CAPACITY, sql.CARE_PRESSURE)
+    for table in (sql.MONTHLY_SEASONALITY, *municipal):
+        for row in run_sql(medium_dir, table).to_pylist():
+            code, *_ = row.values()
+            figures |= {(name, int(code)): value for name, value in row.items()}
+    answers = gold_question_answering(spark, medium_dir).toPandas()
+    asked = answers.drop_duplicates("question_id")
+    assert len(asked) == landing.read(spark, medium_dir, "questions").count()
+    assert 0.7 < asked.measure.notna().mean() < 0.9 and asked.measure.nunique() == 11
+    for row in answers.dropna(subset="answer").itertuples():
+        assert row.value == figures[row.measure, row.answer]
