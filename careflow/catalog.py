@@ -6,7 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from careflow.plans.analysis import admission_models, forecast, indicators, profiles, stays, volume
+from careflow.plans.analysis import (
+    admission_models,
+    forecast,
+    indicators,
+    profiles,
+    questions,
+    stays,
+    volume,
+)
 from careflow.plans.analysis import run as analysis
 from careflow.plans.medallion import bronze, gold, national, silver
 from careflow.plans.medallion import run as medallion
@@ -21,6 +29,7 @@ Job = Callable[..., DataFrame]
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Layers": (
         medallion.medallion_full_run,
+        medallion.medallion_monthly_files_run,
         medallion.medallion_resume,
         medallion.silver_layer_rerun,
         medallion.gold_layer_rerun,
@@ -53,6 +62,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         stays.stay_quantiles_by_municipality,
         stays.long_stays_by_diagnosis,
         stays.admission_sample,
+        questions.gold_question_answering,
     ),
     "Models": (
         profiles.modelling_base,
@@ -92,6 +102,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         bed_releases.bed_revision_merge,
         registry.facility_registry_upsert,
         registry.facility_history,
+        registry.admission_facility_enrichment,
     ),
     "Reports": (
         capacity.facility_pressure,
@@ -115,6 +126,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         referrals.referral_hub_rank,
         access.nearest_surgical_facility,
         access.patient_redistribution_plan,
+        access.resident_bed_access,
     ),
     "Streams": (
         records.stream_silver_admissions,

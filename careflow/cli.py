@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from careflow.catalog import JOB_GROUPS, JOBS, purpose
 from careflow.errors import CareflowError, ConfigurationError
 from careflow.operators.paging import DEFAULT_RULES, StopRules
-from careflow.plans.analysis.questions import answer_questions
+from careflow.plans.analysis.questions import ask_lake
 from careflow.plans.analysis.run import run_analysis
-from careflow.plans.medallion import gold
 from careflow.plans.medallion.run import MedallionRun, Sources, open_gold_to_sql
 from careflow.scope import DEFAULT_SCOPE, Scope
 from careflow.session import build_session, small_table
@@ -23,6 +22,7 @@ from careflow.sources import storage
 from careflow.sources.lake import Lake
 from careflow.sources.landing import resolve_scope
 from careflow.sources.sinks import sink_csv, sink_json, sink_parquet
+from careflow.sources.versioned import compact, stale_folders
 
 LAYERS = ("bronze", "silver", "gold")
 SINKS = {"parquet": sink_parquet, "csv": sink_csv, "json": sink_json}
@@ -42,10 +42,8 @@ def _run_layers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     scope = _scope(spark, options)
     run = MedallionRun(spark, options.base, scope, options.resume)
     if "bronze" in options.only:
-        if options.downloads:
-            sources = Sources.downloaded(spark, options.data, scope)
-        else:
-            sources = Sources.landed(spark, options.data)
+        read = Sources.downloaded if options.downloads else Sources.landed
+        sources = read(spark, options.data, options.monthly_files)
         run.bronze(sources, StopRules(target=options.registry_target or None))
     if "silver" in options.only:
         run.silver(options.strict_dates)
@@ -64,10 +62,14 @@ def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_questions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    lake = Lake(spark, options.base)
     questions = small_table(spark, [[text] for text in options.questions], "question string")
-    answers = answer_questions(questions, lake.read(gold.PRESSURE), lake.read(gold.SEASONALITY))
-    return answers.orderBy("question", "posicao")
+    return ask_lake(Lake(spark, options.base), questions).orderBy("question", "posicao")
+
+
+def _run_compaction(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    path = f"{options.base}/{options.table}"
+    compact(spark, path)
+    return small_table(spark, [[folder] for folder in stale_folders(spark, path)], "unused string")
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -107,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     layers.add_argument("--only", nargs="+", choices=LAYERS, default=LAYERS, help="default: all")
     layers.add_argument("--resume", action="store_true", help="carry on a run that stopped")
     layers.add_argument("--downloads", action="store_true", help="--data holds files as published")
+    layers.add_argument("--monthly-files", action="store_true", help="one admission file per month")
     layers.add_argument("--strict-dates", action="store_true", help="fail on a malformed date")
     layers.add_argument(
         "--registry-target",
@@ -127,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("questions", nargs="+", metavar="QUESTION")
     ask.set_defaults(run=_run_questions)
 
+    tidy = commands.add_parser("compact", parents=[lake, result], help="merge an upserted table")
+    tidy.add_argument("table", metavar="LAYER/NAME")
+    tidy.set_defaults(run=_run_compaction)
+
     job = commands.add_parser("job", parents=[landed, result], help="run one job")
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see the list command")
     job.add_argument("--base", help="folder for the tables that the job stores")

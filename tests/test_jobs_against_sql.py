@@ -18,6 +18,7 @@ ERRORS_WITHOUT_DATA = {
         "bronze_admissions",
         "bronze_admissions_monthly_files",
         "medallion_full_run",
+        "medallion_monthly_files_run",
         "medallion_resume",
         "period_coverage",
         "silver_layer_rerun",
