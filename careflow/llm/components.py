@@ -10,7 +10,7 @@ from careflow.session import checkpoint, measured
 
 
 def connected_components(edges: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """For edges ``a``, ``b``: each ``node`` that reaches a smaller one, and the smallest it reaches.
+    """For edges ``a``, ``b``: the ``component`` of each ``node`` that is not the smallest in it.
 
     In each step a node takes its smallest neighbour as its parent. The edge to the parent moves up
     to the grandparent, and every other edge moves to the parents of its ends, until only stars are

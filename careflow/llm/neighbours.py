@@ -7,7 +7,7 @@ exactly. Squared projected distance over squared true distance is chi-square dis
 search stops once a better neighbour would very probably have been seen already (Sun et al., "SRS",
 VLDB 2014). Vectors that fill all their dimensions evenly leave little to skip.
 
-Vectors are dealt by id into shards, and queries into blocks; a task searches one block in one shard.
+Vectors are dealt by id into shards and queries into blocks; a tile is one block and one shard.
 """
 
 from __future__ import annotations

@@ -59,7 +59,7 @@ def cut_pieces(
     capacity: int = CAPACITY,
     end_id: int = END_ID,
 ) -> DataFrame:
-    """Tokenize each ``text``, append ``end_id`` and cut the ids into pieces of at most ``capacity``.
+    """Tokenize each ``text``, append ``end_id`` and cut the ids into pieces of up to ``capacity``.
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``
     and ``ids``; other columns are ignored. A null or empty text gives one piece with only the end

@@ -35,7 +35,7 @@ def fit_quality(
 ) -> ByteCnn:
     """Fit the network to ``labels`` (``doc_id``, ``label`` 0 or 1), from the texts alone.
 
-    The sample is at most ``max_documents`` documents, each with at most ``max_chunks`` chunks spread
+    The sample is at most ``max_documents`` documents, each with up to ``max_chunks`` chunks spread
     evenly over its text: 19 MB by default. Null labels are ignored and a repeated id counts once.
     Without any labelled document, the network gives every text 0.5.
     """

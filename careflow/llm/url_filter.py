@@ -45,7 +45,7 @@ class Rule:
 
 
 def site_rules(verdicts: dict[str, str]) -> list[Rule]:
-    """Rules like ``example.net/en/`` for a host, its subdomains and a path prefix; longest first."""
+    """Rules like ``example.net/en/`` for a host, its subdomains and a path; longest first."""
     rules = []
     for site in sorted(verdicts, key=len, reverse=True):
         host, _, path = re.sub(r"[*?\\]", r"\\\g<0>", site).partition("/")

@@ -124,8 +124,9 @@ def test_a_crowd_of_close_copies_is_linked_without_comparing_pairs(spark, monkey
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(Random(5), 50)
-    rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (9, None), (10, None), (None, text)]
-    docs = spark.createDataFrame([("x", *row) for row in rows], "rows string, doc_id long, text string")
+    rows = [(7, text), (9, None), (10, None), (None, text)] + [(3, f"{text} more")] * 2
+    schema = "rows string, doc_id long, text string"
+    docs = spark.createDataFrame([("x", *row) for row in rows], schema)
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(3,), (9,), (10,), (None,)])

@@ -35,8 +35,9 @@ def test_recall_over_many_shards_with_vectors_of_any_length(spark):
     rng = np.random.default_rng(1)
     vectors = (rng.normal(size=(900, 12)) * rng.lognormal(size=(900, 1))).astype(np.float32)
     rows = spark.createDataFrame([(n, v, "") for n, v in enumerate(vectors.tolist())], SCHEMA)
-    found = nearest_neighbours(rows, rows.where("vec_id % 9 = 0"), 5, shard_rows=200, block_queries=30)
-    assert recall_and_exact_scores(found.toPandas(), [*range(900)], vectors.astype(float), 5) >= 0.98
+    queries = rows.where("vec_id % 9 = 0")
+    found = nearest_neighbours(rows, queries, 5, shard_rows=200, block_queries=30).toPandas()
+    assert recall_and_exact_scores(found, [*range(900)], vectors.astype(float), 5) >= 0.98
 
 
 def test_the_stopping_test_skips_most_of_clustered_data():

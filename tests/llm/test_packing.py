@@ -85,7 +85,7 @@ def test_the_corpus_is_packed_without_gaps_and_with_little_padding(spark, medium
     pieces = packed_sequences(spark, medium_dir).toPandas().sort_values(["sequence_id", "offset"])
     for piece in pieces.itertuples():
         own = ids[piece.doc_id]
-        assert piece.ids_crc32 == zlib.crc32(own[4 * piece.start : 4 * (piece.start + piece.length)])
+        assert piece.ids_crc32 == zlib.crc32(own[4 * piece.start :][: 4 * piece.length])
         assert 4 * piece.doc_tokens == len(own)
     ends = pieces.groupby("sequence_id").length.cumsum()
     assert (ends == pieces.offset + pieces.length).all() and ends.max() <= 2048

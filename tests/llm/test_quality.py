@@ -71,7 +71,8 @@ def test_the_whole_text_counts_and_odd_rows_get_scores(spark):
     model = fit_quality(documents(spark, texts, "label", "chunks"), labels, steps=60)
     opening = prose(rng, 2000)
     probes = [opening, opening + prose(rng, 20_000).replace(" ", "### "), *ODD_TEXTS]
-    good, spoiled, *odd = by_id(score_quality(documents(spark, probes, "quality"), model), "quality")
+    scored = score_quality(documents(spark, probes, "quality"), model)
+    good, spoiled, *odd = by_id(scored, "quality")
     assert good > 0.9 > 0.1 > spoiled
     assert odd[0] == odd[1] and all(0 <= score <= 1 for score in odd)
 

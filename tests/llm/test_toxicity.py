@@ -50,7 +50,8 @@ def test_composition_weighs_like_one_transducer_after_the_other(seed, symbols):
     rng = Random(seed)
 
     def arcs(*_):
-        return [(rng.choice(SYMBOLS), rng.random(), rng.randrange(3)) for _ in range(rng.randrange(3))]
+        targets = rng.choices(range(3), k=rng.randrange(3))
+        return [(rng.choice(SYMBOLS), rng.random(), target) for target in targets]
 
     first, second = (Transducer.explore(0, arcs, lambda _: rng.random()) for _ in range(2))
     wanted = sum(w * v for middle, w in paths(first, symbols) for _, v in paths(second, middle))

@@ -14,7 +14,7 @@ from tests.compare import assert_rows
 ELEMENTS = {"a": "a", "é": "é", "/": "/", "?": "[^/]", "*b": "[^/]*b", "**": ".*", r"\*": r"\*"}
 
 JUDGED = {
-    "https://Shop.EXAMPLE.net/en/1?x=/de/": ("shop.example.net", "/en/1", "example.net/en/", "allow"),
+    "https://M.EXAMPLE.net/en/1?x=/de/": ("m.example.net", "/en/1", "example.net/en/", "allow"),
     "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
     "http://badexample.net/en/#top": ("badexample.net", "/en/", "net/", "block"),
     "http://net/": ("net", "/", "net/", "block"),

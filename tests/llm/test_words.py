@@ -48,10 +48,8 @@ def test_slices_keep_to_their_budget_unless_one_item_exceeds_it():
 
 def test_rows_stay_aligned_across_slices_and_broken_utf8_is_mended(spark):
     docs = documents(spark, ["x" * 2_000_000] * 3 + [None, "ab"], "size", "a.b").coalesce(1)
-    broken = F.concat("text", F.lit(b"\xff").cast("string"))
-    sized = annotate(
-        docs, lambda texts: [[len(t) for t in texts.to_pylist()]], "size long", text_or_empty(broken)
-    )
+    broken = text_or_empty(F.concat("text", F.lit(b"\xff").cast("string")))
+    sized = annotate(docs, lambda texts: [list(map(len, texts.to_pylist()))], "size long", broken)
     assert sized.columns == docs.columns
     assert by_id(sized, "size") == [2_000_001] * 3 + [0, 3]
 
