@@ -35,6 +35,7 @@ from careflow.llm.set_index import ENTRY, HASH_BITS, Sets, ShingleLevels, Simila
 from careflow.llm.tables import most_frequent
 from careflow.llm.words import cut_bytes, text_bytes
 from careflow.operators.joins import BROADCAST_BYTES, Lookup
+from careflow.operators.nested import column
 from careflow.session import fixed_partitions, materialize, measured
 
 _SHINGLES_PER_COUNT = 4_000_000
@@ -79,6 +80,37 @@ class JaccardJoin:
         is linked with nothing, and a repeated row is a copy like any other. Rows without an id are
         left out, and other columns are ignored.
         """
+        return self._join(docs, counts_links=True)
+
+    def group(self, docs: DataFrame) -> DataFrame:
+        """Like :meth:`link`, without ``n_links``.
+
+        Two sets that are both linked with a pivot then need no comparison, however far apart they
+        are, so any number of near copies of one text take linear time.
+        """
+        return self._join(docs, counts_links=False).drop("n_links")
+
+    def deduplicate(self, docs: DataFrame) -> DataFrame:
+        """Keep the row with the smallest ``doc_id`` of each component, with all its columns.
+
+        Rows without an id or without words stay. Of a repeated row with words, one stays.
+        """
+        goes, is_copy = spare_name(), F.col("component_id") < F.col("doc_id")
+        verdicts = (
+            self.group(docs)
+            .where(F.col("n_shingles") > 0)
+            .groupBy("doc_id")
+            .agg(F.max(is_copy).alias(goes), F.count("*").alias("rows"))
+            .where(F.col(goes) | (F.col("rows") > 1))
+        )
+        listed = self._lookup(verdicts.drop("rows"), "doc_id")
+        judged = listed.join_to(docs, "left")
+        kept = judged.where(F.isnull(goes))
+        if not listed.rows.where(~F.col(goes)).isEmpty():
+            kept = kept.union(judged.where(~F.col(goes)).dropDuplicates(["doc_id"]))
+        return kept.select(*map(column, docs.columns))
+
+    def _join(self, docs: DataFrame, counts_links: bool) -> DataFrame:
         texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), "text")
         levels = docs.sparkSession.sparkContext.broadcast(self._shingle_levels(texts))
         rows, (total,) = measured(materialize, self._describe(texts, levels), F.sum("size"))
@@ -89,7 +121,7 @@ class JaccardJoin:
         )
         candidates = self._candidate_families(texts, levels, total or 0)
         guests, shingles = self._guests(texts, levels, sets, candidates)
-        links = materialize(self._verify(guests, shingles))
+        links = materialize(self._verify(guests, shingles, counts_links))
 
         edges = links.select(F.col("first_id").alias("a"), F.col("linked_id").alias("b"))
         components = connected_components(edges, self.broadcast_bytes)
@@ -111,27 +143,6 @@ class JaccardJoin:
             )
         )
 
-    def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Keep the row with the smallest ``doc_id`` of each component, with all its columns.
-
-        Rows without an id or without words stay. Of a repeated row with words, one stays.
-        """
-        is_copy, is_linked = F.col("component_id") < F.col("doc_id"), F.col("n_links") > 0
-        goes = spare_name()
-        verdicts = (
-            self.link(docs)
-            .where(is_linked)
-            .groupBy("doc_id")
-            .agg(F.max(is_copy).alias(goes), F.count("*").alias("rows"))
-            .where(F.col(goes) | (F.col("rows") > 1))
-        )
-        listed = self._lookup(verdicts.drop("rows"), "doc_id")
-        judged = listed.join_to(docs, "left")
-        kept = judged.where(F.isnull(goes))
-        if not listed.rows.where(~F.col(goes)).isEmpty():
-            kept = kept.union(judged.where(~F.col(goes)).dropDuplicates(["doc_id"]))
-        return kept.to(docs.schema)
-
     def _lookup(self, rows: DataFrame, *keys: str) -> Lookup:
         return Lookup(rows, keys, self.broadcast_bytes)
 
@@ -259,7 +270,7 @@ class JaccardJoin:
         schema = "doc_id long, fingerprint binary, shingles array<long>"
         return map_text_slices(texts, shingle, schema)
 
-    def _verify(self, guests: DataFrame, shingles: DataFrame) -> DataFrame:
+    def _verify(self, guests: DataFrame, shingles: DataFrame, counts_links: bool) -> DataFrame:
         """Rows that add ``links`` to a set's count and tie it to a ``linked_id`` in its group."""
         copies, distance = F.col("copies"), F.col("distance")
         ring = F.coalesce(F.floor(distance / _RING_WIDTH), F.lit(-1))
@@ -273,7 +284,8 @@ class JaccardJoin:
         )
         reach = 1 - float(self.similarity.threshold)
         gap = F.greatest(distance - F.col("outer"), F.col("inner") - distance)
-        links_all = F.coalesce(distance + F.col("outer") < reach - _ROUNDING, F.lit(False))
+        furthest = distance + F.col("outer") if counts_links else F.greatest(distance, "outer")
+        links_all = F.coalesce(furthest < reach - _ROUNDING, F.lit(False))
         links_none = F.coalesce(gap > reach + _ROUNDING, F.lit(False))
         meetings = self._lookup(rings, "host").join_to(guests).where(~links_none)
         outcomes = meetings.groupBy("host", "ring").agg(

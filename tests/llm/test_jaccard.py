@@ -76,6 +76,13 @@ def test_components_and_link_counts_are_exact(spark, join):
     assert_rows(join.link(documents(spark, texts, "size", "family", "n_links")), wanted)
 
 
+def test_components_are_exact_without_counting_links(spark):
+    texts = tangled_texts(7)
+    wanted = smallest_reachable(len(texts), all_links(texts, 5, Fraction(3, 4)))
+    found = JaccardJoin(tile_sets=8).group(documents(spark, texts))
+    assert_rows(found.drop("n_shingles"), list(enumerate(wanted)))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 4), Fraction(1)])
 @pytest.mark.parametrize("width", [1, 5])
 def test_skipping_in_the_index_loses_no_link(threshold, width):
