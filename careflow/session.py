@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.errors import ConfigurationError
+from careflow.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -77,9 +78,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, as a Parquet table: later plans see its true size and prune it."""
+    """Like :func:`checkpoint`, as a Parquet table: later plans see its true size and prune it.
+
+    The table lasts as long as the application.
+    """
     path = new_folder(df.sparkSession, "step")
     df.write.parquet(path)
+    storage.remove_on_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

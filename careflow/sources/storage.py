@@ -91,6 +91,12 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
     write_bytes(spark, path, json.dumps(note, sort_keys=True).encode())
 
 
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that this application made when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     system, location = _locate(spark, target)
