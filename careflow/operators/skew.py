@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careflow.operators.nested import column
 from careflow.session import checkpoint, fixed_partitions, measured
 
 _PIECES_PER_TASK = 4
+_UNHASHABLE = re.compile("map<|variant")
 
 
 class HotKeys:
@@ -29,7 +32,8 @@ class HotKeys:
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts, as ``_salt``."""
         # The partition number parts exact copies, which a hash of the row would keep together.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
+        hashable = [column(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_salts"))
         return self._with_salts(rows).withColumn("_salt", salt).drop("_salts")
 
     def copy(self, rows: DataFrame) -> DataFrame:
