@@ -11,7 +11,7 @@ from careflow.plans.analysis import indicators, profiles, stays
 from careflow.plans.analysis.volume import VolumeModel
 from careflow.plans.medallion import gold, silver
 from careflow.scope import DEFAULT_SCOPE, Scope
-from careflow.session import map_concurrently, side_by_side, small_table
+from careflow.session import side_by_side, small_table
 from careflow.sources.lake import Lake, Table
 from careflow.sources.sinks import sink_csv
 
@@ -57,13 +57,12 @@ def _chart_stays(lake: Lake) -> dict:
     summary = stays.summarise_stays(admissions).first()
     log.info("length of stay: %s", summary.asDict())
     return {
-        "total_internacoes": admissions.count(),
+        "total_internacoes": lake.receipt(silver.ADMISSIONS)["rows"],
         "longa_permanencia": summary.internacoes_longa_permanencia,
     }
 
 
-def _chart_profiles(lake: Lake) -> dict:
-    municipalities = profiles.with_known_capacity(lake.read(gold.PRESSURE))
+def _chart_profiles(lake: Lake, municipalities: DataFrame) -> dict:
     profiled = profiles.profile_municipalities(municipalities)
     sink_csv(profiled, lake.path(profiles.EXPORT))
     points = ("municipio_codigo", "leitos_existentes_total", "total_internacoes", "perfil")
@@ -75,8 +74,8 @@ def _chart_profiles(lake: Lake) -> dict:
     return {"municipios_base": sum(sizes.values()), **sizes}
 
 
-def _chart_volume_model(lake: Lake) -> dict:
-    model = VolumeModel.fit(profiles.with_known_capacity(lake.read(gold.PRESSURE)))
+def _chart_volume_model(lake: Lake, municipalities: DataFrame) -> dict:
+    model = VolumeModel.fit(municipalities)
     top = lake.store(IMPORTANCE_CHART, model.explanation()).orderBy("posicao").first()
     log.info("volume model on held-out rows: R2 %s, mean absolute error %s", top.r2, top.mae)
     return {"r2": top.r2, "mae": top.mae, "top_feature": top.feature}
@@ -89,10 +88,15 @@ def run_analysis(spark: SparkSession, base: str) -> DataFrame:
     """
     lake = Lake(spark, base)
     lake.require(silver.ADMISSIONS, gold.SEASONALITY, gold.PRESSURE)
-    parts = (_chart_indicators, _chart_stays, _chart_profiles, _chart_volume_model)
-    figures = {}
-    for found in map_concurrently(spark, lambda part: part(lake), parts):
-        figures.update(found)
+    municipalities = profiles.with_known_capacity(lake.read(gold.PRESSURE))
+    parts = side_by_side(
+        spark,
+        lambda: _chart_indicators(lake),
+        lambda: _chart_stays(lake),
+        lambda: _chart_profiles(lake, municipalities),
+        lambda: _chart_volume_model(lake, municipalities),
+    )
+    figures = {name: value for part in parts for name, value in part.items()}
     schema = ", ".join(f"{name} {kind}" for name, kind in _HEADLINES.items())
     return small_table(spark, [[figures[name] for name in _HEADLINES]], schema)
 
