@@ -40,6 +40,7 @@ from careflow.session import fixed_partitions, materialize, measured
 
 _SHINGLES_PER_COUNT = 4_000_000
 _ENTRIES_PER_BUCKET = 500_000
+_MERGED_ENTRIES = 100_000
 _RING_WIDTH = 1 / 64
 _ROUNDING = 1e-9
 _HOST, _MEMBER_GUEST, _OUTSIDE_GUEST = 1, 2, 4
@@ -59,7 +60,7 @@ class JaccardJoin:
     tile_sets: int = 512
     tile_shingles: int = 500_000
     common_shingles: int = 500_000
-    hot_level: int = 10
+    hot_level: int = 19
     broadcast_bytes: int = BROADCAST_BYTES
 
     def __post_init__(self) -> None:
@@ -187,13 +188,18 @@ class JaccardJoin:
         buckets = max(tasks, math.ceil(total * (1.05 - self.threshold) / _ENTRIES_PER_BUCKET))
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            # Entries of common shingles are merged by family over the whole task before they leave.
+            common = np.empty(0, ENTRY)
             for batch in batches:
                 sets = Sets.of(batch["text"], self.width, levels.value)
-                entries, homes = self._deal_entries(sets.prefix_entries(similarity), buckets)
-                order = np.argsort(homes, kind="stable")
-                starts = run_starts(homes[order])
-                bounds = np.append(starts, len(order)) * ENTRY.itemsize
-                yield homes[order[starts]], cut_bytes(entries.take(order).view(np.uint8), bounds)
+                entries = sets.prefix_entries(similarity)
+                is_common = entries["shingle"] >> HASH_BITS > 0
+                yield _by_bucket(entries[~is_common], 0, buckets)
+                common = set_index.merge_entries(np.concatenate([common, entries[is_common]]))
+                if len(common) >= _MERGED_ENTRIES:
+                    yield _by_bucket(*self._split_hot_lists(common, buckets), buckets)
+                    common = common[:0]
+            yield _by_bucket(*self._split_hot_lists(common, buckets), buckets)
 
         def probe(bucket: pa.Table) -> Columns:
             entries = np.frombuffer(text_bytes(bucket["entries"].combine_chunks())[0], ENTRY)
@@ -206,23 +212,18 @@ class JaccardJoin:
         is_enough = (F.sum("seen") >= F.min("needed")).alias("is_enough")
         return matches.groupBy("low", "high").agg(is_enough).where("is_enough").drop("is_enough")
 
-    def _deal_entries(self, entries: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-        """Merge the entries of common shingles by family, and choose each entry's bucket.
+    def _split_hot_lists(self, entries: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The entries with their salts, which split a hot list over several buckets.
 
-        A hot list is split over several buckets. An entry that a larger set can find goes to all
-        of them. The others can only find smaller sets themselves, and go to one.
+        An entry that a larger set can find goes to all of them. The others can only find smaller
+        sets themselves, and go to one.
         """
-        is_common = entries["shingle"] >> HASH_BITS > 0
-        common, similarity = set_index.merge_entries(entries[is_common]), self.similarity
-        heat = np.maximum((common["shingle"] >> HASH_BITS) - self.hot_level, 0)
-        splits, sizes = np.minimum(1 << heat, buckets), common["size"].astype(np.int64)
-        least = similarity.least_remaining(similarity.overlap(sizes, sizes))
-        copies = np.where(common["remaining"] >= least, splits, 1)
-        salts = ranges(common["family"] % splits, copies) % splits.repeat(copies)
-        dealt = np.concatenate([common.repeat(copies), entries[~is_common]])
-        homes = dealt["shingle"] % buckets
-        homes[: len(salts)] += salts
-        return dealt, (homes % buckets).astype(np.min_scalar_type(buckets))
+        heat = np.maximum((entries["shingle"] >> HASH_BITS) - self.hot_level, 0)
+        splits, sizes = np.minimum(1 << heat, buckets), entries["size"].astype(np.int64)
+        least = self.similarity.least_remaining(self.similarity.overlap(sizes, sizes))
+        copies = np.where(entries["remaining"] >= least, splits, 1)
+        salts = ranges(entries["family"] % splits, copies) % splits.repeat(copies)
+        return entries.repeat(copies), salts
 
     def _guests(
         self, texts: DataFrame, levels: Broadcast, sets: DataFrame, candidates: DataFrame
@@ -336,6 +337,15 @@ class JaccardJoin:
         return map_groups(seated, tile, lambda rows: _verify_tile(rows, similarity), schema)
 
 
+def _by_bucket(entries: np.ndarray, salts: np.ndarray | int, buckets: int) -> Columns:
+    """One row for each bucket that some of the entries belong in."""
+    homes = ((entries["shingle"] % buckets + salts) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(homes, kind="stable")
+    starts = run_starts(homes[order])
+    bounds = np.append(starts, len(order)) * ENTRY.itemsize
+    return homes[order[starts]], cut_bytes(entries.take(order).view(np.uint8), bounds)
+
+
 def _verify_tile(rows: pa.Table, similarity: Similarity) -> Columns:
     # A repeated row brings its set twice.
     distinct = {key: at for at, key in enumerate(rows["fingerprint"].to_pylist())}
