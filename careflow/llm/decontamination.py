@@ -2,26 +2,29 @@
 
 The items' words go into a generalised suffix automaton, and each task streams its documents through
 it, tracking the longest match that ends at every word. No document is shuffled. The automaton is
-broadcast, so its size is bounded: a benchmark above ``shard_bytes`` is split, and the documents
-pass one shard after another with the same result.
+broadcast, so its size is bounded: a benchmark above ``shard_bytes`` is split. The documents are
+then read once per shard, and only the findings are carried over, with the same result.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careflow.llm.runtime import Columns, annotate, text_or_empty
+from careflow.functions.hashing import fingerprint
+from careflow.llm.runtime import Columns, annotate, spare_name, text_or_empty
 from careflow.llm.suffix_automaton import ROOT, SuffixAutomaton
 from careflow.llm.words import AT_PUNCTUATION, Words, split_bytes, split_words, text_bytes
-from careflow.session import checkpoint
+from careflow.operators.joins import lookup_join
+from careflow.session import materialize
 
 MIN_WORDS = 10
 SHARD_BYTES = 2 * 1024 * 1024
@@ -29,6 +32,7 @@ SHARD_BYTES = 2 * 1024 * 1024
 Span = tuple[int, int]
 
 _SPANS = "array<struct<start: long, end: long>>"
+_CARRIED = f"struct<hit_spans: {_SPANS}, longest_match: long, item_ids: array<string>>"
 _FINDINGS = (
     f"n_words long, n_hit long, hit_spans {_SPANS}, longest_match long, "
     "item_ids array<string>, clean_text string"
@@ -75,19 +79,21 @@ class _Matcher:
                             yield text, end, width, state, length
                     state = self.automaton.link[state]
 
-    def scan(self, texts: pa.Array, spans: pa.Array, longest: pa.Array, items: pa.Array) -> Columns:
+    def scan(self, texts: pa.Array, earlier: pa.Array) -> Columns:
         """Add this shard's findings to those of the shards before it."""
         data, bounds = text_bytes(texts)
         words = split_bytes(data, bounds, AT_PUNCTUATION)
-        hits = [[(span["start"], span["end"]) for span in row] for row in spans.to_pylist()]
-        lengths, item_ids, windows = longest.to_pylist(), items.to_pylist(), defaultdict(set)
+        spans, longest, items = earlier.flatten()
+        hits = [[(span["start"], span["end"]) for span in row or ()] for row in spans.to_pylist()]
+        lengths, windows = longest.fill_null(0).to_pylist(), defaultdict(set)
+        item_ids = [row or [] for row in items.to_pylist()]
         for text, end, width, state, length in self.matches(words):
             hits[text].append((end - width, end))
             lengths[text] = max(lengths[text], length)
             windows[text].add((state, width))
         for text, seen in windows.items():
-            found = set(item_ids[text]).union(*(self.marks[state][width] for state, width in seen))
-            item_ids[text] = sorted(found - {None})
+            item_ids[text] += set().union(*(self.marks[state][width] for state, width in seen))
+        item_ids = [sorted(set(row) - {None}) for row in item_ids]
         hits = [_merge(row) for row in hits]
         n_hit = [sum(end - start for start, end in row) for row in hits]
         cleaned = [_cut(data, bounds, words, text, row) for text, row in enumerate(hits)]
@@ -137,18 +143,35 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
     (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     shards = max(1, math.ceil((size or 0) / shard_bytes))
-    so_far = [F.array().cast(_SPANS), F.lit(0), F.array().cast("array<string>")]
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct()
-        matcher = _Matcher(own.toArrow(), min_words, min_coverage)
-        # Storing the rows between shards keeps a task from holding several automata at once.
-        docs = _scan(checkpoint(docs) if shard else docs, matcher, so_far)
-        so_far = [F.col("hit_spans"), F.col("longest_match"), F.col("item_ids")]
-    return docs.withColumn("clean_text", F.coalesce("clean_text", "text"))
-
-
-def _scan(docs: DataFrame, matcher: _Matcher, so_far: list) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(matcher)
+
+    def matcher(shard: int) -> _Matcher:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
+        return _Matcher(own.distinct().toArrow(), min_words, min_coverage)
+
+    earlier = spare_name()
+    rows = _with_findings(docs, map(matcher, range(1, shards)), earlier)
+    found = _scan(rows, matcher(0), F.col(earlier)).drop(earlier)
+    return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
+
+
+def _scan(docs: DataFrame, matcher: _Matcher, earlier: Column) -> DataFrame:
+    shared, carried = docs.sparkSession.sparkContext.broadcast(matcher), earlier.cast(_CARRIED)
     return annotate(
-        docs, lambda *columns: shared.value.scan(*columns), _FINDINGS, text_or_empty(), *so_far
+        docs, lambda *columns: shared.value.scan(*columns), _FINDINGS, text_or_empty(), carried
     )
+
+
+def _with_findings(docs: DataFrame, matchers: Iterable[_Matcher], name: str) -> DataFrame:
+    """Add what some shards find in each text as the column ``name``; null if that is nothing."""
+    key, nothing = spare_name(), F.lit(None)
+    keyed, stored = docs.withColumn(key, F.array(*fingerprint([F.col("text")]).values())), []
+    for matcher in matchers:
+        hits = _scan(keyed, matcher, nothing).where("n_hit > 0")
+        hits = hits.select(key, "hit_spans", "longest_match", "item_ids")
+        stored.append(materialize(hits.distinct()))
+    if not stored:
+        return docs.withColumn(name, nothing)
+    spans, items = (F.flatten(F.collect_list(listed)) for listed in ("hit_spans", "item_ids"))
+    merged = F.struct(spans, F.max("longest_match"), items).alias(name)
+    per_text = reduce(DataFrame.union, stored).groupBy(key).agg(merged)
+    return lookup_join(keyed, per_text, [key], "left").drop(key)
