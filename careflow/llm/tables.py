@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.session import checkpoint
+from careflow.operators.sampling import sample_tally
+from careflow.session import checkpoint, measured
 from careflow.sources import landing
 
 
@@ -25,8 +26,10 @@ def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:
     Only labels 0 and 1 count. A document that has both is taken as 1.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
-    per_document = known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    return checkpoint(per_document.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    once = F.lit(1).cast("long").alias("copies")
+    per_document = known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"), once)
+    per_document, (total,) = measured(checkpoint, per_document, F.count("*"))
+    return sample_tally(per_document, total, max_rows).drop("copies")
 
 
 def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from careflow.llm.arrays import budgeted_slices
 from careflow.llm.runtime import annotate, text_or_empty
-from careflow.llm.tables import most_frequent
+from careflow.llm.tables import most_frequent, sample_labels
 from careflow.llm.words import AT_PUNCTUATION, AT_WHITESPACE, shingle_hashes, split_words
 from tests.llm.corpus import by_id, documents, words_of
 
@@ -57,3 +57,10 @@ def test_rows_stay_aligned_across_slices_and_broken_utf8_is_mended(spark):
 def test_the_most_frequent_rows_never_exceed_their_bound(spark):
     counts = spark.createDataFrame([(n,) for n in (1, 1, 2, 3, 4, 7, 8)], "count long")
     assert [most_frequent(counts, bound).count() for bound in (0, 2, 3, 6, 7)] == [0, 1, 3, 5, 7]
+
+
+def test_a_sample_of_labels_is_bounded_and_ignores_the_partitioning(spark):
+    labels = spark.range(3000).selectExpr("id % 2000 AS doc_id", "id % 3 AS label")
+    one, other = (set(sample_labels(labels.repartition(n), 50).collect()) for n in (1, 5))
+    assert one == other and len({row.doc_id for row in one}) == 50
+    assert {row.label for row in one} == {0, 1}
