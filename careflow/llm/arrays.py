@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -56,3 +56,19 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
+
+
+class Memo:
+    """Remembers numbers by 64-bit hash in a fixed table, where a newer one displaces an older."""
+
+    def __init__(self, bits: int) -> None:
+        self._shift = np.uint64(64 - bits)
+        self._keys, self._values = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.float32)
+
+    def get(self, keys: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The value of each key. ``compute`` gives those at the positions that are not known."""
+        slots = (keys >> self._shift).view(np.int64)
+        values, missing = self._values.take(slots), np.flatnonzero(self._keys.take(slots) != keys)
+        values[missing] = compute(missing)
+        self._keys[slots[missing]], self._values[slots[missing]] = keys[missing], values[missing]
+        return values.astype(np.float64)

@@ -44,48 +44,58 @@ SUMMARY_SIZE = _GATES * PREDICTORS * (PREDICTORS + 1) + 4 * _CELLS
 
 
 class Events(NamedTuple):
-    """The distinct predictions that spell some words, and then those of the bytes after them.
-
-    ``spelling`` lists the events that spell the words, and ``spelled`` the word of each entry.
-    """
+    """Bytes to predict, with the hash of each predictor's context for them."""
 
     hashes: np.ndarray
     outcomes: np.ndarray
-    first_opening: int
-    spelling: np.ndarray
-    spelled: np.ndarray
-
-    @classmethod
-    def of(cls, words: pa.Array, before: np.ndarray, openings: np.ndarray) -> Events:
-        """The events of distinct ``words``, and of each opening byte after the word ``before``."""
-        content, bounds = text_bytes(words)
-        data = np.insert(np.frombuffer(content, np.uint8), bounds[1:], SPACE).astype(np.uint64)
-        lengths = np.diff(bounds)
-        starts, depths = bounds_of(lengths + 1), ranges(0, lengths + 1).view(np.uint64)
-        terms = scramble((depths << np.uint64(8) | data) + GOLDEN)
-        running = np.cumsum(terms)
-        prefixes = running - np.repeat((running - terms)[starts[:-1]], lengths + 1)
-
-        # Words that begin alike share the events of that beginning.
-        inner = ranges(starts[:-1], lengths)
-        shared = pa.array(prefixes[inner + 1]).dictionary_encode()
-        spelling, distinct = shared.indices.to_numpy(), np.empty(len(shared.dictionary), np.int64)
-        distinct[spelling] = inner
-        at = np.concatenate([distinct, starts[before + 1] - 1])
-        recent, known, hashes = np.zeros(len(at), np.uint64), depths[at], []
-        for back in range(max(ORDERS)):
-            earlier = (data.take(at - back, mode="clip") + 1) * (known >= back)
-            recent = recent << np.uint64(9) | earlier
-            if back + 1 in ORDERS:
-                hashes.append(scramble(recent))
-        outcomes = np.concatenate([data[distinct + 1].astype(np.uint8), openings.astype(np.uint8)])
-        hashes.append(prefixes[at])
-        return cls(np.stack(hashes), outcomes, len(distinct), spelling, owners_of(lengths))
-
-    def weights(self, word_counts: np.ndarray, opening_counts: np.ndarray) -> np.ndarray:
-        """How often each event occurs."""
-        inner = np.bincount(self.spelling, word_counts[self.spelled], self.first_opening)
-        return np.concatenate([inner, opening_counts])
+    opens_word: bool
+
+
+def _spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the words, each with its space, and their bounds."""
+    content, bounds = text_bytes(words)
+    data = np.insert(np.frombuffer(content, np.uint8), bounds[1:], SPACE)
+    return data, bounds + np.arange(len(bounds))
+
+
+def _contexts(
+    data: np.ndarray, at: np.ndarray, depths: np.ndarray, whole: np.ndarray
+) -> np.ndarray:
+    """The hashes of the contexts that end at some bytes, which lie ``depths`` into their words."""
+    recent, hashes = np.zeros(len(at), np.uint64), []
+    for back in range(max(ORDERS)):
+        earlier = (data.take(at - back, mode="clip") + np.uint16(1)) * (depths >= back)
+        recent = recent << np.uint64(9) | earlier
+        if back + 1 in ORDERS:
+            hashes.append(scramble(recent))
+    return np.stack([*hashes, whole])
+
+
+def spelling_events(words: pa.Array) -> tuple[Events, np.ndarray, np.ndarray]:
+    """The distinct events after each word's first byte; then each use's event, and its word."""
+    data, bounds = _spaced(words)
+    lengths = np.diff(bounds)
+    depths = ranges(0, lengths)
+    terms = scramble((depths << 8 | data).view(np.uint64) + GOLDEN)
+    running = np.cumsum(terms)
+    prefixes = running - np.repeat(running[bounds[:-1]] - terms[bounds[:-1]], lengths)
+    # Words that begin alike share the events of that beginning.
+    inner = ranges(bounds[:-1], lengths - 1)
+    shared = pa.array(prefixes[inner + 1]).dictionary_encode()
+    uses, at = shared.indices.to_numpy(), np.empty(len(shared.dictionary), np.int64)
+    at[uses] = inner
+    events = Events(_contexts(data, at, depths[at], prefixes[at]), data[at + 1], False)
+    return events, uses, owners_of(lengths - 1)
+
+
+def opening_events(
+    words: pa.Array, keys: np.ndarray, before: np.ndarray, openings: np.ndarray
+) -> Events:
+    """The events of the bytes that follow the words ``before``. ``keys`` are the words' hashes."""
+    data, bounds = _spaced(words)
+    at = bounds[before + 1] - 1
+    hashes = _contexts(data, at, at - bounds[before], keys[before])
+    return Events(hashes, openings.astype(np.uint8), True)
 
 
 @dataclass(frozen=True)
@@ -114,7 +124,7 @@ def count_bits(
     counts: np.ndarray, homes: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
 ) -> None:
     """Add the bits of weighted bytes to counts that are shaped (slots, 2)."""
-    cells = (homes[:, None] ^ _NODES[outcomes]) * 2 + _BITS[outcomes]
+    cells = (homes[:, None] ^ _NODES.take(outcomes, 0)) * 2 + _BITS.take(outcomes, 0)
     np.add.at(counts.reshape(-1), cells.ravel(), weights.repeat(8))
 
 
@@ -153,9 +163,10 @@ class Mixer:
         seem infallible. The correction is an online Newton step, which needs no learning rate.
         """
         order = np.random.default_rng(0).permutation(len(weights))
-        for part in np.array_split(order, max(len(order) // _EVENTS_AT_ONCE, min(len(order), 32))):
+        size = min(len(order) // 32 + 1, _EVENTS_AT_ONCE)
+        for part in (order[start : start + size] for start in range(0, len(order), size)):
             bits, inputs, gates = self._inputs(events, part, leave_out=True)
-            logits, times = self._mix(inputs, gates), weights[part].repeat(8)
+            logits, times = self._mix(inputs, gates), weights[part].astype(np.float32).repeat(8)
             expected = sigmoid(logits)
             errors = bits - expected
             bend = times * np.maximum(expected * (1 - expected), errors**2 / 4)
@@ -176,7 +187,7 @@ class Mixer:
         refinement = np.log(ones * expected_zeros / (zeros * expected_ones)).astype(np.float32)
         costs = np.empty(len(events.outcomes))
         for start in range(0, len(costs), _EVENTS_AT_ONCE):
-            part = np.arange(start, min(start + _EVENTS_AT_ONCE, len(costs)))
+            part = slice(start, start + _EVENTS_AT_ONCE)
             bits, inputs, gates = self._inputs(events, part, leave_out=False)
             logits = self._mix(inputs, gates)
             logits += refinement.take(_cells(events.outcomes[part], logits))
@@ -184,12 +195,12 @@ class Mixer:
         return costs / np.log(2)
 
     def _inputs(
-        self, events: Events, part: np.ndarray, leave_out: bool
+        self, events: Events, part: np.ndarray | slice, leave_out: bool
     ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """For each bit of some events: its value, each predictor's log-odds, and its gate."""
         outcomes = events.outcomes[part]
-        bits, nodes = _BITS[outcomes].ravel().astype(np.float32), _NODES[outcomes]
-        inputs, gates = [], (part >= events.first_opening).repeat(8)
+        bits, nodes = _BITS.take(outcomes, 0).ravel().astype(np.float32), _NODES.take(outcomes, 0)
+        inputs, gates = [], int(events.opens_word)
         for number, homes in enumerate(self._layout.homes(events.hashes[:, part])):
             counts = self._slots.take(homes[:, None] ^ nodes).ravel().view(np.uint16)
             zeros, ones = counts[0::2].astype(np.float32), counts[1::2].astype(np.float32)
@@ -210,4 +221,4 @@ class Mixer:
 def _cells(outcomes: np.ndarray, logits: np.ndarray) -> np.ndarray:
     """The cell of the probability map: the bits of the byte so far, and the rounded log-odds."""
     steps = (logits + (_MAX_LOGIT + 0.5)).astype(np.intp)
-    return _NODES[outcomes].ravel() * (2 * _MAX_LOGIT + 1) + steps
+    return _NODES.take(outcomes, 0).ravel() * (2 * _MAX_LOGIT + 1) + steps

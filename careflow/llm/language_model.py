@@ -16,19 +16,18 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.llm import context_mixing as cm
-from careflow.llm.arrays import bounds_of, owners_of, run_starts
+from careflow.llm.arrays import Memo, bounds_of, owners_of, run_starts, scramble
 from careflow.llm.runtime import (
     SLICE_BYTES,
     Columns,
@@ -39,7 +38,7 @@ from careflow.llm.runtime import (
     text_slices,
 )
 from careflow.llm.tables import most_frequent
-from careflow.llm.words import split_words, text_bytes
+from careflow.llm.words import split_words, text_bytes, word_hashes
 from careflow.session import materialize, measured
 
 MAX_TABLE_BITS = 23
@@ -47,8 +46,7 @@ MAX_BROADCAST_WORDS = 1_000_000
 
 _SHARD_SLOTS = 1 << 16
 _EVENTS_PER_TASK = 1_000_000
-# The seed of Spark's xxhash64.
-_HASH_SEED = 42
+_MEMO_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -101,10 +99,12 @@ def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _weighted_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[cm.Events, np.ndarray]]:
     """The events of rows of the vocabulary, with how often the corpus has each."""
     for rows in _gathered(batches):
-        openings = rows["openings"].flatten()
+        words, (openings, counts) = rows["word"], rows["openings"].flatten().flatten()
+        events, uses, users = cm.spelling_events(words)
+        yield events, np.bincount(uses, rows["count"].to_numpy()[users])
         before = owners_of(pc.list_value_length(rows["openings"]).to_numpy())
-        events = cm.Events.of(rows["word"], before, openings.field("opening").to_numpy())
-        yield events, events.weights(rows["count"].to_numpy(), openings.field("count").to_numpy())
+        events = cm.opening_events(words, word_hashes(words), before, openings.to_numpy())
+        yield events, counts.to_numpy()
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,30 +179,60 @@ def train_language_model(docs: DataFrame, max_table_bits: int = MAX_TABLE_BITS)
     n_events = n_events or 1
     layout = cm.TableLayout(max(12, min((16 * n_events).bit_length(), max_table_bits)))
     tasks = math.ceil(n_events / _EVENTS_PER_TASK)
-    dealt = vocabulary.repartition(tasks, "word").sortWithinPartitions(F.xxhash64("word"))
+    # Words that differ only in their last few bytes meet in one task, and share their other events.
+    stem = F.expr("substring(word, 1, greatest((length(word) - 3) DIV 4 * 4, 3))")
+    dealt = vocabulary.repartition(tasks, stem).sortWithinPartitions("word")
     counts = docs.sparkSession.sparkContext.broadcast(_sum_bit_counts(dealt, layout, tasks))
     summary = _train_mixers(dealt, layout, counts)
     return LanguageModel(vocabulary, n_tokens or 0, n_types, layout, counts, summary)
 
 
-def _score(texts: pa.Array, mixer: cm.Mixer, keys: np.ndarray, counts: np.ndarray) -> Columns:
-    tokens = _Tokens.of(texts)
-    events = cm.Events.of(tokens.words, tokens.before, tokens.openings)
-    costs = mixer.costs(events)
-    spelling = np.bincount(events.spelled, costs[events.spelling], len(tokens.words))
-    bits = tokens.totals(spelling[tokens.before] + costs[events.first_opening :])
-    n_bytes = tokens.totals(pc.binary_length(tokens.words).to_numpy()[tokens.before] + 1)
+@dataclass
+class _Scorer:
+    """Scores texts in a worker, which remembers the costs of words and steps from task to task."""
 
-    spelled = tokens.words.to_numpy(zero_copy_only=False)
-    digests = (xxhash.xxh64_intdigest(word, _HASH_SEED) for word in spelled)
-    hashes = np.fromiter(digests, np.uint64, len(spelled)).view(np.int64)
-    places = np.searchsorted(keys[:-1], hashes)
-    seen = np.where(keys[places] == hashes, counts[places], 0)[tokens.before]
-    unseen = np.flatnonzero((seen == 0)[tokens.steps])
-    bounds = np.append(tokens.starts, len(tokens.steps))
-    others = hashes[tokens.before[tokens.steps[unseen]]]
-    listed = pa.ListArray.from_arrays(np.searchsorted(unseen, bounds), others)
-    return np.diff(bounds), n_bytes, bits, tokens.totals(np.log10(seen + 1.0)), listed
+    layout: cm.TableLayout
+    summary: np.ndarray
+    frequent_keys: np.ndarray
+    frequent_counts: np.ndarray
+
+    @cached_property
+    def _memos(self) -> list[Memo]:
+        return [Memo(_MEMO_BITS) for _ in range(2)]
+
+    def score(self, texts: pa.Array, bit_counts: np.ndarray) -> Columns:
+        tokens = _Tokens.of(texts)
+        keys = word_hashes(tokens.words)
+        costs = self._step_costs(cm.Mixer(self.layout, bit_counts, self.summary), tokens, keys)
+        n_bytes = tokens.totals(pc.binary_length(tokens.words).to_numpy()[tokens.before] + 1)
+        seen = self._counts(keys.view(np.int64))
+        unseen = np.flatnonzero((seen == 0)[tokens.before][tokens.steps])
+        bounds = np.append(tokens.starts, len(tokens.steps))
+        others = keys[tokens.before[tokens.steps[unseen]]].view(np.int64)
+        listed = pa.ListArray.from_arrays(np.searchsorted(unseen, bounds), others)
+        logarithms = tokens.totals(np.log10(seen + 1.0)[tokens.before])
+        return np.diff(bounds), n_bytes, tokens.totals(costs), logarithms, listed
+
+    def _step_costs(self, mixer: cm.Mixer, tokens: _Tokens, keys: np.ndarray) -> np.ndarray:
+        words, before, openings, _, _ = tokens
+
+        def spell(new: np.ndarray) -> np.ndarray:
+            events, uses, users = cm.spelling_events(words.take(new))
+            return np.bincount(users, mixer.costs(events)[uses], len(new))
+
+        def follow(new: np.ndarray) -> np.ndarray:
+            return mixer.costs(cm.opening_events(words, keys, before[new], openings[new]))
+
+        spelled, followed = self._memos
+        steps = scramble(keys[before] + openings.view(np.uint64))
+        return spelled.get(keys, spell)[before] + followed.get(steps, follow)
+
+    def _counts(self, keys: np.ndarray) -> np.ndarray:
+        """The training count of each frequent word, and 0 for any other."""
+        order, counts = np.argsort(keys), np.empty(len(keys), np.int64)
+        places = np.searchsorted(self.frequent_keys[:-1], keys[order])
+        counts[order] = self.frequent_counts[places] * (self.frequent_keys[places] == keys[order])
+        return counts
 
 
 def score_texts(
@@ -212,19 +242,18 @@ def score_texts(
 
     Tokens are the words between ASCII whitespace, with A-Z lower-cased, and one end; ``n_bytes``
     counts the words, a space after each and the end. The mixing model gives ``bits``,
-    ``bits_per_byte`` and ``log10_probability``. The unigram model gives ``unigram_log10_probability``
-    and ``n_known``, the part of ``n_tokens`` seen in training. A null or empty text is just the end.
-    Other columns are ignored.
+    ``bits_per_byte`` and ``log10_probability``. The unigram model gives ``n_known``, the part of
+    ``n_tokens`` seen in training, and ``unigram_log10_probability``. A null or empty text is just
+    the end. Other columns are ignored.
     """
     counts = model.vocabulary.select(F.xxhash64("word").alias("key"), "count")
     head = most_frequent(counts, max_broadcast_words).toArrow().sort_by("key")
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        [np.append(column.to_numpy(), 0) for column in head.columns]
-    )
-    layout, bit_counts, summary = model.layout, model.bit_counts, model.summary
+    frequent = [np.append(column.to_numpy(), 0) for column in head.columns]
+    context, bit_counts = docs.sparkSession.sparkContext, model.bit_counts
+    scorer = context.broadcast(_Scorer(model.layout, model.summary, *frequent))
     scored = annotate(
         docs.select("doc_id", "text"),
-        lambda texts: _score(texts, cm.Mixer(layout, bit_counts.value, summary), *frequent.value),
+        lambda texts: scorer.value.score(texts, bit_counts.value),
         "n_tokens long, n_bytes long, bits double, frequent_sum double, others array<long>",
         text_or_empty(),
     )

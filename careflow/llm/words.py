@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import xxhash
 from careflow.llm.arrays import bounds_of, ranges, scramble
 
 SPACE = 0x20
+_SPARK_SEED = 42
 
 # An odd multiplier: 2 ** 64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -82,14 +84,18 @@ def split_words(texts: pa.Array, folding: bytes = AT_WHITESPACE) -> Words:
     return split_bytes(*text_bytes(texts), folding)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """Each word's hash, unsigned, with the same bits as Spark's ``xxhash64`` gives it."""
+    digests = map(xxhash.xxh64_intdigest, words.to_numpy(zero_copy_only=False), repeat(_SPARK_SEED))
+    return np.fromiter(digests, np.uint64, len(words))
+
+
 def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each run of ``width`` words, and the number of runs in each text.
 
     A text with fewer words, but not none, has one run of all its words.
     """
-    spelled = words.vocabulary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
-    lengths = words.counts
+    hashes, lengths = word_hashes(words.vocabulary), words.counts
     # Zeros after each text keep a run from reaching into the next one.
     starts = bounds_of(lengths + width - 1)
     padded = np.zeros(starts[-1] + width, np.uint64)

@@ -10,6 +10,7 @@ import pytest
 
 from careflow.llm import context_mixing as cm
 from careflow.llm.language_model import score_texts, train_language_model
+from careflow.llm.words import word_hashes
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
@@ -40,8 +41,9 @@ def test_unigram_scores_are_exact_whatever_is_broadcast(spark, model, max_broadc
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     mixer = cm.Mixer(model.layout, model.bit_counts.value, model.summary)
     for word in (b"", b"ka", b"unheard-of"):
-        events = cm.Events.of(pa.array([word]), np.zeros(256, np.int64), np.arange(256))
-        assert (0.5 ** mixer.costs(events)[events.first_opening :]).sum() == pytest.approx(1, 1e-4)
+        words = pa.array([word])
+        events = cm.opening_events(words, word_hashes(words), np.zeros(256, int), np.arange(256))
+        assert (0.5 ** mixer.costs(events)).sum() == pytest.approx(1, 1e-4)
 
 
 def test_held_out_prose_costs_few_bits_and_noise_many(spark, model):
@@ -56,9 +58,8 @@ def test_held_out_prose_costs_few_bits_and_noise_many(spark, model):
 
 def test_online_learning_beats_equal_weights_on_held_out_words(model):
     counts = Counter(words_of(prose(Random(4), 3000)))
-    nothing = np.zeros(0, np.int64)
-    events = cm.Events.of(pa.array(list(counts)), nothing, nothing)
-    weights = events.weights(np.array(list(counts.values())), nothing)
+    events, uses, users = cm.spelling_events(pa.array(list(counts)))
+    weights = np.bincount(uses, np.array(list(counts.values()))[users])
     learned, untaught = (
         cm.Mixer(model.layout, model.bit_counts.value, summary).costs(events) @ weights
         for summary in (model.summary, None)
