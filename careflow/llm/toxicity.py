@@ -39,8 +39,9 @@ WORD_CLASSES = {
         dumbass filth fool fools idiot idiotic idiots imbecile jerk loser losers moron morons
         pathetic scum scumbag stupid trash vermin worthless""",
     fst.HARM: "beat burn choke destroy hang hurt kill murder punch shoot stab strangle torture",
-    fst.INTENT: "going gonna ll must shall should wanna want will",
+    fst.INTENT: "go going gonna ll must shall should wanna want will",
     fst.PERSON: "he her him she them they u you your yours yourself yourselves",
+    fst.COPULA: "are aren is isn look looks re s sound sounds was were",
     fst.NEGATION: "cannot hardly neither never no nor not t",
     fst.REPORT: "alleged called calling claimed quoted reported said says shouted told wrote",
     fst.CONTRAST: "but however yet",

@@ -10,8 +10,12 @@ from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-# Classes of words, and the two marks that the grammar writes over them.
-WORD, INSULT, HARM, INTENT, PERSON, NEGATION, REPORT, CONTRAST, ATTACK, FOCUS = SYMBOLS = range(10)
+SYMBOLS = range(13)
+# The classes of words.
+WORD, INSULT, HARM, INTENT, PERSON, COPULA, NEGATION, REPORT, CONTRAST = SYMBOLS[:9]
+# The marks that the grammar writes over an attack, and over the one attack that a path weighs.
+ABUSE, THREAT, ABUSE_IN_FOCUS, THREAT_IN_FOCUS = SYMBOLS[9:]
+IN_FOCUS = (ABUSE_IN_FOCUS, THREAT_IN_FOCUS)
 
 Arc = tuple[int, float, Hashable]
 
@@ -61,13 +65,13 @@ class Transducer:
             before, reached = reached, defaultdict(float)
             for state, so_far in before.items():
                 for output, weight, target in self.arcs[state][symbol]:
-                    reached[target] += so_far * weight * (severity if output == FOCUS else 1.0)
+                    reached[target] += so_far * weight * (severity if output in IN_FOCUS else 1.0)
         return sum(weight * self.final_weights[state] for state, weight in reached.items())
 
 
 @dataclass(frozen=True)
 class Grammar:
-    """How a clause changes the weight of a hostile word in it. Reaches are counted in words."""
+    """How a clause changes the weight of a hostile word in it. The reach is counted in words."""
 
     intended_harm: float = 0.7
     mentioned_harm: float = 0.05
@@ -75,49 +79,50 @@ class Grammar:
     negated: float = 0.1
     reported: float = 0.2
     reach: int = 3
-    target_reach: int = 5
 
     def compile(self) -> Transducer:
         """The composition of all rules. Each of its paths reads the clause as one attack."""
         rules = [
             Transducer.explore(None, self._insult),
-            Transducer.explore(2, self._threat),
+            Transducer.explore(1, self._threat),
             Transducer.explore(False, self._focus, final_weight=float),
-            Transducer.explore(0, self._target),
+            Transducer.explore(0, self._target_of_insult),
+            Transducer.explore(False, self._target_of_threat),
             Transducer.explore(0, self._negation),
             Transducer.explore(False, self._reported_speech),
         ]
         return reduce(Transducer.compose, rules)
 
     def _insult(self, state: None, symbol: int) -> Iterable[Arc]:
-        yield ATTACK if symbol == INSULT else symbol, 1.0, state
+        yield ABUSE if symbol == INSULT else symbol, 1.0, state
 
     def _threat(self, intent: int, symbol: int) -> Iterable[Arc]:
         """Harm is a threat after a word of intent, or as a command that opens the clause."""
         if symbol == HARM:
-            yield ATTACK, self.intended_harm if intent else self.mentioned_harm, 0
+            yield THREAT, self.intended_harm if intent else self.mentioned_harm, 0
         else:
             yield symbol, 1.0, self.reach if symbol == INTENT else max(intent - 1, 0)
 
     def _focus(self, is_chosen: bool, symbol: int) -> Iterable[Arc]:
         """Choose exactly one attack for the later rules to weigh."""
         yield symbol, 1.0, is_chosen
-        if symbol == ATTACK and not is_chosen:
-            yield FOCUS, 1.0, True
-
-    def _target(self, state: int, symbol: int) -> Iterable[Arc]:
-        """A state above 0 remembers a person; one below 0 waits for a person after the attack."""
-        if (symbol == FOCUS and state > 0) or (symbol == PERSON and state < 0):
-            yield symbol, self.targeted, 0
-        elif symbol in (FOCUS, PERSON):
-            yield symbol, 1.0, -self.reach if symbol == FOCUS else self.target_reach
-        else:
-            yield symbol, 1.0, state - (state > 0) + (state < 0)
+        if symbol in (ABUSE, THREAT) and not is_chosen:
+            yield ABUSE_IN_FOCUS if symbol == ABUSE else THREAT_IN_FOCUS, 1.0, True
+
+    def _target_of_insult(self, aim: int, symbol: int) -> Iterable[Arc]:
+        """An insult aims at a person just before it, or at one that a copula ties it to."""
+        ahead = {PERSON: 2, COPULA: (self.reach + 1) * (aim > 0)}.get(symbol, max(aim - 1, 0))
+        yield symbol, self.targeted if symbol == ABUSE_IN_FOCUS and aim else 1.0, ahead
+
+    def _target_of_threat(self, wants_object: bool, symbol: int) -> Iterable[Arc]:
+        """A threat aims at the person who is its object."""
+        weight = self.targeted if wants_object and symbol == PERSON else 1.0
+        yield symbol, weight, symbol == THREAT_IN_FOCUS
 
     def _negation(self, scope: int, symbol: int) -> Iterable[Arc]:
         ahead = {NEGATION: self.reach, CONTRAST: 0}.get(symbol, max(scope - 1, 0))
-        yield symbol, self.negated if symbol == FOCUS and scope else 1.0, ahead
+        yield symbol, self.negated if symbol in IN_FOCUS and scope else 1.0, ahead
 
     def _reported_speech(self, is_reported: bool, symbol: int) -> Iterable[Arc]:
         ahead = {REPORT: True, CONTRAST: False}.get(symbol, is_reported)
-        yield symbol, self.reported if symbol == FOCUS and is_reported else 1.0, ahead
+        yield symbol, self.reported if symbol in IN_FOCUS and is_reported else 1.0, ahead

@@ -18,6 +18,7 @@ TOXIC = [
     "I’ll kill you",
     "Go kill yourself!",
     "What a pathetic loser",
+    "Your idea is just so dumb",
     "He said nothing, but you are a moron",
     "That is not true. You idiot!",
     "calm words. " * 20_000 + "You are scum",
@@ -29,6 +30,8 @@ CLEAN = [
     "The witness said that he was an idiot",
     "Take out the trash. You know where it goes.",
     "The script will kill the process.",
+    "She will beat the record, and he took out the trash",
+    "They beat them last week.",
     "A scummy, idiotypic classic",
     "the trash. " + "calm words. " * 20_000 + "a clown.",
 ]
@@ -62,7 +65,7 @@ def test_the_clause_decides_and_not_the_word(spark):
     texts = TOXIC + CLEAN + ODD_TEXTS
     scored = by_id(score_toxicity(documents(spark, texts, "toxicity")), "toxicity", "clauses")
     assert [text for text, (score, _) in zip(texts, scored) if score >= THRESHOLD] == TOXIC
-    assert [clause.text for clause in scored[5][1]] == ["You idiot"]
+    assert [clause.text for clause in scored[6][1]] == ["You idiot"]
     assert scored[-len(ODD_TEXTS) :] == [(0.0, [])] * len(ODD_TEXTS)
 
 
