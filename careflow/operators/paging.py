@@ -19,7 +19,7 @@ from careflow.operators.ordering import top_k_per_group
 from careflow.session import fixed_partitions
 from careflow.sources.json_pages import (
     PAGE_KEY,
-    allow_repeated_keys,
+    configure_json,
     distinct_pages,
     page_records,
     unnest_pages,
@@ -45,7 +45,7 @@ def summarise_pages(pages: DataFrame, matches: RecordTest) -> DataFrame:
     That is ``scanned`` and ``matched``, its numbers of records and of matching ones, and
     ``opening``, a digest of its first record that ignores key order. ``records`` holds them all.
     """
-    allow_repeated_keys(pages.sparkSession)
+    configure_json(pages.sparkSession)
     records = F.col("records")
     return (
         evaluate_once(pages, records=page_records())

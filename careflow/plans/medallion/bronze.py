@@ -17,7 +17,7 @@ from careflow.plans.inputs import bed_file_reports, is_of_requested_state
 from careflow.scope import DEFAULT_SCOPE, Scope
 from careflow.session import checkpoint, measured, side_by_side
 from careflow.sources import landing, parquet_files
-from careflow.sources.json_pages import RECORD_KEY, allow_repeated_keys, unnest_pages_with_text
+from careflow.sources.json_pages import RECORD_KEY, configure_json, unnest_pages_with_text
 from careflow.sources.lake import Lake, Table
 from careflow.sources.listing import Listing
 from careflow.sources.sinks import sink_json_text
@@ -90,7 +90,7 @@ def archive_facilities(lake: Lake, selected: DataFrame) -> None:
 
 def read_facility_archive(lake: Lake) -> DataFrame:
     """The archived registry records, whole: where each came from, and the JSON ``record``."""
-    allow_repeated_keys(lake.spark)
+    configure_json(lake.spark)
     schema = "feed_id string, page_no int, record_no int, record variant"
     return lake.spark.read.json(lake.path(FACILITY_ARCHIVE), schema, mode="FAILFAST")
 

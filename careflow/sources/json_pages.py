@@ -31,9 +31,14 @@ def scan_page_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys win. Spark offers this only for a whole session."""
+def configure_json(spark: SparkSession) -> None:
+    """Set how JSON values are read and stored, which Spark offers only for a whole session.
+
+    The last of an object's repeated keys wins. Variants are stored whole, since splitting them into
+    typed columns would turn the integers of a field that also has fractions into decimals.
+    """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.inferShreddingSchema", "false")
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def page_records(envelope: str = ENVELOPE) -> Column:
 
 def unnest_pages(pages: DataFrame, envelope: str = ENVELOPE) -> DataFrame:
     """Replace each page's ``body`` by a row per record: ``record_no``, from 0, and ``record``."""
-    allow_repeated_keys(pages.sparkSession)
+    configure_json(pages.sparkSession)
     records = F.posexplode(page_records(envelope)).alias("record_no", "record")
     return pages.select("*", records).drop("body")
 
@@ -74,7 +79,7 @@ def unnest_pages_with_text(pages: DataFrame, envelope: str = ENVELOPE) -> DataFr
 
     Unlike the parsed record, that keeps the order of the keys and tells ``35.0`` from ``35``.
     """
-    allow_repeated_keys(pages.sparkSession)
+    configure_json(pages.sparkSession)
     forms = {"record": "variant", "text": "string"}
     both = F.arrays_zip(*[_elements(kind, envelope).alias(name) for name, kind in forms.items()])
     objects = F.filter(both, lambda element: is_json_object(element["record"]))
