@@ -77,7 +77,7 @@ def raise_alerts(lake: Lake, beds: DataFrame, batch: DataFrame, batch_id: int) -
     """
     period = F.col("competencia")
     counts = VersionedTable(lake.spark, lake.path(ALERT_COUNTS), _COUNTS, period)
-    alerts = VersionedTable(lake.spark, lake.path(ALERTS), _ALERTS, F.lit(0))
+    alerts = VersionedTable(lake.spark, lake.path(ALERTS), _ALERTS)
     if counts.notes.get("batch_id", -1) >= batch_id:
         return
     arrivals = tally(batch, *_KEYS, "landed_at")

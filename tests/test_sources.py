@@ -21,7 +21,7 @@ from careflow.sources.csv_files import scan_csv
 from careflow.sources.json_pages import scan_page_files, unnest_pages
 from careflow.sources.lake import Table
 from careflow.sources.parquet_files import scan_by_name
-from careflow.sources.versioned import VersionedTable, read_versioned, stale_folders
+from careflow.sources.versioned import VersionedTable, compact, read_versioned, stale_folders
 from tests.builders import admission, bed_file, facility, files_under, page, write_rows
 from tests.compare import assert_rows, rows_of
 
@@ -286,3 +286,14 @@ class TestVersionedTable:
             table.upsert(changes, ["key"])
         assert rows_of(table.read()) == rows_of(rows)
         assert len({Path(file).parent.name for file in table.read().inputFiles()}) == 7
+
+    def test_compaction_leaves_each_row_in_its_bucket(self, spark, tmp_path):
+        def opened():
+            return VersionedTable(spark, str(tmp_path), self.SCHEMA, F.col("key"), 3)
+
+        for value in "ab":
+            opened().append(spark.createDataFrame([(key, value) for key in range(30)], self.SCHEMA))
+        before = [rows_of(opened().read([bucket])) for bucket in range(3)]
+        compact(spark, str(tmp_path))
+        assert [rows_of(opened().read([bucket])) for bucket in range(3)] == before
+        assert len(opened().read().inputFiles()) == 3
