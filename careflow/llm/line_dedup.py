@@ -25,6 +25,17 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
+def _is_among(key: Column, ordered: Column) -> Column:
+    """Binary search in a sorted array, which may be null."""
+
+    def advance(place: Column, power: Column) -> Column:
+        further = place + F.pow(2, power).cast("int")
+        return F.when(F.get(ordered, further) <= key, further).otherwise(place)
+
+    powers = F.sequence(F.length(F.bin(F.array_size(ordered))) - 1, F.lit(0))
+    return F.get(ordered, F.aggregate(powers, F.lit(0), advance)).eqNullSafe(key)
+
+
 def boilerplate_lines(
     pages: DataFrame,
     host: str | Column,
@@ -64,27 +75,20 @@ def drop_boilerplate(
     form one site. A repeated row is one more page. A null text is a page without lines and stays
     null, and a page of nothing but boilerplate becomes empty.
     """
-    site, listed, lines, keys, bad, good, kept = (spare_name() for _ in range(7))
+    site, listed, lines, keys, kept = (spare_name() for _ in range(5))
     found = boilerplate_lines(pages, host, max_ratio, min_pages, broadcast_bytes)
-    per_site = found.groupBy(F.col("site").alias(site)).agg(F.collect_list("line").alias(listed))
+    in_order = F.sort_array(F.collect_list("line")).alias(listed)
+    per_site = found.groupBy(F.col("site").alias(site)).agg(in_order)
+    sited = pages.withColumn(site, F.xxhash64(host))
 
-    def stays(_: Column, position: Column) -> Column:
-        key = F.col(keys)[position]
-        is_bad_shorter = F.size(bad) <= F.size(good)
-        return F.when(is_bad_shorter, ~F.array_contains(bad, key)).otherwise(
-            F.array_contains(good, key)
-        )
+    def unless_listed(line: Column, key: Column) -> Column:
+        return F.when(~_is_among(key, F.col(listed)), line)
 
-    boilerplate = F.coalesce(listed, F.array())
     return (
-        lookup_join(
-            pages.withColumn(site, F.xxhash64(host)), per_site, [site], "left", broadcast_bytes
-        )
+        lookup_join(sited, per_site, [site], "left", broadcast_bytes)
         .withColumn(lines, _lines())
         .withColumn(keys, F.transform(lines, _line_key))
-        .withColumn(bad, F.array_intersect(keys, boilerplate))
-        .withColumn(good, F.array_except(keys, bad))
-        .withColumn(kept, F.filter(lines, stays))
+        .withColumn(kept, F.array_compact(F.zip_with(lines, keys, unless_listed)))
         .withColumns(
             {
                 "text": F.array_join(kept, "\n"),
@@ -92,5 +96,5 @@ def drop_boilerplate(
                 "n_dropped": F.coalesce(F.size(lines) - F.size(kept), F.lit(0)).cast("long"),
             }
         )
-        .drop(site, listed, lines, keys, bad, good, kept)
+        .drop(site, listed, lines, keys, kept)
     )

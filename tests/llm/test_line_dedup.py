@@ -41,5 +41,12 @@ def test_the_host_may_come_from_a_url_and_no_python_runs(spark, capsys):
     assert not re.search("Python|Pandas|Arrow|hashpartitioning", capsys.readouterr().out)
 
 
+def test_long_pages_that_are_half_boilerplate(spark):
+    own = [[f"page {page}, line {n}" for n in range(30_000)] for page in range(5)]
+    texts = ["\n".join(f"shared {n}\n{line}" for n, line in enumerate(lines)) for lines in own]
+    pages = spark.createDataFrame([("a", text, "", "") for text in texts], SCHEMA)
+    assert_rows(drop_boilerplate(pages).select("text"), [("\n".join(lines),) for lines in own])
+
+
 def test_no_rows(spark):
     assert drop_boilerplate(spark.createDataFrame([], SCHEMA)).collect() == []
