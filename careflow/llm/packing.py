@@ -27,7 +27,7 @@ from careflow.llm.words import cut_bytes, text_bytes
 CAPACITY = 2048
 END_ID = 1
 PAD_ID = 0
-GROUP_DOCUMENTS = 2_000
+GROUP_PIECES = 5_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _SEQUENCE_BITS = 32
@@ -84,9 +84,12 @@ def cut_pieces(
     return map_text_slices(docs.select("doc_id", "text"), cut, schema)
 
 
-def count_groups(docs: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> int:
-    """How many groups leave about ``group_documents`` documents in each."""
-    return max(1, math.ceil(docs.count() / group_documents))
+def count_groups(
+    docs: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES
+) -> int:
+    """How many groups leave no more than about ``group_pieces`` in each, if a token is a byte."""
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return max(1, math.ceil((rows + (size or 0) / capacity) / group_pieces))
 
 
 def place_pieces(
@@ -119,12 +122,12 @@ def pack_documents(
     tokenizer_path: str | None = None,
     capacity: int = CAPACITY,
     end_id: int = END_ID,
-    group_documents: int = GROUP_DOCUMENTS,
+    group_pieces: int = GROUP_PIECES,
     seed: int = 0,
 ) -> DataFrame:
     """The pieces of :func:`cut_pieces`, placed by :func:`place_pieces`. No rows give no pieces."""
     pieces = cut_pieces(docs, tokenizer_path, capacity, end_id)
-    return place_pieces(pieces, count_groups(docs, group_documents), capacity, seed)
+    return place_pieces(pieces, count_groups(docs, capacity, group_pieces), capacity, seed)
 
 
 def assemble_sequences(

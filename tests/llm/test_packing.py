@@ -65,7 +65,7 @@ def test_documents_come_back_whole_from_their_sequences(spark, loaded):
     rng = Random(1)
     texts = ODD_TEXTS + [prose(rng, rng.randint(1, 60)) for _ in range(150)] + ["tie"] * 30
     docs = documents(spark, texts, "length", "offset", "sequence_id")
-    pieces = pack_documents(docs, capacity=96, group_documents=40)
+    pieces = pack_documents(docs, capacity=96, group_pieces=700)
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 96, 7).collect()}
     restored, placed = [b""] * len(texts), sorted(rows_of(pieces))
     for doc_id, start, length, _, _, sequence_id, offset in placed:
@@ -75,7 +75,7 @@ def test_documents_come_back_whole_from_their_sequences(spark, loaded):
     for row in sequences.values():
         padding = np.frombuffer(row.ids, ID_TYPE)[row.n_tokens :].tolist()
         assert padding == [7] * (0 if row.n_tokens.bit_count() == 1 else 96 - row.n_tokens)
-    again = pack_documents(docs.repartition(3), capacity=96, group_documents=40)
+    again = pack_documents(docs.repartition(3), capacity=96, group_pieces=700)
     assert sorted(rows_of(again)) == placed
 
 
