@@ -51,6 +51,7 @@ WORD_CLASSES = {
 _TERM_WIDTHS = (5, 7, 40)
 _INSULT_PRIOR = 1 / 2_000
 _TOXIC_WITH_INSULT = 0.99
+_LEAST_SEVERITY = 0.01
 _SKETCH_HASHES = 4
 _PASSAGE_WORDS = 400
 _ENDS_CLAUSE = bytes(byte in b".!?;\n" for byte in range(256))
@@ -98,16 +99,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """For each term, the documents that have it and the toxic ones among them."""
+    """For each term, its uses and the toxic ones among them. A word counts once per document."""
     for batch in batches:
         _, words, spellings = _read(batch["text"])
-        owners, labels = owners_of(words.counts), batch["label"].to_numpy()
+        pairs = np.sort(owners_of(words.counts) << 32 | words.ids)
+        documents, ids = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+        labels, (classes, _) = batch["label"].to_numpy()[documents], Lexicon().classify(spellings)
+        # A document that known insults make toxic says nothing about its other words.
+        explained = documents[(classes[ids] == fst.INSULT) & (labels == 1)]
+        tells = ~np.isin(documents, explained)
         for width in _TERM_WIDTHS:
             encoded = pc.utf8_slice_codeunits(spellings, 0, width).dictionary_encode()
-            pairs = np.sort(owners << 32 | encoded.indices.to_numpy()[words.ids])
-            documents, terms = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-            toxic = np.bincount(terms, labels[documents]).astype(np.int64)
-            yield np.full(len(toxic), width), encoded.dictionary, np.bincount(terms), toxic
+            terms = encoded.indices.to_numpy()[ids]
+            uses, toxic = (np.bincount(terms, of).astype(int) for of in (tells, tells * labels))
+            yield np.full(len(uses), width), encoded.dictionary, uses, toxic
 
 
 def learn_lexicon(
@@ -118,8 +123,8 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn insults from at most ``max_documents`` of ``labels`` (``doc_id``, ``label`` 0 or 1).
 
-    A term is an insult as far as its documents are better explained by being nearly all toxic than
-    by chance. Near copies count once, or every rare word of a much copied toxic text would qualify.
+    A term is an insult as far as its uses are better explained by being nearly all toxic than by
+    chance. Near copies count once, or every rare word of a much copied toxic text would qualify.
     Without labels of both kinds, the result is the built-in lexicon.
     """
     sample, texts = sample_labels(labels, max_documents), docs.select("doc_id", "text")
@@ -134,18 +139,18 @@ def learn_lexicon(
     if rate in (None, 0, 1):
         return Lexicon()
 
-    schema = "width int, term string, documents long, toxic long"
+    schema = "width int, term string, uses long, toxic long"
     counts = map_text_slices(texts.join(F.broadcast(sample), "doc_id"), _count_terms, schema)
-    toxic, documents = F.sum("toxic"), F.sum("documents")
+    toxic, uses = F.sum("toxic"), F.sum("uses")
     log_odds = (
         math.log(_INSULT_PRIOR)
         + toxic * math.log(_TOXIC_WITH_INSULT / rate)
-        + (documents - toxic) * math.log((1 - _TOXIC_WITH_INSULT) / (1 - rate))
+        + (uses - toxic) * math.log((1 - _TOXIC_WITH_INSULT) / (1 - rate))
     )
     # A term that clean documents use too says less about a clause, however often it was seen.
-    severity = SEVERITY * (toxic / documents) ** 4 / (1 + F.exp(-log_odds))
+    severity = SEVERITY * F.try_divide(toxic, uses) ** 4 / (1 + F.exp(-log_odds))
     terms = counts.groupBy("width", "term").agg(severity.alias("severity"))
-    notable = terms.where(F.col("severity") >= SEVERITY / 10)
+    notable = terms.where(F.col("severity") >= _LEAST_SEVERITY)
     learned: dict[int, dict[str, float]] = {}
     for width, term, weight in notable.orderBy(F.desc("severity"), "width", "term").take(max_terms):
         learned.setdefault(width, {})[term] = weight
