@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careflow.llm.arrays import bounds_of, owners_of, ranges
-from careflow.llm.runtime import map_text_slices, ship_library
-from careflow.llm.token_ids import ID_TYPE, encoder_for
+from careflow.llm.runtime import map_text_slices, prepare_workers
+from careflow.llm.token_ids import ID_TYPE, Vocabulary
 from careflow.llm.words import cut_bytes, text_bytes
 
 CAPACITY = 2048
@@ -67,10 +67,10 @@ def cut_pieces(
     folder that the environment variable ``TOKENIZER_DIR`` names; executors need no copy of it.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(path.read_text("utf-8")))
 
     def cut(batches):
-        encoder = encoder_for(definition.value)
+        encoder = vocabulary.value.encoder
         for batch in batches:
             ids, bounds = text_bytes(encoder.encode(batch["text"], end_id))
             tokens = np.diff(bounds) // ID_TYPE.itemsize
@@ -100,7 +100,7 @@ def place_pieces(
     Only ``doc_id``, ``start`` and ``length`` are read; all other columns travel along. Pieces of
     equal length go by ``doc_id`` and ``start``, so the result does not depend on the partitioning.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     unplaced = pieces.drop("sequence_id", "offset")
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups))
     order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]

@@ -23,13 +23,19 @@ from careflow.sources import storage
 # Array code sees this much text at once, or one longer text.
 SLICE_BYTES = 3 * 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "careflow-library.zip"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and have rows reach Python in small batches.
+
+    A batch is held several times over outside the JVM's heap. A session's own batch size stays.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 15 // 16)
     context, package = spark.sparkContext, Path(__file__).resolve().parent.parent
     if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
         return
@@ -72,7 +78,7 @@ def annotate(
 
     Input columns of the same names are replaced. All others stay in the JVM, untouched.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -91,11 +97,14 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` makes of each partition's batches, given column by column."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, layout) for columns in compute(batches))
+        yield from (_record_batch(columns, layout) for columns in compute(batches))
+        # The worker goes on to other work, so what this task has freed goes back to the system.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(per_partition, schema)
 
@@ -115,7 +124,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` makes of each group. The caller bounds the size of the groups."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def per_group(group: pa.Table) -> pa.Table:

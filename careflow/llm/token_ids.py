@@ -7,7 +7,8 @@ cut there, and each distinct cut is encoded only once and then remembered.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +108,13 @@ def _cut_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> TextEncoder:
-    """The encoder of a vocabulary file's content, kept by a worker from task to task."""
-    return TextEncoder(definition)
+@dataclass
+class Vocabulary:
+    """A vocabulary file's content. Broadcast, it lets a worker keep its encoder for one job."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        """The encoder, made on first use."""
+        return TextEncoder(self.definition)
