@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -25,6 +26,7 @@ SLICE_BYTES = 3 * 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "careflow-library.zip"
+_SHIPPING = threading.Lock()
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -36,6 +38,11 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 15 // 16)
+    with _SHIPPING:
+        _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     context, package = spark.sparkContext, Path(__file__).resolve().parent.parent
     if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
         return
