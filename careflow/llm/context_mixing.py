@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -38,9 +39,10 @@ _PSEUDO_COUNT = np.float32(0.2)
 _PRIOR_CURVATURE = 5.0
 _PRIOR_OUTCOMES = 20.0
 _MAX_STEP = 0.2
+_LEAST_ERROR = 0.02
 _EVENTS_AT_ONCE = 4_096
 
-SUMMARY_SIZE = _GATES * PREDICTORS * (PREDICTORS + 1) + 4 * _CELLS
+SUMMARY_SIZE = _GATES * PREDICTORS * (PREDICTORS + 1) + 3 * _CELLS
 
 
 class Events(NamedTuple):
@@ -143,48 +145,57 @@ class Mixer:
         """Start afresh, or from the sum of several mixers' summaries."""
         self._layout, self._slots = layout, counts.view(np.uint32).ravel()
         summary = np.zeros(SUMMARY_SIZE) if summary is None else summary.copy()
-        equations = summary[: -4 * _CELLS].reshape(_GATES, PREDICTORS, PREDICTORS + 1)
+        equations = summary[: -3 * _CELLS].reshape(_GATES, PREDICTORS, PREDICTORS + 1)
         self._curvature = equations[..., :-1] + _PRIOR_CURVATURE * np.eye(PREDICTORS)
         pull = equations[..., -1:] + _PRIOR_CURVATURE / PREDICTORS
         self.weights = np.linalg.solve(self._curvature, pull)[..., 0]
-        # For each cell of the map: the ones and zeros that came, and those that were expected.
-        self._outcomes = summary[-4 * _CELLS :].reshape(4, _CELLS)
+        # For each cell of the map: the zeros and the ones that came, and the ones expected.
+        self._came, self._expected_ones = summary[-3 * _CELLS : -_CELLS], summary[-_CELLS:]
 
     def summary(self) -> np.ndarray:
         """What was learned. Summed, summaries average the weights by how certain each mixer is."""
         curvature = self._curvature - _PRIOR_CURVATURE * np.eye(PREDICTORS)
         equations = np.concatenate([curvature, curvature @ self.weights[..., None]], axis=2)
-        return np.concatenate([equations.ravel(), self._outcomes.ravel()])
+        return np.concatenate([equations.ravel(), self._came, self._expected_ones])
 
     def learn(self, events: Events, weights: np.ndarray) -> None:
         """Go through the events once: predict a few, then correct the weights and the map.
 
         Each event is taken out of the counts that predict it. Otherwise a context seen once would
-        seem infallible. The correction is an online Newton step, which needs no learning rate.
+        seem infallible.
         """
         order = np.random.default_rng(0).permutation(len(weights))
         size = min(len(order) // 32 + 1, _EVENTS_AT_ONCE)
         for part in (order[start : start + size] for start in range(0, len(order), size)):
             bits, inputs, gates = self._inputs(events, part, leave_out=True)
-            logits, times = self._mix(inputs, gates), weights[part].astype(np.float32).repeat(8)
+            logits, times = self._mix(inputs, gates), weights[part].astype(np.float64).repeat(8)
             expected = sigmoid(logits)
-            errors = bits - expected
-            bend = times * np.maximum(expected * (1 - expected), errors**2 / 4)
-            slopes = np.stack([np.bincount(gates, times * errors * x, _GATES) for x in inputs], 1)
-            for row, column in zip(*np.triu_indices(PREDICTORS)):
-                added = np.bincount(gates, bend * inputs[row] * inputs[column], _GATES)
-                self._curvature[:, row, column] += added
-                self._curvature[:, column, row] = self._curvature[:, row, column]
-            steps = np.linalg.solve(self._curvature, slopes[..., None])[..., 0]
-            self.weights += steps / np.maximum(abs(steps).max(axis=1, keepdims=True) / _MAX_STEP, 1)
             cells = _cells(events.outcomes[part], logits)
-            for total, share in zip(self._outcomes, (bits, 1 - bits, expected, 1 - expected)):
-                total += np.bincount(cells, times * share, _CELLS)
+            np.add.at(self._came, cells + _CELLS * (bits > 0), times)
+            np.add.at(self._expected_ones, cells, times * expected)
+            errors = bits - expected
+            # Most bits are all but certain, and would not move the weights.
+            telling = np.flatnonzero(times * abs(errors) > _LEAST_ERROR)
+            self._correct(*(values.take(telling) for values in (gates, times, errors, *inputs)))
+
+    def _correct(
+        self, gates: np.ndarray, times: np.ndarray, errors: np.ndarray, *inputs: np.ndarray
+    ) -> None:
+        """An online Newton step for each set of weights, which needs no learning rate."""
+        pull, bend = times * errors, times * np.maximum(abs(errors) - errors**2, errors**2 / 4)
+        slopes = np.stack([np.bincount(gates, pull * x, _GATES) for x in inputs], axis=1)
+        for row, column in combinations_with_replacement(range(PREDICTORS), 2):
+            added = np.bincount(gates, bend * (inputs[row] * inputs[column]), _GATES)
+            self._curvature[:, row, column] += added
+            self._curvature[:, column, row] = self._curvature[:, row, column]
+        steps = np.linalg.solve(self._curvature, slopes[..., None])[..., 0]
+        self.weights += steps / np.maximum(abs(steps).max(axis=1, keepdims=True) / _MAX_STEP, 1)
 
     def costs(self, events: Events) -> np.ndarray:
         """The bits that it takes to code each event."""
-        ones, zeros, expected_ones, expected_zeros = self._outcomes + _PRIOR_OUTCOMES
-        refinement = np.log(ones * expected_zeros / (zeros * expected_ones)).astype(np.float32)
+        zeros, ones = self._came.reshape(2, _CELLS) + _PRIOR_OUTCOMES
+        expected = self._expected_ones + _PRIOR_OUTCOMES
+        refinement = np.log(ones / zeros * (zeros + ones - expected) / expected).astype(np.float32)
         costs = np.empty(len(events.outcomes))
         for start in range(0, len(costs), _EVENTS_AT_ONCE):
             part = slice(start, start + _EVENTS_AT_ONCE)

@@ -45,7 +45,6 @@ MAX_TABLE_BITS = 23
 MAX_BROADCAST_WORDS = 1_000_000
 
 _SHARD_SLOTS = 1 << 16
-_EVENTS_PER_TASK = 1_000_000
 _MEMO_BITS = 21
 
 
@@ -119,7 +118,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _sum_bit_counts(vocabulary: DataFrame, layout: cm.TableLayout, tasks: int) -> np.ndarray:
+def _sum_bit_counts(vocabulary: DataFrame, layout: cm.TableLayout) -> np.ndarray:
     def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for events, weights in _weighted_events(batches):
             for homes in layout.homes(events.hashes):
@@ -139,7 +138,7 @@ def _sum_bit_counts(vocabulary: DataFrame, layout: cm.TableLayout, tasks: int) -
             yield [shard], [cm.shrink_counts(counts).tobytes()]
 
     sent = map_partitions(vocabulary, by_shard, "shard int, keys array<int>, weights array<double>")
-    summed = map_partitions(sent.repartition(tasks, "shard"), add_up, "shard int, counts binary")
+    summed = map_partitions(sent.repartition("shard"), add_up, "shard int, counts binary")
     table = np.zeros((math.ceil(layout.size / _SHARD_SLOTS), _SHARD_SLOTS * 2), np.uint16)
     for shard, counts in summed.collect():
         table[shard] = np.frombuffer(counts, np.uint16)
@@ -172,18 +171,24 @@ def train_language_model(docs: DataFrame, max_table_bits: int = MAX_TABLE_BITS)
     total = F.sum("count").alias("count")
     # A word has at most 256 openings, however frequent it is.
     openings = F.array_sort(F.collect_list(F.struct("opening", "count"))).alias("openings")
-    words = steps.groupBy("word", "opening").agg(total).groupBy("word").agg(total, openings)
+    # Words that differ only in their last few bytes lie together, and share their other events.
+    stem = F.expr("substring(word, 1, greatest((length(word) - 3) DIV 4 * 4, 3))")
+    words = (
+        steps.groupBy("word", "opening")
+        .agg(total)
+        .withColumn("stem", F.hash(stem))
+        .repartition("stem")
+        .groupBy("stem", "word")
+        .agg(total, openings)
+        .drop("stem")
+        .sortWithinPartitions("word")
+    )
     vocabulary, (n_tokens, n_types, n_events) = measured(
         materialize, words, total, F.count("*"), F.sum(F.length("word") + F.size("openings"))
     )
-    n_events = n_events or 1
-    layout = cm.TableLayout(max(12, min((16 * n_events).bit_length(), max_table_bits)))
-    tasks = math.ceil(n_events / _EVENTS_PER_TASK)
-    # Words that differ only in their last few bytes meet in one task, and share their other events.
-    stem = F.expr("substring(word, 1, greatest((length(word) - 3) DIV 4 * 4, 3))")
-    dealt = vocabulary.repartition(tasks, stem).sortWithinPartitions("word")
-    counts = docs.sparkSession.sparkContext.broadcast(_sum_bit_counts(dealt, layout, tasks))
-    summary = _train_mixers(dealt, layout, counts)
+    layout = cm.TableLayout(max(12, min((16 * (n_events or 0)).bit_length(), max_table_bits)))
+    counts = docs.sparkSession.sparkContext.broadcast(_sum_bit_counts(vocabulary, layout))
+    summary = _train_mixers(vocabulary, layout, counts)
     return LanguageModel(vocabulary, n_tokens or 0, n_types, layout, counts, summary)
 
 
