@@ -1,14 +1,16 @@
 """Turn batches of texts into token ids with a ``tokenizers`` vocabulary file.
 
-A byte-level tokenizer never merges across the start of a run of whitespace. Texts are therefore
-cut there, and each distinct cut is encoded only once and then remembered.
+A byte-level tokenizer never merges across the start of a run of whitespace, nor a letter with the
+punctuation after it. Texts are cut there, and each distinct cut is encoded once and remembered.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from careflow.llm.words import SPACE, cut_bytes, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker forgets its cuts when they take about this much memory.
+# When its cuts take this much memory, a worker keeps the first half, where the common ones are.
 _MEMORY_BYTES = 96 * 1024 * 1024
 _BYTES_PER_ENTRY = 140
 _CUTS_PER_CALL = 2_000
@@ -60,7 +62,8 @@ class TextEncoder:
         cuts = cut_bytes(data, edges).dictionary_encode()
         distinct = cuts.dictionary.to_numpy(zero_copy_only=False)
         if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = _footprint(self._known, self._known.values())
         encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         missing = np.flatnonzero(np.equal(encoded, None))
         for at in range(0, len(missing), _CUTS_PER_CALL):
@@ -79,10 +82,14 @@ class TextEncoder:
         id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), cut_bounds)
         encoded = cut_bytes(ids, id_bounds * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
         self._known.update(zip(cuts, encoded))
-        self._known_bytes += cut_bounds[-1] + ids.nbytes + _BYTES_PER_ENTRY * len(cuts)
+        self._known_bytes += _footprint(cuts, encoded)
         return encoded
 
 
+def _footprint(cuts: Collection[bytes], encoded: Collection[bytes]) -> int:
+    return sum(map(len, cuts)) + sum(map(len, encoded)) + _BYTES_PER_ENTRY * len(cuts)
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
@@ -97,13 +104,16 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 
 def _cut_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space or line feed that surely follows no whitespace."""
+    """The texts' bounds, each blank that surely follows none, and each stop after a letter."""
     blanks = np.flatnonzero((data == SPACE) | (data == ord("\n")))
     last, second, third = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, all whitespace beyond ASCII starts with C2, E1, E2 or E3.
     may_follow_blank = (last <= SPACE) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[blanks[~may_follow_blank]] = True
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    letters = data.take(stops - 1, mode="clip") | 0x20
+    is_edge[stops[(letters >= ord("a")) & (letters <= ord("z"))]] = True
     is_edge[bounds] = True
     return np.flatnonzero(is_edge)
 
