@@ -206,9 +206,10 @@ class JaccardJoin:
             found = [np.stack(pairs) for pairs in set_index.probe_lists(entries, similarity)]
             return list(np.hstack([np.empty((4, 0), np.int64), *found]))
 
-        lists = map_text_slices(texts.select("text"), index, "bucket long, entries binary")
+        lists = map_text_slices(texts.select("text"), index, "bucket int, entries binary")
         schema = "low long, high long, seen long, needed long"
-        matches = map_groups(lists, ["bucket"], probe, schema)
+        # Buckets are dealt to tasks in turn; by hash, some tasks would get several times as many.
+        matches = map_groups(lists.repartitionById(tasks, "bucket"), ["bucket"], probe, schema)
         is_enough = (F.sum("seen") >= F.min("needed")).alias("is_enough")
         return matches.groupBy("low", "high").agg(is_enough).where("is_enough").drop("is_enough")
 
