@@ -143,7 +143,7 @@ class Mixer:
         self, layout: TableLayout, counts: np.ndarray, summary: np.ndarray | None = None
     ) -> None:
         """Start afresh, or from the sum of several mixers' summaries."""
-        self._layout, self._slots = layout, counts.view(np.uint32).ravel()
+        self._layout, self._slots = layout, counts.view("<u4").ravel()
         summary = np.zeros(SUMMARY_SIZE) if summary is None else summary.copy()
         equations = summary[: -3 * _CELLS].reshape(_GATES, PREDICTORS, PREDICTORS + 1)
         self._curvature = equations[..., :-1] + _PRIOR_CURVATURE * np.eye(PREDICTORS)
@@ -210,11 +210,13 @@ class Mixer:
     ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """For each bit of some events: its value, each predictor's log-odds, and its gate."""
         outcomes = events.outcomes[part]
-        bits, nodes = _BITS.take(outcomes, 0).ravel().astype(np.float32), _NODES.take(outcomes, 0)
+        bits = _BITS.take(outcomes, 0).ravel().astype(np.float32)
+        nodes = _NODES.take(outcomes, 0).ravel()
         inputs, gates = [], int(events.opens_word)
         for number, homes in enumerate(self._layout.homes(events.hashes[:, part])):
-            counts = self._slots.take(homes[:, None] ^ nodes).ravel().view(np.uint16)
-            zeros, ones = counts[0::2].astype(np.float32), counts[1::2].astype(np.float32)
+            counts = self._slots.take(homes.repeat(8) ^ nodes)
+            halves = counts & _MAX_COUNT, counts >> 16
+            zeros, ones = (half.view(np.int32).astype(np.float32) for half in halves)
             if leave_out:
                 zeros, ones = np.maximum(zeros - 1 + bits, 0), np.maximum(ones - bits, 0)
             inputs.append(np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)))

@@ -1,8 +1,8 @@
 """Train a context-mixing language model on a corpus, and score documents in bits per byte.
 
 The model's contexts reach back one word at most. All that it can learn is therefore in one table,
-which grows with the corpus: every word with its count and the counts of the bytes that open the
-next word. Bit counts are summed from that table, shard by shard. Mixers then learn online, each on
+which grows with the corpus: how often each word is followed by each byte that opens the next
+word. Bit counts are summed from that table, shard by shard. Mixers then learn online, each on
 its share of it, and are merged. Scoring uses the finished model, so that no held-out text teaches
 it anything and no score depends on the order of the rows.
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.llm import context_mixing as cm
-from careflow.llm.arrays import Memo, bounds_of, owners_of, run_starts, scramble
+from careflow.llm.arrays import Memo, bounds_of, run_starts, scramble
 from careflow.llm.runtime import (
     SLICE_BYTES,
     Columns,
@@ -50,9 +50,9 @@ _MEMO_BITS = 21
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has ``word``, ``count`` and ``openings``; the empty word is a text's edge."""
+    """``word_counts`` has each word's hash ``key`` and ``count``; the empty word is the end."""
 
-    vocabulary: DataFrame
+    word_counts: DataFrame
     n_tokens: int
     n_types: int
     layout: cm.TableLayout
@@ -96,14 +96,14 @@ def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _weighted_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[cm.Events, np.ndarray]]:
-    """The events of rows of the vocabulary, with how often the corpus has each."""
+    """The events of some counted steps, with how often the corpus has each."""
     for rows in _gathered(batches):
-        words, (openings, counts) = rows["word"], rows["openings"].flatten().flatten()
+        encoded = rows["word"].dictionary_encode()
+        words, before = encoded.dictionary, encoded.indices.to_numpy()
+        openings, counts = rows["opening"].to_numpy(), rows["count"].to_numpy()
         events, uses, users = cm.spelling_events(words)
-        yield events, np.bincount(uses, rows["count"].to_numpy()[users])
-        before = owners_of(pc.list_value_length(rows["openings"]).to_numpy())
-        events = cm.opening_events(words, word_hashes(words), before, openings.to_numpy())
-        yield events, counts.to_numpy()
+        yield events, np.bincount(uses, np.bincount(before, counts)[users])
+        yield cm.opening_events(words, word_hashes(words), before, openings), counts
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +118,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _sum_bit_counts(vocabulary: DataFrame, layout: cm.TableLayout) -> np.ndarray:
+def _sum_bit_counts(steps: DataFrame, layout: cm.TableLayout) -> np.ndarray:
     def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for events, weights in _weighted_events(batches):
             for homes in layout.homes(events.hashes):
@@ -137,7 +137,7 @@ def _sum_bit_counts(vocabulary: DataFrame, layout: cm.TableLayout) -> np.ndarray
         for shard, counts in shards.items():
             yield [shard], [cm.shrink_counts(counts).tobytes()]
 
-    sent = map_partitions(vocabulary, by_shard, "shard int, keys array<int>, weights array<double>")
+    sent = map_partitions(steps, by_shard, "shard int, keys array<int>, weights array<double>")
     summed = map_partitions(sent.repartition("shard"), add_up, "shard int, counts binary")
     table = np.zeros((math.ceil(layout.size / _SHARD_SLOTS), _SHARD_SLOTS * 2), np.uint16)
     for shard, counts in summed.collect():
@@ -145,7 +145,7 @@ def _sum_bit_counts(vocabulary: DataFrame, layout: cm.TableLayout) -> np.ndarray
     return table.reshape(-1, 2)
 
 
-def _train_mixers(vocabulary: DataFrame, layout: cm.TableLayout, counts: Broadcast) -> np.ndarray:
+def _train_mixers(steps: DataFrame, layout: cm.TableLayout, counts: Broadcast) -> np.ndarray:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         mixer = cm.Mixer(layout, counts.value)
         for events, weights in _weighted_events(batches):
@@ -153,7 +153,7 @@ def _train_mixers(vocabulary: DataFrame, layout: cm.TableLayout, counts: Broadca
         summary = mixer.summary()
         yield np.flatnonzero(summary), summary[summary != 0]
 
-    learned = map_partitions(vocabulary, learn, "position int, value double")
+    learned = map_partitions(steps, learn, "position int, value double")
     sums = learned.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     merged = np.zeros(cm.SUMMARY_SIZE)
     merged[sums["position"].to_numpy()] = sums["value"].to_numpy()
@@ -169,27 +169,17 @@ def train_language_model(docs: DataFrame, max_table_bits: int = MAX_TABLE_BITS)
     counted = "word binary, opening int, count long"
     steps = map_text_slices(docs.select("text"), _count_steps, counted)
     total = F.sum("count").alias("count")
-    # A word has at most 256 openings, however frequent it is.
-    openings = F.array_sort(F.collect_list(F.struct("opening", "count"))).alias("openings")
     # Words that differ only in their last few bytes lie together, and share their other events.
     stem = F.expr("substring(word, 1, greatest((length(word) - 3) DIV 4 * 4, 3))")
-    words = (
-        steps.groupBy("word", "opening")
-        .agg(total)
-        .withColumn("stem", F.hash(stem))
-        .repartition("stem")
-        .groupBy("stem", "word")
-        .agg(total, openings)
-        .drop("stem")
-        .sortWithinPartitions("word")
-    )
-    vocabulary, (n_tokens, n_types, n_events) = measured(
-        materialize, words, total, F.count("*"), F.sum(F.length("word") + F.size("openings"))
-    )
-    layout = cm.TableLayout(max(12, min((16 * (n_events or 0)).bit_length(), max_table_bits)))
-    counts = docs.sparkSession.sparkContext.broadcast(_sum_bit_counts(vocabulary, layout))
-    summary = _train_mixers(vocabulary, layout, counts)
-    return LanguageModel(vocabulary, n_tokens or 0, n_types, layout, counts, summary)
+    summed = steps.groupBy("word", "opening").agg(total)
+    in_order = summed.repartition(stem).sortWithinPartitions(F.hash(stem), "word", "opening")
+    steps, (size,) = measured(materialize, in_order, F.sum(F.length("word") + 1))
+    per_word = steps.groupBy(F.xxhash64("word").alias("key")).agg(total)
+    word_counts, (n_tokens, n_types) = measured(materialize, per_word, total, F.count("*"))
+    layout = cm.TableLayout(max(12, min((16 * (size or 0)).bit_length(), max_table_bits)))
+    bit_counts = docs.sparkSession.sparkContext.broadcast(_sum_bit_counts(steps, layout))
+    summary = _train_mixers(steps, layout, bit_counts)
+    return LanguageModel(word_counts, n_tokens or 0, n_types, layout, bit_counts, summary)
 
 
 @dataclass
@@ -251,7 +241,7 @@ def score_texts(
     ``n_tokens`` seen in training, and ``unigram_log10_probability``. A null or empty text is just
     the end. Other columns are ignored.
     """
-    counts = model.vocabulary.select(F.xxhash64("word").alias("key"), "count")
+    counts = model.word_counts
     head = most_frequent(counts, max_broadcast_words).toArrow().sort_by("key")
     frequent = [np.append(column.to_numpy(), 0) for column in head.columns]
     context, bit_counts = docs.sparkSession.sparkContext, model.bit_counts

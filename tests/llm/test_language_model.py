@@ -83,3 +83,9 @@ def test_without_training_rows_every_bit_has_even_odds(spark):
     assert by_id(scored, "n_known", "unigram_log10_probability") == [(0, 0.0)] * 2
     assert by_id(scored, "bits_per_byte") == pytest.approx([8, 8])
     assert score_texts(documents(spark, []), model).count() == 0
+
+
+def test_remembered_costs_equal_fresh_ones(spark, model):
+    text = prose(Random(6), 2000) * 150
+    scored = score_texts(documents(spark, [text] * 4).coalesce(1), model)
+    assert len(set(by_id(scored, "bits"))) == 1
