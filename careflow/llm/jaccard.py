@@ -234,6 +234,23 @@ class JaccardJoin:
         families = materialize(
             sets.groupBy("family").agg(F.count("*").alias("members"), pivot).where("members > 1")
         )
+        guests = (
+            self._lookup(self._visits(families, candidates), "family")
+            .join_to(sets)
+            .withColumn("is_member", F.col("host") == F.col("family"))
+            .drop("family", "commonness")
+        )
+        wanted = guests.select(F.col("first_id").alias("doc_id")).distinct()
+        shingles = materialize(self._shingle(self._lookup(wanted, "doc_id").join_to(texts), levels))
+        crowded = families.where(F.col("members") > self.tile_sets)
+        distances = self._distances(crowded, guests, shingles)
+        return materialize(guests.join(distances, ["host", "fingerprint"], "left")), shingles
+
+    def _visits(self, families: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Each ``host`` with each ``family`` that it receives: itself and smaller candidates.
+
+        ``families`` lists those of several sets. The others get a null size, which sorts first.
+        """
         sizes = self._lookup(families.select("family", "members"), "family")
         for end in ("low", "high"):
             sized = sizes.join_to(candidates.withColumnRenamed(end, "family"), "left")
@@ -244,23 +261,20 @@ class JaccardJoin:
             F.least("low", "high")["family"].alias("family"),
         )
         hosts = visits.select("host").union(families.select("family")).distinct()
-        visits = self._lookup(visits.union(hosts.select("host", "host")), "family")
-        guests = visits.join_to(sets).withColumn("is_member", F.col("host") == F.col("family"))
-        guests = guests.drop("family", "commonness")
+        return visits.union(hosts.select("host", "host"))
 
-        wanted = guests.select(F.col("first_id").alias("doc_id")).distinct()
-        shingles = materialize(self._shingle(self._lookup(wanted, "doc_id").join_to(texts), levels))
-        crowded = families.where(F.col("members") > self.tile_sets)
-        pivot_ids = crowded.select(F.col("family").alias("host"), F.col("pivot_id").alias("doc_id"))
-        pivots = self._lookup(pivot_ids, "doc_id").join_to(shingles)
+    def _distances(self, families: DataFrame, guests: DataFrame, shingles: DataFrame) -> DataFrame:
+        """The Jaccard distance from the pivots of some families to each of their guests."""
+        named = families.select(F.col("family").alias("host"), F.col("pivot_id").alias("doc_id"))
+        pivots = self._lookup(named, "doc_id").join_to(shingles)
+        # Several texts may share an id. Any of them will do, as long as a host has just one.
         pivots = pivots.groupBy("host").agg(F.min("shingles").alias("pivot"))
-        around = guests.join(pivot_ids, "host", "left_semi").select("host", "fingerprint")
+        around = guests.join(named, "host", "left_semi").select("host", "fingerprint")
         compared = self._lookup(around, "fingerprint").join_to(shingles)
         shared = F.size(F.array_intersect("shingles", "pivot"))
         distance = (1 - shared / (F.size("shingles") + F.size("pivot") - shared)).alias("distance")
-        distances = self._lookup(pivots, "host").join_to(compared)
-        distances = distances.select("host", "fingerprint", distance).distinct()
-        return materialize(guests.join(distances, ["host", "fingerprint"], "left")), shingles
+        paired = self._lookup(pivots, "host").join_to(compared)
+        return paired.select("host", "fingerprint", distance).distinct()
 
     def _shingle(self, texts: DataFrame, levels: Broadcast) -> DataFrame:
         def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -284,12 +298,15 @@ class JaccardJoin:
             F.sum(copies).alias("ring_rows"),
             self._parts().alias("host_parts"),
         )
+        # By the triangle inequality, a guest's distance to a ring's sets lies between the
+        # difference and the sum of their distances to the pivot. Without a pivot all are null.
         reach = 1 - float(self.similarity.threshold)
         gap = F.greatest(distance - F.col("outer"), F.col("inner") - distance)
         furthest = distance + F.col("outer") if counts_links else F.greatest(distance, "outer")
         links_all = F.coalesce(furthest < reach - _ROUNDING, F.lit(False))
         links_none = F.coalesce(gap > reach + _ROUNDING, F.lit(False))
         meetings = self._lookup(rings, "host").join_to(guests).where(~links_none)
+        # Per ring: what its members gain from the decided guests, and the grid for the others.
         outcomes = meetings.groupBy("host", "ring").agg(
             F.min(F.when(links_all, F.col("linked_id"))).alias("tied_to"),
             F.sum(F.when(links_all & ~F.col("is_member"), copies)).alias("visitors"),
