@@ -96,12 +96,12 @@ def consolidate_pages(
 ) -> DataFrame:
     """The matching records of the pages that are read, as ``unnest`` gives them.
 
-    Pages are summarised where they are scanned. Their bodies are shuffled once, which serves both
-    to pick the pages that are read and to drop their copies.
+    Bodies are scanned and shuffled once. That drops their copies and spreads the parsing over all
+    tasks; the summaries and the records are both taken from it.
     """
-    pages = pages.dropna(subset=PAGE_KEY)
+    pages = pages.where(F.isnotnull("feed_id") & F.isnotnull("page_no"))
+    pages = distinct_pages(pages.repartition(fixed_partitions(pages.sparkSession), *PAGE_KEY))
     summaries = summarise_pages(pages, matches).select(*PAGE_KEY, "scanned", "matched", "opening")
-    read = follow_feeds(distinct_pages(summaries), rules).where("is_read AND matched > 0")
-    bodies = pages.repartition(fixed_partitions(pages.sparkSession), *PAGE_KEY)
-    records = unnest(distinct_pages(bodies).join(read.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
+    read = follow_feeds(summaries, rules).where("is_read AND matched > 0")
+    records = unnest(pages.join(read.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
     return records.where(matches(F.col("record")))
