@@ -2,22 +2,21 @@
 
 A text is read as its words, each followed by a space, and then an end byte. Every byte is predicted
 from the last one, two and four bytes of the word so far and from all of it; a word's first byte is
-predicted in the same way from the word before. Each context hashes to counts of the zeros and ones
-that followed it. A mixer adds up their log-odds with one of several sets of weights, gated by how
+predicted in the same way from the word before. Each context has its own counts of the zeros and
+ones after it. A mixer adds up their log-odds with one of several sets of weights, gated by how
 much the longest contexts have seen, and an adaptive probability map refines the sum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from careflow.llm.arrays import bounds_of, owners_of, ranges, scramble, sigmoid
+from careflow.llm.arrays import owners_of, ranges, scramble, sigmoid
 from careflow.llm.words import GOLDEN, SPACE, text_bytes
 
 END = ord("\n")
@@ -34,7 +33,6 @@ _LEVELS = 6
 _GATES = 2 * _LEVELS * _LEVELS
 _MAX_LOGIT = 12
 _CELLS = 256 * (2 * _MAX_LOGIT + 1)
-_MAX_COUNT = np.iinfo(np.uint16).max
 _PSEUDO_COUNT = np.float32(0.2)
 _PRIOR_CURVATURE = 5.0
 _PRIOR_OUTCOMES = 20.0
@@ -46,11 +44,18 @@ SUMMARY_SIZE = _GATES * PREDICTORS * (PREDICTORS + 1) + 3 * _CELLS
 
 
 class Events(NamedTuple):
-    """Bytes to predict, with the hash of each predictor's context for them."""
+    """Bytes to predict, each with the four bytes before it and the hash of its ``whole`` context.
 
-    hashes: np.ndarray
+    ``recent`` has nine bits for a byte: its value plus one, or 0 before the start of the word.
+    """
+
+    recent: np.ndarray
+    whole: np.ndarray
     outcomes: np.ndarray
-    opens_word: bool
+
+    def last(self, order: int) -> np.ndarray:
+        """The key of each event's last ``order`` bytes. No other context has the same one."""
+        return self.recent.view(np.int64) & (1 << 9 * order) - 1 | 1 << 9 * order
 
 
 def _spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,17 +65,13 @@ def _spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds + np.arange(len(bounds))
 
 
-def _contexts(
-    data: np.ndarray, at: np.ndarray, depths: np.ndarray, whole: np.ndarray
-) -> np.ndarray:
-    """The hashes of the contexts that end at some bytes, which lie ``depths`` into their words."""
-    recent, hashes = np.zeros(len(at), np.uint64), []
-    for back in range(max(ORDERS)):
+def _recent(data: np.ndarray, at: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """The last few bytes up to some bytes, which lie ``depths`` into their words."""
+    recent = np.zeros(len(at), np.uint64)
+    for back in reversed(range(max(ORDERS))):
         earlier = (data.take(at - back, mode="clip") + np.uint16(1)) * (depths >= back)
         recent = recent << np.uint64(9) | earlier
-        if back + 1 in ORDERS:
-            hashes.append(scramble(recent))
-    return np.stack([*hashes, whole])
+    return recent
 
 
 def spelling_events(words: pa.Array) -> tuple[Events, np.ndarray, np.ndarray]:
@@ -86,7 +87,7 @@ def spelling_events(words: pa.Array) -> tuple[Events, np.ndarray, np.ndarray]:
     shared = pa.array(prefixes[inner + 1]).dictionary_encode()
     uses, at = shared.indices.to_numpy(), np.empty(len(shared.dictionary), np.int64)
     at[uses] = inner
-    events = Events(_contexts(data, at, depths[at], prefixes[at]), data[at + 1], False)
+    events = Events(_recent(data, at, depths[at]), prefixes[at], data[at + 1])
     return events, uses, owners_of(lengths - 1)
 
 
@@ -96,54 +97,17 @@ def opening_events(
     """The events of the bytes that follow the words ``before``. ``keys`` are the words' hashes."""
     data, bounds = _spaced(words)
     at = bounds[before + 1] - 1
-    hashes = _contexts(data, at, at - bounds[before], keys[before])
-    return Events(hashes, openings.astype(np.uint8), True)
-
-
-@dataclass(frozen=True)
-class TableLayout:
-    """One table of slots, with a region per predictor; the largest has ``2 ** bits`` of them."""
-
-    bits: int
-
-    @property
-    def region_bits(self) -> np.ndarray:
-        """The size of each region, as a power of two."""
-        return np.minimum([17, 19, self.bits - 2, self.bits], self.bits)
-
-    @property
-    def size(self) -> int:
-        """The number of slots."""
-        return int((1 << self.region_bits).sum())
-
-    def homes(self, hashes: np.ndarray) -> np.ndarray:
-        """Each context's slot. Those of its bits are this one XOR a node, within the same 256."""
-        within = hashes >> (64 - self.region_bits[:, None]).astype(np.uint64)
-        return within.view(np.int64) + bounds_of(1 << self.region_bits)[:-1, None]
-
-
-def count_bits(
-    counts: np.ndarray, homes: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
-) -> None:
-    """Add the bits of weighted bytes to counts that are shaped (slots, 2)."""
-    cells = (homes[:, None] ^ _NODES.take(outcomes, 0)) * 2 + _BITS.take(outcomes, 0)
-    np.add.at(counts.reshape(-1), cells.ravel(), weights.repeat(8))
-
-
-def shrink_counts(counts: np.ndarray) -> np.ndarray:
-    """Counts in 16 bits; a slot that does not fit keeps its ratio."""
-    excess = np.maximum(counts.max(axis=1, keepdims=True) / _MAX_COUNT, 1)
-    return np.minimum(np.ceil(counts / excess), _MAX_COUNT).astype(np.uint16)
+    return Events(_recent(data, at, at - bounds[before]), keys[before], openings.astype(np.uint8))
 
 
 class Mixer:
-    """Bit counts with the gated weights and the probability map that turn them into predictions."""
+    """The gated weights and the probability map that turn counts into predictions.
 
-    def __init__(
-        self, layout: TableLayout, counts: np.ndarray, summary: np.ndarray | None = None
-    ) -> None:
+    Events come with ``counts``: each predictor's zeros and ones, shaped (2, events, 8).
+    """
+
+    def __init__(self, summary: np.ndarray | None = None) -> None:
         """Start afresh, or from the sum of several mixers' summaries."""
-        self._layout, self._slots = layout, counts.view("<u4").ravel()
         summary = np.zeros(SUMMARY_SIZE) if summary is None else summary.copy()
         equations = summary[: -3 * _CELLS].reshape(_GATES, PREDICTORS, PREDICTORS + 1)
         self._curvature = equations[..., :-1] + _PRIOR_CURVATURE * np.eye(PREDICTORS)
@@ -158,7 +122,7 @@ class Mixer:
         equations = np.concatenate([curvature, curvature @ self.weights[..., None]], axis=2)
         return np.concatenate([equations.ravel(), self._came, self._expected_ones])
 
-    def learn(self, events: Events, weights: np.ndarray) -> None:
+    def learn(self, events: Events, counts: Sequence[np.ndarray], weights: np.ndarray) -> None:
         """Go through the events once: predict a few, then correct the weights and the map.
 
         Each event is taken out of the counts that predict it. Otherwise a context seen once would
@@ -167,7 +131,7 @@ class Mixer:
         order = np.random.default_rng(0).permutation(len(weights))
         size = min(len(order) // 32 + 1, _EVENTS_AT_ONCE)
         for part in (order[start : start + size] for start in range(0, len(order), size)):
-            bits, inputs, gates = self._inputs(events, part, leave_out=True)
+            bits, inputs, gates = self._inputs(events, counts, part, leave_out=True)
             logits, times = self._mix(inputs, gates), weights[part].astype(np.float64).repeat(8)
             expected = sigmoid(logits)
             cells = _cells(events.outcomes[part], logits)
@@ -191,7 +155,7 @@ class Mixer:
         steps = np.linalg.solve(self._curvature, slopes[..., None])[..., 0]
         self.weights += steps / np.maximum(abs(steps).max(axis=1, keepdims=True) / _MAX_STEP, 1)
 
-    def costs(self, events: Events) -> np.ndarray:
+    def costs(self, events: Events, counts: Sequence[np.ndarray]) -> np.ndarray:
         """The bits that it takes to code each event."""
         zeros, ones = self._came.reshape(2, _CELLS) + _PRIOR_OUTCOMES
         expected = self._expected_ones + _PRIOR_OUTCOMES
@@ -199,24 +163,22 @@ class Mixer:
         costs = np.empty(len(events.outcomes))
         for start in range(0, len(costs), _EVENTS_AT_ONCE):
             part = slice(start, start + _EVENTS_AT_ONCE)
-            bits, inputs, gates = self._inputs(events, part, leave_out=False)
+            bits, inputs, gates = self._inputs(events, counts, part, leave_out=False)
             logits = self._mix(inputs, gates)
             logits += refinement.take(_cells(events.outcomes[part], logits))
             costs[part] = np.log1p(np.exp(logits * (1 - 2 * bits))).reshape(-1, 8).sum(axis=1)
         return costs / np.log(2)
 
     def _inputs(
-        self, events: Events, part: np.ndarray | slice, leave_out: bool
+        self, events: Events, counts: Sequence[np.ndarray], part: np.ndarray | slice, leave_out: bool
     ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """For each bit of some events: its value, each predictor's log-odds, and its gate."""
         outcomes = events.outcomes[part]
         bits = _BITS.take(outcomes, 0).ravel().astype(np.float32)
-        nodes = _NODES.take(outcomes, 0).ravel()
-        inputs, gates = [], int(events.opens_word)
-        for number, homes in enumerate(self._layout.homes(events.hashes[:, part])):
-            counts = self._slots.take(homes.repeat(8) ^ nodes)
-            halves = counts & _MAX_COUNT, counts >> 16
-            zeros, ones = (half.view(np.int32).astype(np.float32) for half in halves)
+        opens_word = events.recent[part] & np.uint64(0x1FF) == SPACE + 1
+        inputs, gates = [], opens_word.repeat(8)
+        for number, seen in enumerate(counts):
+            zeros, ones = (half[part].ravel() for half in seen)
             if leave_out:
                 zeros, ones = np.maximum(zeros - 1 + bits, 0), np.maximum(ones - bits, 0)
             inputs.append(np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)))

@@ -2,9 +2,11 @@
 
 The model's contexts reach back one word at most. All that it can learn is therefore in one table,
 which grows with the corpus: how often each word is followed by each byte that opens the next
-word. Bit counts are summed from that table, shard by shard. Mixers then learn online, each on
-its share of it, and are merged. Scoring uses the finished model, so that no held-out text teaches
-it anything and no score depends on the order of the rows.
+word. The exact counts of all contexts are made from it, and kept in shards. Mixers then learn
+online, each on its share of the shards, and are merged. Scoring uses the finished model, so that no
+held-out text teaches it anything and no score depends on the order of the rows. The distinct events
+of the scored texts go to the shards to be priced; the costs of frequent steps are then broadcast,
+and all others joined.
 
 A unigram model with add-one smoothing is scored alongside, as the yardstick. Its frequent words
 are broadcast and all others joined, so its counts are exact for any size of vocabulary.
@@ -13,21 +15,27 @@ are broadcast and all others joined, so its counts are exact for any size of voc
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.llm import context_mixing as cm
-from careflow.llm.arrays import Memo, bounds_of, run_starts, scramble
+from careflow.llm.arrays import bounds_of, scramble
+from careflow.llm.context_counts import (
+    ContextCounts,
+    Shard,
+    Sharding,
+    row_groups,
+    store_counts,
+    unpack,
+)
 from careflow.llm.runtime import (
     SLICE_BYTES,
     Columns,
@@ -38,14 +46,16 @@ from careflow.llm.runtime import (
     text_slices,
 )
 from careflow.llm.tables import most_frequent
-from careflow.llm.words import split_words, text_bytes, word_hashes
+from careflow.llm.words import cut_bytes, split_words, text_bytes, word_hashes
 from careflow.session import materialize, measured
 
-MAX_TABLE_BITS = 23
+MAX_BUSY_CONTEXTS = 4_096
+SHARD_EVENTS = 1 << 19
 MAX_BROADCAST_WORDS = 1_000_000
 
-_SHARD_SLOTS = 1 << 16
-_MEMO_BITS = 21
+_SAMPLED_EVENTS = 1 << 21
+_PRICED_BYTES = 1 << 21
+_STEPS = pa.schema({"word": pa.large_binary(), "opening": pa.int32(), "count": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -55,8 +65,7 @@ class LanguageModel:
     word_counts: DataFrame
     n_tokens: int
     n_types: int
-    layout: cm.TableLayout
-    bit_counts: Broadcast
+    contexts: ContextCounts
     summary: np.ndarray
 
 
@@ -95,15 +104,42 @@ def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield tokens.words.take(tokens.before), tokens.openings, np.bincount(tokens.steps)
 
 
-def _weighted_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[cm.Events, np.ndarray]]:
-    """The events of some counted steps, with how often the corpus has each."""
-    for rows in _gathered(batches):
+def _distinct_steps(docs: DataFrame) -> DataFrame:
+    """Each ``word`` and ``opening`` of some texts, with its ``count``."""
+    counted = "word binary, opening int, count long"
+    steps = map_text_slices(docs.select("text"), _count_steps, counted)
+    # Words that differ only in their last few bytes lie together, and share their other events.
+    stem = F.expr("substring(word, 1, greatest((length(word) - 3) DIV 4 * 4, 3))")
+    summed = steps.groupBy("word", "opening").agg(F.sum("count").alias("count"))
+    return summed.repartition(stem).sortWithinPartitions(F.hash(stem), "word", "opening")
+
+
+def _step_keys(word_keys: np.ndarray, openings: np.ndarray) -> np.ndarray:
+    return scramble(word_keys + openings.astype(np.uint64)).view(np.int64)
+
+
+class _Block:
+    """Some counted steps, and their events: those within the words, then one for each step."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
         encoded = rows["word"].dictionary_encode()
-        words, before = encoded.dictionary, encoded.indices.to_numpy()
-        openings, counts = rows["opening"].to_numpy(), rows["count"].to_numpy()
-        events, uses, users = cm.spelling_events(words)
-        yield events, np.bincount(uses, np.bincount(before, counts)[users])
-        yield cm.opening_events(words, word_hashes(words), before, openings), counts
+        words, self._before = encoded.dictionary, encoded.indices.to_numpy()
+        openings, self._counts = rows["opening"].to_numpy(), rows["count"].to_numpy()
+        spelling, self._uses, self._users = cm.spelling_events(words)
+        self._opening = cm.opening_events(words, word_hashes(words), self._before, openings)
+        self.events = cm.Events(*map(np.concatenate, zip(spelling, self._opening)))
+
+    def weights(self) -> np.ndarray:
+        """How often the steps have each event."""
+        per_word = np.bincount(self._before, self._counts)
+        return np.append(np.bincount(self._uses, per_word[self._users]), self._counts)
+
+    def priced(self, costs: np.ndarray) -> Columns:
+        """Each step's key, count and cost, given the costs of the events."""
+        n_steps = len(self._before)
+        spelled = np.bincount(self._users, costs[self._uses], n_steps)
+        keys = _step_keys(self._opening.whole, self._opening.outcomes)
+        return keys, self._counts, (spelled[self._before] + costs[-n_steps:]).astype(np.float32)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,116 +154,175 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _sum_bit_counts(steps: DataFrame, layout: cm.TableLayout) -> np.ndarray:
+def _busy_contexts(steps: DataFrame, size: int, max_contexts: int) -> np.ndarray:
+    """The contexts of four bytes that have the most events in a sample of the steps."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in _gathered(batches):
+            yield np.unique(_Block(rows).events.recent, return_counts=True)
+
+    sample = steps.sample(min(1.0, _SAMPLED_EVENTS / max(size, 1)), seed=0)
+    tallied = map_partitions(sample, tally, "recent long, events long").groupBy("recent")
+    ranked = tallied.agg(F.sum("events").alias("events")).orderBy(F.desc("events"), "recent")
+    return np.array([row.recent for row in ranked.take(max_contexts)], np.uint64)
+
+
+def _count_contexts(steps: DataFrame, sharding: Sharding) -> ContextCounts:
     def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for events, weights in _weighted_events(batches):
-            for homes in layout.homes(events.hashes):
-                keys, owners = np.unique(homes << 8 | events.outcomes, return_inverse=True)
-                shards, within = np.divmod(keys, _SHARD_SLOTS << 8)
-                starts = run_starts(shards)
-                per_shard = partial(pa.ListArray.from_arrays, np.append(starts, len(keys)))
-                yield shards[starts], per_shard(within), per_shard(np.bincount(owners, weights))
+        for block in map(_Block, _gathered(batches)):
+            yield sharding.pack(block.events, block.weights())
+
+    return store_counts(map_partitions(steps, by_shard, "shard long, packet binary"), sharding)
+
+
+def _train_mixers(contexts: ContextCounts) -> np.ndarray:
+    sharding, shared = contexts.sharding, contexts.shared
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        shards = defaultdict(lambda: np.zeros((_SHARD_SLOTS, 2)))
-        for batch in batches:
-            for shard, keys, weights in zip(*batch.columns):
-                homes, outcomes = np.divmod(keys.values.to_numpy(), 256)
-                cm.count_bits(shards[shard.as_py()], homes, outcomes, weights.values.to_numpy())
-        for shard, counts in shards.items():
-            yield [shard], [cm.shrink_counts(counts).tobytes()]
-
-    sent = map_partitions(steps, by_shard, "shard int, keys array<int>, weights array<double>")
-    summed = map_partitions(sent.repartition("shard"), add_up, "shard int, counts binary")
-    table = np.zeros((math.ceil(layout.size / _SHARD_SLOTS), _SHARD_SLOTS * 2), np.uint16)
-    for shard, counts in summed.collect():
-        table[shard] = np.frombuffer(counts, np.uint16)
-    return table.reshape(-1, 2)
-
-
-def _train_mixers(steps: DataFrame, layout: cm.TableLayout, counts: Broadcast) -> np.ndarray:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        mixer = cm.Mixer(layout, counts.value)
-        for events, weights in _weighted_events(batches):
-            mixer.learn(events, weights)
+        mixer = cm.Mixer()
+        for rows in row_groups(batches):
+            shard = Shard(sharding, shared.value, sorted(packet for _, packet in rows))
+            mixer.learn(shard.events, shard.counts(shard.events), shard.weights)
         summary = mixer.summary()
         yield np.flatnonzero(summary), summary[summary != 0]
 
-    learned = map_partitions(steps, learn, "position int, value double")
+    shards = contexts.table.repartition("shard").sortWithinPartitions("shard")
+    learned = map_partitions(shards, learn, "position int, value double")
     sums = learned.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     merged = np.zeros(cm.SUMMARY_SIZE)
     merged[sums["position"].to_numpy()] = sums["value"].to_numpy()
     return merged
 
 
-def train_language_model(docs: DataFrame, max_table_bits: int = MAX_TABLE_BITS) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, shard_events: int = SHARD_EVENTS, max_busy_contexts: int = MAX_BUSY_CONTEXTS
+) -> LanguageModel:
     """Learn from every whole ``text``. Null is the empty text, and a repeated row counts again.
 
-    The hashed counts are sized to the vocabulary, up to ``2 ** max_table_bits`` slots for the
-    longest context: 43 MB in all by default. Without rows, every bit is given even odds.
+    Every context is counted exactly, in as many shards of up to about ``shard_events`` as that
+    takes. Without rows, every bit is given even odds.
     """
-    counted = "word binary, opening int, count long"
-    steps = map_text_slices(docs.select("text"), _count_steps, counted)
+    most_events = F.coalesce(F.sum(F.length("word") + 1), F.lit(0))
+    steps, (size,) = measured(materialize, _distinct_steps(docs), most_events)
     total = F.sum("count").alias("count")
-    # Words that differ only in their last few bytes lie together, and share their other events.
-    stem = F.expr("substring(word, 1, greatest((length(word) - 3) DIV 4 * 4, 3))")
-    summed = steps.groupBy("word", "opening").agg(total)
-    in_order = summed.repartition(stem).sortWithinPartitions(F.hash(stem), "word", "opening")
-    steps, (size,) = measured(materialize, in_order, F.sum(F.length("word") + 1))
     per_word = steps.groupBy(F.xxhash64("word").alias("key")).agg(total)
     word_counts, (n_tokens, n_types) = measured(materialize, per_word, total, F.count("*"))
-    layout = cm.TableLayout(max(12, min((16 * (size or 0)).bit_length(), max_table_bits)))
-    bit_counts = docs.sparkSession.sparkContext.broadcast(_sum_bit_counts(steps, layout))
-    summary = _train_mixers(steps, layout, bit_counts)
-    return LanguageModel(word_counts, n_tokens or 0, n_types, layout, bit_counts, summary)
+    sharding = Sharding(size // shard_events + 1, _busy_contexts(steps, size, max_busy_contexts))
+    contexts = _count_contexts(steps, sharding)
+    return LanguageModel(word_counts, n_tokens or 0, n_types, contexts, _train_mixers(contexts))
+
+
+def _price_events(asked: DataFrame, model: LanguageModel, copies: int) -> DataFrame:
+    """Answer each ``packet`` of events that a ``block`` sends to a ``shard`` with their costs."""
+    sharding, shared, summary = model.contexts.sharding, model.contexts.shared, model.summary
+
+    def answers(shard: Shard, rows: list[tuple]) -> Columns:
+        _, blocks, shards, packets = zip(*rows)
+        events, bounds = unpack(packets), bounds_of([len(packet) for packet in packets])
+        costs = cm.Mixer(summary).costs(events, shard.counts(events)).astype("<f4")
+        return blocks, shards, cut_bytes(costs, bounds * costs.nbytes // bounds[-1])
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for group in row_groups(batches):
+            shard = Shard(sharding, shared.value, [])
+            for is_counted, rows in groupby(group, lambda row: row[1] is None):
+                if is_counted:
+                    shard = Shard(sharding, shared.value, (row[-1] for row in rows))
+                else:
+                    yield from (answers(shard, some) for some in _portions(rows))
+
+    counted = model.contexts.table.withColumn("copy", F.explode(F.lit(list(range(copies)))))
+    both = counted.unionByName(asked.withColumn("copy", F.pmod(F.hash("block"), copies)), True)
+    place = (F.col("shard") * copies + F.col("copy")).alias("place")
+    placed = both.select(place, "block", "shard", "packet").repartition("place")
+    counts_first = placed.sortWithinPartitions("place", F.asc_nulls_first("block"))
+    return map_partitions(counts_first, price, "block long, shard long, packet binary")
+
+
+def _portions(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Rows that end in a packet, about ``_PRICED_BYTES`` at a time."""
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += len(row[-1])
+        if size >= _PRICED_BYTES:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
 
 
-@dataclass
-class _Scorer:
-    """Scores texts in a worker, which remembers the costs of words and steps from task to task."""
+def _price_steps(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``key``, ``count`` and ``cost`` in bits of each distinct step of some texts."""
+    sharding = model.contexts.sharding
 
-    layout: cm.TableLayout
-    summary: np.ndarray
-    frequent_keys: np.ndarray
-    frequent_counts: np.ndarray
-
-    @cached_property
-    def _memos(self) -> list[Memo]:
-        return [Memo(_MEMO_BITS) for _ in range(2)]
-
-    def score(self, texts: pa.Array, bit_counts: np.ndarray) -> Columns:
-        tokens = _Tokens.of(texts)
-        keys = word_hashes(tokens.words)
-        costs = self._step_costs(cm.Mixer(self.layout, bit_counts, self.summary), tokens, keys)
-        n_bytes = tokens.totals(pc.binary_length(tokens.words).to_numpy()[tokens.before] + 1)
-        seen = self._counts(keys.view(np.int64))
-        unseen = np.flatnonzero((seen == 0)[tokens.before][tokens.steps])
-        bounds = np.append(tokens.starts, len(tokens.steps))
-        others = keys[tokens.before[tokens.steps[unseen]]].view(np.int64)
-        listed = pa.ListArray.from_arrays(np.searchsorted(unseen, bounds), others)
-        logarithms = tokens.totals(np.log10(seen + 1.0)[tokens.before])
-        return np.diff(bounds), n_bytes, tokens.totals(costs), logarithms, listed
-
-    def _step_costs(self, mixer: cm.Mixer, tokens: _Tokens, keys: np.ndarray) -> np.ndarray:
-        words, before, openings, _, _ = tokens
-
-        def spell(new: np.ndarray) -> np.ndarray:
-            events, uses, users = cm.spelling_events(words.take(new))
-            return np.bincount(users, mixer.costs(events)[uses], len(new))
-
-        def follow(new: np.ndarray) -> np.ndarray:
-            return mixer.costs(cm.opening_events(words, keys, before[new], openings[new]))
-
-        spelled, followed = self._memos
-        steps = scramble(keys[before] + openings.view(np.uint64))
-        return spelled.get(keys, spell)[before] + followed.get(steps, follow)
-
-    def _counts(self, keys: np.ndarray) -> np.ndarray:
-        """The training count of each frequent word, and 0 for any other."""
-        order, counts = np.argsort(keys), np.empty(len(keys), np.int64)
-        places = np.searchsorted(self.frequent_keys[:-1], keys[order])
-        counts[order] = self.frequent_counts[places] * (self.frequent_keys[places] == keys[order])
-        return counts
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in _gathered(batches):
+            yield ([rows.cast(_STEPS).serialize().to_pybytes()],)
+
+    def load(packet: bytes) -> _Block:
+        return _Block(pa.ipc.read_record_batch(pa.py_buffer(packet), _STEPS))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for ((number, packet),) in row_groups(batches):
+            shards, packets = sharding.pack(load(packet).events)
+            yield [number] * len(shards), shards, packets
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in row_groups(batches):
+            packet, *answers = (row[-1] for row in rows)
+            block = load(packet)
+            order, _ = sharding.deal(block.events)
+            costs = np.empty(len(order))
+            costs[order] = np.frombuffer(b"".join(answers), "<f4")
+            yield block.priced(costs)
+
+    stored = map_partitions(_distinct_steps(docs), store, "packet binary")
+    numbered = stored.select(F.monotonically_increasing_id().alias("block"), "packet")
+    blocks, (n_blocks,) = measured(materialize, numbered, F.count("*"))
+    asked = map_partitions(blocks, ask, "block long, shard long, packet binary")
+    # A small model's shards are copied, so that many tasks can share a large corpus.
+    answered = _price_events(asked, model, max(1, n_blocks // sharding.n_shards))
+    both = answered.unionByName(blocks, True).repartition("block")
+    steps_first = both.sortWithinPartitions("block", F.asc_nulls_first("shard"))
+    return materialize(map_partitions(steps_first, add_up, "key long, count long, cost float"))
+
+
+class _Head(NamedTuple):
+    """The most frequent keys of a table in order, each with a value, and then one spare entry."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, value: str, max_rows: int) -> _Head:
+        head = most_frequent(table, max_rows).select("key", value).toArrow().sort_by("key")
+        return cls(*(np.append(column.to_numpy(), 0) for column in head.columns))
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each frequent key, and 0 for any other."""
+        order, values = np.argsort(keys), np.empty(len(keys))
+        places = np.searchsorted(self.keys[:-1], keys[order])
+        values[order] = self.values[places] * (self.keys[places] == keys[order])
+        return values
+
+
+def _score_frequent(texts: pa.Array, word_counts: _Head, step_costs: _Head) -> Columns:
+    """Each text's sizes, its sums over frequent steps and words, and the keys of all others."""
+    tokens = _Tokens.of(texts)
+    keys = word_hashes(tokens.words)
+    words, steps = keys.view(np.int64), _step_keys(keys[tokens.before], tokens.openings)
+    seen, costs = word_counts.look_up(words)[tokens.before], step_costs.look_up(steps)
+    bounds = np.append(tokens.starts, len(tokens.steps))
+
+    def listed(per_step: np.ndarray, is_listed: np.ndarray) -> pa.Array:
+        at = np.flatnonzero(is_listed[tokens.steps])
+        return pa.ListArray.from_arrays(np.searchsorted(at, bounds), per_step[tokens.steps[at]])
+
+    n_bytes = tokens.totals(pc.binary_length(tokens.words).to_numpy()[tokens.before] + 1)
+    sums = tokens.totals(costs), tokens.totals(np.log10(seen + 1))
+    others = listed(steps, costs == 0), listed(words[tokens.before], seen == 0)
+    return np.diff(bounds), n_bytes, *sums, *others
 
 
 def score_texts(
@@ -239,17 +334,17 @@ def score_texts(
     counts the words, a space after each and the end. The mixing model gives ``bits``,
     ``bits_per_byte`` and ``log10_probability``. The unigram model gives ``n_known``, the part of
     ``n_tokens`` seen in training, and ``unigram_log10_probability``. A null or empty text is just
-    the end. Other columns are ignored.
+    the end. Other columns are ignored. ``docs`` is read twice, and must give the same rows.
     """
     counts = model.word_counts
-    head = most_frequent(counts, max_broadcast_words).toArrow().sort_by("key")
-    frequent = [np.append(column.to_numpy(), 0) for column in head.columns]
-    context, bit_counts = docs.sparkSession.sparkContext, model.bit_counts
-    scorer = context.broadcast(_Scorer(model.layout, model.summary, *frequent))
+    costs, context = _price_steps(docs, model), docs.sparkSession.sparkContext
+    frequent_words = context.broadcast(_Head.of(counts, "count", max_broadcast_words))
+    frequent_steps = context.broadcast(_Head.of(costs, "cost", 2 * max_broadcast_words))
     scored = annotate(
         docs.select("doc_id", "text"),
-        lambda texts: scorer.value.score(texts, bit_counts.value),
-        "n_tokens long, n_bytes long, bits double, frequent_sum double, others array<long>",
+        lambda texts: _score_frequent(texts, frequent_words.value, frequent_steps.value),
+        "n_tokens long, n_bytes long, frequent_bits double, frequent_sum double,"
+        " other_steps array<long>, others array<long>",
         text_or_empty(),
     )
     scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
@@ -259,12 +354,19 @@ def score_texts(
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
     )
-    n_tokens, bits = F.col("n_tokens"), F.col("bits")
+    rare_steps = (
+        scored.select("row", F.explode("other_steps").alias("key"))
+        .join(costs, "key")
+        .groupBy("row")
+        .agg(F.sum("cost").alias("rare_bits"))
+    )
+    n_tokens, bits = F.col("n_tokens"), F.expr("frequent_bits + rare_bits")
     denominators = n_tokens * math.log10(model.n_tokens + model.n_types + 1)
     return (
         scored.withColumn("others", F.size("others"))
         .join(rare, "row", "left")
-        .fillna(0, ["n_rare", "rare_sum"])
+        .join(rare_steps, "row", "left")
+        .fillna(0, ["n_rare", "rare_sum", "rare_bits"])
         .select(
             "doc_id",
             n_tokens,
@@ -272,7 +374,7 @@ def score_texts(
             (F.expr("frequent_sum + rare_sum") - denominators).alias("unigram_log10_probability"),
             (-bits * math.log10(2)).alias("log10_probability"),
             "n_bytes",
-            bits,
+            bits.alias("bits"),
             (bits / F.col("n_bytes")).alias("bits_per_byte"),
         )
     )

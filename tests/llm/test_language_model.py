@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from careflow.llm import context_mixing as cm
+from careflow.llm.context_counts import Shard
 from careflow.llm.language_model import score_texts, train_language_model
 from careflow.llm.words import word_hashes
 from tests.compare import assert_rows
@@ -23,6 +24,48 @@ def model(spark):
     return train_language_model(documents(spark, TRAINING, "word", "count"))
 
 
+def counts_of(model, events):
+    contexts = model.contexts
+    packets = [row.packet for row in contexts.table.collect()]
+    return Shard(contexts.sharding, contexts.shared.value, packets).counts(events)
+
+
+def plain_bits(text):
+    """Each bit of a text, with its four contexts and the bits of its byte before it."""
+    context = b" "
+    for byte in "".join(f"{word} " for word in words_of(text)).encode() + bytes([cm.END]):
+        keys = [*((order, context[-order:]) for order in cm.ORDERS), ("whole", context)]
+        for place, bit in enumerate(f"{byte:08b}"):
+            yield [(key, f"{byte:08b}"[:place]) for key in keys], int(bit)
+        context = (b"" if context.endswith(b" ") else context) + bytes([byte])
+
+
+@pytest.mark.parametrize("shard_events, n_broadcast", [(500, 0), (500, 20), (10**6, 10**4)])
+def test_scores_come_from_exact_counts_wherever_they_are_kept(spark, shard_events, n_broadcast):
+    rng = Random(7)
+    texts = [f"{prose(rng, 40)} {rng.getrandbits(64):x}" for _ in range(50)] + ODD_TEXTS[:7]
+    seen = Counter(
+        (key, bit) for text in texts[::2] for keys, bit in plain_bits(text) for key in keys
+    )
+    model = train_language_model(documents(spark, texts[::2]), shard_events, n_broadcast)
+    wanted = []
+    for text in texts:
+        contexts, bits = zip(*plain_bits(text))
+        counts = [[[seen[key, bit] for key in keys] for bit in (0, 1)] for keys in zip(*contexts)]
+        last_bytes = np.array([last[0] + 1 for ((_, last), _), *_ in contexts[::8]], np.uint64)
+        events = cm.Events(last_bytes, None, np.packbits(bits))
+        counts = np.array(counts, np.float32).reshape(cm.PREDICTORS, 2, -1, 8)
+        wanted.append(cm.Mixer(model.summary).costs(events, counts).sum())
+    scored = score_texts(documents(spark, texts), model, n_broadcast)
+    assert by_id(scored, "bits") == pytest.approx(wanted, rel=1e-5)
+
+
+def test_an_unseen_context_has_no_counts(model):
+    words = pa.array([f"unseen{number}".encode() for number in range(5000)])
+    events = cm.opening_events(words, word_hashes(words), np.arange(5000), np.full(5000, ord("k")))
+    assert not counts_of(model, events)[-1].any()
+
+
 @pytest.mark.parametrize("max_broadcast_words", [0, 40, 10**6])
 def test_unigram_scores_are_exact_whatever_is_broadcast(spark, model, max_broadcast_words):
     counts = Counter(token for text in TRAINING for token in [*words_of(text), None])
@@ -39,11 +82,12 @@ def test_unigram_scores_are_exact_whatever_is_broadcast(spark, model, max_broadc
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
-    mixer = cm.Mixer(model.layout, model.bit_counts.value, model.summary)
+    mixer = cm.Mixer(model.summary)
     for word in (b"", b"ka", b"unheard-of"):
         words = pa.array([word])
         events = cm.opening_events(words, word_hashes(words), np.zeros(256, int), np.arange(256))
-        assert (0.5 ** mixer.costs(events)).sum() == pytest.approx(1, 1e-4)
+        costs = mixer.costs(events, counts_of(model, events))
+        assert (0.5**costs).sum() == pytest.approx(1, 1e-4)
 
 
 def test_held_out_prose_costs_few_bits_and_noise_many(spark, model):
@@ -61,7 +105,7 @@ def test_online_learning_beats_equal_weights_on_held_out_words(model):
     events, uses, users = cm.spelling_events(pa.array(list(counts)))
     weights = np.bincount(uses, np.array(list(counts.values()))[users])
     learned, untaught = (
-        cm.Mixer(model.layout, model.bit_counts.value, summary).costs(events) @ weights
+        cm.Mixer(summary).costs(events, counts_of(model, events)) @ weights
         for summary in (model.summary, None)
     )
     assert learned < 0.98 * untaught
