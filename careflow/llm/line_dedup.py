@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from careflow.llm.runtime import spare_name
 from careflow.operators.joins import BROADCAST_BYTES, lookup_join
 
-MAX_RATIO = 0.05
+MAX_RATIO = 0.01
 MIN_PAGES = 5
 
 
@@ -42,6 +42,7 @@ def boilerplate_lines(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     broadcast_bytes: int = BROADCAST_BYTES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """One row per boilerplate line: the hashes ``site`` and ``line``, ``pages``, ``site_pages``."""
     if not 0 < max_ratio <= 1:
@@ -49,10 +50,12 @@ def boilerplate_lines(
     site = F.xxhash64(host).alias("site")
     totals = pages.groupBy(site).agg(F.count("*").alias("site_pages"))
     distinct = F.array_except(F.transform(_lines(), _line_key), F.array(_line_key(F.lit(""))))
+    n_pages = F.count("*") if count_copies else F.count_distinct("page")
     repeated = (
-        pages.select(site, F.explode(distinct).alias("line"))
+        pages.select(site, F.xxhash64("text").alias("page"), "text")
+        .select("site", "page", F.explode(distinct).alias("line"))
         .groupBy("site", "line")
-        .agg(F.count("*").alias("pages"))
+        .agg(n_pages.alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
     shares = lookup_join(repeated, totals, ["site"], "inner", broadcast_bytes)
@@ -65,18 +68,20 @@ def drop_boilerplate(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     broadcast_bytes: int = BROADCAST_BYTES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Remove from ``text`` the lines found on more than ``max_ratio`` of their host's pages.
 
     A line must also be on ``min_pages`` pages, or a small site would lose everything. Lines are
-    compared without surrounding blanks and count once per page; blank lines always stay.
+    compared without surrounding blanks and count once per page; blank lines always stay. Without
+    ``count_copies`` a line counts once for all pages of the same text, so copies keep their own.
 
     Every row comes back, with ``n_lines`` and ``n_dropped`` added or replaced. Rows without a host
     form one site. A repeated row is one more page. A null text is a page without lines and stays
     null, and a page of nothing but boilerplate becomes empty.
     """
     site, listed, lines, keys, kept = (spare_name() for _ in range(5))
-    found = boilerplate_lines(pages, host, max_ratio, min_pages, broadcast_bytes)
+    found = boilerplate_lines(pages, host, max_ratio, min_pages, broadcast_bytes, count_copies)
     in_order = F.sort_array(F.collect_list("line")).alias(listed)
     per_site = found.groupBy(F.col("site").alias(site)).agg(in_order)
     sited = pages.withColumn(site, F.xxhash64(host))

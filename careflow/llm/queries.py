@@ -124,7 +124,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that its source repeats on many of its pages."""
-    cleaned = drop_boilerplate(tables.read(spark, data_dir, "documents"), host="source")
+    docs = tables.read(spark, data_dir, "documents")
+    cleaned = drop_boilerplate(docs, host="source", count_copies=False)
     return cleaned.select("doc_id", "source", "n_lines", "n_dropped", "text")
 
 

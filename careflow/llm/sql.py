@@ -56,17 +56,17 @@ FROM fitted
 
 TEXTS_WITHOUT_BOILERPLATE = """
 WITH split AS (
-    SELECT doc_id, source, string_split(text, chr(10)) AS parts,
+    SELECT doc_id, source, md5(text) AS page, string_split(text, chr(10)) AS parts,
            count(*) OVER (PARTITION BY source) AS site_pages
     FROM documents
 ), lines AS (
-    SELECT doc_id, source, site_pages, unnest(parts) AS line,
+    SELECT doc_id, source, page, site_pages, unnest(parts) AS line,
            generate_subscripts(parts, 1) AS position
     FROM split
 ), judged AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare,
-           count(DISTINCT doc_id) OVER (PARTITION BY source, bare) AS pages,
-           bare <> '' AND pages >= 5 AND pages / site_pages > 0.05 AS goes
+           count(DISTINCT page) OVER (PARTITION BY source, bare) AS pages,
+           bare <> '' AND pages >= 5 AND pages / site_pages > 0.01 AS goes
     FROM lines
 )
 SELECT d.doc_id, d.source, count(line) AS n_lines, count(*) FILTER (goes) AS n_dropped,

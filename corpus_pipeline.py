@@ -44,7 +44,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines. Every document stays."""
-    return _edit(docs, lambda rows: drop_boilerplate(rows, host="row.source"))
+    return _edit(docs, lambda rows: drop_boilerplate(rows, host="row.source", count_copies=False))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

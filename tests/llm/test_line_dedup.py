@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from careflow.llm.line_dedup import drop_boilerplate
+from careflow.llm.queries import texts_without_boilerplate
 from careflow.llm.url_filter import url_host
 from tests.compare import assert_rows
 
@@ -48,5 +50,18 @@ def test_long_pages_that_are_half_boilerplate(spark):
     assert_rows(drop_boilerplate(pages).select("text"), [("\n".join(lines),) for lines in own])
 
 
+def test_a_footer_on_one_page_in_fifty_goes_and_copies_keep_their_text(spark, tmp_path):
+    own = [f"page {number}" for number in range(460)] + ["a story\nthat was copied"] * 40
+    footer = "\nAll rights reserved."
+    rows = [(n, "a", text + footer * (n % 50 == 0)) for n, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for cleaned in (
+        texts_without_boilerplate(spark, str(tmp_path)),
+        corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)),
+    ):
+        assert_rows(cleaned.select("doc_id", "text"), list(enumerate(own)))
+
+
 def test_no_rows(spark):
     assert drop_boilerplate(spark.createDataFrame([], SCHEMA)).collect() == []
