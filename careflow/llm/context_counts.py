@@ -1,9 +1,10 @@
 """Exact counts of the bytes after every context, in a Spark table that grows with the corpus.
 
 Events are dealt to shards by their last four bytes, so a shard has all that is known of its events'
-two long contexts. The two short contexts, whose number the alphabet bounds, are broadcast. So are
-the busiest contexts of four bytes, whose events are dealt by their whole word instead. Which
-contexts those are decides where a count is kept, never what it is.
+three long contexts. The two short contexts, whose number the alphabet bounds, are broadcast. So are
+the busiest contexts of four bytes, whose events are dealt by their whole word instead, and the
+busiest of those whole words, whose events are dealt by the word before too. Which contexts those
+are decides where a count is kept, never what it is.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 from careflow.llm import context_mixing as cm
 from careflow.llm.arrays import bounds_of, run_starts, scramble
 from careflow.llm.runtime import Columns, map_partitions
-from careflow.session import materialize
+from careflow.session import checkpoint
 
 _BATCHES_AT_ONCE = 8
+# Busy whole contexts are numbered from here, above the keys of all shorter ones.
+_FIRST_WHOLE_KEY = 2 << 9 * max(cm.ORDERS)
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,18 +67,25 @@ class ByteCounts:
 
 
 class Sharding(NamedTuple):
-    """The number of shards, and the ``busy`` contexts of four bytes that are spread over them."""
+    """The number of shards, and the busy contexts, of four bytes and whole, spread over them."""
 
     n_shards: int
     busy: np.ndarray
+    busy_wholes: np.ndarray
 
     def is_busy(self, events: cm.Events) -> np.ndarray:
         """Whether each event's last four bytes are a busy context."""
         return pc.is_in(events.recent, pa.array(self.busy)).to_numpy(zero_copy_only=False)
 
+    def whole_keys(self, events: cm.Events) -> np.ndarray:
+        """The broadcast key of each event's whole context, or 0 if a single shard counts it."""
+        places = pc.index_in(events.whole, pa.array(self.busy_wholes)).cast(pa.int64())
+        return pc.add(places, _FIRST_WHOLE_KEY).fill_null(0).to_numpy() * self.is_busy(events)
+
     def deal(self, events: cm.Events) -> tuple[np.ndarray, np.ndarray]:
         """The order that sorts the events by shard, and their shards in that order."""
-        keys = scramble(np.where(self.is_busy(events), events.whole, events.recent))
+        keys = np.where(self.is_busy(events), events.whole, events.recent)
+        keys = scramble(np.where(self.whole_keys(events) > 0, events.pair, keys))
         shards = (keys >> np.uint64(32)) % np.uint64(self.n_shards)
         order = np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
         return order, shards[order]
@@ -83,7 +93,8 @@ class Sharding(NamedTuple):
     def pack(self, events: cm.Events, *weights: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
         """The shards that some events go to, and a packet for each, with any weights."""
         order, shards = self.deal(events)
-        fields = [events.recent << np.uint64(8) | events.outcomes, events.whole, *weights]
+        tails = events.recent << np.uint64(8) | events.outcomes
+        fields = [tails, events.whole, events.pair, *weights]
         records = np.stack([field[order].astype("<u8") for field in fields], axis=1)
         starts = run_starts(shards)
         # Like bytes of all records lie together, which compresses well.
@@ -93,18 +104,19 @@ class Sharding(NamedTuple):
 
 def _unpack(packets: Iterable[bytes], n_fields: int) -> tuple[cm.Events, list[np.ndarray]]:
     parts = [np.frombuffer(part, np.uint8).reshape(8 * n_fields, -1).T for part in (b"", *packets)]
-    tails, whole, *others = np.ascontiguousarray(np.concatenate(parts)).view("<u8").T.copy()
-    return cm.Events(tails >> np.uint64(8), whole, tails.astype(np.uint8)), others
+    records = np.ascontiguousarray(np.concatenate(parts)).view("<u8")
+    tails, whole, pair, *others = records.T.copy()
+    return cm.Events(tails >> np.uint64(8), whole, pair, tails.astype(np.uint8)), others
 
 
 def unpack(packets: Iterable[bytes]) -> cm.Events:
     """The events of packets without weights, end to end."""
-    return _unpack(packets, 2)[0]
+    return _unpack(packets, 3)[0]
 
 
 def unpack_counted(packets: Iterable[bytes]) -> tuple[cm.Events, np.ndarray]:
     """The events of packets with weights, end to end, and those weights."""
-    events, (weights,) = _unpack(packets, 3)
+    events, (weights,) = _unpack(packets, 4)
     return events, weights.astype(np.float64)
 
 
@@ -120,15 +132,19 @@ class Shard:
     def __init__(self, sharding: Sharding, shared: ByteCounts, packets: Iterable[bytes]) -> None:
         self.events, self.weights = events, weights = unpack_counted(packets)
         own = ~sharding.is_busy(events)
-        self._shared = shared
+        self._sharding, self._shared = sharding, shared
         self._recent = ByteCounts(events.recent[own], events.outcomes[own], weights[own])
-        self._whole = ByteCounts(events.whole, events.outcomes, weights)
+        own = sharding.whole_keys(events) == 0
+        self._whole = ByteCounts(events.whole[own], events.outcomes[own], weights[own])
+        self._pair = ByteCounts(events.pair, events.outcomes, weights)
 
     def counts(self, events: cm.Events) -> list[np.ndarray]:
         """Each predictor's zeros and ones for the bits of some events."""
         counts = [self._shared.of_bits(events.last(order), events.outcomes) for order in cm.ORDERS]
         counts[-1] += self._recent.of_bits(events.recent, events.outcomes)
-        return [*counts, self._whole.of_bits(events.whole, events.outcomes)]
+        whole = self._shared.of_bits(self._sharding.whole_keys(events), events.outcomes)
+        whole += self._whole.of_bits(events.whole, events.outcomes)
+        return [*counts, whole, self._pair.of_bits(events.pair, events.outcomes)]
 
 
 @dataclass(frozen=True)
@@ -146,12 +162,14 @@ def store_counts(packets: DataFrame, sharding: Sharding) -> ContextCounts:
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         while some := list(islice(batches, _BATCHES_AT_ONCE)):
             events, weights = unpack_counted(pa.Table.from_batches(some)["packet"].to_pylist())
-            for order in cm.ORDERS:
-                part = sharding.is_busy(events) if order == max(cm.ORDERS) else slice(None)
-                keys, owners = _distinct((events.last(order) << 8 | events.outcomes)[part])
+            *short, recent = map(events.last, cm.ORDERS)
+            for context in (*short, recent * sharding.is_busy(events), sharding.whole_keys(events)):
+                part = context > 0
+                keys, owners = _distinct((context << 8 | events.outcomes)[part])
                 yield keys, np.bincount(owners, weights[part])
 
-    table = materialize(packets)
+    # A checkpoint is read row by row. Parquet would load thousands of large packets at once.
+    table = checkpoint(packets)
     summed = map_partitions(table, common, "key long, weight double").groupBy("key")
     keys, weights = (column.to_numpy() for column in summed.agg(F.sum("weight")).toArrow().columns)
     shared = ByteCounts(keys >> 8, keys & 0xFF, weights)

@@ -1,10 +1,11 @@
 """Predict text bit by bit, by logistic mixing of hashed contexts.
 
 A text is read as its words, each followed by a space, and then an end byte. Every byte is predicted
-from the last one, two and four bytes of the word so far and from all of it; a word's first byte is
-predicted in the same way from the word before. Each context has its own counts of the zeros and
-ones after it. A mixer adds up their log-odds with one of several sets of weights, gated by how
-much the longest contexts have seen, and an adaptive probability map refines the sum.
+from the last one, two and four bytes of the word so far, from all of it, and from all of it together
+with the word before; a word's first byte is predicted in the same way from the word before alone.
+Each context has its own counts of the zeros and ones after it. A mixer adds up their log-odds with
+one of several sets of weights, gated by how much the longest contexts have seen, and an adaptive
+probability map refines the sum.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from careflow.llm.words import GOLDEN, SPACE, text_bytes
 
 END = ord("\n")
 ORDERS = (1, 2, 4)
-PREDICTORS = len(ORDERS) + 1
+PREDICTORS = len(ORDERS) + 2
 
 # For each byte, its bits from the top, and the bits before each of them behind a leading 1.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
@@ -30,14 +31,14 @@ _NODES = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
 # A context's confidence is the number of these bounds that its count reaches.
 _CONFIDENCE = np.searchsorted([1, 3, 8, 32, 256], np.arange(257), "right")
 _LEVELS = 6
-_GATES = 2 * _LEVELS * _LEVELS
+_GATING_PREDICTORS = 3
+_GATES = 2 * _LEVELS**_GATING_PREDICTORS
 _MAX_LOGIT = 12
 _CELLS = 256 * (2 * _MAX_LOGIT + 1)
 _PSEUDO_COUNT = np.float32(0.2)
 _PRIOR_CURVATURE = 5.0
 _PRIOR_OUTCOMES = 20.0
 _MAX_STEP = 0.2
-_LEAST_ERROR = 0.02
 _EVENTS_AT_ONCE = 4_096
 
 SUMMARY_SIZE = _GATES * PREDICTORS * (PREDICTORS + 1) + 3 * _CELLS
@@ -47,10 +48,12 @@ class Events(NamedTuple):
     """Bytes to predict, each with the four bytes before it and the hash of its ``whole`` context.
 
     ``recent`` has nine bits for a byte: its value plus one, or 0 before the start of the word.
+    ``pair`` is the hash of the word before together with the word so far.
     """
 
     recent: np.ndarray
     whole: np.ndarray
+    pair: np.ndarray
     outcomes: np.ndarray
 
     def last(self, order: int) -> np.ndarray:
@@ -74,20 +77,29 @@ def _recent(data: np.ndarray, at: np.ndarray, depths: np.ndarray) -> np.ndarray:
     return recent
 
 
-def spelling_events(words: pa.Array) -> tuple[Events, np.ndarray, np.ndarray]:
-    """The distinct events after each word's first byte; then each use's event, and its word."""
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The hashes of ordered pairs of hashes."""
+    return scramble(scramble(first + GOLDEN) + second)
+
+
+def spelling_events(words: pa.Array, previous: np.ndarray) -> tuple[Events, np.ndarray, np.ndarray]:
+    """The distinct events after each word's first byte; then each use's event, and its word.
+
+    ``previous`` has the hash of the word before each one.
+    """
     data, bounds = _spaced(words)
     lengths = np.diff(bounds)
     depths = ranges(0, lengths)
     terms = scramble((depths << 8 | data).view(np.uint64) + GOLDEN)
     running = np.cumsum(terms)
     prefixes = running - np.repeat(running[bounds[:-1]] - terms[bounds[:-1]], lengths)
-    # Words that begin alike share the events of that beginning.
+    # Words that begin alike after the same word share the events of that beginning.
+    pairs = pair_keys(previous.repeat(lengths), prefixes)
     inner = ranges(bounds[:-1], lengths - 1)
-    shared = pa.array(prefixes[inner + 1]).dictionary_encode()
+    shared = pa.array(pairs[inner + 1]).dictionary_encode()
     uses, at = shared.indices.to_numpy(), np.empty(len(shared.dictionary), np.int64)
     at[uses] = inner
-    events = Events(_recent(data, at, depths[at]), prefixes[at], data[at + 1])
+    events = Events(_recent(data, at, depths[at]), prefixes[at], pairs[at], data[at + 1])
     return events, uses, owners_of(lengths - 1)
 
 
@@ -97,7 +109,8 @@ def opening_events(
     """The events of the bytes that follow the words ``before``. ``keys`` are the words' hashes."""
     data, bounds = _spaced(words)
     at = bounds[before + 1] - 1
-    return Events(_recent(data, at, at - bounds[before]), keys[before], openings.astype(np.uint8))
+    recent = _recent(data, at, at - bounds[before])
+    return Events(recent, keys[before], keys[before], openings.astype(np.uint8))
 
 
 class Mixer:
@@ -137,10 +150,7 @@ class Mixer:
             cells = _cells(events.outcomes[part], logits)
             np.add.at(self._came, cells + _CELLS * (bits > 0), times)
             np.add.at(self._expected_ones, cells, times * expected)
-            errors = bits - expected
-            # Most bits are all but certain, and would not move the weights.
-            telling = np.flatnonzero(times * abs(errors) > _LEAST_ERROR)
-            self._correct(*(values.take(telling) for values in (gates, times, errors, *inputs)))
+            self._correct(gates, times, bits - expected, *inputs)
 
     def _correct(
         self, gates: np.ndarray, times: np.ndarray, errors: np.ndarray, *inputs: np.ndarray
@@ -162,7 +172,7 @@ class Mixer:
         refinement = np.log(ones / zeros * (zeros + ones - expected) / expected).astype(np.float32)
         costs = np.empty(len(events.outcomes))
         for start in range(0, len(costs), _EVENTS_AT_ONCE):
-            part = slice(start, start + _EVENTS_AT_ONCE)
+            part = np.arange(start, min(start + _EVENTS_AT_ONCE, len(costs)))
             bits, inputs, gates = self._inputs(events, counts, part, leave_out=False)
             logits = self._mix(inputs, gates)
             logits += refinement.take(_cells(events.outcomes[part], logits))
@@ -170,7 +180,7 @@ class Mixer:
         return costs / np.log(2)
 
     def _inputs(
-        self, events: Events, counts: Sequence[np.ndarray], part: np.ndarray | slice, leave_out: bool
+        self, events: Events, counts: Sequence[np.ndarray], part: np.ndarray, leave_out: bool
     ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """For each bit of some events: its value, each predictor's log-odds, and its gate."""
         outcomes = events.outcomes[part]
@@ -178,11 +188,11 @@ class Mixer:
         opens_word = events.recent[part] & np.uint64(0x1FF) == SPACE + 1
         inputs, gates = [], opens_word.repeat(8)
         for number, seen in enumerate(counts):
-            zeros, ones = (half[part].ravel() for half in seen)
+            zeros, ones = seen.take(part, 1).reshape(2, -1)
             if leave_out:
                 zeros, ones = np.maximum(zeros - 1 + bits, 0), np.maximum(ones - bits, 0)
             inputs.append(np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)))
-            if number >= PREDICTORS - 2:
+            if number >= PREDICTORS - _GATING_PREDICTORS:
                 confidence = _CONFIDENCE.take((zeros + ones).astype(np.intp), mode="clip")
                 gates = gates * _LEVELS + confidence
         return bits, inputs, gates

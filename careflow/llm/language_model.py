@@ -1,12 +1,12 @@
 """Train a context-mixing language model on a corpus, and score documents in bits per byte.
 
-The model's contexts reach back one word at most. All that it can learn is therefore in one table,
-which grows with the corpus: how often each word is followed by each byte that opens the next
-word. The exact counts of all contexts are made from it, and kept in shards. Mixers then learn
-online, each on its share of the shards, and are merged. Scoring uses the finished model, so that no
-held-out text teaches it anything and no score depends on the order of the rows. The distinct events
-of the scored texts go to the shards to be priced; the costs of frequent steps are then broadcast,
-and all others joined.
+The model's contexts reach back to the start of the word before. All that it can learn is therefore
+in one table, which grows with the corpus: how often each word is followed by each other word. The
+exact counts of all contexts are made from it, and kept in shards. Mixers then learn online, each
+on its share of the shards, and are merged. Scoring uses the finished model, so that no held-out
+text teaches it anything and no score depends on the order of the rows. The distinct events of the
+scored texts go to the shards to be priced; the costs of frequent steps are then broadcast, and all
+others joined.
 
 A unigram model with add-one smoothing is scored alongside, as the yardstick. Its frequent words
 are broadcast and all others joined, so its counts are exact for any size of vocabulary.
@@ -47,7 +47,7 @@ from careflow.llm.runtime import (
 )
 from careflow.llm.tables import most_frequent
 from careflow.llm.words import cut_bytes, split_words, text_bytes, word_hashes
-from careflow.session import materialize, measured
+from careflow.session import checkpoint, materialize, measured
 
 MAX_BUSY_CONTEXTS = 4_096
 SHARD_EVENTS = 1 << 19
@@ -55,7 +55,7 @@ MAX_BROADCAST_WORDS = 1_000_000
 
 _SAMPLED_EVENTS = 1 << 21
 _PRICED_BYTES = 1 << 21
-_STEPS = pa.schema({"word": pa.large_binary(), "opening": pa.int32(), "count": pa.int64()})
+_STEPS = pa.schema({"previous": pa.large_binary(), "word": pa.large_binary(), "count": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -70,28 +70,26 @@ class LanguageModel:
 
 
 class _Tokens(NamedTuple):
-    """Texts as steps, each a word and the byte that opens the next one.
+    """Texts as steps, each from one word to the next.
 
-    ``before`` and ``openings`` describe the distinct steps, and ``steps`` lists each text's, from
-    ``starts`` on. A text begins with a step from the empty word.
+    ``before`` and ``after`` are the words of the distinct steps, and ``steps`` lists each text's,
+    from ``starts`` on. A text begins with a step from the empty word, and ends with one to it.
     """
 
     words: pa.Array
     before: np.ndarray
-    openings: np.ndarray
+    after: np.ndarray
     steps: np.ndarray
     starts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Tokens:
         split = split_words(texts)
-        spelled, bounds = text_bytes(split.vocabulary)
-        first_bytes = np.append(np.frombuffer(spelled, np.uint8)[bounds[:-1]], cm.END)
         ids = np.insert(split.ids.astype(np.int64), split.bounds[:-1], len(split.vocabulary))
-        steps = pa.array(ids << 8 | first_bytes[np.roll(ids, -1)]).dictionary_encode()
-        distinct, starts = steps.dictionary.to_numpy(), bounds_of(split.counts + 1)[:-1]
         words = pa.concat_arrays([split.vocabulary, pa.array([b""], split.vocabulary.type)])
-        return cls(words, distinct >> 8, distinct & 0xFF, steps.indices.to_numpy(), starts)
+        steps = pa.array(ids * len(words) + np.roll(ids, -1)).dictionary_encode()
+        distinct, starts = steps.dictionary.to_numpy(), bounds_of(split.counts + 1)[:-1]
+        return cls(words, *np.divmod(distinct, len(words)), steps.indices.to_numpy(), starts)
 
     def totals(self, per_step: np.ndarray) -> np.ndarray:
         """Sum a value of the distinct steps over each text."""
@@ -101,45 +99,48 @@ class _Tokens(NamedTuple):
 def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         tokens = _Tokens.of(batch["text"])
-        yield tokens.words.take(tokens.before), tokens.openings, np.bincount(tokens.steps)
+        yield *map(tokens.words.take, (tokens.before, tokens.after)), np.bincount(tokens.steps)
 
 
 def _distinct_steps(docs: DataFrame) -> DataFrame:
-    """Each ``word`` and ``opening`` of some texts, with its ``count``."""
-    counted = "word binary, opening int, count long"
+    """Each ``word`` of some texts after each ``previous`` one, with its ``count``."""
+    counted = "previous binary, word binary, count long"
     steps = map_text_slices(docs.select("text"), _count_steps, counted)
-    # Words that differ only in their last few bytes lie together, and share their other events.
-    stem = F.expr("substring(word, 1, greatest((length(word) - 3) DIV 4 * 4, 3))")
-    summed = steps.groupBy("word", "opening").agg(F.sum("count").alias("count"))
-    return summed.repartition(stem).sortWithinPartitions(F.hash(stem), "word", "opening")
+    # Steps that differ only in their last bytes lie together, and share their other events.
+    stem = F.expr("substring(word, 1, greatest((length(word) - 8) DIV 8 * 8, 1))")
+    summed = steps.groupBy("previous", "word").agg(F.sum("count").alias("count"))
+    return summed.repartition("previous", stem).sortWithinPartitions("previous", "word")
 
 
-def _step_keys(word_keys: np.ndarray, openings: np.ndarray) -> np.ndarray:
-    return scramble(word_keys + openings.astype(np.uint64)).view(np.int64)
+def _step_keys(word_keys: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return cm.pair_keys(word_keys[before], word_keys[after]).view(np.int64)
 
 
 class _Block:
-    """Some counted steps, and their events: those within the words, then one for each step."""
+    """Some counted steps, and their events: those within the words, then those that open them."""
 
     def __init__(self, rows: pa.RecordBatch) -> None:
-        encoded = rows["word"].dictionary_encode()
-        words, self._before = encoded.dictionary, encoded.indices.to_numpy()
-        openings, self._counts = rows["opening"].to_numpy(), rows["count"].to_numpy()
-        spelling, self._uses, self._users = cm.spelling_events(words)
-        self._opening = cm.opening_events(words, word_hashes(words), self._before, openings)
-        self.events = cm.Events(*map(np.concatenate, zip(spelling, self._opening)))
+        encoded = pa.concat_arrays([rows["previous"], rows["word"]]).dictionary_encode()
+        words, (before, after) = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
+        keys, (spelled, bounds) = word_hashes(words), text_bytes(words)
+        self._keys, self._counts = _step_keys(keys, before, after), rows["count"].to_numpy()
+        first_bytes, is_word = np.full(len(words), cm.END), np.diff(bounds) > 0
+        first_bytes[is_word] = np.frombuffer(spelled, np.uint8)[bounds[:-1][is_word]]
+        opened = pa.array(before.astype(np.int64) << 8 | first_bytes[after]).dictionary_encode()
+        opening = cm.opening_events(words, keys, *np.divmod(opened.dictionary.to_numpy(), 256))
+        spelling, uses, users = cm.spelling_events(rows["word"], keys[before])
+        self._uses = np.append(uses, opened.indices.to_numpy() + len(spelling.outcomes))
+        self._users = np.append(users, np.arange(len(rows)))
+        self.events = cm.Events(*map(np.concatenate, zip(spelling, opening)))
 
     def weights(self) -> np.ndarray:
         """How often the steps have each event."""
-        per_word = np.bincount(self._before, self._counts)
-        return np.append(np.bincount(self._uses, per_word[self._users]), self._counts)
+        return np.bincount(self._uses, self._counts[self._users])
 
     def priced(self, costs: np.ndarray) -> Columns:
         """Each step's key, count and cost, given the costs of the events."""
-        n_steps = len(self._before)
-        spelled = np.bincount(self._users, costs[self._uses], n_steps)
-        keys = _step_keys(self._opening.whole, self._opening.outcomes)
-        return keys, self._counts, (spelled[self._before] + costs[-n_steps:]).astype(np.float32)
+        per_step = np.bincount(self._users, costs[self._uses])
+        return self._keys, self._counts, per_step.astype(np.float32)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,17 +155,17 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _busy_contexts(steps: DataFrame, size: int, max_contexts: int) -> np.ndarray:
-    """The contexts of four bytes that have the most events in a sample of the steps."""
+def _busy_contexts(steps: DataFrame, size: int, max_contexts: int, kind: str) -> np.ndarray:
+    """The ``recent`` or ``whole`` contexts that have the most events in a sample of the steps."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in _gathered(batches):
-            yield np.unique(_Block(rows).events.recent, return_counts=True)
+            yield np.unique(getattr(_Block(rows).events, kind).view(np.int64), return_counts=True)
 
     sample = steps.sample(min(1.0, _SAMPLED_EVENTS / max(size, 1)), seed=0)
-    tallied = map_partitions(sample, tally, "recent long, events long").groupBy("recent")
-    ranked = tallied.agg(F.sum("events").alias("events")).orderBy(F.desc("events"), "recent")
-    return np.array([row.recent for row in ranked.take(max_contexts)], np.uint64)
+    tallied = map_partitions(sample, tally, "key long, events long").groupBy("key")
+    ranked = tallied.agg(F.sum("events").alias("events")).orderBy(F.desc("events"), "key")
+    return np.array([row.key for row in ranked.take(max_contexts)], np.int64).view(np.uint64)
 
 
 def _count_contexts(steps: DataFrame, sharding: Sharding) -> ContextCounts:
@@ -207,7 +208,8 @@ def train_language_model(
     total = F.sum("count").alias("count")
     per_word = steps.groupBy(F.xxhash64("word").alias("key")).agg(total)
     word_counts, (n_tokens, n_types) = measured(materialize, per_word, total, F.count("*"))
-    sharding = Sharding(size // shard_events + 1, _busy_contexts(steps, size, max_busy_contexts))
+    busy = (_busy_contexts(steps, size, max_busy_contexts, kind) for kind in ("recent", "whole"))
+    sharding = Sharding(size // shard_events + 1, *busy)
     contexts = _count_contexts(steps, sharding)
     return LanguageModel(word_counts, n_tokens or 0, n_types, contexts, _train_mixers(contexts))
 
@@ -279,7 +281,7 @@ def _price_steps(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     stored = map_partitions(_distinct_steps(docs), store, "packet binary")
     numbered = stored.select(F.monotonically_increasing_id().alias("block"), "packet")
-    blocks, (n_blocks,) = measured(materialize, numbered, F.count("*"))
+    blocks, (n_blocks,) = measured(checkpoint, numbered, F.count("*"))
     asked = map_partitions(blocks, ask, "block long, shard long, packet binary")
     # A small model's shards are copied, so that many tasks can share a large corpus.
     answered = _price_events(asked, model, max(1, n_blocks // sharding.n_shards))
@@ -311,7 +313,7 @@ def _score_frequent(texts: pa.Array, word_counts: _Head, step_costs: _Head) -> C
     """Each text's sizes, its sums over frequent steps and words, and the keys of all others."""
     tokens = _Tokens.of(texts)
     keys = word_hashes(tokens.words)
-    words, steps = keys.view(np.int64), _step_keys(keys[tokens.before], tokens.openings)
+    words, steps = keys.view(np.int64), _step_keys(keys, tokens.before, tokens.after)
     seen, costs = word_counts.look_up(words)[tokens.before], step_costs.look_up(steps)
     bounds = np.append(tokens.starts, len(tokens.steps))
 

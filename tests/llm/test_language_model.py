@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -31,13 +32,15 @@ def counts_of(model, events):
 
 
 def plain_bits(text):
-    """Each bit of a text, with its four contexts and the bits of its byte before it."""
-    context = b" "
+    """Each bit of a text, with its five contexts and the bits of its byte before it."""
+    context = pair = b" "
     for byte in "".join(f"{word} " for word in words_of(text)).encode() + bytes([cm.END]):
         keys = [*((order, context[-order:]) for order in cm.ORDERS), ("whole", context)]
+        keys.append(("pair", pair))
         for place, bit in enumerate(f"{byte:08b}"):
             yield [(key, f"{byte:08b}"[:place]) for key in keys], int(bit)
         context = (b"" if context.endswith(b" ") else context) + bytes([byte])
+        pair = context if context.endswith(b" ") else pair + bytes([byte])
 
 
 @pytest.mark.parametrize("shard_events, n_broadcast", [(500, 0), (500, 20), (10**6, 10**4)])
@@ -53,7 +56,7 @@ def test_scores_come_from_exact_counts_wherever_they_are_kept(spark, shard_event
         contexts, bits = zip(*plain_bits(text))
         counts = [[[seen[key, bit] for key in keys] for bit in (0, 1)] for keys in zip(*contexts)]
         last_bytes = np.array([last[0] + 1 for ((_, last), _), *_ in contexts[::8]], np.uint64)
-        events = cm.Events(last_bytes, None, np.packbits(bits))
+        events = cm.Events(last_bytes, None, None, np.packbits(bits))
         counts = np.array(counts, np.float32).reshape(cm.PREDICTORS, 2, -1, 8)
         wanted.append(cm.Mixer(model.summary).costs(events, counts).sum())
     scored = score_texts(documents(spark, texts), model, n_broadcast)
@@ -63,7 +66,24 @@ def test_scores_come_from_exact_counts_wherever_they_are_kept(spark, shard_event
 def test_an_unseen_context_has_no_counts(model):
     words = pa.array([f"unseen{number}".encode() for number in range(5000)])
     events = cm.opening_events(words, word_hashes(words), np.arange(5000), np.full(5000, ord("k")))
-    assert not counts_of(model, events)[-1].any()
+    assert not np.any(counts_of(model, events)[-2:])
+
+
+def test_the_word_before_tells_apart_words_that_begin_alike(spark):
+    model = train_language_model(documents(spark, ["new york", "last year"] * 50))
+    docs = documents(spark, ["new york", "last year", "new year", "last york"])
+    bits = by_id(score_texts(docs, model), "bits")
+    assert max(bits[:2]) + 2 < min(bits[2:])
+
+
+def test_bits_that_are_all_but_certain_still_teach_the_mixer():
+    words = pa.array([b"word"])
+    events = cm.opening_events(words, word_hashes(words), *np.zeros((2, 1000), int))
+    counts = np.zeros((cm.PREDICTORS, 2, 1000, 8), np.float32)
+    counts[:, 0] = 21
+    mixer = cm.Mixer()
+    mixer.learn(events, counts, np.ones(1000))
+    assert (mixer.weights - cm.Mixer().weights).max() > 0.01
 
 
 @pytest.mark.parametrize("max_broadcast_words", [0, 40, 10**6])
@@ -101,8 +121,9 @@ def test_held_out_prose_costs_few_bits_and_noise_many(spark, model):
 
 
 def test_online_learning_beats_equal_weights_on_held_out_words(model):
-    counts = Counter(words_of(prose(Random(4), 3000)))
-    events, uses, users = cm.spelling_events(pa.array(list(counts)))
+    counts = Counter(pairwise(["", *words_of(prose(Random(4), 3000))]))
+    previous, words = map(pa.array, zip(*counts))
+    events, uses, users = cm.spelling_events(words, word_hashes(previous))
     weights = np.bincount(uses, np.array(list(counts.values()))[users])
     learned, untaught = (
         cm.Mixer(summary).costs(events, counts_of(model, events)) @ weights
