@@ -131,7 +131,8 @@ def scan_csv(
     joins its layout to the lines. A line that repeats the header is skipped.
     """
     text = Listing.under(spark, path, pattern).load("text")
-    if not text.inputFiles():
+    # The names reach Python one by one, so they are asked for only if there is no line.
+    if text.isEmpty() and not text.inputFiles():
         raise MissingDataError(f"no CSV file under {path}")
     lines = text.select(
         F.col("_metadata.file_path").alias("file_path"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.functions.json_values import is_json_object
-from careflow.sources.listing import Listing
+from careflow.sources.listing import Listing, in_one_view
 
 # The key under which the facility registry wraps a page's records.
 ENVELOPE = "estabelecimentos"
@@ -22,7 +22,7 @@ def scan_page_files(spark: SparkSession, root: str) -> DataFrame:
     A name without a number is page 0, so a single saved array of records is a feed of one page.
     """
     files = Listing.under(spark, root, "*.json").load("text", wholetext=True)
-    path, number = F.col("_metadata.file_path"), r"([0-9]{0,9})\.json\z"
+    path, number = in_one_view(F.col("_metadata.file_path")), r"([0-9]{0,9})\.json\z"
     return files.select(
         F.regexp_replace(path, number, "").alias("feed_id"),
         F.coalesce(F.regexp_extract(path, number, 1).try_cast("int"), F.lit(0)).alias("page_no"),

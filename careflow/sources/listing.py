@@ -4,6 +4,9 @@ Spark takes a name that starts with ``_`` or ``.`` for bookkeeping and skips it
 Downloaders give such names to real data. A hidden folder is therefore handed to the reader as a
 root of its own, and a hidden file is linked under a plain name in a Hadoop view file system, which
 exists only in the reader's options. Nothing is copied or renamed.
+
+Spark copies a reader's options for every file that it opens. The links are therefore dealt to views
+of a bounded size, each with a reader of its own, and plain files are read without any.
 """
 
 from __future__ import annotations
@@ -11,24 +14,32 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from careflow.sources import storage
 
+LINKS_PER_VIEW = 500
+
 # Folders in which Hadoop, Spark and table formats keep unfinished writes and logs.
 _WORK_FOLDERS = ("_temporary", "_spark_metadata", "_delta_log", ".spark-staging", ".hive-staging")
+_VIEW = "^(viewfs://[0-9a-f]{32})-[0-9]+"
 
 
 @dataclass(frozen=True)
 class Listing:
-    """The files under ``paths`` whose name fits ``pattern``, with the options that open them."""
+    """The files under ``paths`` whose name fits ``pattern``, and the options of each view."""
 
     spark: SparkSession
     pattern: str
     paths: list[str]
-    options: dict[str, str]
+    views: dict[str, dict[str, str]]
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, pattern: str) -> Listing:
@@ -45,21 +56,37 @@ class Listing:
         def is_data(path: str) -> bool:
             return not any(part.startswith(_WORK_FOLDERS) for part in path[len(root) :].split("/"))
 
-        view = uuid.uuid4().hex
-        links = {_plain_name(path): storage.uri(spark, path) for path in filter(is_data, hidden)}
-        options = {f"fs.viewfs.mounttable.{view}.link./{name}": to for name, to in links.items()}
-        linked = [f"viewfs://{view}/{name}" for name in links]
-        return cls(spark, pattern, [*filter(is_data, paths), *linked], options)
-
-    @property
-    def reader(self) -> DataFrameReader:
-        """A reader that can open each of the files."""
-        return self.spark.read.options(**self.options)
+        paths, views = list(filter(is_data, paths)), defaultdict(dict)
+        family, root_uri = uuid.uuid4().hex, storage.uri(spark, root)
+        for number, path in enumerate(filter(is_data, hidden)):
+            view, name = f"{family}-{number // LINKS_PER_VIEW}", _plain_name(path)
+            target = root_uri + quote(path[len(root) :])
+            views[f"viewfs://{view}"][f"fs.viewfs.mounttable.{view}.link./{name}"] = target
+            paths.append(f"viewfs://{view}/{name}")
+        return cls(spark, pattern, paths, dict(views))
+
+    def readers(self, paths: Iterable[str]) -> Iterator[tuple[DataFrameReader, list[str]]]:
+        """Some listed paths in groups, each with a reader that can open it."""
+        groups = defaultdict(list)
+        for path in paths:
+            view = re.match(_VIEW, path)
+            groups[view[0] if view else ""].append(path)
+        for view, group in groups.items():
+            yield self.spark.read.options(**self.views.get(view, {})), group
 
     def load(self, source: str, **options: object) -> DataFrame:
-        """Read all the files in one format."""
-        reader = self.reader.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
-        return reader.load([storage.literal(path) for path in self.paths], source, **options)
+        """Read all the files in one format, with the column ``_metadata``."""
+        options = {"recursiveFileLookup": True, "pathGlobFilter": self.pattern, **options}
+        scans = (
+            reader.load(list(map(storage.literal, paths)), source, **options)
+            for reader, paths in self.readers(self.paths)
+        )
+        return reduce(DataFrame.unionByName, (scan.select("*", "_metadata") for scan in scans))
+
+
+def in_one_view(path: Column) -> Column:
+    """A listed file's path as if one view held all links, so that like names can be compared."""
+    return F.regexp_replace(path, _VIEW, "$1")
 
 
 def _plain_name(path: str) -> str:

@@ -80,9 +80,10 @@ def _by_folder(files: DataFrame) -> DataFrame:
 def _scan_layouts(listing: Listing, files: DataFrame, schema: StructType) -> DataFrame:
     scans = []
     for layout, paths in files.groupBy("layout").agg(F.collect_set("file_path")).collect():
-        patterns = [storage.literal(path) + PATTERN * path.endswith("/") for path in paths]
-        stored = listing.reader.parquet(*patterns, mergeSchema=layout == "unknown")
-        scans.append(conform(stored, schema))
+        for reader, group in listing.readers(paths):
+            patterns = [storage.literal(path) + PATTERN * path.endswith("/") for path in group]
+            stored = reader.parquet(*patterns, mergeSchema=layout == "unknown")
+            scans.append(conform(stored, schema))
     if not scans:
         raise MissingDataError("no Parquet file has landed")
     return reduce(DataFrame.unionByName, scans)

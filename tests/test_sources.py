@@ -16,7 +16,7 @@ from careflow.plans.inputs import bed_file_reports, is_of_requested_state
 from careflow.plans.medallion.bronze import scan_period_files
 from careflow.plans.quality.registry_audits import facility_feed_audit
 from careflow.scope import Scope
-from careflow.sources import landing, sinks
+from careflow.sources import landing, listing, sinks
 from careflow.sources.csv_files import scan_csv
 from careflow.sources.json_pages import scan_page_files, unnest_pages
 from careflow.sources.lake import Table
@@ -123,6 +123,34 @@ class TestCsvFiles:
             scan_csv(spark, str(tmp_path), NAMED_IDS)
 
 
+class TestManyHiddenFiles:
+    @pytest.fixture(autouse=True)
+    def small_views(self, monkeypatch):
+        monkeypatch.setattr(listing, "LINKS_PER_VIEW", 2)
+
+    def test_no_reader_carries_all_the_links(self, spark, tmp_path):
+        for number, name in enumerate(["a", "_b", "_c d", "_e%20", ".f#?", "_g[1]"]):
+            (tmp_path / f"{name}.csv").write_text(f"COMP\n{number}\n")
+        files = listing.Listing.under(spark, str(tmp_path), "*.csv")
+        assert [len(links) for links in files.views.values()] == [2, 2, 1]
+        assert [len(group) for _, group in files.readers(files.paths)] == [1, 2, 2, 1]
+        found = scan_csv(spark, str(tmp_path), NAMED_IDS).select("comp")
+        assert_rows(found, [(number,) for number in range(6)])
+
+    def test_a_feed_stays_whole(self, spark, tmp_path):
+        for number in range(5):
+            (tmp_path / f"_feed{number}.json").write_text("[]")
+        pages = scan_page_files(spark, str(tmp_path)).collect()
+        assert sorted(row.page_no for row in pages) == list(range(5))
+        assert len({row.feed_id for row in pages}) == 1
+
+    def test_each_parquet_file_is_read_once(self, spark, tmp_path):
+        for number, name in enumerate(["a", "_b", "_c", "_d"]):
+            pq.write_table(pa.table({"comp": [number]}), tmp_path / f"{name}.parquet")
+        found = scan_by_name(spark, str(tmp_path), NAMED_IDS).select("comp")
+        assert_rows(found, [(number,) for number in range(4)])
+
+
 class TestPages:
     @staticmethod
     def three(start):
