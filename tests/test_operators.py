@@ -50,6 +50,15 @@ def test_a_hot_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark,
     assert sum(folder != hot for folder, _ in loads) == 100
 
 
+@pytest.mark.parametrize("n_rows", [2_000_000, 8_000_000])
+def test_a_larger_table_gets_more_writing_tasks_and_not_larger_ones(spark, settings, n_rows):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    rows = spark.range(n_rows).withColumn("folder", F.greatest(F.col("id") % 100, F.lit(50)))
+    placed = cluster_for_write(rows, ["folder"])
+    loads = [load for _, load in rows_of(placed.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == n_rows and max(loads) < 1_200_000
+
+
 def test_top_k_breaks_ties_at_the_cut(spark):
     rows = spark.createDataFrame([(3, 5), (2, 5), (1, 9), (4, 1)], "id int, score int")
     best = top_k(rows, 2, [F.desc("score"), "id"])
