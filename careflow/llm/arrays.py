@@ -38,6 +38,40 @@ def run_lengths(starts: np.ndarray, total: int) -> np.ndarray:
     return np.diff(starts, append=total)
 
 
+def places_in(order: np.ndarray) -> np.ndarray:
+    """Where each item stands in an ordering of all items."""
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys stably sorted, and where each one was. ``keys`` is overwritten."""
+    width = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + width > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    # Sorting keys that carry their positions is several times as fast as sorting the positions.
+    order = np.arange(len(keys))
+    keys <<= width
+    keys |= order
+    keys.sort()
+    np.bitwise_and(keys, (1 << width) - 1, out=order)
+    keys >>= width
+    return keys, order
+
+
+def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and each key's place among them. ``keys`` is overwritten."""
+    keys, order = sort_with_order(keys)
+    is_new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=is_new[1:])
+    distinct, places = keys.compress(is_new), keys
+    is_new[:1] = False
+    places[order] = is_new.cumsum(dtype=np.min_scalar_type(len(keys)))
+    return distinct, places
+
+
 def budgeted_slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
     """Cover all items with slices that cost at most ``budget``, or hold a single item."""
     bounds, start = bounds_of(costs), 0

@@ -1,35 +1,46 @@
-"""Exact counts of the bytes after every context, in a Spark table that grows with the corpus.
+"""Exact counts of the bytes after every context, in shards whose number grows with the corpus.
 
-Events are dealt to shards by their last four bytes, so a shard has all that is known of its events'
-three long contexts. The two short contexts, whose number the alphabet bounds, are broadcast. So are
-the busiest contexts of four bytes, whose events are dealt by their whole word instead, and the
-busiest of those whole words, whose events are dealt by the word before too. Which contexts those
-are decides where a count is kept, never what it is.
+A shard keeps pieces of steps, and unfolds them into events only inside its task, a part at a time.
+It has all counts of its pieces' contexts with the word before, and of their beginnings that are not
+busy. Broadcast are the counts of the busy beginnings, of the two short contexts, whose number the
+alphabet bounds, and of the frequent contexts of four bytes. Those of all other contexts of four
+bytes are joined to the shards that need them.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import groupby, islice
-from operator import itemgetter
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from careflow.llm import context_mixing as cm
-from careflow.llm.arrays import bounds_of, run_starts, scramble
-from careflow.llm.runtime import Columns, map_partitions
-from careflow.session import checkpoint
-
-_BATCHES_AT_ONCE = 8
-# Busy whole contexts are numbered from here, above the keys of all shorter ones.
-_FIRST_WHOLE_KEY = 2 << 9 * max(cm.ORDERS)
+from careflow.llm.arrays import (
+    bounds_of,
+    budgeted_slices,
+    number_keys,
+    owners_of,
+    places_in,
+    ranges,
+    run_lengths,
+    run_starts,
+    sort_with_order,
+)
+from careflow.llm.step_packets import Codec, Pieces, Sharding, Steps
+from careflow.llm.words import text_bytes, word_hashes
+
+# Busy beginnings are numbered from here, above the keys of all shorter contexts.
+FIRST_WHOLE_KEY = 2 << 9 * max(cm.ORDERS)
+# Costs are whole numbers of these parts of a bit, so their sums are the same in any order.
+COST_UNITS = 1 << 24
+
+_KEYS_AT_ONCE = 1 << 13
+_NODE_KEY_BITS = 40
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,12 +58,16 @@ class ByteCounts:
         self._keys, owners = np.unique(places << 8 | outcomes, return_inverse=True)
         self._running = bounds_of(np.bincount(owners, weights).astype(np.int64))
 
+    def lacks(self, contexts: np.ndarray) -> np.ndarray:
+        """The distinct ones of some contexts that have no counts here."""
+        return np.setdiff1d(pc.unique(contexts).to_numpy(), self._contexts, assume_unique=True)
+
     def of_bits(self, contexts: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """The zeros and ones seen in the place of each bit of some bytes, shaped (2, bytes, 8)."""
         distinct, owners = _distinct(contexts)
         places, ends = (self._contexts.searchsorted(distinct, side) for side in ("left", "right"))
         places[places == ends] = len(self._contexts)
-        keys, owners = _distinct(places[owners] << 8 | outcomes)
+        keys, owners = number_keys(places[owners] << 8 | outcomes)
         # The bytes that share their first bits are one run of keys, which each further bit halves.
         low, high = self._below(keys & ~0xFF), self._below((keys | 0xFF) + 1)
         counts = np.empty((2, len(keys), 8), np.float32)
@@ -66,111 +81,291 @@ class ByteCounts:
         return self._running.take(self._keys.searchsorted(keys))
 
 
-class Sharding(NamedTuple):
-    """The number of shards, and the busy contexts, of four bytes and whole, spread over them."""
+class RareCounts(NamedTuple):
+    """Counts that are not broadcast. A key is a context of four bytes, and then the next byte."""
+
+    keys: np.ndarray
+    weights: np.ndarray
+
+
+class Answer(NamedTuple):
+    """A shard's share of the costs of a block's texts, and the counts of their rare words."""
 
-    n_shards: int
-    busy: np.ndarray
-    busy_wholes: np.ndarray
+    distances: list[bytes]
+    costs: list[bytes]
+    rare_distances: list[bytes]
+    rare_counts: list[bytes]
 
-    def is_busy(self, events: cm.Events) -> np.ndarray:
-        """Whether each event's last four bytes are a busy context."""
-        return pc.is_in(events.recent, pa.array(self.busy)).to_numpy(zero_copy_only=False)
 
-    def whole_keys(self, events: cm.Events) -> np.ndarray:
-        """The broadcast key of each event's whole context, or 0 if a single shard counts it."""
-        places = pc.index_in(events.whole, pa.array(self.busy_wholes)).cast(pa.int64())
-        return pc.add(places, _FIRST_WHOLE_KEY).fill_null(0).to_numpy() * self.is_busy(events)
+def compact(packets: Iterable[bytes], sharding: Sharding, budget: int) -> list[bytes]:
+    """Sum the counted steps among some packets whenever ``budget`` more bytes of them have come.
 
-    def deal(self, events: cm.Events) -> tuple[np.ndarray, np.ndarray]:
-        """The order that sorts the events by shard, and their shards in that order."""
-        keys = np.where(self.is_busy(events), events.whole, events.recent)
-        keys = scramble(np.where(self.whole_keys(events) > 0, events.pair, keys))
-        shards = (keys >> np.uint64(32)) % np.uint64(self.n_shards)
-        order = np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
-        return order, shards[order]
+    The shard of a very common word gets the same pieces over and over, but holds each only once.
+    """
+    steps, others, size = [], [], 0
+    for packet in packets:
+        (steps if isinstance(pickle.loads(packet), Steps) else others).append(packet)
+        size += len(packet)
+        if size >= budget and len(steps) > 1:
+            summed = Steps.summed(list(map(pickle.loads, steps)), sharding)
+            steps, size = [pickle.dumps(summed)], 0
+    return steps + others
 
-    def pack(self, events: cm.Events, *weights: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-        """The shards that some events go to, and a packet for each, with any weights."""
-        order, shards = self.deal(events)
-        tails = events.recent << np.uint64(8) | events.outcomes
-        fields = [tails, events.whole, events.pair, *weights]
-        records = np.stack([field[order].astype("<u8") for field in fields], axis=1)
-        starts = run_starts(shards)
-        # Like bytes of all records lie together, which compresses well.
-        parts = np.split(records.view(np.uint8), starts)[1:]
-        return shards[starts], [part.T.tobytes() for part in parts]
 
+def _run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.diff(values.cumsum().take(np.append(starts, len(values))[1:] - 1), prepend=0)
 
-def _unpack(packets: Iterable[bytes], n_fields: int) -> tuple[cm.Events, list[np.ndarray]]:
-    parts = [np.frombuffer(part, np.uint8).reshape(8 * n_fields, -1).T for part in (b"", *packets)]
-    records = np.ascontiguousarray(np.concatenate(parts)).view("<u8")
-    tails, whole, pair, *others = records.T.copy()
-    return cm.Events(tails >> np.uint64(8), whole, pair, tails.astype(np.uint8)), others
 
+def _has_rivals(keys: np.ndarray) -> np.ndarray:
+    """Whether each of some sorted keys, a context and then a byte, shares its context."""
+    shared = np.zeros(len(keys) + 1, bool)
+    shared[1:-1] = keys[1:] ^ keys[:-1] < 256
+    return shared[1:] | shared[:-1]
 
-def unpack(packets: Iterable[bytes]) -> cm.Events:
-    """The events of packets without weights, end to end."""
-    return _unpack(packets, 3)[0]
 
+def _votes(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The votes for and against the bits of sorted keys that hold all bytes of their contexts."""
+    running, gaps = bounds_of(weights), np.full(len(keys) + 1, 256, np.int16)
+    gaps[1:-1] = np.minimum(keys[1:] ^ keys[:-1], 256)
+    votes, agreeing = np.empty((2, 8, len(keys)), np.float32), weights
+    for bit in reversed(range(8)):
+        is_bound = gaps >= 256 >> bit
+        reaching = np.diff(running.compress(is_bound), prepend=0).take(is_bound[:-1].cumsum())
+        votes[0, bit], votes[1, bit] = agreeing, reaching - agreeing
+        agreeing = reaching
+    return votes
 
-def unpack_counted(packets: Iterable[bytes]) -> tuple[cm.Events, np.ndarray]:
-    """The events of packets with weights, end to end, and those weights."""
-    events, (weights,) = _unpack(packets, 4)
-    return events, weights.astype(np.float64)
 
+def _opinion(keys: np.ndarray, weights: np.ndarray, leave_out: bool) -> cm.Opinion:
+    """What their contexts say of sorted keys, each a context and then one of all its bytes."""
+    has_rivals = _has_rivals(keys)
+    at = np.flatnonzero(has_rivals)
+    # Where just one byte ever came, a context matters only by its count.
+    alone = pa.array(weights * ~has_rivals).dictionary_encode()
+    counts, rows = alone.dictionary.to_numpy(), alone.indices.to_numpy().astype(np.intp) + len(at)
+    rows[at] = np.arange(len(at))
+    tables = [np.empty((len(at) + len(counts), 8), kind) for kind in (np.float32, np.uint8)]
+    unanimous = np.array([counts, np.zeros_like(counts)], np.float32)
+    for table, values in zip(tables, cm.weigh(unanimous, leave_out)):
+        table[len(at) :] = values[:, None]
+    keys, weights = keys[at], weights[at]
+    for a, b in pairwise([*keys.searchsorted(keys[::_KEYS_AT_ONCE] & ~0xFF), len(keys)]):
+        for table, values in zip(tables, cm.weigh(_votes(keys[a:b], weights[a:b]), leave_out)):
+            table[a:b] = values.T
+    return cm.Opinion(*tables, rows)
 
-def row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
-    """Stream the runs of rows that agree in their first column."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    return (group for _, group in groupby(rows, itemgetter(0)))
+
+class _Part(NamedTuple):
+    """The distinct events of some ``pieces``, sorted by their context with the word before.
+
+    Each event has a run of ``users``, the pieces that hold it, from ``starts`` on.
+    """
+
+    pieces: slice
+    users: np.ndarray
+    starts: np.ndarray
+    nodes: np.ndarray
+    keys: np.ndarray
+    weights: np.ndarray
 
 
 class Shard:
-    """The training events of one or more whole shards, and the counts for any event dealt there."""
+    """The counted pieces of one or more whole shards, and any pieces dealt there to be priced.
+
+    A node is a byte after the beginning of a word, whatever word went before, or a first byte
+    after a word. The first four predictors are looked up once for each node.
+    """
 
     def __init__(self, sharding: Sharding, shared: ByteCounts, packets: Iterable[bytes]) -> None:
-        self.events, self.weights = events, weights = unpack_counted(packets)
-        own = ~sharding.is_busy(events)
-        self._sharding, self._shared = sharding, shared
-        self._recent = ByteCounts(events.recent[own], events.outcomes[own], weights[own])
-        own = sharding.whole_keys(events) == 0
-        self._whole = ByteCounts(events.whole[own], events.outcomes[own], weights[own])
-        self._pair = ByteCounts(events.pair, events.outcomes, weights)
+        packets = [pickle.loads(packet) for packet in packets]
+        steps = [packet for packet in packets if isinstance(packet, Steps)]
+        self._sharding, self._shared, self._codec = sharding, shared, Codec()
+        self._joined = [packet for packet in packets if isinstance(packet, RareCounts)]
+        self._asked = [packet for packet in steps if packet.block is not None]
+        spelled = self._merge([packet for packet in steps if packet.block is None])
+        self._add_openings(*self._find_nodes(spelled))
+        pa.default_memory_pool().release_unused()
+
+    def _merge(self, counted: list[Steps]) -> pa.Array:
+        """List the distinct pieces with their counts, and return their spellings."""
+        previous, spelled, before, after = Pieces.of(counted + self._asked, self._sharding)
+        # Neighbouring words go to different parts, so that each part is like the whole.
+        n_parts = len(before) * 8 // self._sharding.part_events + 1
+        _, order = sort_with_order(np.arange(len(previous)) % n_parts)
+        width = len(spelled).bit_length()
+        pa.default_memory_pool().release_unused()
+        keys = (places_in(order) << width)[before]
+        keys |= after
+        del before, after
+        pairs, places = number_keys(keys)
+        self._previous = previous.take(order)
+        self._before = (pairs >> width).astype(np.int32)
+        self._after = (pairs & (1 << width) - 1).astype(np.int32)
+        self._counts, start = np.zeros(len(pairs), np.int64), 0
+        for runs in (runs for packet in counted for runs in (packet.heads, packet.tails)):
+            counts = self._codec.numbers(runs.counts)
+            np.add.at(self._counts, places[start : start + len(counts)], counts)
+            start += len(counts)
+        self._asked_pieces = places[start:].astype(np.int32)
+        return spelled
+
+    def _find_nodes(self, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """List the spellings' inner nodes and paths. Return which are heads, and first bytes."""
+        content, bounds = text_bytes(spelled)
+        data, lengths = np.frombuffer(content, np.uint8), np.diff(bounds)
+        stem_lengths, _ = self._sharding.stems(data, bounds)
+        is_head = stem_lengths == lengths
+        skipped = np.where(is_head, 0, stem_lengths - 1)
+        self._path_lengths = lengths - 1 - skipped
+        self._path_starts = bounds_of(self._path_lengths)
+        at = ranges(bounds[:-1] + skipped, self._path_lengths)
+        depths, wholes = cm.beginnings(data, bounds)
+        events, uses = cm.events_after(at, data, depths, wholes, wholes)
+        contexts = pa.array(events.whole).dictionary_encode().indices.to_numpy().astype(np.int64)
+        self._node_keys, order = sort_with_order(contexts << 8 | events.outcomes)
+        self._nodes = cm.Events(*(field[order] for field in events))
+        self._paths = places_in(order).astype(np.int32)[uses]
+        totals = np.bincount(self._after, self._counts, len(spelled)).repeat(self._path_lengths)
+        self._node_weights = np.bincount(self._paths, totals).astype(np.int64)
+        in_heads = self._paths[is_head.repeat(self._path_lengths)]
+        self._busy_nodes = np.flatnonzero(np.bincount(in_heads))
+        return is_head, data[bounds[:-1]]
+
+    def _add_openings(self, is_head: np.ndarray, first_bytes: np.ndarray) -> None:
+        """Add the nodes of the bytes that open the heads, and count the words before them."""
+        heads = np.flatnonzero(is_head[self._after])
+        opened = self._before[heads].astype(np.int64) << 8 | first_bytes[self._after[heads]]
+        starts, n_inner = run_starts(opened), len(self._node_keys)
+        opened, times = opened[starts], _run_sums(self._counts[heads], starts)
+        self._openings = np.full(len(self._after), -1, np.int32)
+        self._openings[heads] = n_inner + owners_of(run_lengths(starts, len(heads)))
+        self.word_counts = np.bincount(opened >> 8, times, len(self._previous)).astype(np.int64)
+        # Within the shard a word's number serves as its key, which saves hashing it.
+        numbers = np.arange(len(self._previous), dtype=np.uint64)
+        openings = cm.opening_events(self._previous, numbers, opened >> 8, opened & 0xFF)
+        self._opening_nodes = slice(n_inner, None)
+        self._nodes = cm.Events(*map(np.append, self._nodes, openings))
+        self._node_keys = np.append(self._node_keys, opened + (n_inner << 8))
+        self._node_weights = np.append(self._node_weights, times)
+
+    @cached_property
+    def word_keys(self) -> np.ndarray:
+        """The hashes of the words that ``word_counts`` counts."""
+        return word_hashes(self._previous)
+
+    def recent_contexts(self) -> np.ndarray:
+        """The key of each node's last four bytes."""
+        return self._nodes.last(max(cm.ORDERS))
+
+    def common_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """This shard's share of the counts of contexts of four bytes, and of busy beginnings."""
+        nodes, weights, busy = self._nodes, self._node_weights, self._busy_nodes
+        contexts = np.append(self.recent_contexts(), self._whole_keys(nodes.whole[busy]))
+        keys, owners = _distinct(contexts << 8 | np.append(nodes.outcomes, nodes.outcomes[busy]))
+        return keys, np.bincount(owners, np.append(weights, weights[busy])).astype(np.int64)
+
+    def _whole_keys(self, wholes: np.ndarray) -> np.ndarray:
+        """The broadcast key of each beginning, or 0 if a single shard counts it."""
+        places = pc.index_in(wholes, self._sharding.busy_hashes()).cast(pa.int64())
+        return pc.add(places, FIRST_WHOLE_KEY).fill_null(0).to_numpy()
+
+    @cached_property
+    def _rare(self) -> ByteCounts:
+        keys, weights = map(np.concatenate, zip(*self._joined))
+        keys, first = np.unique(keys, return_index=True)
+        return ByteCounts(keys >> 8, keys & 0xFF, weights[first])
+
+    def _short_counts(self, order: int, keys: np.ndarray) -> np.ndarray:
+        counts = self._shared.of_bits(keys >> 8, keys & 0xFF)
+        if order == max(cm.ORDERS) and self._joined:
+            counts += self._rare.of_bits(keys >> 8, keys & 0xFF)
+        return counts
+
+    def _evidence(self, leave_out: bool) -> cm.Evidence:
+        """What the first four predictors say of the nodes."""
+        nodes, busy, opinions = self._nodes, self._busy_nodes, []
+        keys, rows = self.recent_contexts() << 8 | nodes.outcomes, slice(None)
+        for order in reversed(cm.ORDERS):
+            marker = 1 << 9 * order + 8
+            keys, owners = _distinct(keys & marker - 1 | marker)
+            votes, rows = cm.votes_of(self._short_counts(order, keys), keys & 0xFF), owners[rows]
+            opinions.insert(0, cm.Opinion(*cm.weigh(votes, leave_out), rows))
+        *own, rows = _opinion(self._node_keys, self._node_weights, leave_out)
+        counts = self._shared.of_bits(self._whole_keys(nodes.whole[busy]), nodes.outcomes[busy])
+        shared = cm.weigh(cm.votes_of(counts, nodes.outcomes[busy]), leave_out)
+        rows[busy] = len(own[0]) + np.arange(len(busy))
+        opinions.append(cm.Opinion(*map(np.concatenate, zip(own, shared)), rows))
+        return cm.Evidence.of(nodes, opinions)
+
+    def _parts(self) -> Iterator[_Part]:
+        """Unfold the pieces into events, for some of the words before at a time."""
+        firsts = run_starts(self._before)
+        sizes = _run_sums(self._path_lengths[self._after] + (self._openings >= 0), firsts)
+        bounds, width = np.append(firsts, len(self._before)), len(self._node_keys).bit_length()
+        for words in budgeted_slices(sizes, self._sharding.part_events):
+            pieces = slice(bounds[words.start], bounds[words.stop])
+            after, openings = self._after[pieces], self._openings[pieces]
+            lengths, heads = self._path_lengths[after], np.flatnonzero(openings >= 0)
+            users = np.concatenate([owners_of(lengths), heads])
+            shifts, n_inner = self._path_starts[after] - bounds_of(lengths)[:-1], lengths.sum()
+            before = self._before[pieces].astype(np.int64)
+            keys = (before - before[0] << width).take(users)
+            keys[:n_inner] |= self._paths.take(np.arange(n_inner) + shifts.take(users[:n_inner]))
+            keys[n_inner:] |= openings.take(heads)
+            keys, order = sort_with_order(keys)
+            starts, users = run_starts(keys), users.take(order)
+            keys, weights = keys.take(starts), _run_sums(self._counts[pieces].take(users), starts)
+            nodes = keys & (1 << width) - 1
+            keys = keys >> width << _NODE_KEY_BITS | self._node_keys.take(nodes)
+            yield _Part(pieces, users, starts, nodes, keys, weights)
 
     def counts(self, events: cm.Events) -> list[np.ndarray]:
-        """Each predictor's zeros and ones for the bits of some events."""
-        counts = [self._shared.of_bits(events.last(order), events.outcomes) for order in cm.ORDERS]
-        counts[-1] += self._recent.of_bits(events.recent, events.outcomes)
-        whole = self._shared.of_bits(self._sharding.whole_keys(events), events.outcomes)
-        whole += self._whole.of_bits(events.whole, events.outcomes)
-        return [*counts, whole, self._pair.of_bits(events.pair, events.outcomes)]
-
-
-@dataclass(frozen=True)
-class ContextCounts:
-    """``table`` has a ``shard`` and a ``packet`` of counted events in each row."""
-
-    table: DataFrame
-    sharding: Sharding
-    shared: Broadcast
-
-
-def store_counts(packets: DataFrame, sharding: Sharding) -> ContextCounts:
-    """Keep the packets of counted events, and sum the contexts that shards have in common."""
-
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        while some := list(islice(batches, _BATCHES_AT_ONCE)):
-            events, weights = unpack_counted(pa.Table.from_batches(some)["packet"].to_pylist())
-            *short, recent = map(events.last, cm.ORDERS)
-            for context in (*short, recent * sharding.is_busy(events), sharding.whole_keys(events)):
-                part = context > 0
-                keys, owners = _distinct((context << 8 | events.outcomes)[part])
-                yield keys, np.bincount(owners, weights[part])
-
-    # A checkpoint is read row by row. Parquet would load thousands of large packets at once.
-    table = checkpoint(packets)
-    summed = map_partitions(table, common, "key long, weight double").groupBy("key")
-    keys, weights = (column.to_numpy() for column in summed.agg(F.sum("weight")).toArrow().columns)
-    shared = ByteCounts(keys >> 8, keys & 0xFF, weights)
-    return ContextCounts(table, sharding, table.sparkSession.sparkContext.broadcast(shared))
+        """Each predictor's zeros and ones for the bits of any events that belong here."""
+        nodes, outcomes, weights = self._nodes, events.outcomes, self._node_weights.copy()
+        short = [self._short_counts(n, events.last(n) << 8 | outcomes) for n in cm.ORDERS]
+        weights[self._busy_nodes], wholes = 0, nodes.whole.copy()
+        wholes[self._opening_nodes] = self.word_keys[wholes[self._opening_nodes]]
+        whole = ByteCounts(wholes, nodes.outcomes, weights).of_bits(events.whole, outcomes)
+        whole += self._shared.of_bits(self._whole_keys(events.whole), outcomes)
+        pair = np.zeros_like(whole)
+        for part in self._parts():
+            previous = self.word_keys[self._before[part.pieces][part.users[part.starts]]]
+            begun = wholes[part.nodes]
+            keys = np.where(begun == previous, previous, cm.pair_keys(previous, begun))
+            seen = ByteCounts(keys, nodes.outcomes[part.nodes], part.weights)
+            pair += seen.of_bits(events.pair, outcomes)
+        return [*short, whole, pair]
+
+    def teach(self, mixer: cm.Mixer) -> None:
+        """Have a mixer learn from every counted event."""
+        evidence = self._evidence(leave_out=True)
+        for part in self._parts():
+            last = _opinion(part.keys, part.weights, leave_out=True)
+            cases, places = cm.Cases(evidence, part.nodes, last).merged()
+            mixer.learn_cases(cases, np.bincount(places, part.weights))
+
+    def _piece_costs(self, mixer: cm.Mixer) -> np.ndarray:
+        evidence, totals = self._evidence(leave_out=False), np.empty(len(self._after))
+        for part in self._parts():
+            last = _opinion(part.keys, part.weights, leave_out=False)
+            cases, places = cm.Cases(evidence, part.nodes, last).merged()
+            costs = mixer.case_costs(cases)[places]
+            per_use = np.rint(costs * COST_UNITS).repeat(run_lengths(part.starts, len(part.users)))
+            totals[part.pieces] = np.bincount(part.users, per_use)
+        return totals
+
+    def answers(self, mixer: cm.Mixer, rare_below: float) -> Iterator[tuple[int, Answer]]:
+        """Each block that asked, with its answer. Known words below that count are rare."""
+        costs, codec, start = self._piece_costs(mixer), self._codec, 0
+        seen = self.word_counts * (self.word_counts < rare_below)
+        is_rare = (seen > 0)[self._before] & (self._openings >= 0)
+        for packet in self._asked:
+            counts, texts = packet.uses(codec)
+            pieces = self._asked_pieces[start : start + len(counts)].astype(np.intp).repeat(counts)
+            start += len(counts)
+            sums = np.bincount(texts, costs[pieces]).astype(np.int64)
+            priced, rare = np.flatnonzero(sums), np.flatnonzero(is_rare[pieces])
+            holders, order = sort_with_order(texts[rare])
+            found = seen[self._before[pieces[rare[order]]]]
+            columns = np.diff(priced, prepend=0), sums[priced], np.diff(holders, prepend=0), found
+            yield packet.block, Answer(*(codec.pack_numbers(c, [0, len(c)])[0] for c in columns))

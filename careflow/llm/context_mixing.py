@@ -11,13 +11,13 @@ probability map refines the sum.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import combinations_with_replacement
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from careflow.llm.arrays import owners_of, ranges, scramble, sigmoid
+from careflow.llm.arrays import number_keys, owners_of, ranges, run_starts, scramble, sigmoid
 from careflow.llm.words import GOLDEN, SPACE, text_bytes
 
 END = ord("\n")
@@ -26,20 +26,25 @@ PREDICTORS = len(ORDERS) + 2
 
 # For each byte, its bits from the top, and the bits before each of them behind a leading 1.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+_SIGNS = 2 * _BITS.astype(np.float32) - 1
 _NODES = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
 
 # A context's confidence is the number of these bounds that its count reaches.
-_CONFIDENCE = np.searchsorted([1, 3, 8, 32, 256], np.arange(257), "right")
+_CONFIDENCE = (1, 3, 8, 32, 256)
 _LEVELS = 6
 _GATING_PREDICTORS = 3
 _GATES = 2 * _LEVELS**_GATING_PREDICTORS
 _MAX_LOGIT = 12
 _CELLS = 256 * (2 * _MAX_LOGIT + 1)
+# Where the cells of each bit of a byte begin; then the same among the zeros and ones that came.
+_FIRST_CELLS = (_NODES * (2 * _MAX_LOGIT + 1)).astype(np.int32)
+_SIGNED_CELLS = _SIGNS * (_FIRST_CELLS + _CELLS * (_BITS > 0)).astype(np.float32)
 _PSEUDO_COUNT = np.float32(0.2)
 _PRIOR_CURVATURE = 5.0
 _PRIOR_OUTCOMES = 20.0
 _MAX_STEP = 0.2
 _EVENTS_AT_ONCE = 4_096
+_BYTES_AT_ONCE = 1 << 15
 
 SUMMARY_SIZE = _GATES * PREDICTORS * (PREDICTORS + 1) + 3 * _CELLS
 
@@ -68,6 +73,18 @@ def _spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds + np.arange(len(bounds))
 
 
+def spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that are predicted for the words, and their bounds. The empty word is the end."""
+    data, bounds = _spaced(words)
+    data[bounds[:-1][np.diff(bounds) == 1]] = END
+    return data, bounds
+
+
+def byte_terms(depths: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """What bytes that lie ``depths`` into their words add to the hash of the word so far."""
+    return scramble((depths << 8 | data).view(np.uint64) + GOLDEN)
+
+
 def _recent(data: np.ndarray, at: np.ndarray, depths: np.ndarray) -> np.ndarray:
     """The last few bytes up to some bytes, which lie ``depths`` into their words."""
     recent = np.zeros(len(at), np.uint64)
@@ -82,6 +99,30 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scramble(scramble(first + GOLDEN) + second)
 
 
+def beginnings(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of some spelled words: its depth, and the hash of its word up to it."""
+    lengths = np.diff(bounds)
+    depths, hashes = np.empty(len(data), np.int32), np.empty(len(data), np.uint64)
+    firsts = np.unique(bounds.searchsorted(np.arange(0, len(data), _BYTES_AT_ONCE), "right") - 1)
+    for a, b in pairwise([*firsts, len(lengths)]):
+        part, starts = slice(bounds[a], bounds[b]), bounds[a:b] - bounds[a]
+        depths[part] = within = ranges(0, lengths[a:b])
+        terms = byte_terms(within, data[part])
+        running = np.cumsum(terms)
+        hashes[part] = running - np.repeat(running[starts] - terms[starts], lengths[a:b])
+    return depths, hashes
+
+
+def events_after(
+    at: np.ndarray, data: np.ndarray, depths: np.ndarray, wholes: np.ndarray, pairs: np.ndarray
+) -> tuple[Events, np.ndarray]:
+    """The distinct events that follow some bytes of spelled words, and each such byte's event."""
+    shared = pa.array(pairs[at + 1]).dictionary_encode()
+    uses, one = shared.indices.to_numpy(), np.empty(len(shared.dictionary), np.int64)
+    one[uses] = at
+    return Events(_recent(data, one, depths[one]), wholes[one], pairs[one], data[one + 1]), uses
+
+
 def spelling_events(words: pa.Array, previous: np.ndarray) -> tuple[Events, np.ndarray, np.ndarray]:
     """The distinct events after each word's first byte; then each use's event, and its word.
 
@@ -89,17 +130,10 @@ def spelling_events(words: pa.Array, previous: np.ndarray) -> tuple[Events, np.n
     """
     data, bounds = _spaced(words)
     lengths = np.diff(bounds)
-    depths = ranges(0, lengths)
-    terms = scramble((depths << 8 | data).view(np.uint64) + GOLDEN)
-    running = np.cumsum(terms)
-    prefixes = running - np.repeat(running[bounds[:-1]] - terms[bounds[:-1]], lengths)
+    depths, wholes = beginnings(data, bounds)
     # Words that begin alike after the same word share the events of that beginning.
-    pairs = pair_keys(previous.repeat(lengths), prefixes)
-    inner = ranges(bounds[:-1], lengths - 1)
-    shared = pa.array(pairs[inner + 1]).dictionary_encode()
-    uses, at = shared.indices.to_numpy(), np.empty(len(shared.dictionary), np.int64)
-    at[uses] = inner
-    events = Events(_recent(data, at, depths[at]), prefixes[at], pairs[at], data[at + 1])
+    pairs = pair_keys(previous.repeat(lengths), wholes)
+    events, uses = events_after(ranges(bounds[:-1], lengths - 1), data, depths, wholes, pairs)
     return events, uses, owners_of(lengths - 1)
 
 
@@ -113,6 +147,85 @@ def opening_events(
     return Events(recent, keys[before], keys[before], openings.astype(np.uint8))
 
 
+def votes_of(counts: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """Turn the zeros and ones seen for each bit of some bytes into the votes for and against it."""
+    return np.where(_BITS.take(outcomes, 0).view(bool), counts[::-1], counts)
+
+
+def weigh(votes: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
+    """One predictor's log-odds of the bits that came, and its confidence."""
+    for_, against = votes
+    if leave_out:
+        for_ = np.maximum(for_ - 1, 0)
+    seen = for_ + against
+    confidence = sum((seen >= bound).view(np.uint8) for bound in _CONFIDENCE)
+    return np.log((for_ + _PSEUDO_COUNT) / (against + _PSEUDO_COUNT)), confidence
+
+
+class Opinion(NamedTuple):
+    """What one predictor says of each bit of some events: their ``rows`` of two shared tables."""
+
+    log_odds: np.ndarray
+    confidence: np.ndarray
+    rows: np.ndarray
+
+
+class Evidence(NamedTuple):
+    """What all predictors but the last say of some events, whatever word went before.
+
+    An event's row of ``places`` has its row of each table of ``log_odds``.
+    """
+
+    outcomes: np.ndarray
+    log_odds: list[np.ndarray]
+    places: np.ndarray
+    gates: np.ndarray
+
+    @classmethod
+    def of(cls, events: Events, opinions: Sequence[Opinion]) -> Evidence:
+        """Gather the opinions of those predictors."""
+        opens_word = events.recent & np.uint64(0x1FF) == SPACE + 1
+        gates = opens_word.astype(np.uint8).repeat(8).reshape(-1, 8)
+        for opinion in opinions[PREDICTORS - _GATING_PREDICTORS :]:
+            gates = gates * _LEVELS + opinion.confidence.take(opinion.rows, 0)
+        places = np.stack([opinion.rows for opinion in opinions], axis=1, dtype=np.int32)
+        return cls(events.outcomes, [opinion.log_odds for opinion in opinions], places, gates)
+
+
+class Cases(NamedTuple):
+    """Events to mix: each one's row of the ``evidence``, and the ``last`` predictor's opinion."""
+
+    evidence: Evidence
+    rows: np.ndarray
+    last: Opinion
+
+    @classmethod
+    def of(cls, events: Events, counts: Sequence[np.ndarray], leave_out: bool) -> Cases:
+        """Events that share no evidence."""
+        rows = np.arange(len(events.outcomes))
+        votes = (votes_of(seen, events.outcomes) for seen in counts)
+        *others, last = (Opinion(*weigh(each, leave_out), rows) for each in votes)
+        return cls(Evidence.of(events, others), rows, last)
+
+    def merged(self) -> tuple[Cases, np.ndarray]:
+        """The cases without repeats, and each case's place among those."""
+        width = len(self.evidence.outcomes).bit_length()
+        keys, places = number_keys(self.last.rows << width | self.rows)
+        last = self.last._replace(rows=keys >> width)
+        return Cases(self.evidence, keys & (1 << width) - 1, last), places
+
+    def inputs(self, part: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, Iterator]:
+        """The bytes of some events, the gates of their bits, and each predictor's log-odds."""
+        evidence, last = self.evidence, self.last
+        rows, last_rows = self.rows[part], last.rows[part]
+        gates = evidence.gates.take(rows, 0).astype(np.int32) * _LEVELS
+        gates += last.confidence.take(last_rows, 0)
+        places = [*evidence.places.take(rows, 0).T, last_rows]
+        tables = [*evidence.log_odds, last.log_odds]
+        inputs = (table.take(at, 0).ravel() for table, at in zip(tables, places))
+        return evidence.outcomes.take(rows), gates.ravel(), inputs
+
+
 class Mixer:
     """The gated weights and the probability map that turn counts into predictions.
 
@@ -141,69 +254,73 @@ class Mixer:
         Each event is taken out of the counts that predict it. Otherwise a context seen once would
         seem infallible.
         """
+        self.learn_cases(Cases.of(events, counts, leave_out=True), weights)
+
+    def learn_cases(self, cases: Cases, weights: np.ndarray) -> None:
+        """Like :meth:`learn`, for events whose counts are already weighed."""
         order = np.random.default_rng(0).permutation(len(weights))
         size = min(len(order) // 32 + 1, _EVENTS_AT_ONCE)
         for part in (order[start : start + size] for start in range(0, len(order), size)):
-            bits, inputs, gates = self._inputs(events, counts, part, leave_out=True)
-            logits, times = self._mix(inputs, gates), weights[part].astype(np.float64).repeat(8)
-            expected = sigmoid(logits)
-            cells = _cells(events.outcomes[part], logits)
-            np.add.at(self._came, cells + _CELLS * (bits > 0), times)
-            np.add.at(self._expected_ones, cells, times * expected)
-            self._correct(gates, times, bits - expected, *inputs)
+            self._correct(*cases.inputs(part), weights[part].astype(np.float64))
 
     def _correct(
-        self, gates: np.ndarray, times: np.ndarray, errors: np.ndarray, *inputs: np.ndarray
+        self, outcomes: np.ndarray, gates: np.ndarray, log_odds: Iterator, weights: np.ndarray
     ) -> None:
         """An online Newton step for each set of weights, which needs no learning rate."""
-        pull, bend = times * errors, times * np.maximum(abs(errors) - errors**2, errors**2 / 4)
-        slopes = np.stack([np.bincount(gates, pull * x, _GATES) for x in inputs], axis=1)
-        for row, column in combinations_with_replacement(range(PREDICTORS), 2):
-            added = np.bincount(gates, bend * (inputs[row] * inputs[column]), _GATES)
-            self._curvature[:, row, column] += added
-            self._curvature[:, column, row] = self._curvature[:, row, column]
-        steps = np.linalg.solve(self._curvature, slopes[..., None])[..., 0]
-        self.weights += steps / np.maximum(abs(steps).max(axis=1, keepdims=True) / _MAX_STEP, 1)
+        # With the bits sorted by gate, each set of weights takes a few matrix products.
+        tagged = np.sort(gates << 16 | np.arange(len(gates), dtype=np.int32))
+        order, starts = (tagged & 0xFFFF).astype(np.intp), run_starts(tagged >> 16)
+        used, runs = tagged[starts] >> 16, list(pairwise([*starts.tolist(), len(order)]))
+        inputs = np.empty((PREDICTORS, len(order)), np.float32)
+        for values, row in zip(log_odds, inputs):
+            values.take(order, out=row, mode="clip")
+        sets = zip(self.weights[used].astype(np.float32), runs)
+        mixed = np.concatenate([each @ inputs[:, a:b] for each, (a, b) in sets])
+        mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed)
+
+        signed = _SIGNED_CELLS.take(outcomes, 0).take(order, mode="clip")
+        logits, times = np.sign(signed) * mixed, weights.take(order >> 3, mode="clip")
+        cells, expected = _cells(abs(signed).astype(np.int32), logits), sigmoid(logits)
+        np.add.at(self._came, cells, times)
+        expected_ones = np.zeros(2 * _CELLS)
+        np.add.at(expected_ones, cells, times * expected)
+        self._expected_ones += expected_ones[:_CELLS] + expected_ones[_CELLS:]
+
+        errors, times = abs((signed > 0).astype(np.float32) - expected), times.astype(np.float32)
+        terms, squares = np.empty((PREDICTORS + 1, len(order)), np.float32), errors**2
+        np.multiply(inputs, times * np.maximum(errors - squares, squares / 4), out=terms[:-1])
+        np.multiply(times, errors, out=terms[-1])
+        sums = np.array([inputs[:, a:b] @ terms[:, a:b].T for a, b in runs])
+        self._curvature[used] += sums[..., :-1]
+        steps = np.linalg.solve(self._curvature[used], sums[..., -1:])[..., 0]
+        self.weights[used] += steps / np.maximum(abs(steps).max(1, keepdims=True) / _MAX_STEP, 1)
 
     def costs(self, events: Events, counts: Sequence[np.ndarray]) -> np.ndarray:
         """The bits that it takes to code each event."""
+        return self.case_costs(Cases.of(events, counts, leave_out=False))
+
+    def case_costs(self, cases: Cases) -> np.ndarray:
+        """The bits that it takes to code each case."""
         zeros, ones = self._came.reshape(2, _CELLS) + _PRIOR_OUTCOMES
         expected = self._expected_ones + _PRIOR_OUTCOMES
         refinement = np.log(ones / zeros * (zeros + ones - expected) / expected).astype(np.float32)
-        costs = np.empty(len(events.outcomes))
+        costs = np.empty(len(cases.rows))
         for start in range(0, len(costs), _EVENTS_AT_ONCE):
-            part = np.arange(start, min(start + _EVENTS_AT_ONCE, len(costs)))
-            bits, inputs, gates = self._inputs(events, counts, part, leave_out=False)
-            logits = self._mix(inputs, gates)
-            logits += refinement.take(_cells(events.outcomes[part], logits))
-            costs[part] = np.log1p(np.exp(logits * (1 - 2 * bits))).reshape(-1, 8).sum(axis=1)
+            part = slice(start, start + _EVENTS_AT_ONCE)
+            outcomes, gates, inputs = cases.inputs(part)
+            signs = _SIGNS.take(outcomes, 0).ravel()
+            logits = signs * self._mix(inputs, gates)
+            cells = _cells(_FIRST_CELLS.take(outcomes, 0).ravel(), logits)
+            per_bit = np.log1p(np.exp(-signs * (logits + refinement.take(cells, mode="clip"))))
+            costs[part] = sum(per_bit.reshape(-1, 8).T)
         return costs / np.log(2)
 
-    def _inputs(
-        self, events: Events, counts: Sequence[np.ndarray], part: np.ndarray, leave_out: bool
-    ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """For each bit of some events: its value, each predictor's log-odds, and its gate."""
-        outcomes = events.outcomes[part]
-        bits = _BITS.take(outcomes, 0).ravel().astype(np.float32)
-        opens_word = events.recent[part] & np.uint64(0x1FF) == SPACE + 1
-        inputs, gates = [], opens_word.repeat(8)
-        for number, seen in enumerate(counts):
-            zeros, ones = seen.take(part, 1).reshape(2, -1)
-            if leave_out:
-                zeros, ones = np.maximum(zeros - 1 + bits, 0), np.maximum(ones - bits, 0)
-            inputs.append(np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)))
-            if number >= PREDICTORS - _GATING_PREDICTORS:
-                confidence = _CONFIDENCE.take((zeros + ones).astype(np.intp), mode="clip")
-                gates = gates * _LEVELS + confidence
-        return bits, inputs, gates
-
     def _mix(self, inputs: Iterable[np.ndarray], gates: np.ndarray) -> np.ndarray:
-        by_predictor = np.ascontiguousarray(self.weights.T, np.float32)
-        mixed = sum(weights.take(gates) * x for weights, x in zip(by_predictor, inputs))
+        by_predictor, at = np.ascontiguousarray(self.weights.T, np.float32), gates.astype(np.intp)
+        mixed = sum(weights.take(at, mode="clip") * x for weights, x in zip(by_predictor, inputs))
         return mixed.clip(-_MAX_LOGIT, _MAX_LOGIT)
 
 
-def _cells(outcomes: np.ndarray, logits: np.ndarray) -> np.ndarray:
+def _cells(first_cells: np.ndarray, logits: np.ndarray) -> np.ndarray:
     """The cell of the probability map: the bits of the byte so far, and the rounded log-odds."""
-    steps = (logits + (_MAX_LOGIT + 0.5)).astype(np.intp)
-    return _NODES.take(outcomes, 0).ravel() * (2 * _MAX_LOGIT + 1) + steps
+    return (first_cells + (logits + (_MAX_LOGIT + 0.5)).astype(np.int32)).astype(np.intp)

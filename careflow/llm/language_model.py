@@ -1,61 +1,82 @@
 """Train a context-mixing language model on a corpus, and score documents in bits per byte.
 
 The model's contexts reach back to the start of the word before. All that it can learn is therefore
-in one table, which grows with the corpus: how often each word is followed by each other word. The
-exact counts of all contexts are made from it, and kept in shards. Mixers then learn online, each
-on its share of the shards, and are merged. Scoring uses the finished model, so that no held-out
-text teaches it anything and no score depends on the order of the rows. The distinct events of the
-scored texts go to the shards to be priced; the costs of frequent steps are then broadcast, and all
-others joined.
+in one table, which grows with the corpus: how often each word is followed by each other word. It is
+shuffled once, into shards that give the exact counts of all contexts. Mixers then learn online,
+each on its shard, and are merged. Scoring uses the finished model, so that no held-out text teaches
+it anything and no score depends on the order of the rows. The steps of the scored texts go to the
+same shards, which price each distinct one and send back their share of each text's cost.
 
 A unigram model with add-one smoothing is scored alongside, as the yardstick. Its frequent words
-are broadcast and all others joined, so its counts are exact for any size of vocabulary.
+are broadcast and the shards answer for all others, so it is exact for any size of vocabulary.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import RDD, Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.llm import context_mixing as cm
-from careflow.llm.arrays import bounds_of, scramble
+from careflow.llm.arrays import number_keys
 from careflow.llm.context_counts import (
-    ContextCounts,
+    COST_UNITS,
+    FIRST_WHOLE_KEY,
+    ByteCounts,
+    RareCounts,
     Shard,
-    Sharding,
-    row_groups,
-    store_counts,
-    unpack,
-)
-from careflow.llm.runtime import (
-    SLICE_BYTES,
-    Columns,
-    annotate,
-    map_partitions,
-    map_text_slices,
-    text_or_empty,
-    text_slices,
+    compact,
 )
+from careflow.llm.runtime import SLICE_BYTES, Columns, map_partitions, map_text_slices
+from careflow.llm.step_packets import Codec, Sharding, Tokens
 from careflow.llm.tables import most_frequent
-from careflow.llm.words import cut_bytes, split_words, text_bytes, word_hashes
-from careflow.session import checkpoint, materialize, measured
+from careflow.llm.words import text_bytes, word_hashes
+from careflow.session import materialize, measured
 
 MAX_BUSY_CONTEXTS = 4_096
 SHARD_EVENTS = 1 << 19
 MAX_BROADCAST_WORDS = 1_000_000
 
-_SAMPLED_EVENTS = 1 << 21
-_PRICED_BYTES = 1 << 21
-_STEPS = pa.schema({"previous": pa.large_binary(), "word": pa.large_binary(), "count": pa.int64()})
+_PARTS_IN_SHARD = 24
+_BLOCK_BYTES = 4 * SLICE_BYTES
+_SAMPLED_BYTES = 1 << 22
+_SAMPLE_PARTS = 4
+_SUMMED_BYTES = 16 << 20
+_PRICED_BYTES = 24 << 20
+_NO_COUNTS = ByteCounts(*np.zeros((3, 0), np.int64))
+
+# The first byte of a packet says if it is part of the model, asks for costs, or only passes by.
+_KNOWN, _ASKED, _PASSING = b"k", b"a", b"p"
+
+
+@dataclass(frozen=True)
+class ContextCounts:
+    """The counted ``packets``, a partition for each shard, and the counts that shards share.
+
+    ``rare`` has the ``key`` and ``weight`` of those that are not ``shared`` by broadcast, if any.
+    """
+
+    packets: RDD
+    sharding: Sharding
+    shared: Broadcast
+    rare: DataFrame | None
+
+    @property
+    def table(self) -> DataFrame:
+        """A ``packet`` of counted steps in each row."""
+        return _side_by_side(self.packets)
 
 
 @dataclass(frozen=True)
@@ -69,126 +90,153 @@ class LanguageModel:
     summary: np.ndarray
 
 
-class _Tokens(NamedTuple):
-    """Texts as steps, each from one word to the next.
+def _map_blocks(
+    docs: DataFrame, compute: Callable[[int, pa.RecordBatch], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """The rows that ``compute`` makes of each block of a few slices, numbered within its task."""
 
-    ``before`` and ``after`` are the words of the distinct steps, and ``steps`` lists each text's,
-    from ``starts`` on. A text begins with a step from the empty word, and ends with one to it.
-    """
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        blocks = _portions(batches, lambda batch: batch.nbytes, _BLOCK_BYTES)
+        for number, block in enumerate(blocks):
+            yield from compute(number, pa.concat_batches(block))
 
-    words: pa.Array
-    before: np.ndarray
-    after: np.ndarray
-    steps: np.ndarray
-    starts: np.ndarray
+    return map_text_slices(docs, per_partition, schema)
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> _Tokens:
-        split = split_words(texts)
-        ids = np.insert(split.ids.astype(np.int64), split.bounds[:-1], len(split.vocabulary))
-        words = pa.concat_arrays([split.vocabulary, pa.array([b""], split.vocabulary.type)])
-        steps = pa.array(ids * len(words) + np.roll(ids, -1)).dictionary_encode()
-        distinct, starts = steps.dictionary.to_numpy(), bounds_of(split.counts + 1)[:-1]
-        return cls(words, *np.divmod(distinct, len(words)), steps.indices.to_numpy(), starts)
-
-    def totals(self, per_step: np.ndarray) -> np.ndarray:
-        """Sum a value of the distinct steps over each text."""
-        return np.add.reduceat(per_step[self.steps], self.starts)
-
-
-def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        tokens = _Tokens.of(batch["text"])
-        yield *map(tokens.words.take, (tokens.before, tokens.after)), np.bincount(tokens.steps)
-
-
-def _distinct_steps(docs: DataFrame) -> DataFrame:
-    """Each ``word`` of some texts after each ``previous`` one, with its ``count``."""
-    counted = "previous binary, word binary, count long"
-    steps = map_text_slices(docs.select("text"), _count_steps, counted)
-    # Steps that differ only in their last bytes lie together, and share their other events.
-    stem = F.expr("substring(word, 1, greatest((length(word) - 8) DIV 8 * 8, 1))")
-    summed = steps.groupBy("previous", "word").agg(F.sum("count").alias("count"))
-    return summed.repartition("previous", stem).sortWithinPartitions("previous", "word")
-
-
-def _step_keys(word_keys: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return cm.pair_keys(word_keys[before], word_keys[after]).view(np.int64)
-
-
-class _Block:
-    """Some counted steps, and their events: those within the words, then those that open them."""
-
-    def __init__(self, rows: pa.RecordBatch) -> None:
-        encoded = pa.concat_arrays([rows["previous"], rows["word"]]).dictionary_encode()
-        words, (before, after) = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
-        keys, (spelled, bounds) = word_hashes(words), text_bytes(words)
-        self._keys, self._counts = _step_keys(keys, before, after), rows["count"].to_numpy()
-        first_bytes, is_word = np.full(len(words), cm.END), np.diff(bounds) > 0
-        first_bytes[is_word] = np.frombuffer(spelled, np.uint8)[bounds[:-1][is_word]]
-        opened = pa.array(before.astype(np.int64) << 8 | first_bytes[after]).dictionary_encode()
-        opening = cm.opening_events(words, keys, *np.divmod(opened.dictionary.to_numpy(), 256))
-        spelling, uses, users = cm.spelling_events(rows["word"], keys[before])
-        self._uses = np.append(uses, opened.indices.to_numpy() + len(spelling.outcomes))
-        self._users = np.append(users, np.arange(len(rows)))
-        self.events = cm.Events(*map(np.concatenate, zip(spelling, opening)))
-
-    def weights(self) -> np.ndarray:
-        """How often the steps have each event."""
-        return np.bincount(self._uses, self._counts[self._users])
-
-    def priced(self, costs: np.ndarray) -> Columns:
-        """Each step's key, count and cost, given the costs of the events."""
-        per_step = np.bincount(self._users, costs[self._uses])
-        return self._keys, self._counts, per_step.astype(np.float32)
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of about one slice each, so that short words share more of their events."""
-    waiting = []
-    for rows in (batch[part] for batch in batches for part in text_slices(batch["word"])):
-        waiting.append(rows)
-        if sum(batch.nbytes for batch in waiting) >= SLICE_BYTES:
-            yield pa.concat_batches(waiting)
-            waiting = []
+
+def _portions(items: Iterable, size_of: Callable[..., int], budget: int) -> Iterator[list]:
+    """Lists of items, each ended as soon as it reaches the budget."""
+    waiting, size = [], 0
+    for item in items:
+        waiting.append(item)
+        size += size_of(item)
+        if size >= budget:
+            yield waiting
+            waiting, size = [], 0
     if waiting:
-        yield pa.concat_batches(waiting)
+        yield waiting
 
 
-def _busy_contexts(steps: DataFrame, size: int, max_contexts: int, kind: str) -> np.ndarray:
-    """The ``recent`` or ``whole`` contexts that have the most events in a sample of the steps."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in _gathered(batches):
-            yield np.unique(getattr(_Block(rows).events, kind).view(np.int64), return_counts=True)
 
-    sample = steps.sample(min(1.0, _SAMPLED_EVENTS / max(size, 1)), seed=0)
-    tallied = map_partitions(sample, tally, "key long, events long").groupBy("key")
-    ranked = tallied.agg(F.sum("events").alias("events")).orderBy(F.desc("events"), "key")
-    return np.array([row.key for row in ranked.take(max_contexts)], np.int64).view(np.uint64)
+def _placed(packets: DataFrame, n_places: int) -> RDD:
+    """Shuffle each ``packet`` to the partition of its ``place``.
+
+    Unlike a DataFrame, an RDD keeps its shuffle and its partitioner for all later jobs.
+    """
+    return packets.rdd.partitionBy(n_places)
+
+
+def _side_by_side(first: RDD, *others: RDD) -> DataFrame:
+    """Each place's packets in one partition, in the order of the arguments, without a shuffle."""
+    rows = first.context.union([first, *others]).toDF("place long, packet binary")
+    kind, packet = F.expr("substring(packet, 1, 1)"), F.expr("substring(packet, 2)")
+    return rows.select("place", kind.alias("kind"), packet.alias("packet"))
+
+
+def _text_size(docs: DataFrame) -> int:
+    """The most bytes that there are to predict."""
+    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 2)).first()[0] or 0
+
+
+def _busy_beginnings(docs: DataFrame, size: int, max_contexts: int) -> pa.Array:
+    """The beginnings of words that the most distinct steps of a sample have."""
+
+    def tally(_: int, block: pa.RecordBatch) -> Iterator[Columns]:
+        words, ids, _ = Tokens.of(block["text"])
+        steps, _ = number_keys(ids.astype(np.int64) * len(words) + np.roll(ids, -1))
+        per_word = np.bincount(steps % len(words), minlength=len(words))
+        events, uses, users = cm.spelling_events(words, np.zeros(len(words), np.uint64))
+        _, first, owners = np.unique(events.whole[uses], return_index=True, return_inverse=True)
+        (content, bounds), tallies = text_bytes(words), np.bincount(owners, per_word[users])
+        most = np.lexsort((first, -tallies))[:max_contexts]
+        spans = zip(bounds[users[first[most]]], first[most] + 1)
+        yield [content[start:stop] for start, stop in spans], tallies[most]
 
+    sample = docs.sample(min(1.0, _SAMPLED_BYTES / size), seed=0).repartition(_SAMPLE_PARTS)
+    tallied = _map_blocks(sample, tally, "key binary, steps double").groupBy("key")
+    ranked = tallied.agg(F.sum("steps").alias("steps")).orderBy(F.desc("steps"), "key")
+    return pa.array([row.key for row in ranked.take(max_contexts)], pa.binary())
 
-def _count_contexts(steps: DataFrame, sharding: Sharding) -> ContextCounts:
-    def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in map(_Block, _gathered(batches)):
-            yield sharding.pack(block.events, block.weights())
 
-    return store_counts(map_partitions(steps, by_shard, "shard long, packet binary"), sharding)
+def _count_steps(docs: DataFrame, sharding: Sharding) -> RDD:
+    def deal(_: int, block: pa.RecordBatch) -> Iterator[Columns]:
+        shards, packets = zip(*sharding.deal(Tokens.of(block["text"])))
+        yield shards, [_KNOWN + pickle.dumps(packet) for packet in packets]
 
+    return _placed(_map_blocks(docs, deal, "place long, packet binary"), sharding.n_shards)
 
-def _train_mixers(contexts: ContextCounts) -> np.ndarray:
-    sharding, shared = contexts.sharding, contexts.shared
+
+def _outline(sharding: Sharding, rows: Iterable[tuple]) -> Shard:
+    """A shard that knows its words and nodes, but not the words before its tails."""
+    codec = Codec()
+    summed = (pickle.loads(packet).with_tails_summed(codec) for *_, packet in rows)
+    return Shard(sharding, _NO_COUNTS, compact(map(pickle.dumps, summed), sharding, _SUMMED_BYTES))
+
+
+def _tally_shards(packets: RDD, sharding: Sharding) -> DataFrame:
+    """Each shard's words, and its share of the counts that shards have in common."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for place, rows in groupby(_rows(batches), itemgetter(0)):
+            shard = _outline(sharding, rows)
+            own = shard.word_counts > 0
+            words = shard.word_keys[own].view(np.int64), shard.word_counts[own]
+            for is_word, (keys, counts) in ((True, words), (False, shard.common_counts())):
+                yield np.full(len(keys), place), np.full(len(keys), is_word), keys, counts
+
+    schema = "place long, is_word boolean, key long, count long"
+    return map_partitions(_side_by_side(packets), tally, schema)
+
+
+def _share_counts(tallies: DataFrame, max_rows: int) -> tuple[Broadcast, DataFrame | None]:
+    """Sum the shards' tallies; broadcast them, but for four-byte contexts beyond ``max_rows``."""
+    key, weight, context = F.col("key"), F.sum("weight").alias("weight"), F.shiftright("key", 8)
+    summed = tallies.groupBy("key").agg(F.sum("count").alias("weight"))
+    in_context = F.expr("sum(weight) OVER (PARTITION BY shiftright(key, 8))")
+    summed = materialize(summed.withColumn("count", in_context))
+    recent = summed.where(context < FIRST_WHOLE_KEY)
+    frequent = most_frequent(recent, max_rows).toArrow()
+    markers = [1 << 9 * order + 8 for order in cm.ORDERS[:-1]]
+    shortened = F.explode(F.array(*[key % marker + marker for marker in markers])).alias("key")
+    short = recent.select(shortened, "weight").groupBy("key").agg(weight)
+    others = short.union(summed.where(context >= FIRST_WHOLE_KEY).drop("count")).toArrow()
+    keys, weights = (np.append(frequent[name], others[name]) for name in ("key", "weight"))
+    shared = summed.sparkSession.sparkContext.broadcast(ByteCounts(keys >> 8, keys & 0xFF, weights))
+    least = pc.min(frequent["count"]).as_py()
+    rare = recent.where(F.col("count") < least) if least else recent
+    return shared, None if rare.isEmpty() else rare.drop("count")
+
+
+def _join_rare(rare: DataFrame, wanted: DataFrame, n_places: int) -> RDD:
+    """Send each ``place`` the counts of each ``context`` that it wants, and names only once."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for place, counts in zip(*batch.columns):
+                packet = RareCounts(*(column.to_numpy() for column in counts.values.flatten()))
+                yield [place.as_py()], [_KNOWN + pickle.dumps(packet)]
+
+    found = wanted.hint("merge").join(rare.withColumn("context", F.shiftright("key", 8)), "context")
+    listed = found.groupBy("place").agg(F.collect_list(F.struct("key", "weight")).alias("counts"))
+    return _placed(map_partitions(listed, pack, "place long, packet binary"), n_places)
+
+
+def _train_mixers(contexts: ContextCounts, tallies: DataFrame) -> np.ndarray:
+    sharding, shared, known = contexts.sharding, contexts.shared, [contexts.packets]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        mixer = cm.Mixer()
-        for rows in row_groups(batches):
-            shard = Shard(sharding, shared.value, sorted(packet for _, packet in rows))
-            mixer.learn(shard.events, shard.counts(shard.events), shard.weights)
-        summary = mixer.summary()
-        yield np.flatnonzero(summary), summary[summary != 0]
-
-    shards = contexts.table.repartition("shard").sortWithinPartitions("shard")
-    learned = map_partitions(shards, learn, "position int, value double")
+        for _, rows in groupby(_rows(batches), itemgetter(0)):
+            mixer, packets = cm.Mixer(), (row[-1] for row in rows)
+            Shard(sharding, shared.value, compact(packets, sharding, _SUMMED_BYTES)).teach(mixer)
+            summary = mixer.summary()
+            yield np.flatnonzero(summary), summary[summary != 0]
+
+    if contexts.rare is not None:
+        wanted = tallies.select("place", F.shiftright("key", 8).alias("context")).distinct()
+        known.append(_join_rare(contexts.rare, wanted, sharding.n_shards))
+    learned = map_partitions(_side_by_side(*known), learn, "position int, value double")
     sums = learned.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     merged = np.zeros(cm.SUMMARY_SIZE)
     merged[sums["position"].to_numpy()] = sums["value"].to_numpy()
@@ -200,131 +248,121 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every whole ``text``. Null is the empty text, and a repeated row counts again.
 
-    Every context is counted exactly, in as many shards of up to about ``shard_events`` as that
-    takes. Without rows, every bit is given even odds.
+    Every context is counted exactly, in as many shards as that takes; each unfolds about
+    ``shard_events`` at a time. Without rows, every bit is given even odds. Shards that are lost are
+    counted again, so ``docs`` must give the same rows for as long as the model is used.
     """
-    most_events = F.coalesce(F.sum(F.length("word") + 1), F.lit(0))
-    steps, (size,) = measured(materialize, _distinct_steps(docs), most_events)
-    total = F.sum("count").alias("count")
-    per_word = steps.groupBy(F.xxhash64("word").alias("key")).agg(total)
-    word_counts, (n_tokens, n_types) = measured(materialize, per_word, total, F.count("*"))
-    busy = (_busy_contexts(steps, size, max_busy_contexts, kind) for kind in ("recent", "whole"))
-    sharding = Sharding(size // shard_events + 1, *busy)
-    contexts = _count_contexts(steps, sharding)
-    return LanguageModel(word_counts, n_tokens or 0, n_types, contexts, _train_mixers(contexts))
-
-
-def _price_events(asked: DataFrame, model: LanguageModel, copies: int) -> DataFrame:
-    """Answer each ``packet`` of events that a ``block`` sends to a ``shard`` with their costs."""
-    sharding, shared, summary = model.contexts.sharding, model.contexts.shared, model.summary
-
-    def answers(shard: Shard, rows: list[tuple]) -> Columns:
-        _, blocks, shards, packets = zip(*rows)
-        events, bounds = unpack(packets), bounds_of([len(packet) for packet in packets])
-        costs = cm.Mixer(summary).costs(events, shard.counts(events)).astype("<f4")
-        return blocks, shards, cut_bytes(costs, bounds * costs.nbytes // bounds[-1])
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for group in row_groups(batches):
-            shard = Shard(sharding, shared.value, [])
-            for is_counted, rows in groupby(group, lambda row: row[1] is None):
-                if is_counted:
-                    shard = Shard(sharding, shared.value, (row[-1] for row in rows))
-                else:
-                    yield from (answers(shard, some) for some in _portions(rows))
-
-    counted = model.contexts.table.withColumn("copy", F.explode(F.lit(list(range(copies)))))
-    both = counted.unionByName(asked.withColumn("copy", F.pmod(F.hash("block"), copies)), True)
-    place = (F.col("shard") * copies + F.col("copy")).alias("place")
-    placed = both.select(place, "block", "shard", "packet").repartition("place")
-    counts_first = placed.sortWithinPartitions("place", F.asc_nulls_first("block"))
-    return map_partitions(counts_first, price, "block long, shard long, packet binary")
-
-
-def _portions(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
-    """Rows that end in a packet, about ``_PRICED_BYTES`` at a time."""
-    waiting, size = [], 0
-    for row in rows:
-        waiting.append(row)
-        size += len(row[-1])
-        if size >= _PRICED_BYTES:
-            yield waiting
-            waiting, size = [], 0
-    if waiting:
-        yield waiting
-
-
-def _price_steps(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``key``, ``count`` and ``cost`` in bits of each distinct step of some texts."""
-    sharding = model.contexts.sharding
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in _gathered(batches):
-            yield ([rows.cast(_STEPS).serialize().to_pybytes()],)
-
-    def load(packet: bytes) -> _Block:
-        return _Block(pa.ipc.read_record_batch(pa.py_buffer(packet), _STEPS))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for ((number, packet),) in row_groups(batches):
-            shards, packets = sharding.pack(load(packet).events)
-            yield [number] * len(shards), shards, packets
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in row_groups(batches):
-            packet, *answers = (row[-1] for row in rows)
-            block = load(packet)
-            order, _ = sharding.deal(block.events)
-            costs = np.empty(len(order))
-            costs[order] = np.frombuffer(b"".join(answers), "<f4")
-            yield block.priced(costs)
-
-    stored = map_partitions(_distinct_steps(docs), store, "packet binary")
-    numbered = stored.select(F.monotonically_increasing_id().alias("block"), "packet")
-    blocks, (n_blocks,) = measured(checkpoint, numbered, F.count("*"))
-    asked = map_partitions(blocks, ask, "block long, shard long, packet binary")
-    # A small model's shards are copied, so that many tasks can share a large corpus.
-    answered = _price_events(asked, model, max(1, n_blocks // sharding.n_shards))
-    both = answered.unionByName(blocks, True).repartition("block")
-    steps_first = both.sortWithinPartitions("block", F.asc_nulls_first("shard"))
-    return materialize(map_partitions(steps_first, add_up, "key long, count long, cost float"))
+    texts = docs.select("text")
+    size = _text_size(texts)
+    n_shards, busy = size // (shard_events * _PARTS_IN_SHARD) + 1, pa.array([], pa.binary())
+    if n_shards > 1:
+        busy = _busy_beginnings(texts, size, max_busy_contexts)
+    sharding = Sharding(n_shards, shard_events, busy)
+    packets, is_word = _count_steps(texts, sharding), F.col("is_word")
+    sizes = F.sum(F.when(is_word, F.col("count"))), F.count_if(is_word)
+    tallies, (n_tokens, n_types) = measured(materialize, _tally_shards(packets, sharding), *sizes)
+    word_counts, tallies = tallies.where(is_word).select("key", "count"), tallies.where(~is_word)
+    contexts = ContextCounts(packets, sharding, *_share_counts(tallies, 256 * max_busy_contexts))
+    summary = _train_mixers(contexts, tallies)
+    return LanguageModel(word_counts, n_tokens or 0, n_types, contexts, summary)
 
 
 class _Head(NamedTuple):
-    """The most frequent keys of a table in order, each with a value, and then one spare entry."""
+    """The most frequent keys of a table in order, each with its count, and then one spare entry."""
 
     keys: np.ndarray
-    values: np.ndarray
+    counts: np.ndarray
 
     @classmethod
-    def of(cls, table: DataFrame, value: str, max_rows: int) -> _Head:
-        head = most_frequent(table, max_rows).select("key", value).toArrow().sort_by("key")
+    def of(cls, table: DataFrame, max_rows: int) -> _Head:
+        head = most_frequent(table, max_rows).select("key", "count").toArrow().sort_by("key")
         return cls(*(np.append(column.to_numpy(), 0) for column in head.columns))
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """The value of each frequent key, and 0 for any other."""
-        order, values = np.argsort(keys), np.empty(len(keys))
+        """The count of each frequent key, and 0 for any other."""
+        order, counts = np.argsort(keys), np.empty(len(keys), np.int64)
         places = np.searchsorted(self.keys[:-1], keys[order])
-        values[order] = self.values[places] * (self.keys[places] == keys[order])
-        return values
-
+        counts[order] = self.counts[places] * (self.keys[places] == keys[order])
+        return counts
+
+
+def _ask(docs: DataFrame, sharding: Sharding, frequent: Broadcast, copies: int) -> RDD:
+    """Deal each block's steps to the shards; its ids, sizes and frequent words' sums go along."""
+
+    def ask(number: int, block: pa.RecordBatch) -> Iterator[Columns]:
+        tokens = Tokens.of(block["text"])
+        seen = frequent.value.look_up(word_hashes(tokens.words).view(np.int64))
+        per_word = pc.binary_length(tokens.words).to_numpy() + 1, np.sign(seen), np.log10(seen + 1)
+        sums = map(tokens.totals, per_word)
+        rows = pickle.dumps((block["doc_id"], np.diff(tokens.bounds), *sums))
+        # Named by its content too, a block cannot get the answers of one that was cut otherwise.
+        origin = TaskContext.get().partitionId() << 32 | number
+        name = xxhash.xxh64_intdigest(tokens.ids.data, origin) >> 1
+        shards, packets = zip(*sharding.deal(tokens, name))
+        places = [shard * copies + name % copies for shard in shards]
+        yield places, [_ASKED + pickle.dumps(packet) for packet in packets]
+        yield [name % (sharding.n_shards * copies)], [_PASSING + pickle.dumps((name, rows))]
+
+    return _placed(_map_blocks(docs, ask, "place long, packet binary"), sharding.n_shards * copies)
+
+
+def _answer(asked: RDD, model: LanguageModel, copies: int, rare_below: float) -> DataFrame:
+    """A ``packet`` for each ``block`` from each shard that it asked, and one with its own rows."""
+    contexts, summary = model.contexts, model.summary
+    sharding, shared, known = contexts.sharding, contexts.shared, [contexts.packets]
+    n_places = sharding.n_shards * copies
+
+    def want(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row for row in _rows(batches) if row[1] == _ASKED)
+        for some in _portions(rows, lambda row: len(row[-1]), _PRICED_BYTES):
+            lacking = shared.value.lacks(_outline(sharding, some).recent_contexts())
+            yield np.full(len(lacking), some[0][0]), lacking
 
-def _score_frequent(texts: pa.Array, word_counts: _Head, step_costs: _Head) -> Columns:
-    """Each text's sizes, its sums over frequent steps and words, and the keys of all others."""
-    tokens = _Tokens.of(texts)
-    keys = word_hashes(tokens.words)
-    words, steps = keys.view(np.int64), _step_keys(keys, tokens.before, tokens.after)
-    seen, costs = word_counts.look_up(words)[tokens.before], step_costs.look_up(steps)
-    bounds = np.append(tokens.starts, len(tokens.steps))
-
-    def listed(per_step: np.ndarray, is_listed: np.ndarray) -> pa.Array:
-        at = np.flatnonzero(is_listed[tokens.steps])
-        return pa.ListArray.from_arrays(np.searchsorted(at, bounds), per_step[tokens.steps[at]])
-
-    n_bytes = tokens.totals(pc.binary_length(tokens.words).to_numpy()[tokens.before] + 1)
-    sums = tokens.totals(costs), tokens.totals(np.log10(seen + 1))
-    others = listed(steps, costs == 0), listed(words[tokens.before], seen == 0)
-    return np.diff(bounds), n_bytes, *sums, *others
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counted = []
+        for is_known, rows in groupby(_rows(batches), lambda row: row[1] == _KNOWN):
+            if is_known:
+                counted = compact((row[-1] for row in rows), sharding, _SUMMED_BYTES)
+                continue
+            for some in _portions(rows, lambda row: len(row[-1]), _PRICED_BYTES):
+                for block, own in (pickle.loads(row[-1]) for row in some if row[1] == _PASSING):
+                    yield [block], [False], [own]
+                if packets := [packet for _, kind, packet in some if kind == _ASKED]:
+                    yield answers(counted + packets)
+
+    def answers(packets: list[bytes]) -> Columns:
+        shard = Shard(sharding, shared.value, packets)
+        blocks, found = zip(*shard.answers(cm.Mixer(summary), rare_below))
+        return blocks, [True] * len(blocks), list(map(pickle.dumps, found))
+
+    def copied(row: tuple[int, bytes]) -> list[tuple[int, bytes]]:
+        return [(row[0] * copies + copy, row[1]) for copy in range(copies)]
+
+    if copies > 1:
+        known = [contexts.packets.flatMap(copied).partitionBy(n_places)]
+    if contexts.rare is not None:
+        wanted = map_partitions(_side_by_side(asked), want, "place long, context long")
+        known.append(_join_rare(contexts.rare, wanted.distinct(), n_places))
+    schema = "block long, is_answer boolean, packet binary"
+    return map_partitions(_side_by_side(*known, asked), price, schema)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Add the answers that follow each block's rows to them."""
+    codec = Codec()
+    for _, group in groupby(_rows(batches), itemgetter(0)):
+        _, is_answer, rows = next(group)
+        if is_answer:
+            raise RuntimeError("the documents came in another order when they were read again")
+        doc_ids, n_tokens, n_bytes, n_known, log_counts = pickle.loads(rows)
+        units = np.zeros(len(n_tokens), np.int64)
+        for *_, packet in group:
+            distances, costs, rare_distances, counts = map(codec.numbers, pickle.loads(packet))
+            units[distances.cumsum()] += costs
+            holders = rare_distances.cumsum()
+            np.add.at(n_known, holders, 1)
+            np.add.at(log_counts, holders, np.log10(counts + 1))
+        yield doc_ids, n_tokens, n_bytes, n_known, log_counts, units / COST_UNITS
 
 
 def score_texts(
@@ -338,45 +376,29 @@ def score_texts(
     ``n_tokens`` seen in training, and ``unigram_log10_probability``. A null or empty text is just
     the end. Other columns are ignored. ``docs`` is read twice, and must give the same rows.
     """
-    counts = model.word_counts
-    costs, context = _price_steps(docs, model), docs.sparkSession.sparkContext
-    frequent_words = context.broadcast(_Head.of(counts, "count", max_broadcast_words))
-    frequent_steps = context.broadcast(_Head.of(costs, "cost", 2 * max_broadcast_words))
-    scored = annotate(
-        docs.select("doc_id", "text"),
-        lambda texts: _score_frequent(texts, frequent_words.value, frequent_steps.value),
-        "n_tokens long, n_bytes long, frequent_bits double, frequent_sum double,"
-        " other_steps array<long>, others array<long>",
-        text_or_empty(),
-    )
-    scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        scored.select("row", F.explode("others").alias("key"))
-        .join(counts, "key")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
-    )
-    rare_steps = (
-        scored.select("row", F.explode("other_steps").alias("key"))
-        .join(costs, "key")
-        .groupBy("row")
-        .agg(F.sum("cost").alias("rare_bits"))
+    docs, sharding = docs.select("doc_id", "text"), model.contexts.sharding
+    head = _Head.of(model.word_counts, max_broadcast_words)
+    # A small model's shards are copied, so that many tasks can share a large corpus.
+    capacity = sharding.n_shards * max(sharding.part_events, SHARD_EVENTS) * _PARTS_IN_SHARD
+    copies = max(1, _text_size(docs) // capacity)
+    asked = _ask(docs, sharding, docs.sparkSession.sparkContext.broadcast(head), copies)
+    rare_below = head.counts[:-1].min(initial=model.n_tokens + 1)
+    answered = _answer(asked, model, copies, rare_below).repartition("block")
+    scored = map_partitions(
+        answered.sortWithinPartitions("block", "is_answer", "packet"),
+        _add_up,
+        f"{docs.select('doc_id').schema.toDDL()}, n_tokens long, n_bytes long, n_known long,"
+        " log_counts double, bits double",
     )
-    n_tokens, bits = F.col("n_tokens"), F.expr("frequent_bits + rare_bits")
+    n_tokens, bits = F.col("n_tokens"), F.col("bits")
     denominators = n_tokens * math.log10(model.n_tokens + model.n_types + 1)
-    return (
-        scored.withColumn("others", F.size("others"))
-        .join(rare, "row", "left")
-        .join(rare_steps, "row", "left")
-        .fillna(0, ["n_rare", "rare_sum", "rare_bits"])
-        .select(
-            "doc_id",
-            n_tokens,
-            (n_tokens - F.col("others") + F.col("n_rare")).alias("n_known"),
-            (F.expr("frequent_sum + rare_sum") - denominators).alias("unigram_log10_probability"),
-            (-bits * math.log10(2)).alias("log10_probability"),
-            "n_bytes",
-            bits.alias("bits"),
-            (bits / F.col("n_bytes")).alias("bits_per_byte"),
-        )
+    return scored.select(
+        "doc_id",
+        n_tokens,
+        "n_known",
+        (F.col("log_counts") - denominators).alias("unigram_log10_probability"),
+        (-bits * math.log10(2)).alias("log10_probability"),
+        "n_bytes",
+        bits,
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 from random import Random
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from careflow.llm import context_mixing as cm
+from careflow.llm import language_model
 from careflow.llm.context_counts import Shard
 from careflow.llm.language_model import score_texts, train_language_model
 from careflow.llm.words import word_hashes
@@ -43,7 +45,10 @@ def plain_bits(text):
         pair = context if context.endswith(b" ") else pair + bytes([byte])
 
 
-@pytest.mark.parametrize("shard_events, n_broadcast", [(500, 0), (500, 20), (10**6, 10**4)])
+@pytest.mark.parametrize(
+    "shard_events, n_broadcast",
+    [(500, 0), (500, 20), (10**6, 10**4), (50, 0), (50, 3), (50, 10**4)],
+)
 def test_scores_come_from_exact_counts_wherever_they_are_kept(spark, shard_events, n_broadcast):
     rng = Random(7)
     texts = [f"{prose(rng, 40)} {rng.getrandbits(64):x}" for _ in range(50)] + ODD_TEXTS[:7]
@@ -154,3 +159,23 @@ def test_remembered_costs_equal_fresh_ones(spark, model):
     text = prose(Random(6), 2000) * 150
     scored = score_texts(documents(spark, [text] * 4).coalesce(1), model)
     assert len(set(by_id(scored, "bits"))) == 1
+
+
+def test_the_stored_counts_are_about_as_small_as_their_text(spark):
+    rng = Random(8)
+    texts = [prose(rng, 500) for _ in range(100)]
+    model = train_language_model(documents(spark, texts).coalesce(2), shard_events=5000)
+    assert model.contexts.sharding.n_shards > 1
+    stored = sum(len(row.packet) for row in model.contexts.table.collect())
+    assert stored < len(" ".join(texts).encode())
+
+
+def test_copied_shards_that_price_in_portions_give_the_same_scores(spark, model, monkeypatch):
+    rng = Random(9)
+    docs = documents(spark, [prose(rng, 200) for _ in range(60)] + ODD_TEXTS[:7])
+    wanted = by_id(score_texts(docs, model, 40), "bits", "n_known")
+    for limit in ("SHARD_EVENTS", "_SUMMED_BYTES", "_PRICED_BYTES"):
+        monkeypatch.setattr(language_model, limit, 1000)
+    sharding = model.contexts.sharding._replace(part_events=1000)
+    small = replace(model, contexts=replace(model.contexts, sharding=sharding))
+    assert by_id(score_texts(docs, small, 40), "bits", "n_known") == wanted
