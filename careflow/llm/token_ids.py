@@ -7,24 +7,21 @@ punctuation after it. Texts are cut there, and each distinct cut is encoded once
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from careflow.llm.arrays import bounds_of
+from careflow.llm.arrays import bounds_of, places_in
 from careflow.llm.words import SPACE, cut_bytes, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
 # When its cuts take this much memory, a worker keeps the first half, where the common ones are.
-_MEMORY_BYTES = 96 * 1024 * 1024
-_BYTES_PER_ENTRY = 140
+_MEMORY_BYTES = 24 * 1024 * 1024
 _CUTS_PER_CALL = 2_000
 
 
@@ -43,8 +40,8 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        # As Python objects these take four times the memory, which a worker then never gives back.
+        self._known_cuts = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """Each text's ids and then ``end_id``, as little-endian unsigned 32-bit integers."""
@@ -60,34 +57,36 @@ class TextEncoder:
         data, bounds = text_bytes(texts)
         edges = _cut_points(np.frombuffer(data, np.uint8), bounds)
         cuts = cut_bytes(data, edges).dictionary_encode()
-        distinct = cuts.dictionary.to_numpy(zero_copy_only=False)
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._known_bytes = _footprint(self._known, self._known.values())
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        missing = np.flatnonzero(np.equal(encoded, None))
-        for at in range(0, len(missing), _CUTS_PER_CALL):
-            part = missing[at : at + _CUTS_PER_CALL]
-            encoded[part] = self._learn(distinct[part].tolist())
-        ids, id_bounds = text_bytes(pa.array(encoded, pa.large_binary()).take(cuts.indices))
+        ids, id_bounds = text_bytes(self._encode_distinct(cuts.dictionary).take(cuts.indices))
         return cut_bytes(ids, id_bounds[np.searchsorted(edges, bounds)])
 
-    def _learn(self, cuts: list[bytes]) -> np.ndarray:
+    def _encode_distinct(self, cuts: pa.Array) -> pa.Array:
+        """The ids of each cut. Those that are not known yet are learned."""
+        if self._known_cuts.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
+            half = len(self._known_cuts) // 2
+            self._known_cuts, self._known_ids = self._known_cuts[:half], self._known_ids[:half]
+        places = pc.index_in(self._known_cuts, cuts)
+        found, recalled = places.drop_null().to_numpy(), self._known_ids.filter(places.is_valid())
+        missing = np.delete(np.arange(len(cuts)), found)
+        new, calls = cuts.take(missing), range(0, len(missing), _CUTS_PER_CALL)
+        learned = [self._learn(new[at : at + _CUTS_PER_CALL]) for at in calls]
+        self._known_cuts = pa.concat_arrays([self._known_cuts, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *learned])
+        # The arrays grow each time, so their former space would pile up unused.
+        pa.default_memory_pool().release_unused()
+        order = places_in(np.concatenate([found, missing]))
+        return pa.concat_arrays([recalled, *learned]).take(order)
+
+    def _learn(self, cuts: pa.Array) -> pa.Array:
         """Encode new cuts in one call, and part the ids again by the bytes that they spell."""
+        spelled = cuts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         (encoding,) = self._tokenizer.encode_batch_fast(
-            [[cut.decode() for cut in cuts]], is_pretokenized=True, add_special_tokens=False
+            [spelled], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoding.ids, ID_TYPE)
-        cut_bounds = bounds_of(np.fromiter(map(len, cuts), np.int64, len(cuts)))
+        cut_bounds = bounds_of(pc.binary_length(cuts).to_numpy())
         id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), cut_bounds)
-        encoded = cut_bytes(ids, id_bounds * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
-        self._known.update(zip(cuts, encoded))
-        self._known_bytes += _footprint(cuts, encoded)
-        return encoded
-
-
-def _footprint(cuts: Collection[bytes], encoded: Collection[bytes]) -> int:
-    return sum(map(len, cuts)) + sum(map(len, encoded)) + _BYTES_PER_ENTRY * len(cuts)
+        return cut_bytes(ids, id_bounds * ID_TYPE.itemsize)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

@@ -1,6 +1,7 @@
 """Token ids against the tokenizer itself, first fit against a linear search, and a round trip."""
 
 import os
+import tracemalloc
 import zlib
 from pathlib import Path
 from random import Random
@@ -13,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from careflow.llm import token_ids
 from careflow.llm.packing import TOKENIZER_FILE, assemble_sequences, first_fit, pack_documents
 from careflow.llm.queries import packed_sequences
 from careflow.llm.token_ids import ID_TYPE, TextEncoder
@@ -46,6 +48,40 @@ def test_remembered_cuts_give_the_ids_of_whole_texts(loaded, texts):
     assert encoder.encode(pa.array(texts), 1).to_pylist() == [ids_of(tokenizer, t) for t in texts]
 
 
+def test_remembered_cuts_take_little_more_memory_than_their_bytes():
+    encoder, _ = load()
+    encoder.encode(pa.array(["a first text"]), 1)
+    words = 30_000
+    texts = pa.array([" ".join(f"w{number}" for number in range(words))])
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts, 1)
+        in_python, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 60 * words
+
+
+def test_a_full_encoder_forgets_cuts_and_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(token_ids, "_MEMORY_BYTES", 8_000)
+    monkeypatch.setattr(token_ids, "_CUTS_PER_CALL", 7)
+    encoder, tokenizer = load()
+    rng, in_arrow = Random(1), pa.total_allocated_bytes()
+    for text in ["x" * 20_000, "", *(prose(rng, 100) for _ in range(60))]:
+        assert encoder.encode(pa.array([text]), 1).to_pylist() == [ids_of(tokenizer, text)]
+    assert pa.total_allocated_bytes() - in_arrow < 16_000
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "false"), ("true", "true")])
+def test_texts_are_read_without_vectored_buffers_unless_the_session_asks(spark, chosen, used):
+    session, setting = spark.newSession(), "parquet.hadoop.vectored.io.enabled"
+    if chosen:
+        session.conf.set(setting, chosen)
+    pack_documents(documents(session, ["a"]))
+    assert session.conf.get(setting, None) == used
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     encoder, tokenizer = load("word_bpe_49k.json")
     texts = ["Two  Words", ""]
