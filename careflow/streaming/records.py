@@ -11,6 +11,7 @@ from careflow.operators.ordering import top_k_per_group
 from careflow.plans.inputs import admission_field, rejected_admissions
 from careflow.plans.medallion.silver import type_admissions
 from careflow.schemas import ADMISSION_RECORD
+from careflow.session import checkpoint, measured
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable, read_versioned
 from careflow.streaming.runtime import catch_up, start
@@ -49,11 +50,12 @@ def keep_distinct_versions(
     period = admission_field("competencia")
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        marked = batch.withColumns(marks)
-        table = VersionedTable(batch.sparkSession, lake.path(VERSIONS), marked.schema, period)
-        months = batch.select("ano_cmpt", "mes_cmpt").distinct()
-        periods = [] if table.is_new else months.agg(table.partition_set()).first()[0]
-        arrived = top_k_per_group(marked, FINGERPRINT, 1, FINGERPRINT)
+        schema, periods = batch.withColumns(marks).schema, []
+        table = VersionedTable(batch.sparkSession, lake.path(VERSIONS), schema, period)
+        if not table.is_new:
+            # Each action on a batch reads its files again in all columns, however few it uses.
+            batch, (periods,) = measured(checkpoint, batch, table.partition_set())
+        arrived = top_k_per_group(batch.withColumns(marks), FINGERPRINT, 1, FINGERPRINT)
         table.append(arrived.join(table.read(periods), FINGERPRINT, "left_anti"))
 
     writer = admissions.select(*ADMISSION_RECORD.names).writeStream.foreachBatch(append_unseen)

@@ -11,6 +11,7 @@ from careflow.functions.hashing import FINGERPRINT
 from careflow.plans.inputs import monthly_beds
 from careflow.plans.medallion import silver
 from careflow.plans.quality.sql import ADMISSION_QUARANTINE
+from careflow.schemas import ADMISSION_RECORD
 from careflow.session import PARTITIONS_SETTING, fixed_partitions
 from careflow.sources import landing, storage
 from careflow.sources.versioned import compact, read_versioned
@@ -87,6 +88,27 @@ def test_shuffled_batches_and_a_crash(spark, rough_dir, lake, crash, source, job
     assert_matches_sql(stored, rough_dir, getattr(sql, f"STREAM_{statement}"))
 
 
+def test_a_batch_of_versions_is_read_once(spark, lake):
+    inbox = Inbox(lake, "admissions", records.keep_distinct_versions)
+    inbox.deliver([admission()], records.VERSIONS)
+    inbox.land([admission(n_aih=number) for number in range(5)])
+    stream = read_inbox(spark, str(inbox.folder), landing.SCHEMAS["admissions"])
+    (query,) = records.keep_distinct_versions(stream, lake)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 5
+
+
+def test_versions_with_nulls_or_without_a_period_are_stored_once(lake):
+    blank = admission(**dict.fromkeys(ADMISSION_RECORD.names))
+    early = [admission(), admission(n_aih=None), admission(mes_cmpt="13"), blank]
+    late = [admission(idade=None), admission(idade=""), admission(ano_cmpt="2023")]
+    inbox = Inbox(lake, "admissions", records.keep_distinct_versions)
+    for rows in (early * 2, [], (early + late) * 2, [blank]):
+        stored = inbox.deliver(rows, records.VERSIONS)
+    versions = [[row[name] for name in ADMISSION_RECORD.names] for row in early + late]
+    assert_rows(stored.drop(*FINGERPRINT), versions)
+
+
 def test_every_admission_reaches_silver_or_quarantine_once(spark, rough_dir, lake):
     valid = records.stream_silver_admissions(spark, rough_dir, lake.base)
     stored = rows_of(valid)
