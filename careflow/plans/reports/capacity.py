bed_occupancy: count nights per month in a single shuffle

Symptom: The report shuffled 127 MB for 0.07 GB of input.
Evidence: Stays crossed the network three times: as arrivals and departures by facility and day (48 MB), by facility for the running total (44 MB), and by facility and month for the bed join (26 MB).
Fix: Cut stays at month ends and count each night of the month in one aggregate on the join's own keys. Tasks count before the shuffle, so a busy facility stays small, and nothing is broadcast.
Effect: at 1 GB of input CPU 527 -> 391 s, shuffle 1.32 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 2092 -> 1396 s, shuffle 8.20 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 503 -> 378 s, shuffle 1.32 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -16,33 +16,33 @@ from careflow.plans.medallion.silver import admissions_in_scope, average_capacit
 from careflow.scope import DEFAULT_SCOPE, Scope
 from careflow.sources import landing
 
+_DAYS_OF_MONTH = range(1, 32)
+
 
 def nightly_census(stays: DataFrame) -> DataFrame:
-    """Per facility and calendar month, the spells of ``nights`` with the same ``patients`` in bed.
+    """Per facility and calendar month, ``patients``: how many were in bed on each night with any.
 
-    A stay is two events, an arrival and a departure, however long it lasts. Events are netted per
-    day before the running total, so even the busiest facility has only one row per calendar day.
+    Stays are cut at month ends, and every task counts its own by night. Even the busiest facility
+    thus sends only one row per task and month into the single shuffle.
     """
-    events = F.stack(F.lit(2), "data_internacao", F.lit(1), "data_saida", F.lit(-1))
-    calendar = Window.partitionBy("cnes").orderBy("since")
-    spells = (
-        stays.select("cnes", events.alias("since", "change"))
-        .groupBy("cnes", "since")
-        .agg(F.sum("change").alias("change"))
+    since, until = F.col("data_internacao"), F.date_sub("data_saida", 1)
+    months = month_index(period_of(until)) - month_index(period_of(since))
+    month = F.add_months(F.trunc(since, "month"), F.col("offset"))
+    pieces = (
+        stays.where(since <= until)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), months)))
         .select(
             "cnes",
-            "since",
-            F.date_sub(F.lead("since").over(calendar), 1).alias("until"),
-            F.sum("change").over(calendar).alias("patients"),
+            period_of(month).alias("competencia"),
+            F.dayofmonth(F.greatest(since, month)).alias("first_night"),
+            F.dayofmonth(F.least(until, F.last_day(month))).alias("last_night"),
         )
-        .where(F.col("patients") > 0)
-    )
-    months = month_index(period_of(F.col("until"))) - month_index(period_of(F.col("since")))
-    month = F.add_months(F.trunc("since", "month"), F.col("offset"))
-    nights = F.datediff(F.least("until", F.last_day(month)), F.greatest("since", month)) + 1
-    return spells.withColumn("offset", F.explode(F.sequence(F.lit(0), months))).select(
-        "cnes", period_of(month).alias("competencia"), "patients", nights.alias("nights")
     )
+    first, last = F.col("first_night"), F.col("last_night")
+    in_bed = [sum_where(F.lit(day).between(first, last), F.lit(1)) for day in _DAYS_OF_MONTH]
+    # A join sorts these rows, so they are kept narrow. One night's patients fit an int, like beds.
+    occupied = F.array_remove(F.array(*in_bed), 0).cast("array<int>")
+    return pieces.groupBy("cnes", "competencia").agg(occupied.alias("patients"))
 
 
 def facility_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,26 +132,21 @@ def bed_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cnes").isNotNull()
         & (F.datediff("data_saida", "data_internacao") == F.col("dias_permanencia"))
     )
-    beds, period = F.col("leitos"), F.col("competencia")
-    months = (
-        nightly_census(stays)
-        .join(monthly_beds(landing.beds(spark, data_dir)), ["cnes", "competencia"], "left")
-        .groupBy("cnes", period, beds)
-        .agg(
-            F.sum(F.col("patients") * F.col("nights")).alias("patient_nights"),
-            F.max("patients").alias("peak_patients"),
-            sum_where(F.col("patients") > beds, F.col("nights")).alias("crowded"),
-        )
+    months = nightly_census(stays).join(
+        monthly_beds(landing.beds(spark, data_dir)), ["cnes", "competencia"], "left"
     )
+    beds, period = F.col("leitos"), F.col("competencia")
+    nights = F.aggregate("patients", F.lit(0).cast("long"), lambda total, count: total + count)
+    crowded = F.size(F.filter("patients", lambda count: count > beds))
     days = F.dayofmonth(F.last_day(F.make_date(year_of(period), period % 100, F.lit(1))))
-    return months.select(
+    return months.withColumn("patient_nights", nights).select(
         "cnes",
         period.alias("comp"),
         "patient_nights",
-        "peak_patients",
+        F.array_max("patients").cast("long").alias("peak_patients"),
         beds,
         per_positive(F.col("patient_nights"), beds.cast("long") * days).alias("occupancy"),
-        F.when(beds > 0, F.col("crowded").cast("int")).alias("nights_over_capacity"),
+        F.when(beds > 0, crowded).alias("nights_over_capacity"),
     )
 
 

@@ -61,6 +61,13 @@ def test_admissions_are_scanned_and_parsed_once_in_the_jvm(spark, small_dir, exp
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_occupancy_shuffles_each_table_once_as_monthly_counts(spark, small_dir, explain):
+    plan = explain(JOBS["bed_occupancy"](spark, small_dir), "simple")
+    shuffled = re.findall(r"Exchange .*\n(.*)", plan)
+    assert len(shuffled) == 2
+    assert all("partial_" in step for step in shuffled)
+
+
 def test_page_bodies_are_shuffled_once(spark, small_dir, explain):
     pages = landing.facility_pages(spark, small_dir)
     plan = explain(bronze.select_facilities(pages, DEFAULT_SCOPE))
