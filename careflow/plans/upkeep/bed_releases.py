@@ -10,7 +10,7 @@ from careflow.functions.periods import is_period, year_of
 from careflow.operators.versions import greatest_per_key
 from careflow.plans.inputs import bed_file_reports, bed_reports
 from careflow.schemas import BED_COUNTS
-from careflow.session import checkpoint
+from careflow.session import checkpoint, measured
 from careflow.sources import landing
 from careflow.sources.lake import Lake, Table
 from careflow.sources.versioned import VersionedTable
@@ -36,28 +36,30 @@ def stored_bed_report(lake: Lake) -> VersionedTable:
 def merge_release(report: VersionedTable, release: DataFrame) -> DataFrame:
     """Upsert a release, and return the stored rows with what the merge did to each.
 
-    A released row replaces all four counts, even by nulls.
+    A released row replaces all four counts, even by nulls. Only the years that the release covers
+    are compared with it; the rows of other years are kept, and need no shuffle.
     """
-    counts = F.struct(*BED_COUNTS)
-    release = checkpoint(release)
-    before = report.read().select(*_KEYS, counts.alias("before"))
+    release, (years,) = measured(checkpoint, release, report.partition_set())
+    covered, others = report.read(years), report.read_except(years)
     report.upsert(release, _KEYS)
+    kept = {"previous_leitos": F.col("leitos_existentes"), "outcome": F.lit("kept")}
+    return _outcomes(covered, release).unionByName(others.withColumns(kept))
+
+
+def _outcomes(stored: DataFrame, release: DataFrame) -> DataFrame:
+    """Per key of either side: its counts once merged, its beds before, and what happened to it."""
+    old, new = (F.struct(*[f"{side}.{name}" for name in BED_COUNTS]) for side in ("old", "new"))
+    is_kept = F.isnull("new.cnes")
+    counts = [F.when(is_kept, old[name]).otherwise(new[name]).alias(name) for name in BED_COUNTS]
     outcome = (
-        F.when(F.col("is_released").isNull(), "kept")
-        .when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") == counts, "unchanged")
+        F.when(is_kept, "kept")
+        .when(F.isnull("old.cnes"), "inserted")
+        .when(old == new, "unchanged")
         .otherwise("updated")
     )
-    return (
-        report.read()
-        .join(before, _KEYS, "left")
-        .join(release.select(*_KEYS, F.lit(True).alias("is_released")), _KEYS, "left")
-        .select(
-            *_KEYS,
-            *BED_COUNTS,
-            F.col("before.leitos_existentes").alias("previous_leitos"),
-            outcome.alias("outcome"),
-        )
+    both = stored.alias("old").join(release.alias("new"), _KEYS, "full")
+    return both.select(
+        *_KEYS, *counts, old["leitos_existentes"].alias("previous_leitos"), outcome.alias("outcome")
     )
 
 

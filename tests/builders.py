@@ -57,6 +57,12 @@ def bed_file(file_id: int, text: str, day: int = 370) -> dict:
     return {"file_id": file_id, "file_name": f"_leitos_{file_id}.csv"} | content
 
 
+def bed_release(file_id: int, lines: list[str]) -> dict:
+    """A raw bed file whose lines hold a period, a facility and the four counts."""
+    header = ";".join(["comp", "cnes", *schemas.BED_COUNTS])
+    return bed_file(file_id, "\n".join([header, *lines]))
+
+
 def facility(cnes: int, **fields) -> dict:
     """A registry record of the default state."""
     return {"codigo_cnes": cnes, "codigo_uf": 35} | fields

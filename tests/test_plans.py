@@ -11,6 +11,7 @@ from careflow.plans.medallion.national import type_in_folders, with_folders
 from careflow.plans.upkeep.bed_releases import one_report_per_month
 from careflow.scope import DEFAULT_SCOPE
 from careflow.sources import landing
+from tests.builders import bed_release, bed_report
 
 # The JVM never compiles a longer method, which makes its stage several times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -68,6 +69,16 @@ def test_occupancy_shuffles_each_table_once_as_monthly_counts(spark, small_dir,
     assert all("partial_" in step for step in shuffled)
 
 
+def test_a_bed_release_is_joined_once_and_only_to_its_own_years(spark, land, explain, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    stored, release = [bed_report(202302), bed_report(202402)], bed_release(1, ["202402;1;4;3;2;1"])
+    merged = JOBS["bed_revision_merge"](spark, land(beds=stored, bed_files=[release]))
+    plan = explain(merged, "simple")
+    assert plan.count("Join ") == 1
+    shuffled = re.findall(r"Exchange (?s:.*?)Scan (.*)", plan)
+    assert re.findall(r"part=(\d+)", " ".join(shuffled)) == ["2024"]
+
+
 def test_page_bodies_are_shuffled_once(spark, small_dir, explain):
     pages = landing.facility_pages(spark, small_dir)
     plan = explain(bronze.select_facilities(pages, DEFAULT_SCOPE))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from careflow.plans.upkeep import bed_releases, corrections, registry, sql
 from careflow.sources import landing
 from careflow.sources.versioned import compact
-from tests.builders import admission, facility, on_day, page
+from tests.builders import admission, bed_release, bed_report, facility, on_day, page
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
@@ -40,6 +40,39 @@ def test_merging_a_bed_release_again_changes_no_count(spark, rough_dir, lake):
     assert_rows(second.select("outcome").distinct(), [("kept",), ("unchanged",)])
 
 
+def test_a_bed_release_with_nulls_repeats_and_odd_periods(spark, land, lake):
+    counts, blank = (10, 8, 2, 1), (None,) * 4
+    stored = [
+        *[bed_report(comp) for comp in (202302, 202302, 202401, 202402, 202413, 7, None)],
+        *[bed_report(comp, counts=blank) for comp in (202403, 202404, 202405)],
+        bed_report(cnes=None),
+    ]
+    lines = ["202402;1;;;;", "202403;1;;;;", "202404;1;1;;;", "202404;01;2;;;", "202501;1;;;;"]
+    lines += ["202413;1;10;8;2;1", "202402;;1;1;1;1", ";1;1;1;1;1"]
+    data_dir = land(beds=stored, bed_files=[bed_release(1, lines), bed_release(2, lines)])
+    wanted = [
+        (1, 7, *counts, 10, "kept"),
+        (1, 202302, *counts, 10, "kept"),
+        (1, 202401, *counts, 10, "kept"),
+        (1, 202402, *blank, 10, "updated"),
+        (1, 202403, *blank, None, "unchanged"),
+        (1, 202404, 2, None, None, None, None, "updated"),
+        (1, 202405, *blank, None, "kept"),
+        (1, 202413, *counts, 10, "unchanged"),
+        (1, 202501, *blank, None, "inserted"),
+    ]
+    assert_rows(bed_releases.bed_revision_merge(spark, data_dir, lake.base), wanted)
+    assert_rows(bed_releases.stored_bed_report(lake).read(), [row[:6] for row in wanted])
+
+
+def test_a_bed_merge_with_one_side_empty(spark, land):
+    unreleased = bed_releases.bed_revision_merge(spark, land(beds=[bed_report()]))
+    assert_rows(unreleased, [(1, 202402, 10, 8, 2, 1, 10, "kept")])
+    release = bed_release(1, ["202402;1;4;3;2;1"])
+    first = bed_releases.bed_revision_merge(spark, land(bed_files=[release]))
+    assert_rows(first, [(1, 202402, 4, 3, 2, 1, None, "inserted")])
+
+
 def test_a_refresh_rewrites_only_the_periods_with_new_rows(spark, land, lake):
     early = [admission(), admission(mes_cmpt="03"), admission(ano_cmpt="2023")]
     late = [
